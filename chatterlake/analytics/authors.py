@@ -19,7 +19,7 @@ _AUTHOR = ["platform", "author_username"]
 def activity_summary(posts: DataFrame) -> DataFrame:
     """Each author's volume, active days, longest run of consecutive days, and scores."""
     days = (
-        authored_posts(posts)
+        authored_posts(posts, "score")
         .groupBy(*_AUTHOR, "date")
         .agg(
             F.count("*").alias("n_posts"),
@@ -90,6 +90,6 @@ def retention_cohorts(posts: DataFrame) -> DataFrame:
 
 def best_posts(posts: DataFrame) -> DataFrame:
     """Each HN author's ten best-scored posts."""
-    candidates = authored_posts(posts).where(is_hn_post() & F.isnotnull("score"))
+    candidates = authored_posts(posts, "score").where(is_hn_post() & F.isnotnull("score"))
     ranked = top_k(candidates, ["author_username"], [F.desc("score"), "post_id"], LEADERBOARD_SIZE)
     return ranked.select("author_username", "rank_position", "post_id", "post_type", "score")

@@ -16,11 +16,11 @@ def counts_rollup(posts: DataFrame) -> DataFrame:
     """Posts and distinct authors per week, platform and type, with subtotals marked ``all``."""
     levels = ["week_start", "platform", "post_type"]
     per_author = (
-        distinct_posts(posts)
+        distinct_posts(posts, "author_username")
         .withColumn("week_start", week_start("date").cast("string"))
         .groupBy(*levels, "author_username")
         .agg(F.count("*").alias("n_posts"))
-        .withColumn("author", F.concat("platform", F.lit("/"), null_if_empty(F.col("author_username"))))
+        .withColumn("author", F.expr("platform || '/' || nullif(author_username, '')"))
     )
     grain = F.get(F.lit(["type", "platform", "week", "total"]), F.bit_count(F.grouping_id()))
     return (
@@ -53,7 +53,7 @@ def score_percentiles(posts: DataFrame) -> DataFrame:
     """Exact score percentiles per day and HN type, read off a histogram rather than a sort."""
     group = Window.partitionBy("date", "post_type")
     histogram = (
-        distinct_posts(posts)
+        distinct_posts(posts, "score")
         .where(is_hn_post() & F.isnotnull("score"))
         .groupBy("date", "post_type", "score")
         .count()
@@ -67,7 +67,7 @@ def score_percentiles(posts: DataFrame) -> DataFrame:
 
     return histogram.groupBy("date", "post_type").agg(
         F.sum("count").alias("n_scored"),
-        (F.sum(F.col("score").cast("double") * F.col("count")) / F.sum("count")).alias("mean_score"),
+        F.expr("sum(double(score) * count) / sum(count)").alias("mean_score"),
         *map(percentile, (50, 90, 99)),
         F.max("score").alias("max_score"),
     )
@@ -77,7 +77,7 @@ def top_hashtags(posts: DataFrame) -> DataFrame:
     """Each day's ten hashtags that most X posts use. Only the tags are shuffled, not the texts."""
     tags = F.array_distinct(F.transform(marked_words(F.col("content_text"), "#"), ascii_lower))
     usage = (
-        distinct_posts(posts.withColumn("hashtags", F.when(is_x_post(), tags)))
+        distinct_posts(posts.withColumn("hashtags", F.when(is_x_post(), tags)), "hashtags")
         .select("date", F.explode("hashtags").alias("hashtag"))
         .groupBy("date", "hashtag")
         .agg(F.count("*").alias("n_posts"))
@@ -90,7 +90,7 @@ def link_hosts(items: DataFrame) -> DataFrame:
     """The sites that stories link to, with their stories, authors and scores."""
     host = F.when(F.col("type") == "story", link_host(F.col("url")))
     return (
-        distinct_items(items.withColumn("host", host))
+        distinct_items(items.withColumn("host", host), "host", "by_user", "score")
         .where(F.col("host") != "")
         .groupBy("host")
         .agg(

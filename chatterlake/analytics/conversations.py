@@ -13,8 +13,8 @@ from chatterlake.sources.scratch import materialize_counted
 
 
 def _items(items: DataFrame, *columns: str) -> tuple[DataFrame, int]:
-    """The distinct items' ids, parents and ``columns``, written down for reuse, and their number."""
-    return materialize_counted(distinct_items(items).select("id", "parent", *columns), "items")
+    """The distinct items' ids, parents and ``columns``, written down, and their number."""
+    return materialize_counted(distinct_items(items, "parent", *columns), "items")
 
 
 def _reply_forest(items: DataFrame, n_items: int) -> DataFrame:
@@ -29,7 +29,7 @@ def thread_roots(items: DataFrame) -> DataFrame:
     """Every item's thread and depth. A thread ``is_cut_off`` if its root answers something too."""
     items, n_items = _items(items, "type")
     placed = resolve_roots(_reply_forest(items, n_items)).toDF("id", "root_id", "depth")
-    roots = items.selectExpr("id AS root_id", "type AS root_type", "parent IS NOT NULL AS is_cut_off")
+    roots = items.selectExpr("id AS root_id", "type AS root_type", "isnotnull(parent) is_cut_off")
     described = lookup(placed, roots, ["root_id"], spread_by="id", row_count=n_items)
     return described.select(*placed.columns, "root_type", "is_cut_off")
 
@@ -61,12 +61,11 @@ def mention_groups(rows: DataFrame) -> DataFrame:
     """Groups of X users linked by mentions in any direction, named after their lowest member."""
     signed = rows.where(F.col("user_name") != "").withColumnRenamed("user_name", "username")
     users, n_users = materialize_counted(signed.select("username").distinct(), "users")
-    mentions = signed.select(
-        F.col("username").alias("author"), F.explode(marked_words(F.col("text"), "@")).alias("username")
-    )
+    mentioned = F.explode(marked_words(F.col("text"), "@"))
+    mentions = signed.select("username", mentioned).toDF("author", "username")
     edges = lookup(mentions.distinct(), users, ["username"], spread_by="author")
     members = connected_components(edges).toDF("username", "root")
-    sizes = members.groupBy(F.col("root").alias("group_name")).agg((F.count("*") + 1).alias("group_size"))
+    sizes = members.groupBy("root").agg(F.count("*") + 1).toDF("group_name", "group_size")
     grouped = users.join(members, "username", "left").select(
         "username", F.coalesce("root", "username").alias("group_name")
     )

@@ -28,7 +28,7 @@ _TRACKED_NAMES = 10_000
 def author_summaries(lake: Lake) -> Table:
     """The stored sketch of each platform's authors per day."""
     columns = {"platform": "string", "date": "date", "n_rows": "bigint", "authors": "binary"}
-    return Table(lake.root / "summaries/daily_authors", columns)
+    return Table(lake.root / "summaries/daily_authors", columns, ["platform"])
 
 
 def summarize_authors(lake: Lake, posts: DataFrame) -> None:
@@ -91,6 +91,7 @@ def heavy_authors(items: DataFrame, rows: DataFrame, share: float = 0.01) -> Dat
         names.where(F.col("username") != "")
         .groupBy("source", "run_day")
         .agg(busiest.alias("busiest"), F.count("*").alias("total_rows"))
-        .select("source", "run_day", F.inline("busiest").alias("username", "approx_rows"), "total_rows")
+        .select("*", F.inline("busiest").alias("username", "approx_rows"))
+        .select("source", "run_day", "username", "approx_rows", "total_rows")
         .where(F.col("approx_rows") >= F.col("total_rows") * cut_off)
     )

@@ -27,7 +27,8 @@ def reconcile(stored: DataFrame, items: DataFrame, rows: DataFrame) -> DataFrame
     """Every post of a loaded run day on which the table and the raw data disagree."""
     compared = [name for name in POST if name != "post_id"]
     days = distinct_days(items.select("run_day").union(rows.select("run_day")))
-    old = stored.where(F.col("run_day").isin(days)).select(*POST_KEY, F.struct(compared).alias("old"))
+    loaded = stored.where(F.col("run_day").isin(days))
+    old = loaded.select(*POST_KEY, F.struct(compared).alias("old"))
     new = from_raw(items, rows).select(*POST_KEY, F.struct(compared).alias("new"))
     differing = F.concat_ws(",", *[F.when(F.expr(f"NOT old.{n} <=> new.{n}"), n) for n in compared])
     status = (
@@ -46,11 +47,12 @@ def reconcile(stored: DataFrame, items: DataFrame, rows: DataFrame) -> DataFrame
 
 def score_drift(stored: DataFrame, items: DataFrame) -> DataFrame:
     """The posts whose frozen score is missing or no longer the newest fetched one."""
-    newest = last_per_key(items.dropna(subset=["id", "score"]), ["id"], "seq").selectExpr(
+    scores = items.select("id", "seq", "score", "fetched_at").dropna(subset=["id", "score"])
+    newest = last_per_key(scores, ["id"], "seq").selectExpr(
         "CAST(id AS string) AS post_id", "score AS latest_score", "fetched_at"
     )
     return (
-        distinct_posts(stored)
+        distinct_posts(stored, "score")
         .selectExpr("post_id", "score AS stored_score")
         .join(newest, "post_id")
         .where("stored_score IS DISTINCT FROM latest_score")

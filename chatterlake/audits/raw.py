@@ -68,7 +68,7 @@ def id_gaps(items: DataFrame) -> DataFrame:
 
 def schema_drift(deliveries: DataFrame) -> DataFrame:
     """Top-level fields and their JSON types per source and run day, and when each first showed."""
-    chunks = last_per_key(deliveries, CHUNK_KEY, "delivery_id")
+    chunks = last_per_key(deliveries.drop("arrived_at"), CHUNK_KEY, "delivery_id")
     records = chunks.select(*_LOAD, json_records(F.col("body")).alias("records"))
     over_days = Window.partitionBy("source", "field_name", "json_type")
     return (

@@ -14,7 +14,8 @@ _TRACKED = {"followers": "followers_count", "verified": "is_verified", "created_
 
 def profile_lookups(items: DataFrame, profiles: DataFrame, users: DataFrame) -> DataFrame:
     """The lookups of each run day: a found name needs one, a missing one is tried on every day."""
-    appearances = hn.kept_items(items).selectExpr("run_day", "by_user AS username").dropna().distinct()
+    authors = hn.kept_items(items, "by_user").selectExpr("run_day", "by_user AS username")
+    appearances = authors.dropna().distinct()
     stored = users.where(F.col("platform") == HN_PLATFORM)
     attempt = F.row_number().over(Window.partitionBy("username").orderBy("run_day"))
     return (

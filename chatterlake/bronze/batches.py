@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatterlake.functions.records import json_records, text_field
+from chatterlake.functions.records import json_record_texts, text_field
 from chatterlake.model import CHUNK_KEY, HN_SOURCE
 from chatterlake.operators.gaps import integer_gaps
 from chatterlake.operators.keyed import last_per_key
@@ -78,8 +78,9 @@ def compact(lake: Lake, manifests: DataFrame, deliveries: DataFrame) -> DataFram
     ``no_manifest``, ``pending`` or ``unreadable``, and then nothing is written for it.
     A source's run day is replaced whole, so pass all the deliveries of the days concerned.
     """
-    newest = last_per_key(deliveries.select(*CHUNK_KEY, "delivery_id", "body"), CHUNK_KEY, "delivery_id")
-    parsed = newest.select(*CHUNK_KEY, json_records(F.col("body")).alias("records"))
+    bodies = deliveries.select(*CHUNK_KEY, "delivery_id", "body")
+    newest = last_per_key(bodies, CHUNK_KEY, "delivery_id")
+    parsed = newest.select(*CHUNK_KEY, json_record_texts(F.col("body")).alias("records"))
     sized = parsed.withColumn("n_records", F.array_size("records"))
     chunks, n_chunks = materialize_counted(sized, "chunks")
 
@@ -97,9 +98,11 @@ def compact(lake: Lake, manifests: DataFrame, deliveries: DataFrame) -> DataFram
     report = lake.compaction_report.read()
     complete = report.where("status = 'compacted'").select("batch_id", "source", "run_day")
 
-    counted = running_total(chunks, ["batch_id"], "chunk_index", F.col("n_records"), "end_index")
+    sizes = chunks.drop("records")
+    counted = running_total(sizes, ["batch_id"], "chunk_index", F.col("n_records"), "end_index")
     records = (
         lookup(counted, complete, ["batch_id"], spread_by="chunk_index", row_count=n_chunks)
+        .join(chunks.drop("n_records"), CHUNK_KEY)
         .select("*", F.posexplode("records").alias("position", "record"))
         .withColumn("record_index", F.expr("end_index - n_records + position"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chatterlake.bronze.publish import IncompleteBatchError, publish, read_published
 from chatterlake.functions.numbers import ceil_div, floor_div
-from chatterlake.functions.records import fields
+from chatterlake.functions.records import fields, json_value
 from chatterlake.functions.times import FIRST_SECOND, LAST_SECOND, SECONDS_PER_DAY, days_before
 from chatterlake.model import CHUNK_SIZE, HN_POST_TYPES, HN_SOURCE
 from chatterlake.sources.hn_responses import (
@@ -28,9 +28,10 @@ def is_wanted(time: Column, item_type: Column, run_day: Column) -> Column:
 
 
 def wanted_records(records: DataFrame) -> DataFrame:
-    """The rows whose JSON ``record`` is an item wanted on their ``run_day``."""
-    time, item_type = (item_field(F.col("record"), name) for name in ("time", "type"))
-    return records.where(is_wanted(time, item_type, F.col("run_day")))
+    """The rows whose ``record`` is the JSON text of an item wanted on their ``run_day``."""
+    time, item_type = (item_field(F.col("item"), name) for name in ("time", "type"))
+    parsed = records.withColumn("item", json_value(F.col("record")))
+    return parsed.where(is_wanted(time, item_type, F.col("run_day"))).drop("item")
 
 
 def land_hn_day(lake: Lake, source: ItemSource, day: dt.date) -> int:
@@ -39,28 +40,35 @@ def land_hn_day(lake: Lake, source: ItemSource, day: dt.date) -> int:
     A failed or malformed response just gives no row, but a chunk that never arrives stops the
     day from being published. Landing a day again replaces it.
     """
-    ids, partition = source.id_range(day), [day_folder(day)]
-    manifests = lake.manifests(HN_SOURCE)
+    ids, manifests = source.id_range(day), lake.manifests(HN_SOURCE)
     manifest = {"run_day": day, "date": day, "total_chunks": ids.total_chunks, **asdict(ids)}
-    manifests.replace(literal_rows(lake.spark, [manifest], {"run_day": "date", **manifests.columns}))
+    columns = {"run_day": "date", **manifests.columns}
+    manifests.replace(literal_rows(lake.spark, [manifest], columns), regroup=False)
 
     fetch = source.fetch_items(ids)
     if fetch.arrived_chunks < ids.total_chunks:
         raise IncompleteBatchError(
             f"only {fetch.arrived_chunks} of {ids.total_chunks} chunks arrived for {day}"
         )
-    records = with_record(fetch.responses).withColumns(
-        {"run_day": F.lit(day), "chunk_index": ids.chunk_index(F.col("item_id"))}
+    records = fetch.responses.where("http_status = 200").select(
+        F.lit(day).alias("run_day"),
+        "item_id",
+        ids.chunk_index(F.col("item_id")).alias("chunk_index"),
+        F.col("body").alias("record"),
     )
-    landed = lake.raw(HN_SOURCE).replace(wanted_records(records), partition)
+    landed = lake.raw(HN_SOURCE).replace(wanted_records(records), [day_folder(day)], regroup=False)
     publish(lake, HN_SOURCE, day)
     return landed.rows
 
 
-def read_hn_day(lake: Lake, day: dt.date) -> DataFrame:
-    """A published day's items with typed fields; ``seq`` is their order."""
-    return read_published(lake, HN_SOURCE, day).select(
-        "run_day", F.col("item_id").alias("seq"), "item_id", "chunk_index", *item_fields(F.col("record"))
+def read_hn_items(lake: Lake, *days: dt.date) -> DataFrame:
+    """The items of published days, with typed fields; ``seq`` is their order within a day."""
+    return read_published(lake, HN_SOURCE, *days).select(
+        "run_day",
+        F.col("item_id").alias("seq"),
+        "item_id",
+        "chunk_index",
+        *item_fields(F.col("record")),
     )
 
 
@@ -71,7 +79,8 @@ def day_id_ranges(items: DataFrame) -> DataFrame:
     starts at the lowest dated id within the look-back of its highest id.
     """
     dated = items.select("id", "time").dropna()
-    days = _with_last_before(items.groupBy("run_day").agg(F.max("id").alias("max_id")).dropna(), dated)
+    highest = items.groupBy("run_day").agg(F.max("id").alias("max_id")).dropna()
+    days = _with_last_before(highest, dated)
     fallbacks = _lowest_in_look_back(days.where(F.isnull("last_before")), dated)
     start_id = F.coalesce("last_before", "lowest_id", "max_id")
     chunks = F.greatest(ceil_div(F.col("max_id") - start_id + 1, CHUNK_SIZE), F.lit(0))
@@ -101,7 +110,7 @@ def _with_last_before(days: DataFrame, dated: DataFrame) -> DataFrame:
 def _lowest_in_look_back(days: DataFrame, dated: DataFrame) -> DataFrame:
     """A look-back touches two cells of its own width, so the range join is one on cells."""
     top_cell = floor_div(F.col("max_id"), LOOK_BACK)
-    cells = days.select("run_day", "max_id", F.explode(F.array(top_cell - 1, top_cell)).alias("cell"))
+    cells = days.withColumn("cell", F.explode(F.array(top_cell - 1, top_cell)))
     return (
         dated.select("id", floor_div(F.col("id"), LOOK_BACK).alias("cell"))
         .join(F.broadcast(cells), "cell")

@@ -17,7 +17,7 @@ def bronze_hn_ingest(spark: SparkSession, folder: str, day: dt.date = SNAPSHOT_D
     snapshot = Snapshot(spark, folder)
     lake = snapshot.new_lake()
     hn.land_hn_day(lake, RecordedItems(snapshot["hn_responses"]), day)
-    return hn.read_hn_day(lake, day).drop("run_day", "seq")
+    return hn.read_hn_items(lake, day).drop("run_day", "seq")
 
 
 def bronze_x_ingest(spark: SparkSession, folder: str, day: dt.date = SNAPSHOT_DAY) -> DataFrame:
@@ -25,7 +25,7 @@ def bronze_x_ingest(spark: SparkSession, folder: str, day: dt.date = SNAPSHOT_DA
     snapshot = Snapshot(spark, folder)
     lake = snapshot.new_lake()
     x.land_x_day(lake, FileTable(snapshot["x_files"]), day)
-    return x.read_x_day(lake, day).drop("run_day", "seq")
+    return x.read_x_rows(lake, day).drop("run_day", "seq")
 
 
 def bronze_compact_batches(spark: SparkSession, folder: str) -> DataFrame:

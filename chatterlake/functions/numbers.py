@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chatterlake.functions.text import WHITE_SPACE_PATTERN as SPACE
+from chatterlake.functions.text import SPACE
 
 _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _BIGINT_BOUND = 2.0**63

@@ -8,9 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space and the four ASCII separators; U+3000 is the highest of them.
-WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-WHITE_SPACE_PATTERN = r"[\p{IsWhite_Space}\x1c-\x1f]"
+# One character of Unicode white space, or one of the four ASCII separators.
+SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 # The entities that HN itself writes. The ampersand comes last, so nothing is decoded twice.
 _COMMON_ENTITIES = {
@@ -25,7 +24,7 @@ _UNCOMMON_ENTITY = "&(?!{})".format("|".join(entity[1:] for entity in _COMMON_EN
 
 # Well-formed UTF-8 byte sequences, as RFC 3629 lists them.
 _UTF8_SEQUENCES = (
-    r"[\x00-\x7f]++",
+    r"[\x00-\x7f]+",
     r"[\xc2-\xdf][\x80-\xbf]",
     r"\xe0[\xa0-\xbf][\x80-\xbf]",
     r"[\xe1-\xec][\x80-\xbf]{2}",
@@ -39,7 +38,7 @@ _UTF8_SEQUENCES = (
 
 def strip(text: Column) -> Column:
     """Remove Unicode white space at both ends; ``trim`` alone removes only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, rf"(?s)\A{SPACE}*+(.*)(?<!{SPACE})", 1)
 
 
 def null_if_empty(text: Column) -> Column:
@@ -98,5 +97,5 @@ def html_to_text(text: Column) -> Column:
     Entities are decoded before tags are dropped, so escaped angle brackets count as a tag too.
     Every run of tags and spaces becomes one space; line breaks stay.
     """
-    tags_and_spaces = "(?: |<[^>]++>){2,}+|<[^>]++>"
-    return null_if_empty(strip(F.regexp_replace(decode_entities(text), tags_and_spaces, " ")))
+    untagged = F.regexp_replace(decode_entities(text), "<[^>]+>", " ")
+    return null_if_empty(strip(F.regexp_replace(untagged, "  +", " ")))

@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chatterlake.functions.numbers import floor_div
-from chatterlake.functions.text import WHITE_SPACE_PATTERN as SPACE
+from chatterlake.functions.text import SPACE
 
 SECONDS_PER_DAY = 86_400
 

@@ -10,14 +10,14 @@ from chatterlake.gold import export, metrics, rankings, tables
 from chatterlake.gold.tables import GOLD_TABLES, GoldTable
 from chatterlake.model import POST_KEY
 from chatterlake.operators.keyed import insert_missing
-from chatterlake.silver import hn, posts
+from chatterlake.silver import hn
 from chatterlake.sources.database import Database
 from chatterlake.sources.snapshot import SNAPSHOT_DAY, Snapshot
 
 
 def _written(snapshot: Snapshot, gold: GoldTable, rows: DataFrame) -> DataFrame:
     table = gold.of(snapshot.new_lake())
-    table.replace(rows)
+    table.replace(rows, regroup=False)
     return table.read()
 
 
@@ -96,10 +96,11 @@ def rankings_append_audit(
     """Append the story leaderboards, then the run day's again after its load; count the copies."""
     snapshot = Snapshot(spark, folder)
     history, stored = tables.TOP_POSTS.of(snapshot.new_lake()), snapshot["stored_posts"]
-    history.append(rankings.top_hn_posts_by_score(stored))
-    loaded = posts.from_raw(snapshot["hn_items"], snapshot["x_rows"])
+    history.append(rankings.top_hn_posts_by_score(stored), regroup=False)
+    # Only HN has stories, and a load keeps only those written on its own run day.
+    loaded = hn.posts(snapshot["hn_items"]).where(F.col("run_day") == day)
     merged = insert_missing(stored, loaded, POST_KEY).where(on_days(F.col("created_at"), [day]))
-    history.append(rankings.top_hn_posts_by_score(merged))
+    history.append(rankings.top_hn_posts_by_score(merged), regroup=False)
     return rankings.copies_per_position(history.read())
 
 

@@ -30,11 +30,12 @@ def karma_extremes(users: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def top_x_users_by_followers(users: DataFrame) -> DataFrame:
     """The ten X users with the most followers on each ``date`` of ``users``."""
-    return _published(most_followed(users, ["date"]), "rank_position", "username", "followers_count")
+    ranked = most_followed(users, ["date"])
+    return _published(ranked, "rank_position", "username", "followers_count")
 
 
 def top_hn_users_by_karma(users: DataFrame) -> DataFrame:
-    """The ten highest and ten lowest HN users on each ``date``; with few users the lists overlap."""
+    """The ten highest and ten lowest HN users on each ``date``; the lists may overlap."""
     ranked = karma_extremes(users, ["date"])
     return _published(ranked, "rank_type", "rank_position", "username", "karma_score")
 

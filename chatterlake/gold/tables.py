@@ -151,7 +151,7 @@ def write(lake: Lake, contents: Contents, days: Sequence[dt.date] = ()) -> dict[
     def write_one(gold: GoldTable) -> tuple[str, int]:
         table = gold.of(lake)
         stale = [partition for partition in table.partitions() if partition.endswith(dates)]
-        return gold.name, table.replace(contents[gold], stale).rows
+        return gold.name, table.replace(contents[gold], stale, regroup=False).rows
 
     return dict(side_by_side(lake.spark, [partial(write_one, gold) for gold in contents]))
 

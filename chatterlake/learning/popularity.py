@@ -20,7 +20,7 @@ POPULAR_SCORE = 10
 
 # The variance of the prior on each weight. Stated this way, the penalty fades as data grows.
 _PRIOR_VARIANCE = 0.1
-_MAX_FEATURES = 2**20
+_MAX_FEATURES = 2**18
 
 # Probabilities closer than this count as tied in the evaluation, which bounds its histogram.
 _PROBABILITY_DIGITS = 6
@@ -28,7 +28,8 @@ _PROBABILITY_DIGITS = 6
 
 def stories(items: DataFrame) -> DataFrame:
     """The dated and scored stories, with the model's inputs and whether they became popular."""
-    scored = distinct_items(items).where("type = 'story'").dropna(subset=["time", "score"])
+    firsts = distinct_items(items, "type", "time", "title", "url", "by_user", "score")
+    scored = firsts.where("type = 'story'").dropna(subset=["time", "score"])
     return scored.select(
         "id",
         "time",
@@ -55,19 +56,13 @@ def train(examples: DataFrame, n_examples: int) -> PipelineModel:
             family="binomial",
             regParam=1 / (_PRIOR_VARIANCE * n_examples),
             standardization=False,
-            tol=1e-4,
+            maxIter=20,
         ),
     ]
     labelled = examples.withColumn("label", F.col("is_popular").cast("double"))
     return Pipeline(stages=stages).fit(labelled)
 
 
-def predict(model: PipelineModel, candidates: DataFrame) -> DataFrame:
-    """Add each story's ``probability`` of becoming popular."""
-    probability = vector_to_array(F.col("probability"))[1].alias("probability")
-    return model.transform(candidates).select(*candidates.columns, probability)
-
-
 def evaluate(predictions: DataFrame) -> DataFrame:
     """One row: the number of stories and the area under the ROC curve, null with one class only."""
     levels = predictions.groupBy(F.round("probability", _PROBABILITY_DIGITS).alias("level")).agg(
@@ -110,5 +105,7 @@ class PopularityModel:
         self.evaluation.replace(evaluate(self.held_out.read()))
 
     def score(self, candidates: DataFrame) -> DataFrame:
-        """Predict with the saved model, for rows with a ``title``, ``host`` and ``by_user``."""
-        return predict(PipelineModel.load(self.path), candidates)
+        """Add the saved model's ``probability`` to rows shaped like :func:`stories`."""
+        scored = PipelineModel.load(self.path).transform(candidates)
+        probability = vector_to_array(F.col("probability"))[1].alias("probability")
+        return scored.select(*candidates.columns, probability)

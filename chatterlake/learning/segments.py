@@ -48,7 +48,8 @@ def learn_segments(lake: Lake, activity: DataFrame, n_segments: int = 5, seed: i
         means = KMeans(k=n_segments, weightCol="count", seed=seed, maxIter=100)
         model = means.fit(points.withColumn("features", array_to_vector(F.col("point"))))
         centres = [centre.tolist() for centre in model.clusterCenters()]
-    records = [{"segment": i, "centre": centre} for i, centre in enumerate(sorted(centres, key=sum))]
+    centres.sort(key=sum)
+    records = [{"segment": segment, "centre": centre} for segment, centre in enumerate(centres)]
     centres_table(lake).replace(literal_rows(lake.spark, records, _CENTRE))
 
 

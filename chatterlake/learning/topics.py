@@ -30,16 +30,22 @@ _WORDS_PER_LABEL = 8
 _COMMON_SHARE = 0.1
 _SMALL_CORPUS = 100
 
+# Online training takes batches that add up to the corpus, or to several times a small one.
+_BATCHES = 20
+_MIN_BATCH_SIZE = 500
+
 
 def post_words(posts: DataFrame) -> DataFrame:
     """The ``words`` of each post's whole text, without links and mentions; wordless posts go."""
     prose = F.regexp_replace("content_text", r"(?i)https?://\S+|@\w+", " ")
-    texts = distinct_posts(posts).select("post_id", "date", "platform", prose.alias("prose"))
-    tokenizer = RegexTokenizer(inputCol="prose", outputCol="words", pattern=r"\P{L}+", minTokenLength=3)
+    texts = distinct_posts(posts, "content_text").select("date", "platform", prose.alias("prose"))
+    tokenizer = RegexTokenizer(
+        inputCol="prose", outputCol="words", pattern=r"\P{L}+", minTokenLength=3
+    )
     return tokenizer.transform(texts.fillna("", ["prose"])).drop("prose").where(F.size("words") > 0)
 
 
-def topic_shares(lake: Lake, posts: DataFrame, n_topics: int = 10, seed: int = 7) -> DataFrame:
+def topic_shares(lake: Lake, posts: DataFrame, n_topics: int = 16, seed: int = 7) -> DataFrame:
     """Learn and save topics, and follow them per day and platform.
 
     ``share`` is a topic's mean weight in the day's posts, and ``n_posts`` counts the posts in
@@ -54,7 +60,10 @@ def topic_shares(lake: Lake, posts: DataFrame, n_topics: int = 10, seed: int = 7
         return literal_rows(lake.spark, [], _SHARES)
 
     counted = vocabulary.transform(documents)
-    topics = LDA(k=n_topics, seed=seed, maxIter=20, subsamplingRate=0.1, learningOffset=1.0).fit(counted)
+    batch_share = min(1.0, max(1 / _BATCHES, _MIN_BATCH_SIZE / n_documents))
+    topics = LDA(
+        k=n_topics, seed=seed, maxIter=_BATCHES, subsamplingRate=batch_share, learningOffset=4.0
+    ).fit(counted)
     PipelineModel([vocabulary, topics]).write().overwrite().save((lake.root / "models/topics").uri)
 
     words = vocabulary.vocabulary
@@ -68,11 +77,14 @@ def _shares(mixtures: DataFrame, labels: list[str]) -> DataFrame:
     main_topic = F.array_position(weights, F.array_max(weights)) - 1
     day = Window.partitionBy("date", "platform")
     return (
-        mixtures.select("date", "platform", vector_to_array(F.col("topicDistribution")).alias("weights"))
-        .select("*", F.posexplode(weights).alias("topic", "weight"))
+        mixtures.withColumn("weights", vector_to_array(F.col("topicDistribution")))
+        .select("*", F.posexplode_outer(weights).alias("topic", "weight"))
         .where("weight > 0")
         .groupBy("date", "platform", "topic")
-        .agg(F.count_if(F.col("topic") == main_topic).alias("n_posts"), F.sum("weight").alias("weight"))
+        .agg(
+            F.count_if(F.col("topic") == main_topic).alias("n_posts"),
+            F.sum("weight").alias("weight"),
+        )
         .withColumn("share", F.col("weight") / F.sum("weight").over(day))
         .withColumn("top_words", F.get(F.lit(labels), "topic"))
         .select(*_SHARES)

@@ -18,17 +18,17 @@ def first_per_key(
     """Each key's whole row with the lowest ``order``, beside any ``aggregates`` of the key.
 
     Rows of a key that tie on ``order`` must be copies of each other. This is an aggregate
-    rather than a window, so a key's rows collapse before the shuffle however many there are,
-    and columns that go unused are never read.
+    rather than a window, so a key's rows collapse before the shuffle however many there are.
+    The whole row is carried along, so select the columns that are needed first.
     """
-    return _one_per_key(rows, keys, lambda name: F.min_by(name, order), aggregates)
+    return _one_per_key(rows, keys, lambda row: F.min_by(row, order), aggregates)
 
 
 def last_per_key(
     rows: DataFrame, keys: Sequence[str], order: Column | str, *aggregates: Column
 ) -> DataFrame:
     """Like :func:`first_per_key`, for the highest ``order``."""
-    return _one_per_key(rows, keys, lambda name: F.max_by(name, order), aggregates)
+    return _one_per_key(rows, keys, lambda row: F.max_by(row, order), aggregates)
 
 
 def unseen(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -49,8 +49,9 @@ def replace_by_key(stored: DataFrame, incoming: DataFrame, keys: Sequence[str])
 def _one_per_key(
     rows: DataFrame,
     keys: Sequence[str],
-    choose: Callable[[str], Column],
+    choose: Callable[[Column], Column],
     aggregates: Sequence[Column],
 ) -> DataFrame:
-    chosen = [choose(name).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*chosen, *aggregates)
+    row = F.struct(*[name for name in rows.columns if name not in keys])
+    grouped = rows.groupBy(*keys).agg(choose(row).alias("_row"), *aggregates)
+    return grouped.select(*["_row.*" if name == "_row" else name for name in grouped.columns])

@@ -73,6 +73,7 @@ def _advance(
         ranks.select("node", "weight_out", "weight_in")
         .join(previous.toDF("node", "previous"), "node", "left")
         .join(latest, "node", "left")
-        .withColumns({"change": F.abs(or_base("rank") - or_base("previous")), "rank": or_base("rank")})
+        .withColumn("rank", or_base("rank"))
+        .withColumn("change", F.abs(F.col("rank") - or_base("previous")))
         .drop("previous")
     )

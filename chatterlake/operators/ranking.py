@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from chatterlake.sources.scratch import materialize
 
-# A block holds at most 2**20 consecutive positions.
-_BLOCK_BITS = 20
+# A block holds at most 2**16 consecutive positions.
+_BLOCK_BITS = 16
 
 
 def top_k(

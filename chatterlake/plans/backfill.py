@@ -44,15 +44,15 @@ def backfill(
     row_counts = tables.write(lake, contents, days)
 
     final = versions.where("valid_from IS NOT NULL AND valid_to IS NULL")
-    lake.users.append(final.where(F.col("platform") == HN_PLATFORM))
+    lake.users.append(final.where(F.col("platform") == HN_PLATFORM), regroup=False)
     users.replace_x_users(lake, final.where(F.col("platform") == X_PLATFORM).select(*USER))
     return row_counts
 
 
 def _versions(lake: Lake, items: DataFrame, rows: DataFrame, look_up: ProfileLookup) -> DataFrame:
     users.finish_pending_swap(lake)
-    stored, kept = lake.users.read(), hn.kept_items(items)
-    debuts = kept.groupBy(F.col("by_user").alias("username")).agg(F.min("run_day").alias("valid_from"))
+    stored, kept = lake.users.read(), hn.kept_items(items, "by_user")
+    debuts = kept.groupBy("by_user").agg(F.min("run_day")).toDF("username", "valid_from")
     hn_updates = hn.new_users(kept, stored, look_up).join(debuts, "username")
     updates = hn_updates.unionByName(users.x_updates(rows))
     return materialize(users.versions(stored, updates), "user-versions")

@@ -21,7 +21,7 @@ from chatterlake.sources.lake import Lake
 from chatterlake.sources.snapshot import SNAPSHOT_DAY, Snapshot
 
 
-def recorded_sources(snapshot: Snapshot) -> Sources:
+def _recorded_sources(snapshot: Snapshot) -> Sources:
     """A run's input as the snapshot recorded it."""
     return Sources(
         RecordedItems(snapshot["hn_responses"]),
@@ -36,7 +36,7 @@ def daily_run(
     """Run one day through all layers, and list what the database then serves."""
     snapshot = Snapshot(spark, folder)
     database = database or Database.of_session(spark)
-    run_day(recorded_sources(snapshot), snapshot.new_lake(posts=True, users=True), database, day)
+    run_day(_recorded_sources(snapshot), snapshot.new_lake(posts=True, users=True), database, day)
     return tables.listing(read_served(database))
 
 
@@ -48,7 +48,7 @@ def daily_run_restart(
     Only the first start is told the day. The others have just the lake folder and the database.
     """
     snapshot = Snapshot(spark, folder)
-    sources, database = recorded_sources(snapshot), database or Database.of_session(spark)
+    sources, database = _recorded_sources(snapshot), database or Database.of_session(spark)
     root = snapshot.new_lake(posts=True, users=True).root.uri
     stops = {"bronze_hn": day, "x_users": None, "export_daily_content_counts": None}
     for stage, given_day in stops.items():

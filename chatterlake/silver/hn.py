@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chatterlake.bronze.hn import is_wanted
 from chatterlake.functions.ids import surrogate_user_id
-from chatterlake.functions.text import WHITE_SPACE_PATTERN, html_to_text, null_if_empty
+from chatterlake.functions.text import SPACE, html_to_text, null_if_empty
 from chatterlake.functions.times import day_path, epoch_to_utc, in_calendar, iso_text
 from chatterlake.model import HN_PLATFORM
 from chatterlake.operators.keyed import first_per_key, unseen
@@ -18,7 +18,7 @@ from chatterlake.sources.hn_api import ProfileLookup
 ITEM_KEY = ["run_day", "id"]
 
 # "ask hn:" in any case, after any white space. The Kelvin sign is a capital of "k" as well.
-_ASK_TITLE = rf"\A{WHITE_SPACE_PATTERN}*+(?i)as[kK] hn:"
+_ASK_TITLE = rf"\A{SPACE}*+(?i)as[k\N{{KELVIN SIGN}}] hn:"
 
 
 def post_type() -> Column:
@@ -53,14 +53,20 @@ def is_valid() -> Column:
     return F.col("id").isNotNull() & is_wanted(F.col("time"), F.col("type"), F.col("run_day"))
 
 
-def kept_items(items: DataFrame) -> DataFrame:
-    """The first valid row of each id and run day."""
-    return first_per_key(items.where(is_valid()), ITEM_KEY, "seq")
+def valid_items(items: DataFrame, *columns: str) -> DataFrame:
+    """The key, ``seq`` and ``columns`` of the rows that can become a post, repeats included."""
+    return items.where(is_valid()).select(*ITEM_KEY, "seq", *columns)
 
 
-def distinct_items(items: DataFrame) -> DataFrame:
-    """Each item as it was first fetched, whatever its run day, time or type."""
-    return first_per_key(items.dropna(subset="id"), ["id"], "seq")
+def kept_items(items: DataFrame, *columns: str) -> DataFrame:
+    """The first of the :func:`valid_items` for each id and run day."""
+    return first_per_key(valid_items(items, *columns), ITEM_KEY, "seq")
+
+
+def distinct_items(items: DataFrame, *columns: str) -> DataFrame:
+    """Each item's ``id`` and ``columns`` as first fetched, whatever its run day, time or type."""
+    identified = items.dropna(subset="id").select("id", "seq", *columns)
+    return first_per_key(identified, ["id"], "seq").drop("seq")
 
 
 def as_posts(items: DataFrame, *keep: str) -> DataFrame:
@@ -79,7 +85,7 @@ def as_posts(items: DataFrame, *keep: str) -> DataFrame:
 
 def posts(items: DataFrame) -> DataFrame:
     """One clean post per id and run day. Repeats are dropped before any text is cleaned."""
-    return as_posts(kept_items(items))
+    return as_posts(kept_items(items, "time", "type", "by_user", "title", "text", "score"))
 
 
 def unseen_authors(kept: DataFrame, stored_users: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Keeping the posts table, and the views of it that reports share."""
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatterlake.functions.times import utc_day
@@ -33,18 +33,20 @@ def from_raw(hn_items: DataFrame, x_rows: DataFrame) -> DataFrame:
     return x.posts(x_rows).unionByName(hn.posts(hn_items))
 
 
-def stage(lake: Lake, source: str, posts: DataFrame, days: Iterable[dt.date] = ()) -> int:
+def stage(lake: Lake, source: str, posts: DataFrame, days: Collection[dt.date] = ()) -> int:
     """Stage a source's posts in place of what their run days, and ``days``, had staged."""
-    return lake.staged_posts(source).replace(posts, map(day_folder, days)).rows
+    staging = lake.staged_posts(source)
+    return staging.replace(posts, map(day_folder, days), regroup=len(days) != 1).rows
 
 
-def add_missing(lake: Lake, posts: DataFrame, partitions: Iterable[str]) -> int:
+def add_missing(lake: Lake, posts: DataFrame, partitions: Collection[str]) -> int:
     """Add those of the distinct ``posts`` that their day ``partitions`` lack, and count them.
 
     A stored post always wins, so a merge only ever appends. It reads just the stored ids, a
     failure cannot harm a stored row, and doing it again adds nothing.
     """
-    return lake.posts.append(unseen(posts, lake.posts.read(partitions), POST_KEY)).rows
+    missing = unseen(posts, lake.posts.read(partitions), POST_KEY)
+    return lake.posts.append(missing, regroup=len(partitions) > 1).rows
 
 
 def merge_staged(lake: Lake) -> int:
@@ -58,7 +60,10 @@ def merge_staged(lake: Lake) -> int:
         table.read(waiting[table]).withColumn("precedence", F.lit(precedence))
         for precedence, table in enumerate(staging)
     )
-    added = add_missing(lake, first_per_key(staged, POST_KEY, "precedence"), partitions)
+    # A key has one row per source at most, and the merge reuses this window's shuffle and sort.
+    winner = F.min("precedence").over(Window.partitionBy(*POST_KEY))
+    winners = staged.withColumn("winner", winner).where("precedence = winner")
+    added = add_missing(lake, winners, partitions)
     for table, consumed in waiting.items():
         table.mark(consumed, _MERGED)
     return added
@@ -108,12 +113,13 @@ def platform() -> Column:
     return F.when(is_x_post(), X_PLATFORM).otherwise(HN_PLATFORM).alias("platform")
 
 
-def distinct_posts(posts: DataFrame) -> DataFrame:
-    """Each post as it was first stored, with its ``platform`` and the ``date`` it was written."""
-    firsts = first_per_key(posts, ["post_id"], "run_day")
+def distinct_posts(posts: DataFrame, *columns: str) -> DataFrame:
+    """Each post as first stored: its id, time, type and ``columns``, ``platform`` and ``date``."""
+    narrow = posts.select(*POST_KEY, "created_at", "post_type", *columns)
+    firsts = first_per_key(narrow, ["post_id"], "run_day")
     return firsts.select("*", platform(), utc_day("created_at").alias("date"))
 
 
-def authored_posts(posts: DataFrame) -> DataFrame:
+def authored_posts(posts: DataFrame, *columns: str) -> DataFrame:
     """The :func:`distinct_posts` that name an author."""
-    return distinct_posts(posts).where(F.col("author_username") != "")
+    return distinct_posts(posts, "author_username", *columns).where(F.col("author_username") != "")

@@ -1,7 +1,7 @@
 """Keyed upserts into a JDBC database.
 
 Spark's JDBC writer cannot upsert. So the executors load a staging table in parallel, and one
-statement then merges it into the target, which makes the change all or nothing.
+transaction then merges it into the target, which makes the change all or nothing.
 """
 
 import uuid
@@ -75,7 +75,7 @@ class Database:
             try:
                 writer = rows.write.options(numPartitions=self._max_connections, batchsize=10_000)
                 writer.jdbc(self._url, quote(stage), "append", self._properties)
-                self.execute(self._dialect.merge(table, stage, columns, keys))
+                self.execute(*self._dialect.merge(table, stage, columns, keys))
             finally:
                 self.execute(f"DROP TABLE {quote(stage)}")
         return n_rows
@@ -83,7 +83,7 @@ class Database:
     def read(
         self, table: str, split_on: str | None = None, rows_per_task: int = 100_000
     ) -> DataFrame:
-        """Scan a table. Give a large one's leading text key as ``split_on`` to read it in ranges."""
+        """Scan a table; in parallel ranges if ``split_on`` names its leading text key."""
         ranges = None
         if split_on is not None:
             key = quote(split_on)
@@ -110,10 +110,17 @@ class Database:
             tables = connection.getMetaData().getTables(None, connection.getSchema(), table, None)
             return table in _column(tables, "TABLE_NAME")
 
-    def execute(self, sql: str) -> None:
-        """Run one statement as a transaction of its own."""
+    def execute(self, *statements: str) -> None:
+        """Run statements as one transaction."""
         with self._connection() as connection:
-            connection.createStatement().execute(sql)
+            connection.setAutoCommit(False)
+            try:
+                for sql in statements:
+                    connection.createStatement().execute(sql)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
 
     def _select(self, sql: str) -> list[str]:
         with self._connection() as connection:

@@ -60,4 +60,5 @@ class HttpClient:
                     yield batch.append_column("http_status", statuses).append_column("body", bodies)
 
         schema = f"{requests.schema.toDDL()}, http_status int, body string"
-        return materialize(requests.repartition(self.tasks, "url").mapInArrow(answer, schema), "http")
+        answered = requests.repartition(self.tasks, "url").mapInArrow(answer, schema)
+        return materialize(answered, "responses")

@@ -5,16 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from chatterlake.model import HN_SOURCE, POST, USER, X_SOURCE, Columns
 from chatterlake.session import configure
 from chatterlake.sources.location import Location
-from chatterlake.sources.table import DayTable, Table
+from chatterlake.sources.table import DayTable, RecordTable, Table
 
-_RAW: dict[str, Columns] = {
-    HN_SOURCE: {"item_id": "bigint", "chunk_index": "bigint", "record": "variant"},
-    X_SOURCE: {
-        "file_id": "bigint",
-        "row_index": "bigint",
-        "chunk_index": "bigint",
-        "record": "map<string, string>",
-    },
+_RAW_HN: Columns = {"item_id": "bigint", "chunk_index": "bigint"}
+
+_RAW_X: Columns = {
+    "file_id": "bigint",
+    "row_index": "bigint",
+    "chunk_index": "bigint",
+    "record": "map<string, string>",
 }
 
 _MANIFEST: dict[str, Columns] = {
@@ -37,7 +36,6 @@ _COMPACTED: Columns = {
     "batch_id": "bigint",
     "record_index": "bigint",
     "chunk_index": "bigint",
-    "record": "variant",
     "source": "string",
 }
 
@@ -58,8 +56,8 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = configure(spark)
         self.root = Location(spark, root)
-        self.compacted = DayTable(
-            self.root / "bronze/batches", _COMPACTED, ["source", "run_day"], "json"
+        self.compacted = RecordTable(
+            self.root / "bronze/batches", _COMPACTED, ["source", "run_day"]
         )
         self.compaction_report = Table(self.root / "bronze/compaction_report", _COMPACTION_REPORT)
         self.posts = DayTable(self.root / "silver/posts", POST)
@@ -68,7 +66,10 @@ class Lake:
 
     def raw(self, source: str) -> DayTable:
         """A source's records as they were received."""
-        return DayTable(self.root / f"bronze/{source}", _RAW[source], file_format="json")
+        location = self.root / f"bronze/{source}"
+        if source == HN_SOURCE:
+            return RecordTable(location, _RAW_HN)
+        return DayTable(location, _RAW_X, file_format="json")
 
     def manifests(self, source: str) -> DayTable:
         """What each run day of a source is expected to hold."""

@@ -1,6 +1,5 @@
 """Markers and small notes on whatever file system Spark itself reads from."""
 
-import re
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
@@ -9,20 +8,6 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-@dataclass(frozen=True)
-class StoredFile:
-    """An entry of a folder listing."""
-
-    name: str
-    uri: str
-    size: int
-
-    @property
-    def pattern(self) -> str:
-        """The URI as Spark's readers need it, since they take every path for a glob."""
-        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri)
-
-
 @dataclass(frozen=True)
 class Location:
     """A file or folder, given as a path or as any URI that Hadoop understands."""
@@ -45,15 +30,6 @@ class Location:
         """Whether anything is stored here."""
         return self._file_system.exists(self._path)
 
-    def files(self) -> dict[str, StoredFile]:
-        """The files directly in this folder by name, without those that Spark treats as hidden."""
-        if not self.exists():
-            raise FileNotFoundError(f"no such folder: {self.uri}")
-        entries = (entry for entry in self._file_system.listStatus(self._path) if entry.isFile())
-        sizes = {entry.getPath().toString(): entry.getLen() for entry in entries}
-        found = (StoredFile(uri.rpartition("/")[2], uri, size) for uri, size in sizes.items())
-        return {file.name: file for file in found if not file.name.startswith(("_", "."))}
-
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match ``pattern``, relative to it and sorted."""
         depth = pattern.count("/") + 1

@@ -73,8 +73,8 @@ class Snapshot:
         lake = Lake(self.spark, scratch_folder(self.spark, "lake").uri)
         restores = []
         if posts:
-            restores.append(partial(lake.posts.append, self["stored_posts"]))
+            restores.append(partial(lake.posts.append, self["stored_posts"], regroup=False))
         if users:
-            restores.append(partial(lake.users.append, self["stored_users"]))
+            restores.append(partial(lake.users.append, self["stored_users"], regroup=False))
         side_by_side(self.spark, restores)
         return lake

@@ -6,7 +6,7 @@ import secrets
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlake.functions.times import day_partitions
@@ -35,6 +35,10 @@ class Table:
     """A folder of Parquet or JSON files.
 
     Partitions are named by their path in the table, such as ``platform=X``.
+
+    A write first regroups its rows by partition, so that not every task opens a file in every
+    partition; a large partition is still split over many tasks. Pass ``regroup=False`` to save
+    that shuffle when the rows all go to one partition or are grouped already.
     """
 
     def __init__(
@@ -58,24 +62,27 @@ class Table:
         wanted = [self.location] if partitions is None else [self.location / p for p in partitions]
         paths = sorted({folder.uri for folder in wanted if folder.exists()})
         if not paths:
-            return self._from_files(literal_rows(self.spark, [], self.columns))
-        reader = self.spark.read.format(self.file_format).schema(ddl(self.columns))
+            return self._from_files(literal_rows(self.spark, [], self._read_columns()))
+        reader = self.spark.read.format(self.file_format).schema(ddl(self._read_columns()))
         stored = reader.load(paths, basePath=self.location.uri, mode="FAILFAST")
         return self._from_files(stored)
 
-    def append(self, rows: DataFrame) -> Written:
+    def append(self, rows: DataFrame, *, regroup: bool = True) -> Written:
         """Add ``rows`` in new files."""
         # Under the default attempt id, Hadoop would also commit what a killed job left behind.
         attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
-        return self._write(rows, "append", attempt)
+        return self._write(rows, "append", attempt, regroup)
 
-    def replace(self, rows: DataFrame, partitions: Iterable[str] = ()) -> Written:
+    def replace(
+        self, rows: DataFrame, partitions: Iterable[str] = (), *, regroup: bool = True
+    ) -> Written:
         """Replace the partitions that ``rows`` fall in.
 
         The named ``partitions`` are replaced even if they get no rows. All others stay
-        untouched, and old files go only once all new ones are written.
+        untouched, and old files go only once all new ones are written. A table without
+        partitions is emptied first.
         """
-        written = self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
+        written = self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"}, regroup)
         for partition in set(partitions) - set(written.partitions):
             folder = self.location / partition
             if folder.exists():
@@ -108,25 +115,35 @@ class Table:
         parts = [F.concat(F.lit(f"{name}="), name) for name in self.partition_by]
         return F.concat_ws("/", *parts)
 
+    def _read_columns(self) -> Columns:
+        return self.columns
+
     def _to_files(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*[f"CAST(`{n}` AS {kind}) `{n}`" for n, kind in self.columns.items()])
+        casts = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()]
+        return rows.selectExpr(*casts)
 
     def _from_files(self, stored: DataFrame) -> DataFrame:
         return stored.select(*self.columns)
 
-    def _write(self, rows: DataFrame, mode: str, options: Mapping[str, str]) -> Written:
-        # Rebalancing splits a large partition over many tasks and gathers a small one in one file.
-        sized = self._to_files(rows).hint("rebalance", *self.partition_by)
+    def _write(
+        self, rows: DataFrame, mode: str, options: Mapping[str, str], regroup: bool
+    ) -> Written:
+        stored = self._to_files(rows)
+        if regroup and self.partition_by:
+            stored = stored.hint("rebalance", *self.partition_by)
         observation = Observation()
-        observed = sized.observe(
+        observed = stored.observe(
             observation,
             F.count("*").alias("rows"),
             F.collect_set(self.partition_path()).alias("partitions"),
         )
-        writer = observed.write.options(**options).partitionBy(*self.partition_by)
-        writer.save(self.location.uri, self.file_format, mode)
+        writer = self._writer(observed).options(**options).partitionBy(*self.partition_by)
+        writer.save(self.location.uri, mode=mode)
         return Written(**observation.get)
 
+    def _writer(self, stored: DataFrame) -> DataFrameWriter:
+        return stored.write.format(self.file_format)
+
 
 class DayTable(Table):
     """A table whose ``run_day`` is kept in the path only, as zero-padded year, month and day."""
@@ -155,6 +172,30 @@ class DayTable(Table):
         return stored.select(F.make_date("year", "month", "day").alias("run_day"), *self.columns)
 
 
+class RecordTable(DayTable):
+    """JSON lines that each hold a schemaless ``record`` beside the declared columns.
+
+    A record is written as the JSON text it is given as, which keeps it exactly and is several
+    times faster than printing a parsed value. It is read back as a ``VARIANT``.
+    """
+
+    def __init__(
+        self, location: Location, columns: Columns, partition_by: Sequence[str] = ("run_day",)
+    ) -> None:
+        super().__init__(location, {**columns, "record": "string"}, partition_by, "json")
+
+    def _read_columns(self) -> Columns:
+        return {**self.columns, "record": "variant"}
+
+    def _writer(self, stored: DataFrame) -> DataFrameWriter:
+        beside = [name for name in self.columns if name not in ("record", *self.partition_by)]
+        # In valid JSON, a line break can only stand between tokens.
+        record = F.replace(F.replace("record", F.lit("\n")), F.lit("\r"))
+        rest = F.substr(F.to_json(F.struct(*beside)), F.lit(2))
+        line = F.concat(F.lit('{"record":'), record, F.lit(","), rest).alias("line")
+        return stored.select(line, *self.partition_by).write.format("text")
+
+
 def day_folder(day: dt.date) -> str:
     """The partition of a :class:`DayTable` that holds a run day."""
     return f"year={day.year:04d}/month={day.month:02d}/day={day.day:02d}"

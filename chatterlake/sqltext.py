@@ -12,6 +12,11 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def statement_names() -> list[str]:
+    """The names of all statements."""
+    return sorted(_files())
+
+
 def expand(text: str) -> str:
     """Replace each ``${name}`` in ``text`` by that statement, as a subquery."""
     return _INCLUDE.sub(lambda include: f"(\n{statement(include[1])})", text)

@@ -43,14 +43,15 @@ class AuthorSessions(StreamJob):
         self.revisions = Table(self.folder / "revisions", columns, ["epoch"])
 
     def changes(self, items: DataFrame) -> DataFrame:
-        valid = items.where(hn.is_valid()).select(*hn.ITEM_KEY, "seq", "by_user", "time")
+        valid = hn.valid_items(items, "by_user", "time")
         posts = first_arrivals(valid, hn.ITEM_KEY, "seq")
         return posts.where(F.col("by_user") != "").select("by_user", "time")
 
     def apply(self, batch: Batch) -> None:
         posts = batch.rows.selectExpr("by_user", "time AS first", "time AS last", "1L AS n")
-        near = batch.earlier(self.revisions).where(_within_reach(batch, "first", "last", self.max_gap))
-        old = _net(near).drop("sign").join(posts.select("by_user").distinct(), "by_user", "left_semi")
+        is_near = _within_reach(batch, "first", "last", self.max_gap)
+        near = _net(batch.earlier(self.revisions).where(is_near)).drop("sign")
+        old = near.join(posts.select("by_user").distinct(), "by_user", "left_semi")
         new = merge_spans(posts.unionByName(old), "by_user", self.max_gap)
         signed = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
         batch.write(self.revisions, _net(signed))
@@ -82,9 +83,8 @@ class QuickReplies(StreamJob):
         self.matches = Table(self.folder / "matches", {**_MATCH, "epoch": "bigint"}, ["epoch"])
 
     def changes(self, items: DataFrame) -> DataFrame:
-        narrow = items.dropna(subset="id").selectExpr(
-            "id", "seq", "time", "by_user", "IF(type = 'comment' AND parent != id, parent, NULL) parent"
-        )
+        answered = F.expr("IF(type = 'comment' AND parent != id, parent, NULL) AS parent")
+        narrow = items.dropna(subset="id").select("id", "seq", "time", "by_user", answered)
         return first_arrivals(narrow, ["id"], "seq").dropna(subset="time").drop("seq")
 
     def apply(self, batch: Batch) -> None:
@@ -94,8 +94,8 @@ class QuickReplies(StreamJob):
         replies = both.dropna(subset="parent").selectExpr(
             "id AS reply_id", "parent AS parent_id", "by_user AS reply_author", "time", "epoch"
         )
-        parents = both.selectExpr(
-            "id AS parent_id", "by_user AS parent_author", "time AS parent_time", "epoch AS parent_epoch"
+        parents = both.select("id", "by_user", "time", "epoch").toDF(
+            "parent_id", "parent_author", "parent_time", "parent_epoch"
         )
         matches = (
             lookup(replies, parents, ["parent_id"], spread_by="reply_id")

@@ -59,7 +59,7 @@ class Batch:
 
     def write(self, table: Table, rows: DataFrame) -> Written:
         """Store this batch's part of a table, over what an interrupted try may have left."""
-        return table.replace(rows.withColumn("epoch", F.lit(self.epoch)))
+        return table.replace(rows.withColumn("epoch", F.lit(self.epoch)), regroup=False)
 
 
 class StreamJob(ABC):
@@ -95,7 +95,7 @@ class StreamJob(ABC):
         log = Table(self.folder / "log", {**dict(changes.dtypes), "epoch": "bigint"}, ["epoch"])
 
         def process(rows: DataFrame, epoch: int) -> None:
-            if size := log.replace(rows.withColumn("epoch", F.lit(epoch))).rows:
+            if size := log.replace(rows.withColumn("epoch", F.lit(epoch)), regroup=False).rows:
                 self.apply(Batch(log, epoch, size))
 
         return (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterlake.bronze.hn import wanted_records
-from chatterlake.functions.records import json_records
+from chatterlake.functions.records import json_record_texts
 from chatterlake.functions.times import day_path
 from chatterlake.model import CHUNK_DELIVERY, CHUNK_KEY, HN_SOURCE
 from chatterlake.operators.keyed import last_per_key, unseen
@@ -12,14 +12,13 @@ from chatterlake.operators.lookup import lookup
 from chatterlake.operators.ranking import running_total
 from chatterlake.sources.hn_responses import item_fields
 from chatterlake.sources.lake import Lake
-from chatterlake.sources.table import DayTable, Table
+from chatterlake.sources.table import RecordTable, Table
 from chatterlake.streaming.job import Batch, StreamJob, first_arrivals
 
 _LANDED = {
     "batch_id": "bigint",
     "chunk_index": "bigint",
     "array_index": "bigint",
-    "record": "variant",
     "epoch": "bigint",
 }
 
@@ -45,7 +44,7 @@ class ChunkLanding(StreamJob):
 
     def __init__(self, lake: Lake) -> None:
         super().__init__(lake)
-        self.landed = DayTable(lake.root / "bronze/hn_chunks", _LANDED, ["run_day", "epoch"], "json")
+        self.landed = RecordTable(lake.root / "bronze/hn_chunks", _LANDED, ["run_day", "epoch"])
         self.unreadable = Table(
             lake.root / "quarantine/hn_chunks", {**CHUNK_DELIVERY, "epoch": "bigint"}, ["epoch"]
         )
@@ -53,7 +52,7 @@ class ChunkLanding(StreamJob):
     def changes(self, deliveries: DataFrame) -> DataFrame:
         return (
             deliveries.where(F.col("source") == HN_SOURCE)
-            .withColumn("records", json_records(F.col("body")))
+            .withColumn("records", json_record_texts(F.col("body")))
             .withColumn("is_readable", F.isnotnull("records"))
             .withColumn("body", F.expr("IF(is_readable, NULL, body)"))
         )
@@ -70,7 +69,7 @@ class ChunkLanding(StreamJob):
 
         is_stale = epoch.isin(stale_epochs) & partition.isin(stale)
         affected = readable.where((epoch == batch.epoch) | is_stale)
-        chunks = _newest(affected).join(standing, standing.columns, "left_semi")
+        chunks = _newest(affected, "records").join(standing, standing.columns, "left_semi")
         records = chunks.select("*", F.posexplode("records").alias("array_index", "record"))
         self.landed.replace(wanted_records(records), stale)
 
@@ -79,9 +78,10 @@ class ChunkLanding(StreamJob):
         return landed.select(*CHUNK_KEY, "array_index", "run_day", *item_fields(F.col("record")))
 
 
-def _newest(deliveries: DataFrame) -> DataFrame:
+def _newest(deliveries: DataFrame, *columns: str) -> DataFrame:
     """Each chunk's newest delivery; of copies of it, the one that came first."""
-    return last_per_key(deliveries, CHUNK_KEY, F.struct("delivery_id", -F.col("epoch")))
+    narrow = deliveries.select(*CHUNK_KEY, "delivery_id", "run_day", "epoch", *columns)
+    return last_per_key(narrow, CHUNK_KEY, F.struct("delivery_id", -F.col("epoch")))
 
 
 class BatchCompletion(StreamJob):
@@ -100,7 +100,8 @@ class BatchCompletion(StreamJob):
 
     def apply(self, batch: Batch) -> None:
         counted = running_total(batch.rows, ["batch_id"], "delivery_id", F.lit(1), "new_chunks")
-        progress = self.manifests.join(batch.earlier().groupBy("batch_id").count(), "batch_id", "left")
+        known_chunks = batch.earlier().groupBy("batch_id").count()
+        progress = self.manifests.join(known_chunks, "batch_id", "left")
         # A day's load waits one hour past its midnight for chunks.
         deadline = F.col("run_day").cast("timestamp") + F.expr("INTERVAL 25 hours")
         completing = (

@@ -48,7 +48,7 @@ class ContentCounts(StreamJob):
             .groupBy("date", "post_type")
             .agg(F.sum("count").alias("count"), F.sum("nulls").alias("nulls"))
         )
-        self.counts.replace(score_content_tallies(totals))
+        self.counts.replace(score_content_tallies(totals), regroup=False)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -86,7 +86,7 @@ class TopStories(StreamJob):
         dates = self.entries.append(batch.rows).partitions
         field = last_per_key(self.entries.read(dates), ["date", "post_id"], "seq").where("competes")
         best = top_k(field, ["date"], [F.desc("score"), "post_id"], LEADERBOARD_SIZE)
-        self.leaderboard.replace(best, dates)
+        self.leaderboard.replace(best, dates, regroup=False)
 
     def result(self) -> DataFrame:
         return self.leaderboard.read()
