@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chatterlake.functions.text import ascii_lower, link_host, marked_words, null_if_empty
 from chatterlake.functions.times import utc_day, week_start
 from chatterlake.model import HN_POST_TYPES, LEADERBOARD_SIZE
-from chatterlake.operators.ranking import top_k
+from chatterlake.operators.ranking import running_total, top_k
 from chatterlake.operators.series import gap_free_counts
 from chatterlake.silver.hn import distinct_items
 from chatterlake.silver.posts import distinct_posts, is_hn_post, is_x_post
@@ -51,18 +51,16 @@ def counts_trend(posts: DataFrame) -> DataFrame:
 
 def score_percentiles(posts: DataFrame) -> DataFrame:
     """Exact score percentiles per day and HN type, read off a histogram rather than a sort."""
-    group = Window.partitionBy("date", "post_type")
     histogram = (
         distinct_posts(posts, "score")
         .where(is_hn_post() & F.isnotnull("score"))
         .groupBy("date", "post_type", "score")
         .count()
-        .withColumn("reached", F.sum("count").over(group.orderBy("score")))
-        .withColumn("total", F.sum("count").over(group))
+        .transform(running_total, ["date", "post_type"], "score", F.col("count"))
     )
 
     def percentile(percent: int) -> Column:
-        is_reached = F.col("reached") * 100 >= F.col("total") * percent
+        is_reached = F.col("running_total") * 100 >= F.col("group_total") * percent
         return F.min(F.when(is_reached, F.col("score"))).alias(f"p{percent}")
 
     return histogram.groupBy("date", "post_type").agg(

@@ -7,7 +7,7 @@ from chatterlake.functions.quality import dq_score
 from chatterlake.model import HN_PLATFORM, POST, POST_KEY
 from chatterlake.operators.keyed import last_per_key, unseen
 from chatterlake.silver.posts import authored_posts, distinct_posts, from_raw
-from chatterlake.sources.table import distinct_days
+from chatterlake.sources.table import run_days
 
 
 def dq_by_partition(posts: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def dq_by_partition(posts: DataFrame) -> DataFrame:
 def reconcile(stored: DataFrame, items: DataFrame, rows: DataFrame) -> DataFrame:
     """Every post of a loaded run day on which the table and the raw data disagree."""
     compared = [name for name in POST if name != "post_id"]
-    days = distinct_days(items.select("run_day").union(rows.select("run_day")))
+    days = run_days(items, rows)
     loaded = stored.where(F.col("run_day").isin(days))
     old = loaded.select(*POST_KEY, F.struct(compared).alias("old"))
     new = from_raw(items, rows).select(*POST_KEY, F.struct(compared).alias("new"))

@@ -1,5 +1,6 @@
 """The raw rows that do not become posts, kept whole with the reason."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,8 @@ from chatterlake.operators.lookup import lookup
 from chatterlake.session import side_by_side
 from chatterlake.silver import x
 from chatterlake.sources.lake import Lake
-from chatterlake.sources.table import DayTable, day_folder, distinct_days
+from chatterlake.sources.scratch import materialize_counted
+from chatterlake.sources.table import DayTable, day_folder, run_days
 
 
 def rejected_items(items: DataFrame) -> DataFrame:
@@ -32,32 +34,34 @@ def rejected_x_rows(rows: DataFrame) -> DataFrame:
 
 
 def _rejected(rows: DataFrame, fault: Column, identity: Column) -> DataFrame:
-    judged = rows.withColumn("reason", fault)
-    valid = judged.where(F.isnull("reason")).withColumn("identity", identity)
-    key = ["run_day", "identity"]
+    """Repeats are found among the keys alone, and whole rows are joined by their unique ``seq``."""
+    judged, key = rows.withColumn("reason", fault), ["run_day", "identity"]
+    valid = judged.where(F.isnull("reason")).select("seq", "run_day", identity.alias("identity"))
+    valid, n_valid = materialize_counted(valid, "keys")
     repeated = (
         valid.groupBy(*key)
         .agg(F.min("seq").alias("kept_seq"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    duplicates = (
-        lookup(valid, repeated, key, spread_by="seq")
-        .where("seq > kept_seq")
-        .select(*rows.columns, F.lit("duplicate").alias("reason"), "kept_seq")
+    duplicates = lookup(valid, repeated, key, spread_by="seq", row_count=n_valid)
+    return (
+        judged.join(duplicates.where("seq > kept_seq").select("seq", "kept_seq"), "seq", "left")
+        .withColumn("reason", F.expr("IF(kept_seq IS NULL, reason, 'duplicate')"))
+        .dropna(subset="reason")
     )
-    return duplicates.unionByName(judged.dropna(subset="reason"), allowMissingColumns=True)
 
 
 def quarantine(lake: Lake, items: DataFrame, rows: DataFrame) -> DataFrame:
     """Replace the quarantine of the raw rows' run days, and list all that it holds."""
 
-    def store(source: str, raw: DataFrame, rejected: DataFrame) -> DataFrame:
+    def store(source: str, raw: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        rejected = judge(raw)
         table = DayTable(lake.root / f"quarantine/{source}", dict(rejected.dtypes))
-        table.replace(rejected, map(day_folder, distinct_days(raw)))
+        table.replace(rejected, map(day_folder, run_days(raw)))
         return table.read().select("seq", "run_day", "reason", "kept_seq")
 
     writes = [
-        partial(store, HN_SOURCE, items, rejected_items(items)),
-        partial(store, X_SOURCE, rows, rejected_x_rows(rows)),
+        partial(store, HN_SOURCE, items, rejected_items),
+        partial(store, X_SOURCE, rows, rejected_x_rows),
     ]
     return of_both_sources(*side_by_side(lake.spark, writes))

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatterlake.functions.records import json_record_texts, text_field
-from chatterlake.model import CHUNK_KEY, HN_SOURCE
+from chatterlake.model import CHUNK_KEY, HN_SOURCE, X_ROW, X_SOURCE
 from chatterlake.operators.gaps import integer_gaps
 from chatterlake.operators.keyed import last_per_key
 from chatterlake.operators.lookup import lookup
 from chatterlake.operators.ranking import running_total
+from chatterlake.sources.hn_responses import item_fields
 from chatterlake.sources.lake import Lake
 from chatterlake.sources.scratch import materialize_counted
 
@@ -99,12 +100,12 @@ def compact(lake: Lake, manifests: DataFrame, deliveries: DataFrame) -> DataFram
     complete = report.where("status = 'compacted'").select("batch_id", "source", "run_day")
 
     sizes = chunks.drop("records")
-    counted = running_total(sizes, ["batch_id"], "chunk_index", F.col("n_records"), "end_index")
+    counted = running_total(sizes, ["batch_id"], "chunk_index", F.col("n_records"))
     records = (
         lookup(counted, complete, ["batch_id"], spread_by="chunk_index", row_count=n_chunks)
         .join(chunks.drop("n_records"), CHUNK_KEY)
         .select("*", F.posexplode("records").alias("position", "record"))
-        .withColumn("record_index", F.expr("end_index - n_records + position"))
+        .withColumn("record_index", F.expr("running_total - n_records + position"))
     )
     lake.compacted.replace(records)
     return report
@@ -123,3 +124,14 @@ def read_compacted(lake: Lake) -> DataFrame:
         author.otherwise(text_field(record, "user_name")).alias("author"),
         text_field(record, "text").alias("text"),
     )
+
+
+def compacted_rows(lake: Lake) -> tuple[DataFrame, DataFrame]:
+    """The compacted records as HN items and as X rows, ready for the clean layer."""
+    records, record = lake.compacted.read(), F.col("record")
+    place = ["run_day", F.struct("batch_id", "record_index").alias("seq")]
+    x_fields = [text_field(record, name).alias(name) for name in X_ROW]
+    return (
+        records.where(F.col("source") == HN_SOURCE).select(*place, *item_fields(record)),
+        records.where(F.col("source") == X_SOURCE).select(*place, *x_fields),
+    )

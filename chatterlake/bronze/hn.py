@@ -1,15 +1,16 @@
 """Landing Hacker News items, and working out which ids each run day needs."""
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatterlake.bronze.publish import IncompleteBatchError, publish, read_published
 from chatterlake.functions.numbers import ceil_div, floor_div
 from chatterlake.functions.records import fields, json_value
-from chatterlake.functions.times import FIRST_SECOND, LAST_SECOND, SECONDS_PER_DAY, days_before
+from chatterlake.functions.times import SECONDS_PER_DAY, date_array, days_before
 from chatterlake.model import CHUNK_SIZE, HN_POST_TYPES, HN_SOURCE
 from chatterlake.sources.hn_responses import (
     LOOK_BACK,
@@ -19,7 +20,7 @@ from chatterlake.sources.hn_responses import (
     with_record,
 )
 from chatterlake.sources.lake import Lake
-from chatterlake.sources.table import day_folder, literal_rows
+from chatterlake.sources.table import day_folder, literal_rows, run_days
 
 
 def is_wanted(time: Column, item_type: Column, run_day: Column) -> Column:
@@ -80,7 +81,7 @@ def day_id_ranges(items: DataFrame) -> DataFrame:
     """
     dated = items.select("id", "time").dropna()
     highest = items.groupBy("run_day").agg(F.max("id").alias("max_id")).dropna()
-    days = _with_last_before(highest, dated)
+    days = highest.join(_last_before(dated, run_days(items)), "run_day", "left")
     fallbacks = _lowest_in_look_back(days.where(F.isnull("last_before")), dated)
     start_id = F.coalesce("last_before", "lowest_id", "max_id")
     chunks = F.greatest(ceil_div(F.col("max_id") - start_id + 1, CHUNK_SIZE), F.lit(0))
@@ -93,22 +94,22 @@ def day_id_ranges(items: DataFrame) -> DataFrame:
     )
 
 
-def _with_last_before(days: DataFrame, dated: DataFrame) -> DataFrame:
-    """Add each day's ``last_before`` id, by a window over one row per calendar day."""
-    clamped = F.greatest(F.least("time", F.lit(LAST_SECOND)), F.lit(FIRST_SECOND - 1))
-    day_ends = dated.groupBy(floor_div(clamped, SECONDS_PER_DAY).alias("day_number")).agg(
-        F.max(F.struct("time", "id")).alias("last_item")
-    )
-    calendar = days.withColumn("day_number", F.unix_date("run_day")).unionByName(
-        day_ends, allowMissingColumns=True
+def _last_before(dated: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    """Each day's ``last_before`` id. Only the last item of a calendar day can be one."""
+    later_days = F.filter(date_array(days), lambda day: days_before(day, F.col("time")) > 0)
+    last_item = F.max(F.struct("time", "id"))
+    return (
+        dated.groupBy(floor_div(F.col("time"), SECONDS_PER_DAY))
+        .agg(last_item.alias("item"))
+        .select("item.*")
+        .withColumn("run_day", F.explode(later_days))
+        .groupBy("run_day")
+        .agg(last_item["id"].alias("last_before"))
     )
-    earlier = Window.orderBy("day_number").rangeBetween(Window.unboundedPreceding, -1)
-    last_before = F.max("last_item").over(earlier)["id"].alias("last_before")
-    return calendar.select(*days.columns, last_before).dropna(subset="run_day")
 
 
 def _lowest_in_look_back(days: DataFrame, dated: DataFrame) -> DataFrame:
-    """A look-back touches two cells of its own width, so the range join is one on cells."""
+    """A look-back touches two cells of its own width, so only two rows per day are broadcast."""
     top_cell = floor_div(F.col("max_id"), LOOK_BACK)
     cells = days.withColumn("cell", F.explode(F.array(top_cell - 1, top_cell)))
     return (

@@ -5,16 +5,18 @@ import datetime as dt
 import importlib
 import inspect
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chatterlake.bronze import batches
 from chatterlake.bronze.hn import read_hn_items
 from chatterlake.bronze.x import read_x_rows
 from chatterlake.gold import export
 from chatterlake.plans.backfill import backfill
 from chatterlake.plans.daily import Sources, run_day
 from chatterlake.session import build_session
+from chatterlake.sources.chunk_files import read_deliveries, read_manifests
 from chatterlake.sources.csv_files import DropFolder
 from chatterlake.sources.database import Database
 from chatterlake.sources.hn_api import PUBLIC_URL, HnApi
@@ -56,18 +58,20 @@ def _parser() -> argparse.ArgumentParser:
 
     daily, catch_up = command("daily", _daily), command("backfill", _backfill)
     serve, query = command("export", _export), command("query", _query)
+    chunks = command("chunks", _chunks)
     command("list", _list)
-    for subparser in (daily, catch_up, serve):
+    for subparser in (daily, catch_up, serve, chunks):
         subparser.add_argument("--lake", required=True, help="the lake's root folder")
     for subparser in (daily, serve):
         subparser.add_argument("--jdbc-url", required=True, help="the database for dashboards")
-    for subparser in (daily, catch_up):
+    for subparser in (daily, catch_up, chunks):
         subparser.add_argument("--hn-api", default=PUBLIC_URL, help="the HN API's base URL")
     daily.add_argument("--drop-folder", required=True, help="the folder with the X CSV files")
     daily.add_argument("--x-file", action="append", help="load only this file; may be repeated")
     daily.add_argument("--day", type=dt.date.fromisoformat, help="default: yesterday in UTC")
     catch_up.add_argument("first_day", type=dt.date.fromisoformat)
     catch_up.add_argument("last_day", type=dt.date.fromisoformat)
+    chunks.add_argument("folder", help="the folder to which chunk files are delivered")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("snapshot", help="a folder of Parquet extracts")
     query.add_argument("--output", help="a new Parquet folder; default: show the first rows")
@@ -94,8 +98,20 @@ def _backfill(args: argparse.Namespace) -> None:
     lake, first, last = Lake(spark, args.lake), args.first_day, args.last_day
     days = [first + dt.timedelta(days=offset) for offset in range((last - first).days + 1)]
     items, rows = read_hn_items(lake, *days), read_x_rows(lake, *days)
-    counts = backfill(lake, items, rows, HnApi(spark, args.hn_api).lookup_profiles, first, last)
-    for table, count in counts.items():
+    _print_counts(backfill(lake, items, rows, HnApi(spark, args.hn_api).lookup_profiles))
+
+
+def _chunks(args: argparse.Namespace) -> None:
+    """Compact delivered chunk files, and load the batches that are complete."""
+    spark = build_session()
+    lake, look_up = Lake(spark, args.lake), HnApi(spark, args.hn_api).lookup_profiles
+    manifests, deliveries = read_manifests(spark, args.folder), read_deliveries(spark, args.folder)
+    batches.compact(lake, manifests, deliveries).groupBy("status").count().show()
+    _print_counts(backfill(lake, *batches.compacted_rows(lake), look_up))
+
+
+def _print_counts(row_counts: Mapping[str, int]) -> None:
+    for table, count in row_counts.items():
         print(f"{table}: {count} rows")
 
 

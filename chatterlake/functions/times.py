@@ -58,6 +58,11 @@ def days_before(day: Column, seconds: Column) -> Column:
     return F.unix_date(day) - floor_div(seconds, SECONDS_PER_DAY)
 
 
+def date_array(days: Collection[dt.date]) -> Column:
+    """Days as a constant array."""
+    return F.lit(list(days)).cast("array<date>")
+
+
 def on_days(time: Column, days: Collection[dt.date]) -> Column:
     """Whether a timestamp lies on one of ``days``, with a range that Parquet can skip by."""
     if not days:

@@ -1,12 +1,14 @@
 """Predicting which HN stories will score well, from what is known when they are posted."""
 
 import datetime as dt
+import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterlake.functions.text import link_host
@@ -14,7 +16,9 @@ from chatterlake.functions.times import days_before
 from chatterlake.silver.hn import distinct_items
 from chatterlake.sources.lake import Lake
 from chatterlake.sources.scratch import materialize_measured
-from chatterlake.sources.table import Table
+from chatterlake.sources.table import Table, literal_rows
+
+_log = logging.getLogger(__name__)
 
 POPULAR_SCORE = 10
 
@@ -22,9 +26,6 @@ POPULAR_SCORE = 10
 _PRIOR_VARIANCE = 0.1
 _MAX_FEATURES = 2**18
 
-# Probabilities closer than this count as tied in the evaluation, which bounds its histogram.
-_PROBABILITY_DIGITS = 6
-
 
 def stories(items: DataFrame) -> DataFrame:
     """The dated and scored stories, with the model's inputs and whether they became popular."""
@@ -63,17 +64,10 @@ def train(examples: DataFrame, n_examples: int) -> PipelineModel:
     return Pipeline(stages=stages).fit(labelled)
 
 
-def evaluate(predictions: DataFrame) -> DataFrame:
-    """One row: the number of stories and the area under the ROC curve, null with one class only."""
-    levels = predictions.groupBy(F.round("probability", _PROBABILITY_DIGITS).alias("level")).agg(
-        F.count_if("is_popular").cast("double").alias("hits"),
-        F.count_if(~F.col("is_popular")).cast("double").alias("misses"),
-    )
-    beaten = F.sum("misses").over(Window.orderBy("level")) - F.col("misses") / 2
-    return levels.withColumn("beaten", beaten).selectExpr(
-        "CAST(zeroifnull(sum(hits + misses)) AS bigint) AS n_stories",
-        "try_divide(sum(hits * beaten), sum(hits) * sum(misses)) AS area_under_roc",
-    )
+def area_under_roc(predictions: DataFrame) -> float:
+    """How likely a popular story is to have a higher probability than one that is not."""
+    labelled = predictions.withColumn("label", F.col("is_popular").cast("double"))
+    return BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled)
 
 
 class PopularityModel:
@@ -99,10 +93,14 @@ class PopularityModel:
         later = known.where(~is_earlier)
         if earlier["n"]:
             train(known.where(is_earlier), earlier["n"]).write().overwrite().save(self.path)
-            self.held_out.replace(self.score(later))
+            predictions = self.score(later)
         else:
-            self.held_out.replace(later.withColumn("probability", F.lit(0.5)))
-        self.evaluation.replace(evaluate(self.held_out.read()))
+            predictions = later.withColumn("probability", F.lit(0.5))
+        n_stories = self.held_out.replace(predictions).rows
+        area = area_under_roc(self.held_out.read()) if n_stories else None
+        _log.info("area under the ROC curve for %d held-out stories: %s", n_stories, area)
+        report = [{"n_stories": n_stories, "area_under_roc": area}]
+        self.evaluation.replace(literal_rows(items.sparkSession, report, self.evaluation.columns))
 
     def score(self, candidates: DataFrame) -> DataFrame:
         """Add the saved model's ``probability`` to rows shaped like :func:`stories`."""

@@ -12,6 +12,7 @@ from chatterlake.sources.table import Table, literal_rows
 
 MEASURES = ("n_comments", "n_submissions", "active_days")
 _CENTRE = {"segment": "int", "centre": "array<double>"}
+_ATTEMPTS = 10
 
 
 def author_activity(posts: DataFrame) -> DataFrame:
@@ -45,14 +46,23 @@ def learn_segments(lake: Lake, activity: DataFrame, n_segments: int = 5, seed: i
     if n_points <= n_segments:
         centres = [row.point for row in points.collect()]
     else:
-        means = KMeans(k=n_segments, weightCol="count", seed=seed, maxIter=100)
-        model = means.fit(points.withColumn("features", array_to_vector(F.col("point"))))
-        centres = [centre.tolist() for centre in model.clusterCenters()]
+        centres = _fit_centres(points, n_segments, seed)
     centres.sort(key=sum)
     records = [{"segment": segment, "centre": centre} for segment, centre in enumerate(centres)]
     centres_table(lake).replace(literal_rows(lake.spark, records, _CENTRE))
 
 
+def _fit_centres(points: DataFrame, n_segments: int, seed: int) -> list[list[float]]:
+    """Run k-means, again with the next seed in the rare case that a segment ends up empty."""
+    features = points.withColumn("features", array_to_vector(F.col("point")))
+    for attempt in range(_ATTEMPTS):
+        means = KMeans(k=n_segments, weightCol="count", seed=seed + attempt, maxIter=100)
+        model = means.fit(features)
+        if all(model.summary.clusterSizes):
+            break
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
 def assign_segments(lake: Lake, activity: DataFrame) -> DataFrame:
     """Add each author's nearest saved ``segment``; 0 is the least active one."""
     point = _point()

@@ -32,11 +32,12 @@ def asof_join(
         F.col(observed_time).alias("_second"),
         F.struct(observed_time, tie_break, *values).alias("_seen"),
     )
+    entry = [F.max(name).alias(name) for name in ("_asked", "_seen")]
     timeline = (
         asking.select(key, "_second", F.lit(True).alias("_asked"))
         .unionByName(observed, allowMissingColumns=True)
         .groupBy(key, "_second")
-        .agg(F.max("_asked").alias("_asked"), F.max("_seen").alias("_seen"))
+        .agg(*entry)
         .withColumn("_day", utc_day("_second"))
     )
     earlier_days = (
@@ -44,8 +45,10 @@ def asof_join(
     )
     carried = (
         timeline.groupBy(key, "_day")
-        .agg(F.max("_seen").alias("_seen"))
-        .select(key, "_day", F.max("_seen").over(earlier_days).alias("_carried"))
+        .agg(*entry)
+        .withColumn("_carried", F.max("_seen").over(earlier_days))
+        .where("_asked")
+        .select(key, "_day", "_carried")
     )
     same_day = Window.partitionBy(key, "_day").orderBy("_second")
     answers = (

@@ -11,9 +11,7 @@ from chatterlake.sources.scratch import materialize
 _BLOCK_BITS = 16
 
 
-def top_k(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int
-) -> DataFrame:
+def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``rank_position``.
 
     Spark applies the limit in every input partition before it shuffles (``WindowGroupLimit``),
@@ -31,26 +29,25 @@ def rank_all(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str])
     written down, since a repeated sort would sample other ranges.
     """
     ordered = rows.orderBy(*by, *order).withColumn("_id", F.monotonically_increasing_id())
-    ranked = running_total(materialize(ordered, "sorted"), by, "_id", F.lit(1), "rank_position")
-    return ranked.drop("_id")
+    ranked = running_total(materialize(ordered, "sorted"), by, "_id", F.lit(1))
+    return ranked.select(*rows.columns, F.col("running_total").alias("rank_position"))
 
 
-def running_total(
-    rows: DataFrame, by: Sequence[str], position: str, value: Column, name: str
-) -> DataFrame:
-    """Add the sum of ``value`` up to and including each row of a non-null group.
+def running_total(rows: DataFrame, by: Sequence[str], position: str, value: Column) -> DataFrame:
+    """Add the ``running_total`` of ``value`` in each non-null group, and its ``group_total``.
 
     ``position`` is an integer column, unique in the group. Sums run inside blocks of positions,
     and each block then receives the total of the blocks before it.
     """
     block = [*by, "_block"]
     blocked = rows.withColumns({"_block": F.shiftright(position, _BLOCK_BITS), "_value": value})
-    earlier = Window.partitionBy(*by).orderBy("_block")
+    group, total = Window.partitionBy(*by), F.col("_total")
     offsets = (
         blocked.groupBy(*block)
         .agg(F.sum("_value").alias("_total"))
-        .select(*block, (F.sum("_total").over(earlier) - F.col("_total")).alias("_offset"))
+        .withColumn("_offset", F.sum(total).over(group.orderBy("_block")) - total)
+        .withColumn("group_total", F.sum(total).over(group))
     )
     inside = F.sum("_value").over(Window.partitionBy(*block).orderBy(position))
     summed = blocked.withColumn("_inside", inside).join(offsets, block)
-    return summed.select(*rows.columns, (F.col("_offset") + F.col("_inside")).alias(name))
+    return summed.select(*rows.columns, F.expr("_offset + _inside AS running_total"), "group_total")

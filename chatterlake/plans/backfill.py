@@ -14,7 +14,7 @@ from chatterlake.silver import hn, posts, users
 from chatterlake.sources.hn_api import ProfileLookup
 from chatterlake.sources.lake import Lake
 from chatterlake.sources.scratch import materialize
-from chatterlake.sources.table import distinct_days
+from chatterlake.sources.table import run_days
 
 
 def backfill(
@@ -33,7 +33,7 @@ def backfill(
     """
     in_range = F.expr(f"run_day BETWEEN DATE '{first_day}' AND DATE '{last_day}'")
     items, rows = hn_items.where(in_range), x_rows.where(in_range)
-    days = distinct_days(items.select("run_day").union(rows.select("run_day")))
+    days = run_days(items, rows)
 
     _, versions = side_by_side(
         lake.spark,

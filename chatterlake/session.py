@@ -1,7 +1,8 @@
 """Session settings that the jobs rely on, and running independent jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,13 +32,29 @@ LAUNCH_SETTINGS = {
 }
 
 
-def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    """Apply those of ``settings`` that the session does not set already."""
-    for key, value in settings.items():
+def prefer(spark: SparkSession, values: Mapping[str, str]) -> None:
+    """Apply those settings that the session does not have already."""
+    for key, value in values.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the duration of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Make an existing session fit for the lake's jobs."""
     for key, value in REQUIRED_SETTINGS.items():
@@ -46,10 +63,15 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session; master and resources come from ``settings`` or ``spark-submit``."""
+def build_session(extra: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session; master and resources come from ``extra`` or ``spark-submit``."""
     builder = SparkSession.builder.appName("chatterlake")
-    return configure(builder.config(map={**LAUNCH_SETTINGS, **(settings or {})}).getOrCreate())
+    return configure(builder.config(map={**LAUNCH_SETTINGS, **(extra or {})}).getOrCreate())
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

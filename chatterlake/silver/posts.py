@@ -21,22 +21,25 @@ from chatterlake.operators.keyed import first_per_key, union_all, unseen
 from chatterlake.session import side_by_side
 from chatterlake.silver import hn, x
 from chatterlake.sources.lake import Lake
-from chatterlake.sources.table import Table, day_folder
+from chatterlake.sources.table import Table, day_folder, run_days
 
 # Where staged posts share a key, the earlier source wins.
 _PRECEDENCE = (X_SOURCE, HN_SOURCE)
 _MERGED = "_MERGED"
 
+# Staged files are read only once, so up to this many small ones cost less than a shuffle.
+_FILES_PER_TASK = 16
+
 
 def from_raw(hn_items: DataFrame, x_rows: DataFrame) -> DataFrame:
     """The posts of both sources. Their ids differ in length, so they never share a key."""
     return x.posts(x_rows).unionByName(hn.posts(hn_items))
 
 
-def stage(lake: Lake, source: str, posts: DataFrame, days: Collection[dt.date] = ()) -> int:
-    """Stage a source's posts in place of what their run days, and ``days``, had staged."""
-    staging = lake.staged_posts(source)
-    return staging.replace(posts, map(day_folder, days), regroup=len(days) != 1).rows
+def stage(lake: Lake, source: str, posts: DataFrame, days: Collection[dt.date]) -> int:
+    """Stage a source's posts of the run ``days`` in place of what these had, and count them."""
+    staging, regroup = lake.staged_posts(source), len(days) > _FILES_PER_TASK
+    return staging.replace(posts, map(day_folder, days), regroup=regroup).rows
 
 
 def add_missing(lake: Lake, posts: DataFrame, partitions: Collection[str]) -> int:
@@ -74,8 +77,8 @@ def load(lake: Lake, hn_items: DataFrame, x_rows: DataFrame) -> int:
     side_by_side(
         lake.spark,
         [
-            lambda: stage(lake, HN_SOURCE, hn.posts(hn_items)),
-            lambda: stage(lake, X_SOURCE, x.posts(x_rows)),
+            lambda: stage(lake, HN_SOURCE, hn.posts(hn_items), run_days(hn_items)),
+            lambda: stage(lake, X_SOURCE, x.posts(x_rows), run_days(x_rows)),
         ],
     )
     return merge_staged(lake)

@@ -5,12 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatterlake.bronze import batches
 from chatterlake.model import HN_PLATFORM, HN_SOURCE, POST, X_PLATFORM, X_SOURCE
 from chatterlake.operators.keyed import union_all
 from chatterlake.session import side_by_side
 from chatterlake.silver import hn, posts, users, x
 from chatterlake.sources.hn_api import recorded_profiles
 from chatterlake.sources.snapshot import Snapshot
+from chatterlake.sources.table import run_days
 
 
 def hn_conform_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,16 +28,16 @@ def x_conform_columns(spark: SparkSession, folder: str) -> DataFrame:
 def silver_hn_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the HN posts of every run day, and read them back."""
     snapshot = Snapshot(spark, folder)
-    lake = snapshot.new_lake()
-    posts.stage(lake, HN_SOURCE, hn.posts(snapshot["hn_items"]))
+    lake, items = snapshot.new_lake(), snapshot["hn_items"]
+    posts.stage(lake, HN_SOURCE, hn.posts(items), run_days(items))
     return lake.staged_posts(HN_SOURCE).read().select("run_day", *POST)
 
 
 def silver_x_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the X posts of every run day, and read them back."""
     snapshot = Snapshot(spark, folder)
-    lake = snapshot.new_lake()
-    posts.stage(lake, X_SOURCE, x.posts(snapshot["x_rows"]))
+    lake, rows = snapshot.new_lake(), snapshot["x_rows"]
+    posts.stage(lake, X_SOURCE, x.posts(rows), run_days(rows))
     return lake.staged_posts(X_SOURCE).read().select("run_day", *POST)
 
 
@@ -63,16 +65,25 @@ def silver_merge_posts(spark: SparkSession, folder: str) -> DataFrame:
     return lake.posts.read().select("run_day", *POST)
 
 
+def compacted_batch_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Compact the delivered chunks, load the complete batches as posts, and read these back."""
+    snapshot = Snapshot(spark, folder)
+    lake = snapshot.new_lake()
+    batches.compact(lake, snapshot["batch_manifests"], snapshot["landed_chunks"])
+    posts.load(lake, *batches.compacted_rows(lake))
+    return lake.posts.read().select("run_day", *POST)
+
+
 def first_run_empty_lake(spark: SparkSession, folder: str) -> DataFrame:
     """Build posts and users where nothing is stored yet, and count each partition's rows."""
     snapshot = Snapshot(spark, folder)
     lake, items, rows = snapshot.new_lake(), snapshot["hn_items"], snapshot["x_rows"]
-    jobs = [
-        partial(posts.load, lake, items, rows),
-        partial(users.add_hn_users, lake, items, recorded_profiles(snapshot["hn_profiles"])),
-        partial(users.replace_x_users, lake, x.users(rows)),
-    ]
-    side_by_side(spark, jobs)
+
+    def load_users() -> None:
+        users.add_hn_users(lake, items, recorded_profiles(snapshot["hn_profiles"]))
+        users.replace_x_users(lake, x.users(rows))
+
+    side_by_side(spark, [partial(posts.load, lake, items, rows), load_users])
     return union_all(
         table.read()
         .groupBy(F.lit(name).alias("table_name"), table.partition_path().alias("partition_path"))

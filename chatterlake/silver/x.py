@@ -70,12 +70,18 @@ def best_profiles(rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
         "run_day",
         "seq",
         parse_count(F.col("user_followers")).alias("followers_count"),
-        parse_flag(F.col("user_verified")).alias("is_verified"),
-        parse_x_time(F.col("user_created")).alias("created_at"),
+        "user_verified",
+        "user_created",
     )
     followers = F.coalesce(F.nullifzero("followers_count"), F.lit(-1))
     preference = F.struct(-F.unix_date("run_day"), F.bitwise_not(followers), "seq")
-    return first_per_key(profiles, ["username", *per], preference).drop("seq")
+    return first_per_key(profiles, ["username", *per], preference).select(
+        "username",
+        "run_day",
+        "followers_count",
+        parse_flag(F.col("user_verified")).alias("is_verified"),
+        parse_x_time(F.col("user_created")).alias("created_at"),
+    )
 
 
 def as_users(profiles: DataFrame, *keep: Column | str) -> DataFrame:

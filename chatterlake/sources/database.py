@@ -15,6 +15,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatterlake.session import is_single_process
 from chatterlake.sources.dialects import dialect_for, quote
 
 # The session setting that names the database for queries that are given none.
@@ -47,7 +48,9 @@ class Database:
 
     @classmethod
     def in_process(cls, spark: SparkSession) -> "Database":
-        """A new, empty Derby database in memory. Executors in other processes cannot reach it."""
+        """A new, empty Derby database in memory, for sessions that run in a single process."""
+        if not is_single_process(spark):
+            raise RuntimeError(f"executors cannot reach an in-process database; set {URL_SETTING}")
         # Derby would otherwise leave a log in the working folder; its errors are raised anyway.
         system = getattr(spark._jvm, "java.lang.System")
         system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")

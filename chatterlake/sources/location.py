@@ -1,5 +1,6 @@
 """Markers and small notes on whatever file system Spark itself reads from."""
 
+import re
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
@@ -18,6 +19,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
+    @property
+    def pattern(self) -> str:
+        """The URI as Spark's readers need it, since they take every path for a glob."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri)
+
     @cached_property
     def _path(self) -> JavaObject:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
@@ -33,7 +39,8 @@ class Location:
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match ``pattern``, relative to it and sorted."""
         depth = pattern.count("/") + 1
-        matches = self._file_system.globStatus((self / pattern)._path) or ()
+        wanted = Location(self.spark, self.pattern) / pattern
+        matches = self._file_system.globStatus(wanted._path) or ()
         paths = (match.getPath().toString() for match in matches)
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 

@@ -6,6 +6,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from chatterlake.session import is_single_process
 from chatterlake.sources.location import Location
 
 
@@ -14,10 +15,9 @@ def scratch_folder(spark: SparkSession, label: str) -> Location:
 
     Only a single-machine session may leave that setting out.
     """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not is_single_process(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         shared = tempfile.gettempdir()
     return Location(spark, shared).temporary_folder(label)

@@ -5,12 +5,14 @@ import json
 import secrets
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlake.functions.times import day_partitions
 from chatterlake.model import Columns, ddl
+from chatterlake.operators.keyed import union_all
 from chatterlake.sources.location import Location
 
 
@@ -60,7 +62,7 @@ class Table:
         What does not exist reads as empty. What exists but cannot be read is an error.
         """
         wanted = [self.location] if partitions is None else [self.location / p for p in partitions]
-        paths = sorted({folder.uri for folder in wanted if folder.exists()})
+        paths = sorted({folder.pattern for folder in wanted if folder.exists()})
         if not paths:
             return self._from_files(literal_rows(self.spark, [], self._read_columns()))
         reader = self.spark.read.format(self.file_format).schema(ddl(self._read_columns()))
@@ -83,9 +85,9 @@ class Table:
         partitions is emptied first.
         """
         written = self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"}, regroup)
-        for partition in set(partitions) - set(written.partitions):
+        for partition in partitions:
             folder = self.location / partition
-            if folder.exists():
+            if unquote(partition) not in written.partitions and folder.exists():
                 nothing = literal_rows(self.spark, [], self.columns).drop(*self.partition_by)
                 nothing.write.save(folder.uri, self.file_format, "overwrite")
         return written
@@ -201,6 +203,7 @@ def day_folder(day: dt.date) -> str:
     return f"year={day.year:04d}/month={day.month:02d}/day={day.day:02d}"
 
 
-def distinct_days(rows: DataFrame, column: str = "run_day") -> list[dt.date]:
-    """The days that occur in a column, ascending. The calendar bounds their number."""
-    return sorted(row[0] for row in rows.select(column).distinct().collect())
+def run_days(*frames: DataFrame) -> list[dt.date]:
+    """The run days that occur in any of the frames, ascending. The calendar bounds their number."""
+    days = union_all(frame.select("run_day") for frame in frames).distinct()
+    return sorted(row.run_day for row in days.collect())

@@ -99,14 +99,14 @@ class BatchCompletion(StreamJob):
         return first_arrivals(arrivals, CHUNK_KEY, "delivery_id")
 
     def apply(self, batch: Batch) -> None:
-        counted = running_total(batch.rows, ["batch_id"], "delivery_id", F.lit(1), "new_chunks")
+        counted = running_total(batch.rows, ["batch_id"], "delivery_id", F.lit(1))
         known_chunks = batch.earlier().groupBy("batch_id").count()
         progress = self.manifests.join(known_chunks, "batch_id", "left")
         # A day's load waits one hour past its midnight for chunks.
         deadline = F.col("run_day").cast("timestamp") + F.expr("INTERVAL 25 hours")
         completing = (
             lookup(counted, progress, ["batch_id"], spread_by="delivery_id", row_count=batch.size)
-            .where(F.zeroifnull("count") + F.col("new_chunks") == F.col("total_chunks"))
+            .where(F.zeroifnull("count") + F.col("running_total") == F.col("total_chunks"))
             .withColumnRenamed("arrived_at", "completed_at")
             .withColumn("in_time", F.col("completed_at") <= deadline)
         )

@@ -4,7 +4,6 @@ import csv
 import datetime as dt
 import io
 from collections import Counter
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -106,22 +105,6 @@ def python_csv_rows(content):
     return [dict(zip(header, record + [None] * len(header))) for record in records]
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for a while."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def item(seq, item_id, **fields):
     """A valid story of DAY, unless ``fields`` say otherwise."""
     usual = {"run_day": DAY, "time": MIDNIGHT, "type": "story", "fetched_at": at(90_000)}

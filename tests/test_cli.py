@@ -50,3 +50,25 @@ def test_daily_then_backfill_and_export(spark, tmp_path, monkeypatch, capsys):
     for database in (Database(spark, url) for url in urls):
         assert database.count("top_hn_jobs_by_score") == 1
         assert database.count("top_x_users_by_followers") == 1
+
+
+def test_chunks_loads_only_complete_batches(spark, tmp_path, capsys):
+    def job(item_id):
+        return [{"id": item_id, "type": "job", "time": MIDNIGHT, "score": 1}]
+
+    files = {
+        "meta.json": {"total_chunks": 2},
+        "chunk_0000.json": job(1),
+        "chunk_0001.json": job(2),
+        "short/meta.json": {"total_chunks": 2},
+        "short/chunk_0000.json": job(3),
+        "unannounced/chunk_0000.json": job(4),
+    }
+    for name, content in files.items():
+        path = tmp_path / "in/hackernews/year=2024/month=01/day=15" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(json.dumps(content))
+    cli.main(["chunks", "--lake", str(tmp_path / "lake [1]"), str(tmp_path / "in")])
+    printed = capsys.readouterr().out
+    assert all(status in printed for status in ("compacted", "pending", "no_manifest"))
+    assert "top_hn_jobs_by_score: 2 rows" in printed

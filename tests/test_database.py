@@ -6,9 +6,10 @@ import duckdb
 import pytest
 
 from chatterlake.gold import export, tables
+from chatterlake.session import settings
 from chatterlake.sources.database import URL_SETTING, Database, InvalidKeysError
 from chatterlake.sources.dialects import dialect_for
-from tests.support import DAY, at, bag, days_ago, files_under, frame, post, settings, table, user
+from tests.support import DAY, at, bag, days_ago, files_under, frame, post, table, user
 
 COLUMNS = {"name": "string", "count": "bigint", "note": "string"}
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chatterlake.sources.location import Location
 from chatterlake.sources.scratch import materialize, scratch_folder
-from chatterlake.sources.table import DayTable, RecordTable, day_folder
+from chatterlake.sources.table import DayTable, RecordTable, Table, day_folder
 from tests.support import DAY, bag, days_ago, files_under, frame
 
 EARLIER = days_ago(10)
@@ -59,6 +59,13 @@ def test_replacing_a_day_with_itself_compacts_it(days, rows):
     assert len(files_under(days.location)) == 1 and stored(days).total() == 3
 
 
+def test_a_partition_whose_name_needs_escaping_survives_being_replaced(spark, tmp_path):
+    table = Table(Location(spark, str(tmp_path)), {"n": "bigint", "site": "string"}, ["site"])
+    for n in range(2):
+        table.replace(frame(spark, [(n, "a/b:c")], **table.columns), table.partitions())
+    assert bag(table.read()) == bag([(1, "a/b:c")])
+
+
 def test_replacing_takes_markers_away(days, rows):
     written = days.append(rows((EARLIER, 1), (DAY, 2)))
     days.mark(written.partitions, "_SEEN")
