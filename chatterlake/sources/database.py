@@ -42,9 +42,9 @@ class Database:
     ) -> None:
         self._spark = spark
         self._url = url
-        self._properties = dict(properties or {})
-        self._max_connections = max_connections
         self._dialect = dialect_for(url)
+        self._properties = {"driver": self._dialect.jdbc_class, **(properties or {})}
+        self._max_connections = max_connections
 
     @classmethod
     def in_process(cls, spark: SparkSession) -> "Database":
@@ -132,9 +132,9 @@ class Database:
     @contextmanager
     def _connection(self) -> Iterator[JavaObject]:
         jvm = self._spark._jvm
-        if jdbc_class := self._properties.get("driver"):
-            # Classes that came with --jars are invisible to JDBC until Spark registers them.
-            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(jdbc_class)
+        # Classes that came with --jars are invisible to JDBC until Spark registers them.
+        registry = getattr(jvm, "org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry")
+        registry.register(self._dialect.jdbc_class)
         properties = getattr(jvm, "java.util.Properties")()
         for name, value in self._properties.items():
             properties.setProperty(name, value)
