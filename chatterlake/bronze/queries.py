@@ -7,24 +7,37 @@ from pyspark.sql import functions as F
 
 from chatterlake.bronze import batches, hn, x
 from chatterlake.model import HN_SOURCE
-from chatterlake.sources.csv_files import FileTable
-from chatterlake.sources.hn_responses import RecordedItems
+from chatterlake.sources.csv_files import DropFolder, FileTable
+from chatterlake.sources.hn_responses import ItemSource, RecordedItems
 from chatterlake.sources.snapshot import SNAPSHOT_DAY, Snapshot
 
 
-def bronze_hn_ingest(spark: SparkSession, folder: str, day: dt.date = SNAPSHOT_DAY) -> DataFrame:
-    """Land a run day's HN items from the recorded responses, and read the batch back."""
+def bronze_hn_ingest(
+    spark: SparkSession, folder: str, day: dt.date = SNAPSHOT_DAY, source: ItemSource | None = None
+) -> DataFrame:
+    """Land a run day's HN items, and read the batch back.
+
+    The items come from ``source``, such as the live API, or else from the recorded responses.
+    """
     snapshot = Snapshot(spark, folder)
     lake = snapshot.new_lake()
-    hn.land_hn_day(lake, RecordedItems(snapshot["hn_responses"]), day)
+    hn.land_hn_day(lake, source or RecordedItems(snapshot["hn_responses"]), day)
     return hn.read_hn_items(lake, day).drop("run_day", "seq")
 
 
-def bronze_x_ingest(spark: SparkSession, folder: str, day: dt.date = SNAPSHOT_DAY) -> DataFrame:
-    """Land the dropped X files under a run day, and read the batch back."""
+def bronze_x_ingest(
+    spark: SparkSession,
+    folder: str,
+    day: dt.date = SNAPSHOT_DAY,
+    drop_folder: DropFolder | None = None,
+) -> DataFrame:
+    """Land the dropped X files under a run day, and read the batch back.
+
+    The files come from ``drop_folder``, or else from the snapshot's record of that folder.
+    """
     snapshot = Snapshot(spark, folder)
     lake = snapshot.new_lake()
-    x.land_x_day(lake, FileTable(snapshot["x_files"]), day)
+    x.land_x_day(lake, drop_folder or FileTable(snapshot["x_files"]), day)
     return x.read_x_rows(lake, day).drop("run_day", "seq")
 
 
@@ -64,4 +77,4 @@ def hn_fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 def x_file_manifests(spark: SparkSession, folder: str) -> DataFrame:
     """Measure each dropped X file and count its structural faults."""
-    return x.file_manifests(Snapshot(spark, folder)["x_files"])
+    return x.file_manifests(FileTable(Snapshot(spark, folder)["x_files"]))

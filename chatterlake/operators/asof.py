@@ -1,6 +1,6 @@
 """Joining rows to the latest earlier observation of their key."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatterlake.functions.times import utc_day
@@ -25,37 +25,35 @@ def asof_join(
     and second, along which observations are carried forward: first within a day, then from day
     to day. The clock and the calendar thus bound every window, whatever one key's share.
     """
-    values = [name for name in observations.columns if name not in (key, observed_time, tie_break)]
+    values = [name for name in observations.columns if name not in (key, tie_break)]
+
+    def latest_by(order: str) -> list[Column]:
+        return [F.max("_asked").alias("_asked"), *(F.max_by(v, order).alias(v) for v in values)]
+
     asking = rows.withColumn("_second", F.date_trunc("second", row_time))
-    observed = observations.select(
-        key,
-        F.col(observed_time).alias("_second"),
-        F.struct(observed_time, tie_break, *values).alias("_seen"),
-    )
-    entry = [F.max(name).alias(name) for name in ("_asked", "_seen")]
+    observed = observations.withColumn("_second", F.col(observed_time))
     timeline = (
         asking.select(key, "_second", F.lit(True).alias("_asked"))
         .unionByName(observed, allowMissingColumns=True)
         .groupBy(key, "_second")
-        .agg(*entry)
+        .agg(*latest_by(tie_break))
         .withColumn("_day", utc_day("_second"))
     )
-    earlier_days = (
-        Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    last_seen = F.last(F.when(F.isnotnull(observed_time), F.struct(*values)), ignorenulls=True)
+    days = Window.partitionBy(key).orderBy("_day")
     carried = (
         timeline.groupBy(key, "_day")
-        .agg(*entry)
-        .withColumn("_carried", F.max("_seen").over(earlier_days))
+        .agg(*latest_by(observed_time))
+        .withColumn("_carried", last_seen.over(days.rowsBetween(Window.unboundedPreceding, -1)))
         .where("_asked")
         .select(key, "_day", "_carried")
     )
     same_day = Window.partitionBy(key, "_day").orderBy("_second")
     answers = (
-        timeline.withColumn("_seen", F.max("_seen").over(same_day))
+        timeline.withColumn("_seen", last_seen.over(same_day))
         .where("_asked")
         .join(carried, [key, "_day"])
         .select(key, "_second", F.coalesce("_seen", "_carried").alias("_seen"))
     )
     answered = lookup(asking, answers, [key, "_second"], "left", spread_by=row_id)
-    return answered.select(*rows.columns, "_seen.*").drop(tie_break)
+    return answered.select(*rows.columns, "_seen.*")

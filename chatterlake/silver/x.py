@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatterlake.functions.evaluation import once
 from chatterlake.functions.ids import content_hash_id, surrogate_user_id
 from chatterlake.functions.numbers import parse_count, parse_flag
 from chatterlake.functions.text import null_if_empty
@@ -47,7 +48,7 @@ def as_posts(rows: DataFrame) -> DataFrame:
         post_id(),
         F.col("user_name").alias("author_username"),
         null_if_empty(F.col("text")).alias("content_text"),
-        parse_x_time(F.col("date")).alias("created_at"),
+        once(parse_x_time(F.col("date"))).alias("created_at"),
         post_type(),
         F.lit(None).cast("bigint").alias("score"),
         "seq",

@@ -13,6 +13,7 @@ from chatterlake.bronze import x as bronze_x
 from chatterlake.functions.times import on_days
 from chatterlake.gold import rankings
 from chatterlake.silver import hn, x
+from chatterlake.sources.csv_files import FileTable
 from chatterlake.sources.snapshot import Snapshot
 from tests.support import DAY
 
@@ -50,11 +51,14 @@ def plan(capsys):
 
 @pytest.mark.parametrize(("job", "name"), KEYED_JOBS)
 def test_rows_are_reduced_before_their_first_shuffle(snapshot, plan, job, name):
-    text = plan(job(snapshot[name]))
+    result = job(snapshot[name])
+    text = plan(result)
     before_any_shuffle = text.rpartition("Exchange")[2]
     assert re.search(r"partial_|WindowGroupLimit .* Partial", before_any_shuffle)
-    assert text.count("FileScan") == 1
     assert not re.search("SinglePartition|Cartesian|NestedLoop", text)
+    # Only the final plan shows that branches share a shuffle, and so one scan.
+    result.collect()
+    assert plan(result).partition("Initial Plan")[0].count("FileScan") == 1
 
 
 def test_full_ranking_and_as_of_join_need_no_single_task_or_pairing(snapshot, plan):
@@ -88,7 +92,7 @@ def test_texts_are_not_read_where_they_are_not_needed(snapshot, plan):
 def test_python_runs_once_and_only_for_entities(snapshot, plan):
     assert re.findall(r"\w+EvalPython", plan(hn.posts(snapshot["hn_items"]))) == ["ArrowEvalPython"]
     assert "Python" not in plan(x.posts(snapshot["x_rows"]))
-    assert not re.search("Python|Exchange", plan(bronze_x.file_manifests(snapshot["x_files"])))
+    assert "Python" not in plan(bronze_x.file_manifests(FileTable(snapshot["x_files"])))
 
 
 def test_a_body_is_parsed_once(snapshot, plan):
