@@ -30,12 +30,15 @@ def lookup(
     Salts are hashes of ``spread_by``, a column that tells a key's rows apart, so a retried task
     deals its rows out the same way.
 
-    A caller that knows ``row_count`` saves the counting when no key can be hot.
+    None of this is needed if Spark finds the dimension small enough to broadcast, or if the
+    caller knows from ``row_count`` that no key can be hot.
     """
-    if row_count is not None and row_count <= ROWS_PER_SALT:
+    if (row_count is not None and row_count <= ROWS_PER_SALT) or _will_be_broadcast(dimension):
         return rows.join(dimension, list(keys), how)
 
-    key_hash = F.xxhash64(*keys).alias("_key")
+    # Equal values of different types hash differently, so both sides use the rows' types.
+    types = dict(rows.dtypes)
+    key_hash = F.xxhash64(*[F.col(key).try_cast(types[key]) for key in keys]).alias("_key")
     hot_keys = (
         rows.groupBy(key_hash)
         .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
@@ -52,3 +55,10 @@ def lookup(
     dealt = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
     copied = salted(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _will_be_broadcast(side: DataFrame) -> bool:
+    """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    size = side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = side.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return size <= limit

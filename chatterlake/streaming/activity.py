@@ -50,8 +50,9 @@ class AuthorSessions(StreamJob):
     def apply(self, batch: Batch) -> None:
         posts = batch.rows.selectExpr("by_user", "time AS first", "time AS last", "1L AS n")
         is_near = _within_reach(batch, "first", "last", self.max_gap)
-        near = _net(batch.earlier(self.revisions).where(is_near)).drop("sign")
-        old = near.join(posts.select("by_user").distinct(), "by_user", "left_semi")
+        near = batch.earlier(self.revisions).where(is_near)
+        authors = posts.select("by_user").distinct()
+        old = _net(near.join(authors, "by_user", "left_semi")).drop("sign")
         new = merge_spans(posts.unionByName(old), "by_user", self.max_gap)
         signed = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
         batch.write(self.revisions, _net(signed))
@@ -90,20 +91,21 @@ class QuickReplies(StreamJob):
     def apply(self, batch: Batch) -> None:
         new = batch.rows
         old = batch.earlier().where(_within_reach(batch, "time", "time", self.max_delay))
-        both = new.unionByName(old)
-        replies = both.dropna(subset="parent").selectExpr(
-            "id AS reply_id", "parent AS parent_id", "by_user AS reply_author", "time", "epoch"
+        of_new_replies = self._match(new, new.unionByName(old))
+        batch.write(self.matches, of_new_replies.unionByName(self._match(old, new)))
+
+    def result(self) -> DataFrame:
+        return self.matches.read().drop("epoch")
+
+    def _match(self, replying: DataFrame, answered: DataFrame) -> DataFrame:
+        replies = replying.dropna(subset="parent").selectExpr(
+            "id AS reply_id", "parent AS parent_id", "by_user AS reply_author", "time"
         )
-        parents = both.select("id", "by_user", "time", "epoch").toDF(
-            "parent_id", "parent_author", "parent_time", "parent_epoch"
+        parents = answered.selectExpr(
+            "id AS parent_id", "by_user AS parent_author", "time AS parent_time"
         )
-        matches = (
+        return (
             lookup(replies, parents, ["parent_id"], spread_by="reply_id")
-            .where(F.greatest("epoch", "parent_epoch") == batch.epoch)
             .withColumn("delay_seconds", F.try_subtract("time", "parent_time"))
             .where(F.col("delay_seconds").between(0, self.max_delay))
         )
-        batch.write(self.matches, matches)
-
-    def result(self) -> DataFrame:
-        return self.matches.read().drop("epoch")

@@ -15,6 +15,9 @@ from chatterlake.sources.lake import Lake
 from chatterlake.sources.table import RecordTable, Table
 from chatterlake.streaming.job import Batch, StreamJob, first_arrivals
 
+# A delivery may be logged by several epochs; these tell its copies apart.
+_COPY = ["delivery_id", "epoch"]
+
 _LANDED = {
     "batch_id": "bigint",
     "chunk_index": "bigint",
@@ -60,16 +63,17 @@ class ChunkLanding(StreamJob):
     def apply(self, batch: Batch) -> None:
         batch.write(self.unreadable, batch.rows.where("NOT is_readable"))
 
-        readable = batch.log.read().where("is_readable")
-        standing = _newest(readable).select("delivery_id", "epoch")
-        replaced = unseen(_newest(batch.earlier().where("is_readable")), standing, standing.columns)
-        epoch = F.col("epoch")
+        epoch, readable = F.col("epoch"), batch.log.read().where("is_readable")
+        contested = _same_chunks(readable, batch.rows)
+        before = _newest(contested.where(epoch < batch.epoch))
+        replaced = unseen(before, _newest(contested), _COPY)
         partition = F.concat(day_path(F.col("run_day")), F.lit("/epoch="), epoch)
         stale, stale_epochs = replaced.agg(F.collect_set(partition), F.collect_set(epoch)).first()
 
         is_stale = epoch.isin(stale_epochs) & partition.isin(stale)
         affected = readable.where((epoch == batch.epoch) | is_stale)
-        chunks = _newest(affected, "records").join(standing, standing.columns, "left_semi")
+        standing = _newest(_same_chunks(readable, affected))
+        chunks = _newest(affected, "records").join(standing, _COPY, "left_semi")
         records = chunks.select("*", F.posexplode("records").alias("array_index", "record"))
         self.landed.replace(wanted_records(records), stale)
 
@@ -78,6 +82,11 @@ class ChunkLanding(StreamJob):
         return landed.select(*CHUNK_KEY, "array_index", "run_day", *item_fields(F.col("record")))
 
 
+def _same_chunks(deliveries: DataFrame, others: DataFrame) -> DataFrame:
+    """The deliveries of those chunks that ``others`` deliver too."""
+    return deliveries.join(others.select(*CHUNK_KEY).distinct(), CHUNK_KEY, "left_semi")
+
+
 def _newest(deliveries: DataFrame, *columns: str) -> DataFrame:
     """Each chunk's newest delivery; of copies of it, the one that came first."""
     narrow = deliveries.select(*CHUNK_KEY, "delivery_id", "run_day", "epoch", *columns)

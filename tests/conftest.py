@@ -10,7 +10,7 @@ from chatterlake.session import build_session
 from chatterlake.sources.database import Database
 from chatterlake.sources.lake import Lake
 from tests.odd_rows import odd_tables
-from tests.support import write_snapshot
+from tests.support import SNAPSHOT_KINDS, write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +25,9 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
+            # Without Hadoop's native library, every checksum file costs a process of its own.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         }
     )
     yield session
@@ -61,7 +64,7 @@ def empty(tmp_path_factory):
     return write_snapshot(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["typical", "odd", "empty"])
+@pytest.fixture(params=SNAPSHOT_KINDS)
 def folder(request):
     """Each kind of snapshot in turn."""
     return request.getfixturevalue(request.param)

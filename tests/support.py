@@ -15,6 +15,7 @@ from chatterlake.sqltext import expand
 
 DAY = dt.date(2024, 1, 15)
 MIDNIGHT = 1_705_276_800
+SNAPSHOT_KINDS = ["typical", "odd", "empty"]
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
