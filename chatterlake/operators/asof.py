@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chatterlake.functions.times import utc_day
 from chatterlake.operators.lookup import lookup
+from chatterlake.sources.scratch import materialize, materialize_counted
 
 
 def asof_join(
@@ -30,6 +31,7 @@ def asof_join(
     def latest_by(order: str) -> list[Column]:
         return [F.max("_asked").alias("_asked"), *(F.max_by(v, order).alias(v) for v in values)]
 
+    rows, n_rows = materialize_counted(rows, "asking")
     asking = rows.withColumn("_second", F.date_trunc("second", row_time))
     observed = observations.withColumn("_second", F.col(observed_time))
     timeline = (
@@ -37,6 +39,7 @@ def asof_join(
         .unionByName(observed, allowMissingColumns=True)
         .groupBy(key, "_second")
         .agg(*latest_by(tie_break))
+        .transform(materialize, "timeline")
         .withColumn("_day", utc_day("_second"))
     )
     last_seen = F.last(F.when(F.isnotnull(observed_time), F.struct(*values)), ignorenulls=True)
@@ -55,5 +58,5 @@ def asof_join(
         .join(carried, [key, "_day"])
         .select(key, "_second", F.coalesce("_seen", "_carried").alias("_seen"))
     )
-    answered = lookup(asking, answers, [key, "_second"], "left", spread_by=row_id)
+    answered = lookup(asking, answers, [key, "_second"], "left", spread_by=row_id, row_count=n_rows)
     return answered.select(*rows.columns, "_seen.*")
