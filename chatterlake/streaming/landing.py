@@ -64,15 +64,14 @@ class ChunkLanding(StreamJob):
         batch.write(self.unreadable, batch.rows.where("NOT is_readable"))
 
         epoch, readable = F.col("epoch"), batch.log.read().where("is_readable")
-        contested = _same_chunks(readable, batch.rows)
-        before = _newest(contested.where(epoch < batch.epoch))
-        replaced = unseen(before, _newest(contested), _COPY)
+        before = _standing(readable.where(epoch < batch.epoch), batch.rows)
+        replaced = unseen(before, _standing(readable, batch.rows), _COPY)
         partition = F.concat(day_path(F.col("run_day")), F.lit("/epoch="), epoch)
         stale, stale_epochs = replaced.agg(F.collect_set(partition), F.collect_set(epoch)).first()
 
         is_stale = epoch.isin(stale_epochs) & partition.isin(stale)
         affected = readable.where((epoch == batch.epoch) | is_stale)
-        standing = _newest(_same_chunks(readable, affected))
+        standing = _standing(readable, affected)
         chunks = _newest(affected, "records").join(standing, _COPY, "left_semi")
         records = chunks.select("*", F.posexplode("records").alias("array_index", "record"))
         self.landed.replace(wanted_records(records), stale)
@@ -82,9 +81,9 @@ class ChunkLanding(StreamJob):
         return landed.select(*CHUNK_KEY, "array_index", "run_day", *item_fields(F.col("record")))
 
 
-def _same_chunks(deliveries: DataFrame, others: DataFrame) -> DataFrame:
-    """The deliveries of those chunks that ``others`` deliver too."""
-    return deliveries.join(others.select(*CHUNK_KEY).distinct(), CHUNK_KEY, "left_semi")
+def _standing(deliveries: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The newest of the ``deliveries`` for each of ``chunks``."""
+    return _newest(deliveries).join(chunks.select(*CHUNK_KEY).distinct(), CHUNK_KEY, "left_semi")
 
 
 def _newest(deliveries: DataFrame, *columns: str) -> DataFrame:
