@@ -8,11 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterlake.functions.times import on_days
 from chatterlake.gold import history, metrics, rankings
 from chatterlake.model import Columns
 from chatterlake.operators.keyed import union_all
 from chatterlake.session import side_by_side
+from chatterlake.silver.posts import hn_posts_written_on
 from chatterlake.sources.lake import Lake
 from chatterlake.sources.table import Table
 
@@ -157,12 +157,8 @@ def write(lake: Lake, contents: Contents, days: Sequence[dt.date] = ()) -> dict[
 
 
 def build_day(lake: Lake, day: dt.date) -> dict[str, int]:
-    """Write all six tables for one run day, and count the rows per table.
-
-    A post may be filed under any run day, so the day's posts are found by a range on
-    ``created_at``, for which Parquet statistics skip the files of other days.
-    """
-    posts = lake.posts.read().where(on_days(F.col("created_at"), [day]))
+    """Write all six tables for one run day, and count the rows per table."""
+    posts = hn_posts_written_on(lake, [day])
     return write(lake, about_posts(posts) | about_users(lake.users.read(), day), [day])
 
 

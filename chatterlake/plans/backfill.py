@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterlake.functions.times import on_days
 from chatterlake.gold import tables
 from chatterlake.model import HN_PLATFORM, USER, X_PLATFORM
 from chatterlake.session import side_by_side
@@ -39,7 +38,7 @@ def backfill(
         lake.spark,
         [partial(posts.load, lake, items, rows), partial(_versions, lake, items, rows, look_up)],
     )
-    written = lake.posts.read().where(on_days(F.col("created_at"), days))
+    written = posts.hn_posts_written_on(lake, days)
     contents = tables.about_posts(written) | tables.about_user_versions(versions, days)
     row_counts = tables.write(lake, contents, days)
 

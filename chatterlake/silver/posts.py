@@ -6,7 +6,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatterlake.functions.times import utc_day
+from chatterlake.functions.times import on_days, utc_day
 from chatterlake.model import (
     HN_PLATFORM,
     HN_POST_TYPES,
@@ -101,6 +101,16 @@ def refile_by_event_day(lake: Lake, posts: DataFrame) -> Table:
     return table
 
 
+def hn_posts_written_on(lake: Lake, days: Collection[dt.date]) -> DataFrame:
+    """The stored HN posts of ``days``, as a scan of only the partitions that hold any.
+
+    A post may be filed under any run day. One pass finds those days, and Parquet statistics on
+    ``created_at`` let it skip the rows of all other files.
+    """
+    wanted = is_hn_post() & on_days(F.col("created_at"), days)
+    return lake.posts.read_days(run_days(lake.posts.read().where(wanted))).where(wanted)
+
+
 def is_hn_post() -> Column:
     """Whether a post has one of the Hacker News types."""
     return F.col("post_type").isin(*HN_POST_TYPES)

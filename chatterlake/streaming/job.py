@@ -27,12 +27,11 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], order: str) -> DataFr
     """Each key's row with the lowest ``order``, emitted only by the batch that first has the key.
 
     ``dropDuplicates`` would keep an arbitrary row of that batch. In a stream, the current
-    timestamp is that of the micro-batch and is replayed with it, so it tells new keys from old.
+    timestamp is that of the micro-batch, so a key is new if all its rows carry the same one.
     """
-    batch_time = F.current_timestamp()
-    stamped = stream.withColumn("_arrived", batch_time)
-    firsts = first_per_key(stamped, keys, F.struct("_arrived", order))
-    return firsts.where(F.col("_arrived") == batch_time).drop("_arrived")
+    stamped = stream.withColumn("_batch", F.current_timestamp())
+    is_new = (F.min("_batch") == F.max("_batch")).alias("_is_new")
+    return first_per_key(stamped, keys, order, is_new).where("_is_new").select(*stream.columns)
 
 
 @dataclass(frozen=True)

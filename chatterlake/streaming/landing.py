@@ -1,6 +1,6 @@
 """Streams of chunk deliveries: landing their records, and noticing complete batches."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatterlake.bronze.hn import wanted_records
@@ -16,7 +16,7 @@ from chatterlake.sources.table import RecordTable, Table
 from chatterlake.streaming.job import Batch, StreamJob, first_arrivals
 
 # A delivery may be logged by several epochs; these tell its copies apart.
-_COPY = ["delivery_id", "epoch"]
+_COPY = [*CHUNK_KEY, "delivery_id", "epoch"]
 
 _LANDED = {
     "batch_id": "bigint",
@@ -62,25 +62,29 @@ class ChunkLanding(StreamJob):
 
     def apply(self, batch: Batch) -> None:
         batch.write(self.unreadable, batch.rows.where("NOT is_readable"))
-
-        epoch, readable = F.col("epoch"), batch.log.read().where("is_readable")
-        before = _standing(readable.where(epoch < batch.epoch), batch.rows)
-        replaced = unseen(before, _standing(readable, batch.rows), _COPY)
-        partition = F.concat(day_path(F.col("run_day")), F.lit("/epoch="), epoch)
-        stale, stale_epochs = replaced.agg(F.collect_set(partition), F.collect_set(epoch)).first()
-
-        is_stale = epoch.isin(stale_epochs) & partition.isin(stale)
-        affected = readable.where((epoch == batch.epoch) | is_stale)
+        readable = batch.log.read().where("is_readable")
+        stale_partitions, is_stale = _superseded(readable, batch)
+        affected = readable.where((F.col("epoch") == batch.epoch) | is_stale)
         standing = _standing(readable, affected)
         chunks = _newest(affected, "records").join(standing, _COPY, "left_semi")
         records = chunks.select("*", F.posexplode("records").alias("array_index", "record"))
-        self.landed.replace(wanted_records(records), stale)
+        self.landed.replace(wanted_records(records), stale_partitions)
 
     def result(self) -> DataFrame:
         landed = self.landed.read()
         return landed.select(*CHUNK_KEY, "array_index", "run_day", *item_fields(F.col("record")))
 
 
+def _superseded(readable: DataFrame, batch: Batch) -> tuple[list[str], Column]:
+    """The partitions with a delivery that the batch replaces, and a filter for their log rows."""
+    epoch = F.col("epoch")
+    before = _standing(readable.where(epoch < batch.epoch), batch.rows)
+    replaced = unseen(before, _standing(readable, batch.rows), _COPY)
+    partition = F.concat(day_path(F.col("run_day")), F.lit("/epoch="), epoch)
+    partitions, epochs = replaced.agg(F.collect_set(partition), F.collect_set(epoch)).first()
+    return partitions, epoch.isin(epochs) & partition.isin(partitions)
+
+
 def _standing(deliveries: DataFrame, chunks: DataFrame) -> DataFrame:
     """The newest of the ``deliveries`` for each of ``chunks``."""
     return _newest(deliveries).join(chunks.select(*CHUNK_KEY).distinct(), CHUNK_KEY, "left_semi")

@@ -3,16 +3,15 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from chatterlake.analytics import authors, content
 from chatterlake.analytics import users as user_reports
 from chatterlake.audits import raw
 from chatterlake.bronze import hn as bronze_hn
 from chatterlake.bronze import x as bronze_x
-from chatterlake.functions.times import on_days
 from chatterlake.gold import rankings
 from chatterlake.silver import hn, x
+from chatterlake.silver.posts import hn_posts_written_on
 from chatterlake.sources.csv_files import FileTable
 from chatterlake.sources.snapshot import Snapshot
 from tests.support import DAY
@@ -68,7 +67,7 @@ def test_full_ranking_and_as_of_join_need_no_single_task_or_pairing(snapshot, pl
 
 
 def test_a_days_leaderboard_filters_in_the_scan(snapshot, plan):
-    posts = snapshot.new_lake(posts=True).posts.read().where(on_days(F.col("created_at"), [DAY]))
+    posts = hn_posts_written_on(snapshot.new_lake(posts=True), [DAY])
     text = plan(rankings.top_hn_jobs_by_score(posts), "formatted")
     (pushed,) = re.findall("PushedFilters.*", text)
     filters = ("GreaterThanOrEqual(created_at", "LessThan(created_at", "EqualTo(post_type,job)")
