@@ -12,6 +12,9 @@ from chatterlake.operators.keyed import union_all
 from chatterlake.operators.lookup import lookup
 from chatterlake.sources.scratch import materialize_counted, materialize_measured
 
+# With fewer finished nodes than this, weeding them out costs more than joining them again.
+PRUNE_ABOVE = 100_000
+
 
 def resolve_roots(forest: DataFrame) -> DataFrame:
     """Every ``node`` with its ``root`` and its ``depth`` below that root."""
@@ -22,23 +25,36 @@ def resolve_roots(forest: DataFrame) -> DataFrame:
         (~is_root).cast("bigint").alias("depth"),
         is_root.alias("at_root"),
     )
-    arrived: list[DataFrame] = []
+    tallies = {"arrived": F.count_if("at_root"), "climbing": F.count_if(~F.col("at_root"))}
+    results: list[DataFrame] = []
+    landings: list[DataFrame] = []
+    n_landings = 0
     while True:
-        pointers, left = materialize_measured(pointers, "roots", n=F.count_if(~F.col("at_root")))
-        arrived.append(pointers.where("at_root"))
-        if not left["n"]:
-            return union_all(arrived).select("node", F.col("target").alias("root"), "depth")
-        climbing = pointers.where("NOT at_root")
-        hops = union_all([*arrived, climbing]).toDF("target", "onward", "extra_depth", "at_root")
-        joined = lookup(
-            climbing.drop("at_root"), hops, ["target"], spread_by="node", row_count=left["n"]
-        )
-        pointers = joined.select(
-            "node",
-            F.col("onward").alias("target"),
-            (F.col("depth") + F.col("extra_depth")).alias("depth"),
-            "at_root",
-        )
+        pointers, count = materialize_measured(pointers, "roots", **tallies)
+        arrived, climbing = pointers.where("at_root"), pointers.where("NOT at_root")
+        results.append(arrived)
+        if not count["climbing"]:
+            return union_all(results).select("node", F.col("target").alias("root"), "depth")
+
+        # Landings are the arrived nodes that a pointer may yet hit. Every later target is some
+        # node's target now, so the others can go, and a pass costs only what is still climbing.
+        landings.append(arrived)
+        n_landings += count["arrived"]
+        if n_landings > max(2 * count["climbing"], PRUNE_ABOVE):
+            targets = climbing.selectExpr("target AS node").distinct()
+            hit = union_all(landings).join(targets, "node", "left_semi")
+            hit, n_landings = materialize_counted(hit, "landings")
+            landings = [hit]
+        pointers = _hop(climbing, union_all([*landings, climbing]), count["climbing"])
+
+
+def _hop(climbing: DataFrame, pointers: DataFrame, n_climbing: int) -> DataFrame:
+    """Move each climbing node's pointer on to where its target points."""
+    hops = pointers.toDF("target", "onward", "extra_depth", "at_root")
+    joined = lookup(
+        climbing.drop("at_root"), hops, ["target"], spread_by="node", row_count=n_climbing
+    )
+    return joined.selectExpr("node", "onward AS target", "depth + extra_depth AS depth", "at_root")
 
 
 def summarize_descendants(forest: DataFrame, value: str) -> DataFrame:
