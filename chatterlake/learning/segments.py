@@ -42,7 +42,7 @@ def learn_segments(lake: Lake, activity: DataFrame, n_segments: int = 5, seed: i
     weighted by its authors.
     """
     distinct = activity.groupBy(*MEASURES).count().select(_point().alias("point"), "count")
-    points, n_points = materialize_counted(distinct, "points")
+    points, n_points = materialize_counted(distinct.sortWithinPartitions("point"), "points")
     if n_points <= n_segments:
         centres = [row.point for row in points.collect()]
     else:

@@ -2,14 +2,14 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatterlake.silver.posts import distinct_posts
 from chatterlake.sources.lake import Lake
-from chatterlake.sources.scratch import materialize_counted
+from chatterlake.sources.scratch import materialize, materialize_counted
 from chatterlake.sources.table import literal_rows
 
 _SHARES = {
@@ -33,43 +33,52 @@ _SMALL_CORPUS = 100
 # Online training takes batches that add up to the corpus, or to several times a small one.
 _BATCHES = 20
 _MIN_BATCH_SIZE = 500
+_POSTS_PER_TASK = 500_000
 
 
 def post_words(posts: DataFrame) -> DataFrame:
-    """The ``words`` of each post's whole text, without links and mentions; wordless posts go."""
-    prose = F.regexp_replace("content_text", r"(?i)https?://\S+|@\w+", " ")
-    texts = distinct_posts(posts, "content_text").select("date", "platform", prose.alias("prose"))
+    """The ``words`` of each post's whole text, without links and mentions."""
+    prose = F.regexp_replace("content_text", r"(?i)https?://\S+|@\w+", " ").alias("prose")
+    with_text = distinct_posts(posts, "content_text").dropna(subset="content_text")
     tokenizer = RegexTokenizer(
         inputCol="prose", outputCol="words", pattern=r"\P{L}+", minTokenLength=3
     )
-    return tokenizer.transform(texts.fillna("", ["prose"])).drop("prose").where(F.size("words") > 0)
+    return tokenizer.transform(with_text.select("post_id", "date", "platform", prose)).drop("prose")
 
 
 def topic_shares(lake: Lake, posts: DataFrame, n_topics: int = 16, seed: int = 7) -> DataFrame:
     """Learn and save topics, and follow them per day and platform.
 
     ``share`` is a topic's mean weight in the day's posts, and ``n_posts`` counts the posts in
-    which it weighs most. ``top_words`` label the topic.
+    which it weighs most. ``top_words`` label the topic. A post without a known word has no topic.
     """
     documents, n_documents = materialize_counted(post_words(posts), "documents")
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE)
-    if n_documents >= _SMALL_CORPUS:
-        counter.setMinDF(2).setMaxDF(_COMMON_SHARE)
-    vocabulary = counter.fit(documents)
-    if not vocabulary.vocabulary:
+    words = _vocabulary(documents, n_documents)
+    if not words:
         return literal_rows(lake.spark, [], _SHARES)
+    counter = CountVectorizerModel.from_vocabulary(words, "words", "features")
 
-    counted = vocabulary.transform(documents)
+    # Inference costs far more than the bytes suggest, so tasks are sized by posts instead. Their
+    # order is fixed so that the seed always draws the same training batches.
+    tasks = max(n_documents // _POSTS_PER_TASK, lake.spark.sparkContext.defaultParallelism)
+    vectors = counter.transform(documents).drop("words").repartition(tasks, "post_id")
+    vectors = materialize(vectors.sortWithinPartitions("post_id"), "word-counts")
     batch_share = min(1.0, max(1 / _BATCHES, _MIN_BATCH_SIZE / n_documents))
     topics = LDA(
         k=n_topics, seed=seed, maxIter=_BATCHES, subsamplingRate=batch_share, learningOffset=4.0
-    ).fit(counted)
-    PipelineModel([vocabulary, topics]).write().overwrite().save((lake.root / "models/topics").uri)
+    ).fit(vectors)
+    PipelineModel([counter, topics]).write().overwrite().save((lake.root / "models/topics").uri)
 
-    words = vocabulary.vocabulary
     described = sorted(topics.describeTopics(_WORDS_PER_LABEL).collect())
     labels = [" ".join(words[index] for index in topic.termIndices) for topic in described]
-    return _shares(topics.transform(counted), labels)
+    return _shares(topics.transform(vectors), labels)
+
+
+def _vocabulary(documents: DataFrame, n_documents: int) -> list[str]:
+    counter = CountVectorizer(inputCol="words", vocabSize=_VOCABULARY_SIZE)
+    if n_documents >= _SMALL_CORPUS:
+        counter.setMinDF(2).setMaxDF(_COMMON_SHARE)
+    return sorted(counter.fit(documents).vocabulary)
 
 
 def _shares(mixtures: DataFrame, labels: list[str]) -> DataFrame:
