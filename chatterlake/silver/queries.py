@@ -53,7 +53,7 @@ def silver_x_users(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the stored X users up to date, and read them back."""
     snapshot = Snapshot(spark, folder)
     lake = snapshot.new_lake(users=True)
-    users.replace_x_users(lake, x.users(snapshot["x_rows"]))
+    users.update_x_users(lake, snapshot["x_rows"])
     return lake.read_users(X_PLATFORM)
 
 
@@ -81,7 +81,7 @@ def first_run_empty_lake(spark: SparkSession, folder: str) -> DataFrame:
 
     def load_users() -> None:
         users.add_hn_users(lake, items, recorded_profiles(snapshot["hn_profiles"]))
-        users.replace_x_users(lake, x.users(rows))
+        users.update_x_users(lake, rows)
 
     side_by_side(spark, [partial(posts.load, lake, items, rows), load_users])
     return union_all(
