@@ -20,7 +20,7 @@ def _items(items: DataFrame, *columns: str) -> tuple[DataFrame, int]:
 def _reply_forest(items: DataFrame, n_items: int) -> DataFrame:
     """Link items to parents that exist and have a lower id, which rules out cycles."""
     existing = items.selectExpr("id AS parent", "true AS is_known")
-    checked = lookup(items, existing, ["parent"], "left", spread_by="id", row_count=n_items)
+    checked = lookup(items, existing, ["parent"], "left", spread_by="id", max_per_key=n_items)
     linked = checked.withColumn("parent", F.expr("IF(is_known AND parent < id, parent, NULL)"))
     return linked.withColumnRenamed("id", "node")
 
@@ -30,7 +30,7 @@ def thread_roots(items: DataFrame) -> DataFrame:
     items, n_items = _items(items, "type")
     placed = resolve_roots(_reply_forest(items, n_items)).toDF("id", "root_id", "depth")
     roots = items.selectExpr("id AS root_id", "type AS root_type", "isnotnull(parent) is_cut_off")
-    described = lookup(placed, roots, ["root_id"], spread_by="id", row_count=n_items)
+    described = lookup(placed, roots, ["root_id"], spread_by="id", max_per_key=n_items)
     return described.select(*placed.columns, "root_type", "is_cut_off")
 
 
@@ -49,7 +49,7 @@ def author_influence(items: DataFrame) -> DataFrame:
     replies = signed.selectExpr("id", "parent", "by_user AS source")
     answered = signed.selectExpr("id AS parent", "by_user AS target")
     edges = (
-        lookup(replies, answered, ["parent"], spread_by="id", row_count=n_items)
+        lookup(replies, answered, ["parent"], spread_by="id", max_per_key=n_items)
         .where("source != target")
         .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))
@@ -69,5 +69,7 @@ def mention_groups(rows: DataFrame) -> DataFrame:
     grouped = users.join(members, "username", "left").select(
         "username", F.coalesce("root", "username").alias("group_name")
     )
-    sized = lookup(grouped, sizes, ["group_name"], "left", spread_by="username", row_count=n_users)
+    sized = lookup(
+        grouped, sizes, ["group_name"], "left", spread_by="username", max_per_key=n_users
+    )
     return sized.fillna(1, ["group_size"]).select("username", "group_name", "group_size")

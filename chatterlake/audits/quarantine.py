@@ -43,7 +43,7 @@ def _rejected(rows: DataFrame, fault: Column, identity: Column) -> DataFrame:
         .agg(F.min("seq").alias("kept_seq"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    duplicates = lookup(valid, repeated, key, spread_by="seq", row_count=n_valid)
+    duplicates = lookup(valid, repeated, key, spread_by="seq", max_per_key=n_valid)
     return (
         judged.join(duplicates.where("seq > kept_seq").select("seq", "kept_seq"), "seq", "left")
         .withColumn("reason", F.expr("IF(kept_seq IS NULL, reason, 'duplicate')"))

@@ -102,7 +102,7 @@ def compact(lake: Lake, manifests: DataFrame, deliveries: DataFrame) -> DataFram
     sizes = chunks.drop("records")
     counted = running_total(sizes, ["batch_id"], "chunk_index", F.col("n_records"))
     records = (
-        lookup(counted, complete, ["batch_id"], spread_by="chunk_index", row_count=n_chunks)
+        lookup(counted, complete, ["batch_id"], spread_by="chunk_index", max_per_key=n_chunks)
         .join(chunks.drop("n_records"), CHUNK_KEY)
         .select("*", F.posexplode("records").alias("position", "record"))
         .withColumn("record_index", F.expr("running_total - n_records + position"))

@@ -58,5 +58,7 @@ def asof_join(
         .join(carried, [key, "_day"])
         .select(key, "_second", F.coalesce("_seen", "_carried").alias("_seen"))
     )
-    answered = lookup(asking, answers, [key, "_second"], "left", spread_by=row_id, row_count=n_rows)
+    answered = lookup(
+        asking, answers, [key, "_second"], "left", spread_by=row_id, max_per_key=n_rows
+    )
     return answered.select(*rows.columns, "_seen.*")

@@ -49,5 +49,5 @@ def _follow(rows: DataFrame, column: str, roots: DataFrame, row_count: int) -> D
     """Replace the nodes in one of two columns by their roots, where they have one."""
     (other,) = set(rows.columns) - {column}
     renamed = roots.toDF(column, "_root")
-    joined = lookup(rows, renamed, [column], "left", spread_by=other, row_count=row_count)
+    joined = lookup(rows, renamed, [column], "left", spread_by=other, max_per_key=row_count)
     return joined.withColumn(column, F.coalesce("_root", column)).select(*rows.columns)

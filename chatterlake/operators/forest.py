@@ -52,7 +52,7 @@ def _hop(climbing: DataFrame, pointers: DataFrame, n_climbing: int) -> DataFrame
     """Move each climbing node's pointer on to where its target points."""
     hops = pointers.toDF("target", "onward", "extra_depth", "at_root")
     joined = lookup(
-        climbing.drop("at_root"), hops, ["target"], spread_by="node", row_count=n_climbing
+        climbing.drop("at_root"), hops, ["target"], spread_by="node", max_per_key=n_climbing
     )
     return joined.selectExpr("node", "onward AS target", "depth + extra_depth AS depth", "at_root")
 
@@ -87,7 +87,7 @@ def summarize_descendants(forest: DataFrame, value: str) -> DataFrame:
             return received.agg(F.count_if("is_direct").alias("n_direct"), *totals)
         pointers = reports.select("node", "target")
         hops = pointers.toDF("target", "onward")
-        onward = lookup(pointers, hops, ["target"], spread_by="node", row_count=n_sent)
+        onward = lookup(pointers, hops, ["target"], spread_by="node", max_per_key=n_sent)
         own = reports.drop("target")
         from_below = reports.drop("node").withColumnRenamed("target", "node")
         deeper = own.unionByName(from_below.withColumn("height", F.col("height") + reach))

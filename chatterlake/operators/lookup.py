@@ -21,7 +21,7 @@ def lookup(
     how: str = "inner",
     *,
     spread_by: str,
-    row_count: int | None = None,
+    max_per_key: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``dimension`` that has one row per key; ``inner`` or ``left``.
 
@@ -31,9 +31,10 @@ def lookup(
     deals its rows out the same way.
 
     None of this is needed if Spark finds the dimension small enough to broadcast, or if the
-    caller knows from ``row_count`` that no key can be hot.
+    caller's bound on the rows of one key, ``max_per_key``, shows that none can be hot.
     """
-    if (row_count is not None and row_count <= ROWS_PER_SALT) or _will_be_broadcast(dimension):
+    is_cool = max_per_key is not None and max_per_key <= ROWS_PER_SALT
+    if is_cool or _will_be_broadcast(dimension):
         return rows.join(dimension, list(keys), how)
 
     # Equal values of different types hash differently, so both sides use the rows' types.

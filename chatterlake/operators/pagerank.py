@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatterlake.operators.lookup import lookup
-from chatterlake.sources.scratch import materialize, materialize_counted, materialize_measured
+from chatterlake.sources.scratch import materialize, materialize_measured
 
 # Steps that run as one query, sharing one shuffle of the edges, before ranks are written down.
 _STEPS_PER_PASS = 6
@@ -13,27 +13,28 @@ _STEPS_PER_PASS = 6
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
     """Every ``node`` with its incoming ``weight_in`` and its ``rank``; the ranks add up to 1.
 
-    ``edges`` has one row per ``source`` and ``target``, with a positive ``weight``. The rank of
-    nodes without outgoing edges is shared among all nodes.
+    ``edges`` has one row per ``source`` and ``target``, with a ``weight`` of 1 or more. The rank
+    of nodes without outgoing edges is shared among all nodes.
 
     Each step sets ``rank = base + damping * inflow``, where ``base`` is what every node gets
     alike. Once no rank moves by more than ``e * base`` in a step, each is within a factor of
     ``(1 + e) / (1 - e)`` of the solution, and that is held below ``1 + tolerance``.
     """
-    edges, n_edges = materialize_counted(edges, "edges")
+    edges = materialize(edges, "edges")
     measures = {
         "nodes": F.count("*"),
         "total": F.sum("rank"),
         "stranded": F.sum(F.when(F.col("weight_out") == 0, F.col("rank")).otherwise(0.0)),
         "change": F.max("change"),
+        "fan_out": F.max("weight_out"),
     }
     start = _node_weights(edges).withColumns({"rank": F.lit(1.0), "change": F.lit(1.0)})
     ranks, state = materialize_measured(start, "ranks", **measures)
-    links = materialize(_shares(edges, ranks, n_edges), "links")
+    links = materialize(_shares(edges, ranks, state["fan_out"]), "links")
     settled = not state["nodes"]
     while not settled:
         base = ((1 - damping) * state["total"] + damping * state["stranded"]) / state["nodes"]
-        stepped = _advance(ranks, links, n_edges, base, damping)
+        stepped = _advance(ranks, links, state["fan_out"], base, damping)
         ranks, state = materialize_measured(stepped, "ranks", **measures)
         settled = state["change"] <= base * tolerance / (2 + tolerance)
     return ranks.select("node", "weight_in", (F.col("rank") / state["total"]).alias("rank"))
@@ -46,15 +47,15 @@ def _node_weights(edges: DataFrame) -> DataFrame:
     return outgoing.unionByName(incoming).groupBy("node").agg(*sums)
 
 
-def _shares(edges: DataFrame, nodes: DataFrame, n_edges: int) -> DataFrame:
+def _shares(edges: DataFrame, nodes: DataFrame, fan_out: int) -> DataFrame:
     """Each edge with the ``share`` of its source's rank that flows along it."""
     totals = nodes.selectExpr("node AS source", "weight_out")
-    weighted = lookup(edges, totals, ["source"], spread_by="target", row_count=n_edges)
+    weighted = lookup(edges, totals, ["source"], spread_by="target", max_per_key=fan_out)
     return weighted.selectExpr("source AS node", "target", "weight / weight_out AS share")
 
 
 def _advance(
-    ranks: DataFrame, links: DataFrame, n_links: int, base: float, damping: float
+    ranks: DataFrame, links: DataFrame, fan_out: int, base: float, damping: float
 ) -> DataFrame:
     """Take several steps, and note in ``change`` how far the last one moved each rank.
 
@@ -67,7 +68,7 @@ def _advance(
     next_rank = (base + damping * F.sum(F.col("share") * or_base("rank"))).alias("rank")
     previous = latest = ranks.select("node", "rank")
     for _ in range(_STEPS_PER_PASS):
-        flows = lookup(links, latest, ["node"], "left", spread_by="target", row_count=n_links)
+        flows = lookup(links, latest, ["node"], "left", spread_by="target", max_per_key=fan_out)
         previous, latest = latest, flows.groupBy("target").agg(next_rank).toDF("node", "rank")
     return (
         ranks.select("node", "weight_out", "weight_in")

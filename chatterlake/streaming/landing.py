@@ -117,7 +117,7 @@ class BatchCompletion(StreamJob):
         # A day's load waits one hour past its midnight for chunks.
         deadline = F.col("run_day").cast("timestamp") + F.expr("INTERVAL 25 hours")
         completing = (
-            lookup(counted, progress, ["batch_id"], spread_by="delivery_id", row_count=batch.size)
+            lookup(counted, progress, ["batch_id"], spread_by="delivery_id", max_per_key=batch.size)
             .where(F.zeroifnull("count") + F.col("running_total") == F.col("total_chunks"))
             .withColumnRenamed("arrived_at", "completed_at")
             .withColumn("in_time", F.col("completed_at") <= deadline)
