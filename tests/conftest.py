@@ -22,6 +22,7 @@ def spark():
         {
             "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={os.devnull}",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
