@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # A key gets one salt for this many rows.
 ROWS_PER_SALT = 50_000
 
+# A dimension that is known to be no larger than this goes to every executor.
+BROADCAST_BYTES = 8 << 20
+
 # Only the busiest keys are salted, which bounds the broadcast. Each of the others holds under a
 # ten-thousandth of the rows and is joined as it is.
 _MAX_HOT_KEYS = 10_000
@@ -20,8 +23,9 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     *,
-    spread_by: str,
+    spread_by: Column | str,
     max_per_key: int | None = None,
+    dimension_bytes: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``dimension`` that has one row per key; ``inner`` or ``left``.
 
@@ -30,11 +34,12 @@ def lookup(
     Salts are hashes of ``spread_by``, a column that tells a key's rows apart, so a retried task
     deals its rows out the same way.
 
-    None of this is needed if Spark finds the dimension small enough to broadcast, or if the
-    caller's bound on the rows of one key, ``max_per_key``, shows that none can be hot.
+    None of this is needed if the caller's measure of the dimension, ``dimension_bytes``, allows a
+    broadcast, or if its bound on the rows of one key, ``max_per_key``, shows that none can be hot.
     """
-    is_cool = max_per_key is not None and max_per_key <= ROWS_PER_SALT
-    if is_cool or _will_be_broadcast(dimension):
+    if dimension_bytes is not None and dimension_bytes <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(dimension), list(keys), how)
+    if max_per_key is not None and max_per_key <= ROWS_PER_SALT:
         return rows.join(dimension, list(keys), how)
 
     # Equal values of different types hash differently, so both sides use the rows' types.
@@ -56,10 +61,3 @@ def lookup(
     dealt = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
     copied = salted(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
-
-
-def _will_be_broadcast(side: DataFrame) -> bool:
-    """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    limit = side.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return size <= limit

@@ -24,6 +24,11 @@ class Location:
         """The URI as Spark's readers need it, since they take every path for a glob."""
         return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri)
 
+    @property
+    def qualified(self) -> str:
+        """The URI with its scheme, which means the same to every process."""
+        return self._file_system.makeQualified(self._path).toUri().toString()
+
     @cached_property
     def _path(self) -> JavaObject:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
@@ -59,9 +64,18 @@ class Location:
         if not self._file_system.rename(draft._path, self._path):
             raise OSError(f"could not create {self.uri}")
 
-    def temporary_folder(self, label: str) -> "Location":
+    def temporary_folder(self, label: str) -> "TemporaryFolder":
         """Make a new, uniquely named folder in this one, which lasts until the application ends."""
-        folder = self / f"{label}-{uuid.uuid4().hex}"
+        folder = TemporaryFolder(self.spark, (self / f"{label}-{uuid.uuid4().hex}").uri)
         self._file_system.mkdirs(folder._path)
         self._file_system.deleteOnExit(folder._path)
         return folder
+
+
+class TemporaryFolder(Location):
+    """A folder that this application made, which is the only kind that it may remove."""
+
+    def remove(self) -> None:
+        """Remove the folder before the application ends."""
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)

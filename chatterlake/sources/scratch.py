@@ -1,25 +1,27 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
-import tempfile
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlake.session import is_single_process
-from chatterlake.sources.location import Location
+from chatterlake.sources.location import Location, TemporaryFolder
 
+_FOLDERS: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
-def scratch_folder(spark: SparkSession, label: str) -> Location:
+
+def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     """A new folder under ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave that setting out.
+    Only a single-machine session may leave that setting out; it then uses Spark's warehouse.
     """
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not is_single_process(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = tempfile.gettempdir()
+        shared = spark.conf.get("spark.sql.warehouse.dir")
     return Location(spark, shared).temporary_folder(label)
 
 
@@ -29,9 +31,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, and tells the planner the true size for the joins that follow.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, label).uri
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, label)
+    rows.write.mode("append").parquet(folder.uri)
+    stored = spark.read.schema(rows.schema).parquet(folder.pattern)
+    _FOLDERS[stored] = folder
+    return stored
 
 
 def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
@@ -41,9 +45,19 @@ def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
 
 
 def materialize_measured(
-    rows: DataFrame, label: str, **aggregates: Column
+    rows: DataFrame, label: str, /, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, also evaluating ``aggregates`` while the rows are written."""
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     return materialize(rows.observe(observation, *named), label), observation.get
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the disk of tables that :func:`materialize` wrote and nothing will read again.
+
+    Any other frame is left alone.
+    """
+    for table in tables:
+        if folder := _FOLDERS.pop(table, None):
+            folder.remove()

@@ -14,7 +14,7 @@ from tests.support import SNAPSHOT_KINDS, write_snapshot
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # Collected timestamps are in the local zone, and the tests expect UTC.
     os.environ["TZ"] = "UTC"
     time.tzset()
@@ -24,6 +24,7 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={os.devnull}",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
             # Without Hadoop's native library, every checksum file costs a process of its own.

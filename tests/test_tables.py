@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chatterlake.sources.location import Location
-from chatterlake.sources.scratch import materialize, scratch_folder
+from chatterlake.sources.scratch import discard, materialize, scratch_folder
 from chatterlake.sources.table import DayTable, RecordTable, Table, day_folder
 from tests.support import DAY, bag, days_ago, files_under, frame
 
@@ -116,3 +116,15 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
+
+
+def test_a_single_machine_falls_back_on_the_warehouse(spark):
+    assert scratch_folder(spark, "test").uri.startswith(spark.conf.get("spark.sql.warehouse.dir"))
+
+
+def test_only_materialized_tables_are_discarded(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given, own = spark.read.parquet(str(tmp_path / "given")), materialize(spark.range(3), "test")
+    own_file = Location(spark, own.inputFiles()[0])
+    discard(given, own)
+    assert (given.count(), own_file.exists()) == (3, False)
