@@ -97,5 +97,6 @@ def html_to_text(text: Column) -> Column:
     Entities are decoded before tags are dropped, so escaped angle brackets count as a tag too.
     Every run of tags and spaces becomes one space; line breaks stay.
     """
-    untagged = F.regexp_replace(decode_entities(text), "<[^>]+>", " ")
+    # An unclosed bracket takes the rest of the text along, so that this is scanned only once.
+    untagged = F.regexp_replace(decode_entities(text), r"<[^>]++>|(<[^>]*+\z)", "$1 ")
     return null_if_empty(strip(F.regexp_replace(untagged, "  +", " ")))

@@ -150,3 +150,18 @@ def test_dq_score_sends_ties_to_the_even_digit(spark):
     )
     for cells, nulls, score in scored.collect():
         assert score == (float(round(Fraction(100 * (cells - nulls), cells), 2)) if cells else 100)
+
+
+def test_a_megabyte_of_unclosed_brackets_is_cleaned_whole(apply):
+    tail = "<" * 1_000_000
+    assert apply(text.html_to_text, [f"a<b>c<>{tail}"]) == [f"a c<>{tail}"]
+
+
+def test_array_elements_are_cut_out_exactly_as_written(apply):
+    elements = [
+        '{"long": 0.12345678901234567890123,\n "huge": 1e999, "time": 1705276800.0}',
+        "{}",
+        r'{"a": {"b": [{"c": "}]"}, {}]}, "{": "\"{\\", "é": "é"}',
+    ]
+    bodies = [f"[ {' , '.join(elements * count)} ]" for count in (0, 1, 20_000)]
+    assert apply(records.json_record_texts, bodies) == [[], elements, elements * 20_000]
