@@ -2,15 +2,16 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatterlake.audits.raw import of_both_sources
 from chatterlake.functions.times import utc_day, week_start
-from chatterlake.operators.keyed import replace_by_key
+from chatterlake.operators.lookup import lookup
 from chatterlake.silver.posts import platform
 from chatterlake.silver.users import standing
 from chatterlake.sources.lake import Lake
+from chatterlake.sources.scratch import materialize_counted, materialize_measured
 from chatterlake.sources.table import Table
 
 PER_MILLE = (100, 250, 500, 750, 900, 990, 999)
@@ -26,23 +27,48 @@ _TRACKED_NAMES = 10_000
 
 
 def author_summaries(lake: Lake) -> Table:
-    """The stored sketch of each platform's authors per day."""
-    columns = {"platform": "string", "date": "date", "n_rows": "bigint", "authors": "binary"}
-    return Table(lake.root / "summaries/daily_authors", columns, ["platform"])
+    """The stored sketch of each platform's authors per day, with the rows that each load gave."""
+    columns = {
+        "platform": "string",
+        "date": "date",
+        "n_rows": "bigint",
+        "loads": "array<struct<run_day: date, n_rows: bigint>>",
+        "authors": "binary",
+        "month": "date",
+    }
+    return Table(lake.root / "summaries/daily_authors", columns, ["month"])
 
 
 def summarize_authors(lake: Lake, posts: DataFrame) -> None:
-    """Store a sketch for each platform and day on which ``posts`` were written; others stay."""
-    table = author_summaries(lake)
-    sketches = (
+    """Merge the posts of whole run days into the sketches of the days on which they were written.
+
+    A late post adds to its day, and a run day that is passed again is not counted twice. Only the
+    months concerned are rewritten.
+    """
+    table, day = author_summaries(lake), ["platform", "date"]
+    loads, touched = materialize_measured(
         posts.where(F.col("author_username") != "")
-        .groupBy(platform(), utc_day("created_at").alias("date"))
+        .groupBy(platform(), utc_day("created_at").alias("date"), "run_day")
         .agg(
             F.count("*").alias("n_rows"),
             F.hll_sketch_agg("author_username", _REGISTER_BITS).alias("authors"),
+        ),
+        "author-sketches",
+        months=F.collect_set(F.trunc("date", "month").cast("string")),
+    )
+    stored = table.read(f"month={month}" for month in touched["months"])
+    merged = (
+        loads.unionByName(stored.select(*day, "authors", F.inline("loads")))
+        .groupBy(*day, "run_day")
+        .agg(F.max("n_rows").alias("n_rows"), F.hll_union_agg("authors").alias("authors"))
+        .groupBy(*day)
+        .agg(
+            F.sort_array(F.collect_list(F.struct("run_day", "n_rows"))).alias("loads"),
+            F.sum("n_rows").alias("n_rows"),
+            F.hll_union_agg("authors").alias("authors"),
         )
     )
-    table.replace(replace_by_key(table.read(), sketches, ["platform", "date"]))
+    table.replace(merged.withColumn("month", F.trunc("date", "month")))
 
 
 def active_authors(summaries: DataFrame) -> DataFrame:
@@ -63,19 +89,35 @@ def active_authors(summaries: DataFrame) -> DataFrame:
 
 
 def user_quantiles(users: DataFrame) -> DataFrame:
-    """The karma or follower count at each of :data:`PER_MILLE` on each platform."""
+    """The karma or follower count at each of :data:`PER_MILLE` on each platform.
+
+    The sketch works on doubles, and a large double stands for up to a thousand integers. A second
+    pass counts those and all below them, to pick the stored integer of the right rank.
+    """
     shares = [level / 1000 for level in PER_MILLE]
+    metrics = users.select("platform", standing().alias("metric")).dropna()
+    rounded = F.col("metric").cast("double")
+    estimates, n_platforms = materialize_counted(
+        metrics.groupBy("platform").agg(
+            F.count("*").alias("n_users"),
+            F.percentile_approx(rounded, shares, _QUANTILE_ACCURACY).alias("quantiles"),
+        ),
+        "quantiles",
+    )
     by_level = F.map_from_arrays(F.lit(list(PER_MILLE)).cast("array<bigint>"), "quantiles")
+    level = ["platform", "per_mille", "n_users"]
+    so_far = F.sum("count").over(Window.partitionBy(*level).orderBy(F.asc_nulls_first("value")))
+    reaching = F.min(F.when(F.col("is_reached"), F.col("value")))
+    size = 256 * n_platforms
     return (
-        users.select("platform", standing().alias("metric"))
-        .dropna()
-        .groupBy("platform")
-        .agg(
-            F.count("*").alias("n_users"),
-            F.percentile_approx("metric", shares, _QUANTILE_ACCURACY).alias("quantiles"),
-        )
-        .select("*", F.explode(by_level).alias("per_mille", "approx_value"))
-        .select("platform", "per_mille", "n_users", "approx_value")
+        lookup(metrics, estimates, ["platform"], spread_by="metric", dimension_bytes=size)
+        .select("*", F.explode(by_level).alias("per_mille", "estimate"))
+        .where(rounded <= F.col("estimate"))
+        .groupBy(*level, F.when(rounded == F.col("estimate"), F.col("metric")).alias("value"))
+        .count()
+        .withColumn("is_reached", 1000 * so_far >= F.col("per_mille") * F.col("n_users"))
+        .groupBy(*level)
+        .agg(F.coalesce(reaching, F.max("value")).alias("approx_value"))
     )
 
 

@@ -11,6 +11,7 @@ from chatterlake.gold.tables import GOLD_TABLES, GoldTable
 from chatterlake.model import POST_KEY
 from chatterlake.operators.keyed import insert_missing
 from chatterlake.silver import hn
+from chatterlake.silver.posts import from_raw
 from chatterlake.sources.database import Database
 from chatterlake.sources.snapshot import SNAPSHOT_DAY, Snapshot
 
@@ -97,8 +98,7 @@ def rankings_append_audit(
     snapshot = Snapshot(spark, folder)
     history, stored = tables.TOP_POSTS.of(snapshot.new_lake()), snapshot["stored_posts"]
     history.append(rankings.top_hn_posts_by_score(stored), regroup=False)
-    # Only HN has stories, and a load keeps only those written on its own run day.
-    loaded = hn.posts(snapshot["hn_items"]).where(F.col("run_day") == day)
+    loaded = from_raw(snapshot["hn_items"], snapshot["x_rows"])
     merged = insert_missing(stored, loaded, POST_KEY).where(on_days(F.col("created_at"), [day]))
     history.append(rankings.top_hn_posts_by_score(merged), regroup=False)
     return rankings.copies_per_position(history.read())

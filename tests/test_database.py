@@ -1,9 +1,11 @@
 """Keyed upserts, and exporting the served tables."""
 
+import time
 from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from chatterlake.gold import export, tables
 from chatterlake.session import settings
@@ -119,3 +121,24 @@ def test_rebuilding_a_day_replaces_it_even_with_nothing(spark, lake):
     assert tables.build_day(lake, DAY)["top_hn_posts_by_score"] == 0
     assert bag(stories.read().select("date", "post_id")) == bag([(days_ago(1), "2")])
     assert files_under(stories.location / f"date={days_ago(1)}") == earlier
+
+
+def test_rows_that_a_repeated_task_staged_twice_count_once(database, upsert, monkeypatch):
+    write = DataFrameWriter.jdbc
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda *args: [write(*args), write(*args)])
+    rows = [("a", 1, "note"), ("a ", 2, None)]
+    upsert(*rows)
+    assert bag(things(database)) == bag(rows)
+
+
+def test_tables_are_exported_one_after_the_other(lake, monkeypatch):
+    events = []
+
+    def export_slowly(lake, database, gold):
+        events.append(gold.name)
+        time.sleep(0.05)
+        events.append(gold.name)
+
+    monkeypatch.setattr(export, "export_table", export_slowly)
+    export.export_gold(lake, None)
+    assert events == [gold.name for gold in tables.GOLD_TABLES for _ in range(2)]

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from chatterlake.analytics import queries, sketches
-from tests.support import DAY, at, bag, days_ago, post, run_sql, table
+from tests.support import DAY, at, bag, days_ago, post, run_sql, table, user
 
 AUTHORS_PER_PERIOD = """
     WITH posts AS (
@@ -38,6 +38,7 @@ def test_active_authors_per_period(spark, folder):
 def test_summaries_stay_small_and_accurate_with_many_authors(spark, lake):
     posts = spark.range(600_000).selectExpr(
         "'tweet' AS post_type",
+        "DATE '2024-01-15' AS run_day",
         "timestamp_seconds(id) AS created_at",
         "IF(id % 3 = 0, 'busy', 'u' || id) AS author_username",
     )
@@ -85,3 +86,20 @@ def test_heavy_authors_among_more_names_than_counters(spark):
     heavy = sketches.heavy_authors(items, table(spark, "x_rows", [])).collect()
     expected = {"flood": 99_000, "edge": 3000}
     assert {row.username: row.approx_rows for row in heavy} == pytest.approx(expected, abs=297)
+
+
+def test_a_late_post_adds_to_its_day_once(spark, lake):
+    on_time = [post(str(n), author_username=f"u{n}") for n in range(50)]
+    late = [post("late", author_username="new", run_day=days_ago(-3))]
+    for load in (on_time, late, late):
+        sketches.summarize_authors(lake, table(spark, "stored_posts", load))
+    estimates = sketches.active_authors(sketches.author_summaries(lake).read())
+    assert bag(estimates.select("n_rows", "approx_authors")) == bag([(51, 51)] * 3)
+
+
+def test_quantiles_are_stored_integers_even_beyond_the_precision_of_doubles(spark):
+    rows = [user(str(n), "X", followers_count=2**62 + n) for n in range(1, 1001)]
+    rows.append(user("sole", "HackerNews", karma_score=2**53 + 1))
+    expected = [("X", level, 1000, 2**62 + level) for level in sketches.PER_MILLE]
+    expected += [("HackerNews", level, 1, 2**53 + 1) for level in sketches.PER_MILLE]
+    assert bag(sketches.user_quantiles(table(spark, "stored_users", rows))) == bag(expected)
