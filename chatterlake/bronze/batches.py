@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatterlake.functions.records import json_record_texts, text_field
+from chatterlake.functions.times import day_partitions
 from chatterlake.model import CHUNK_KEY, HN_SOURCE, X_ROW, X_SOURCE
 from chatterlake.operators.gaps import integer_gaps
 from chatterlake.operators.keyed import last_per_key
@@ -107,10 +108,17 @@ def compact(lake: Lake, manifests: DataFrame, deliveries: DataFrame) -> DataFram
         .select("*", F.posexplode("records").alias("position", "record"))
         .withColumn("record_index", F.expr("running_total - n_records + position"))
     )
-    lake.compacted.replace(records)
+    lake.compacted.replace(records, _partitions(lake, manifests))
     return report
 
 
+def _partitions(lake: Lake, batches: DataFrame) -> list[str]:
+    """The partitions that batches belong to: one per source and day."""
+    known = batches.dropna(subset=["source", "run_day"])
+    dated = known.withColumns(day_partitions(F.col("run_day")))
+    return [path for (path,) in dated.select(lake.compacted.partition_path()).distinct().collect()]
+
+
 def read_compacted(lake: Lake) -> DataFrame:
     """The compacted records of both sources, each with its author and text."""
     record = F.col("record")
@@ -126,9 +134,10 @@ def read_compacted(lake: Lake) -> DataFrame:
     )
 
 
-def compacted_rows(lake: Lake) -> tuple[DataFrame, DataFrame]:
-    """The compacted records as HN items and as X rows, ready for the clean layer."""
-    records, record = lake.compacted.read(), F.col("record")
+def compacted_rows(lake: Lake, batches: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The compacted records as HN items and as X rows: all, or of the days of some ``batches``."""
+    partitions = None if batches is None else _partitions(lake, batches)
+    records, record = lake.compacted.read(partitions), F.col("record")
     place = ["run_day", F.struct("batch_id", "record_index").alias("seq")]
     x_fields = [text_field(record, name).alias(name) for name in X_ROW]
     return (

@@ -3,6 +3,7 @@
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,10 @@ from chatterlake.functions.numbers import ceil_div, floor_div
 from chatterlake.functions.records import fields, json_value
 from chatterlake.functions.times import SECONDS_PER_DAY, date_array, days_before
 from chatterlake.model import CHUNK_SIZE, HN_POST_TYPES, HN_SOURCE
+from chatterlake.session import side_by_side
 from chatterlake.sources.hn_responses import (
     LOOK_BACK,
+    IdRange,
     ItemSource,
     item_field,
     item_fields,
@@ -22,6 +25,8 @@ from chatterlake.sources.hn_responses import (
 from chatterlake.sources.lake import Lake
 from chatterlake.sources.table import day_folder, literal_rows, run_days
 
+_LANDED = "_LANDED"
+
 
 def is_wanted(time: Column, item_type: Column, run_day: Column) -> Column:
     """Whether an item was written on the run day and is of a type that makes a post."""
@@ -38,30 +43,46 @@ def wanted_records(records: DataFrame) -> DataFrame:
 def land_hn_day(lake: Lake, source: ItemSource, day: dt.date) -> int:
     """Fetch a run day's id range, land its wanted items whole, and count them.
 
-    A failed or malformed response just gives no row, but a chunk that never arrives stops the
-    day from being published. Landing a day again replaces it.
+    A failed or malformed response just gives no row; failed lookups are counted per chunk in the
+    lake's outages. The day is published once every chunk has been asked for. A landing that broke
+    off resumes with the same ids and the answers it has. Landing a day again replaces it.
     """
-    ids, manifests = source.id_range(day), lake.manifests(HN_SOURCE)
-    manifest = {"run_day": day, "date": day, "total_chunks": ids.total_chunks, **asdict(ids)}
-    columns = {"run_day": "date", **manifests.columns}
-    manifests.replace(literal_rows(lake.spark, [manifest], columns), regroup=False)
-
-    fetch = source.fetch_items(ids)
+    attempts = lake.root / f"bronze/fetches/{day_folder(day)}"
+    log = attempts / f"attempt-{len(attempts.glob(f'*/{_LANDED}'))}"
+    ids = _announced_ids(lake, day) if log.exists() else _announce(lake, source.id_range(day), day)
+    fetch = source.fetch_items(ids, log)
     if fetch.arrived_chunks < ids.total_chunks:
         raise IncompleteBatchError(
             f"only {fetch.arrived_chunks} of {ids.total_chunks} chunks arrived for {day}"
         )
-    records = fetch.responses.where("http_status = 200").select(
-        F.lit(day).alias("run_day"),
-        "item_id",
-        ids.chunk_index(F.col("item_id")).alias("chunk_index"),
-        F.col("body").alias("record"),
+    answers = fetch.responses.withColumns(
+        {"run_day": F.lit(day), "chunk_index": ids.chunk_index(F.col("item_id"))}
     )
-    landed = lake.raw(HN_SOURCE).replace(wanted_records(records), [day_folder(day)], regroup=False)
+    records = answers.where("http_status = 200").withColumnRenamed("body", "record")
+    failed = answers.where("http_status IS DISTINCT FROM 200")
+    outages = failed.groupBy("run_day", "chunk_index").agg(F.count("*").alias("n_failed"))
+    writes = [(lake.raw(HN_SOURCE), wanted_records(records)), (lake.outages, outages)]
+    partition = [day_folder(day)]
+    jobs = [partial(table.replace, rows, partition, regroup=False) for table, rows in writes]
+    landed, _ = side_by_side(lake.spark, jobs)
     publish(lake, HN_SOURCE, day)
+    (log / _LANDED).touch()
     return landed.rows
 
 
+def _announce(lake: Lake, ids: IdRange, day: dt.date) -> IdRange:
+    manifests = lake.manifests(HN_SOURCE)
+    manifest = {"run_day": day, "date": day, "total_chunks": ids.total_chunks, **asdict(ids)}
+    columns = {"run_day": "date", **manifests.columns}
+    manifests.replace(literal_rows(lake.spark, [manifest], columns), regroup=False)
+    return ids
+
+
+def _announced_ids(lake: Lake, day: dt.date) -> IdRange:
+    manifest = lake.manifests(HN_SOURCE).read_days([day]).first()
+    return IdRange(manifest.start_id, manifest.max_id, manifest.method)
+
+
 def read_hn_items(lake: Lake, *days: dt.date) -> DataFrame:
     """The items of published days, with typed fields; ``seq`` is their order within a day."""
     return read_published(lake, HN_SOURCE, *days).select(

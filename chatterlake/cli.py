@@ -106,8 +106,9 @@ def _chunks(args: argparse.Namespace) -> None:
     spark = build_session()
     lake, look_up = Lake(spark, args.lake), HnApi(spark, args.hn_api).lookup_profiles
     manifests, deliveries = read_manifests(spark, args.folder), read_deliveries(spark, args.folder)
-    batches.compact(lake, manifests, deliveries).groupBy("status").count().show()
-    _print_counts(backfill(lake, *batches.compacted_rows(lake), look_up))
+    report = batches.compact(lake, manifests, deliveries)
+    report.groupBy("status").count().show()
+    _print_counts(backfill(lake, *batches.compacted_rows(lake, report), look_up))
 
 
 def _print_counts(row_counts: Mapping[str, int]) -> None:

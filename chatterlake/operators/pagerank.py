@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatterlake.operators.lookup import lookup
-from chatterlake.sources.scratch import materialize, materialize_measured
+from chatterlake.sources.scratch import discard, materialize, materialize_measured
 
 # Steps that run as one query, sharing one shuffle of the edges, before ranks are written down.
 _STEPS_PER_PASS = 6
@@ -35,7 +35,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     while not settled:
         base = ((1 - damping) * state["total"] + damping * state["stranded"]) / state["nodes"]
         stepped = _advance(ranks, links, state["fan_out"], base, damping)
+        outdated = ranks
         ranks, state = materialize_measured(stepped, "ranks", **measures)
+        discard(outdated)
         settled = state["change"] <= base * tolerance / (2 + tolerance)
     return ranks.select("node", "weight_in", (F.col("rank") / state["total"]).alias("rank"))
 

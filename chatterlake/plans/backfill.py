@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterlake.gold import tables
-from chatterlake.model import HN_PLATFORM, USER, X_PLATFORM
+from chatterlake.model import HN_PLATFORM, USER, USER_KEY, X_PLATFORM
+from chatterlake.operators.keyed import last_per_key, union_all
 from chatterlake.session import side_by_side
 from chatterlake.silver import hn, posts, users
 from chatterlake.sources.hn_api import ProfileLookup
@@ -29,6 +30,10 @@ def backfill(
     Running the days one by one would rewrite the users once per day. Instead the users' versions
     over the whole range are derived once, and every day's tables are read off them. The users
     table is written last, so a backfill that fails earlier can simply be run again.
+
+    History is safe from it. An older day never replaces a newer profile, and a day's tables about
+    users stay as they are once the users have moved on. If such a day was never built, it counts
+    the users known by then; where their profile of that day is gone, the stored one stands in.
     """
     in_range = F.expr(f"run_day BETWEEN DATE '{first_day}' AND DATE '{last_day}'")
     items, rows = hn_items.where(in_range), x_rows.where(in_range)
@@ -38,20 +43,49 @@ def backfill(
         lake.spark,
         [partial(posts.load, lake, items, rows), partial(_versions, lake, items, rows, look_up)],
     )
-    written = posts.hn_posts_written_on(lake, days)
-    contents = tables.about_posts(written) | tables.about_user_versions(versions, days)
-    row_counts = tables.write(lake, contents, days)
+    about_posts = tables.about_posts(posts.hn_posts_written_on(lake, days))
+    open_days = _open_days(lake, days)
+    about_users = tables.about_user_versions(versions.drop("is_new"), open_days)
+    post_counts, user_counts = side_by_side(
+        lake.spark,
+        [
+            partial(tables.write, lake, about_posts, days),
+            partial(tables.write, lake, about_users, open_days),
+        ],
+    )
 
-    final = versions.where("valid_from IS NOT NULL AND valid_to IS NULL")
+    debut = F.min("valid_from").alias("first_day")
+    final = last_per_key(versions.where("is_new"), USER_KEY, "valid_from", debut)
+    final = final.withColumnRenamed("valid_from", "last_day")
     lake.users.append(final.where(F.col("platform") == HN_PLATFORM), regroup=False)
-    users.replace_x_users(lake, final.where(F.col("platform") == X_PLATFORM).select(*USER))
-    return row_counts
+    lake.users.change_x_users(final.where(F.col("platform") == X_PLATFORM))
+    return post_counts | user_counts
+
+
+def _open_days(lake: Lake, days: list[dt.date]) -> list[dt.date]:
+    """The days whose tables about users are missing, or which the users have not moved past."""
+    (newest,) = lake.users.read_dated().agg(F.max("last_day")).first()
+    built = {path.rpartition("=")[2] for path in tables.USERS_METRIC.of(lake).partitions()}
+    return [day for day in days if newest is None or day >= newest or str(day) not in built]
 
 
 def _versions(lake: Lake, items: DataFrame, rows: DataFrame, look_up: ProfileLookup) -> DataFrame:
-    users.finish_pending_swap(lake)
-    stored, kept = lake.users.read(), hn.kept_items(items, "by_user")
-    debuts = kept.groupBy("by_user").agg(F.min("run_day")).toDF("username", "valid_from")
-    hn_updates = hn.new_users(kept, stored, look_up).join(debuts, "username")
-    updates = hn_updates.unionByName(users.x_updates(rows))
-    return materialize(users.versions(stored, updates), "user-versions")
+    """Every known state of every user; ``is_new`` marks those that the raw rows bring."""
+    lake.users.finish_pending_swap()
+    stored, kept = lake.users.read_dated(), hn.kept_items(items, "by_user")
+    debuts = materialize(users.hn_debuts(kept), "debuts")
+    new_users = hn.new_users(debuts.selectExpr("username AS by_user"), stored, look_up)
+    hn_updates = new_users.join(debuts, "username").withColumnRenamed("debut", "valid_from")
+
+    # A stored user counts from the day that added them, or from an earlier post found only now.
+    found = stored.join(debuts.withColumn("platform", F.lit(HN_PLATFORM)), list(USER_KEY), "left")
+    since = F.when(F.isnotnull("first_day"), F.least("first_day", "debut"))
+    known_days = F.explode(F.array_distinct(F.array(since, "last_day"))).alias("valid_from")
+    states = union_all(
+        [
+            found.select(*USER, known_days, F.lit(False).alias("is_new")),
+            hn_updates.unionByName(users.x_updates(rows)).withColumn("is_new", F.lit(True)),
+        ]
+    )
+    states = last_per_key(states.repartition(*USER_KEY), [*USER_KEY, "valid_from"], "is_new")
+    return materialize(users.with_valid_to(states), "user-versions")

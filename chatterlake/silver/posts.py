@@ -3,7 +3,7 @@
 import datetime as dt
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatterlake.functions.times import on_days, utc_day
@@ -27,7 +27,7 @@ from chatterlake.sources.table import Table, day_folder, run_days
 _PRECEDENCE = (X_SOURCE, HN_SOURCE)
 _MERGED = "_MERGED"
 
-# Staged files are read only once, so up to this many small ones cost less than a shuffle.
+# Up to this many files from each task, one per day, cost less than shuffling the texts again.
 _FILES_PER_TASK = 16
 
 
@@ -49,7 +49,7 @@ def add_missing(lake: Lake, posts: DataFrame, partitions: Collection[str]) -> in
     failure cannot harm a stored row, and doing it again adds nothing.
     """
     missing = unseen(posts, lake.posts.read(partitions), POST_KEY)
-    return lake.posts.append(missing, regroup=len(partitions) > 1).rows
+    return lake.posts.append(missing, regroup=len(partitions) > _FILES_PER_TASK).rows
 
 
 def merge_staged(lake: Lake) -> int:
@@ -63,10 +63,14 @@ def merge_staged(lake: Lake) -> int:
         table.read(waiting[table]).withColumn("precedence", F.lit(precedence))
         for precedence, table in enumerate(staging)
     )
-    # A key has one row per source at most, and the merge reuses this window's shuffle and sort.
-    winner = F.min("precedence").over(Window.partitionBy(*POST_KEY))
-    winners = staged.withColumn("winner", winner).where("precedence = winner")
-    added = add_missing(lake, winners, partitions)
+    # Who holds a key is settled on the keys alone, so the texts pass through just one join.
+    stored = lake.posts.read(partitions).select(*POST_KEY, F.lit(-1).alias("precedence"))
+    rivals = staged.where(F.col("precedence") < len(staging) - 1).select(*stored.columns)
+    claims = stored.union(rivals).toDF(*[f"rival_{name}" for name in stored.columns])
+    is_beaten = [F.col(name) == F.col(f"rival_{name}") for name in POST_KEY]
+    is_beaten.append(F.col("precedence") > F.col("rival_precedence"))
+    winners = staged.join(claims, is_beaten, "left_anti")
+    added = lake.posts.append(winners, regroup=len(partitions) > _FILES_PER_TASK).rows
     for table, consumed in waiting.items():
         table.mark(consumed, _MERGED)
     return added
@@ -104,11 +108,11 @@ def refile_by_event_day(lake: Lake, posts: DataFrame) -> Table:
 def hn_posts_written_on(lake: Lake, days: Collection[dt.date]) -> DataFrame:
     """The stored HN posts of ``days``, as a scan of only the partitions that hold any.
 
-    A post may be filed under any run day. One pass finds those days, and Parquet statistics on
-    ``created_at`` let it skip the rows of all other files.
+    A post may be filed under any run day. The table's index names those days, so no other
+    partition is even listed.
     """
     wanted = is_hn_post() & on_days(F.col("created_at"), days)
-    return lake.posts.read_days(run_days(lake.posts.read().where(wanted))).where(wanted)
+    return lake.posts.read_days(lake.posts.run_days_with_hn_posts(days)).where(wanted)
 
 
 def is_hn_post() -> Column:

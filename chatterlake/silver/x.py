@@ -76,8 +76,10 @@ def best_profiles(rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     )
     followers = F.coalesce(F.nullifzero("followers_count"), F.lit(-1))
     preference = F.struct(-F.unix_date("run_day"), F.bitwise_not(followers), "seq")
-    return first_per_key(profiles, ["username", *per], preference).select(
+    first_day = F.min("run_day").alias("first_day")
+    return first_per_key(profiles, ["username", *per], preference, first_day).select(
         "username",
+        "first_day",
         "run_day",
         "followers_count",
         parse_flag(F.col("user_verified")).alias("is_verified"),
@@ -102,3 +104,8 @@ def as_users(profiles: DataFrame, *keep: Column | str) -> DataFrame:
 def users(rows: DataFrame) -> DataFrame:
     """One user per name in the rows."""
     return as_users(best_profiles(rows))
+
+
+def dated_users(rows: DataFrame) -> DataFrame:
+    """The :func:`users`, each with the ``first_day`` and ``last_day`` on which they were loaded."""
+    return as_users(best_profiles(rows), "first_day", F.col("run_day").alias("last_day"))

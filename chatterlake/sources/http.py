@@ -1,5 +1,6 @@
 """HTTP lookups from executors, with a bound on how many run at once."""
 
+import math
 import sys
 import urllib.error
 import urllib.request
@@ -13,8 +14,10 @@ from typing import Any
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chatterlake.sources.scratch import materialize
+from chatterlake.operators.keyed import union_all
+from chatterlake.sources.scratch import materialize, materialize_counted
 
 # Takes a request row and a timeout; gives the status and the body, each None if there is none.
 Transport = Callable[[Mapping[str, Any], float], tuple[int | None, str | None]]
@@ -42,12 +45,14 @@ class HttpClient:
     threads: int = 50
     timeout: float = 5.0
     transport: Transport = http_get
+    requests_per_task: int = 10_000
 
     def get(self, requests: DataFrame) -> DataFrame:
         """Add ``http_status`` and ``body`` to rows that have a ``url``.
 
         The answers are written down before they are returned, so that no later action or lost
-        executor asks again and hears something else.
+        executor asks again and hears something else. Many requests go out in several such waves,
+        so a task that fails repeats only about ``requests_per_task`` of them.
         """
         transport, threads, timeout = self.transport, self.threads, self.timeout
 
@@ -60,5 +65,8 @@ class HttpClient:
                     yield batch.append_column("http_status", statuses).append_column("body", bodies)
 
         schema = f"{requests.schema.toDDL()}, http_status int, body string"
-        answered = requests.repartition(self.tasks, "url").mapInArrow(answer, schema)
-        return materialize(answered, "responses")
+        requests, n_requests = materialize_counted(requests, "requests")
+        n_waves = math.ceil(n_requests / (self.tasks * self.requests_per_task)) or 1
+        wave = F.pmod(F.xxhash64("url"), F.lit(n_waves))
+        waves = (requests.where(wave == n).repartition(self.tasks, "url") for n in range(n_waves))
+        return union_all(materialize(own.mapInArrow(answer, schema), "responses") for own in waves)

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatterlake.model import HN_SOURCE, POST, USER, X_SOURCE, Columns
+from chatterlake.model import HN_SOURCE, POST, X_SOURCE, Columns
 from chatterlake.session import configure
 from chatterlake.sources.location import Location
+from chatterlake.sources.posts_table import PostsTable
 from chatterlake.sources.table import DayTable, RecordTable, Table
+from chatterlake.sources.users_table import UsersTable
 
 _RAW_HN: Columns = {"item_id": "bigint", "chunk_index": "bigint"}
 
@@ -32,6 +34,8 @@ _MANIFEST: dict[str, Columns] = {
     },
 }
 
+_OUTAGE: Columns = {"chunk_index": "bigint", "n_failed": "bigint"}
+
 _COMPACTED: Columns = {
     "batch_id": "bigint",
     "record_index": "bigint",
@@ -60,9 +64,10 @@ class Lake:
             self.root / "bronze/batches", _COMPACTED, ["source", "run_day"]
         )
         self.compaction_report = Table(self.root / "bronze/compaction_report", _COMPACTION_REPORT)
-        self.posts = DayTable(self.root / "silver/posts", POST)
-        self.users = Table(self.root / "silver/users", USER, ["platform"])
-        self.staged_users = Table(self.root / "silver/staging/users", USER, ["platform"])
+        self.outages = DayTable(self.root / "bronze/outages", _OUTAGE)
+        silver = self.root / "silver"
+        self.posts = PostsTable(silver / "posts", silver / "post_days")
+        self.users = UsersTable(silver / "users", silver / "user_changes", silver / "staging/users")
 
     def raw(self, source: str) -> DayTable:
         """A source's records as they were received."""

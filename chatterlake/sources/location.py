@@ -41,6 +41,10 @@ class Location:
         """Whether anything is stored here."""
         return self._file_system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes stored in and below this place."""
+        return self._file_system.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match ``pattern``, relative to it and sorted."""
         depth = pattern.count("/") + 1
@@ -61,8 +65,13 @@ class Location:
             stream.write(bytearray(text, "utf-8"))
         finally:
             stream.close()
-        if not self._file_system.rename(draft._path, self._path):
-            raise OSError(f"could not create {self.uri}")
+        draft.move_to(self)
+
+    def move_to(self, target: "Location") -> None:
+        """Give this file a new, unused place on the same file system."""
+        self._file_system.mkdirs(target._path.getParent())
+        if not self._file_system.rename(self._path, target._path):
+            raise OSError(f"could not create {target.uri}")
 
     def temporary_folder(self, label: str) -> "TemporaryFolder":
         """Make a new, uniquely named folder in this one, which lasts until the application ends."""

@@ -86,12 +86,17 @@ class Table:
         """
         written = self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"}, regroup)
         for partition in partitions:
-            folder = self.location / partition
-            if unquote(partition) not in written.partitions and folder.exists():
-                nothing = literal_rows(self.spark, [], self.columns).drop(*self.partition_by)
-                nothing.write.save(folder.uri, self.file_format, "overwrite")
+            if unquote(partition) not in written.partitions:
+                self.clear(partition)
         return written
 
+    def clear(self, partition: str) -> None:
+        """Replace a partition, if it exists, by one without rows."""
+        folder = self.location / partition
+        if folder.exists():
+            nothing = literal_rows(self.spark, [], self.columns).drop(*self.partition_by)
+            nothing.write.save(folder.uri, self.file_format, "overwrite")
+
     def partitions(self, marker: str | None = None) -> list[str]:
         """The stored partitions, or only those that carry ``marker``."""
         pattern = "/".join(f"{name}=*" for name in self.partition_by)

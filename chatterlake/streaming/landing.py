@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatterlake.bronze.hn import wanted_records
-from chatterlake.functions.records import json_record_texts
+from chatterlake.functions.records import json_record_texts, json_records
 from chatterlake.functions.times import day_path
 from chatterlake.model import CHUNK_DELIVERY, CHUNK_KEY, HN_SOURCE
-from chatterlake.operators.keyed import last_per_key, unseen
+from chatterlake.operators.keyed import last_per_key
 from chatterlake.operators.lookup import lookup
 from chatterlake.operators.ranking import running_total
 from chatterlake.sources.hn_responses import item_fields
@@ -25,6 +25,17 @@ _LANDED = {
     "epoch": "bigint",
 }
 
+# Which deliveries stand, filed under the time ``stamp`` of the micro-batch that brought them.
+_LEDGER = {
+    "batch_id": "bigint",
+    "chunk_index": "bigint",
+    "delivery_id": "bigint",
+    "run_day": "date",
+    "stands": "boolean",
+    "epoch": "bigint",
+    "stamp": "bigint",
+}
+
 _SIGNAL = {
     "batch_id": "bigint",
     "source": "string",
@@ -40,7 +51,8 @@ class ChunkLanding(StreamJob):
     """Lands the wanted items of HN chunks. A chunk's newest readable delivery replaces the others.
 
     Within a day, records are filed by the epoch that brought them. A redelivery thus rewrites
-    only the part of the day that holds the older delivery.
+    only the part of the day that holds the older delivery. The stream's state tells which part
+    that is, so a micro-batch reads nothing else of the past.
     """
 
     name = "chunk_landing"
@@ -48,46 +60,65 @@ class ChunkLanding(StreamJob):
     def __init__(self, lake: Lake) -> None:
         super().__init__(lake)
         self.landed = RecordTable(lake.root / "bronze/hn_chunks", _LANDED, ["run_day", "epoch"])
+        self.ledger = Table(self.folder / "ledger", _LEDGER, ["stamp"])
         self.unreadable = Table(
             lake.root / "quarantine/hn_chunks", {**CHUNK_DELIVERY, "epoch": "bigint"}, ["epoch"]
         )
 
     def changes(self, deliveries: DataFrame) -> DataFrame:
-        return (
-            deliveries.where(F.col("source") == HN_SOURCE)
-            .withColumn("records", json_record_texts(F.col("body")))
+        """The parsed deliveries, and for each of their chunks the ``history`` kept as state."""
+        stamp = F.unix_millis(F.current_timestamp())
+        own, body = deliveries.where(F.col("source") == HN_SOURCE), F.col("body")
+        parsed = (
+            own.withColumn("records", json_record_texts(body))
             .withColumn("is_readable", F.isnotnull("records"))
             .withColumn("body", F.expr("IF(is_readable, NULL, body)"))
         )
+        histories = (
+            own.withColumns({"records": json_records(body), "age": -stamp})
+            .where(F.isnotnull("records"))
+            .groupBy(*CHUNK_KEY)
+            .agg(F.collect_set(F.struct("delivery_id", "age", "run_day")).alias("history"))
+        )
+        return parsed.unionByName(histories, allowMissingColumns=True).withColumn("stamp", stamp)
 
     def apply(self, batch: Batch) -> None:
         batch.write(self.unreadable, batch.rows.where("NOT is_readable"))
-        readable = batch.log.read().where("is_readable")
-        stale_partitions, is_stale = _superseded(readable, batch)
-        affected = readable.where((F.col("epoch") == batch.epoch) | is_stale)
-        standing = _standing(readable, affected)
-        chunks = _newest(affected, "records").join(standing, _COPY, "left_semi")
+        touched = self.ledger.append(_replacements(batch.rows)).partitions
+        entries = (
+            self.ledger.read(touched)
+            .groupBy(*CHUNK_KEY, "delivery_id", "run_day")
+            .agg(
+                F.every("stands").alias("stands"),
+                (F.max("epoch") == batch.epoch).alias("has_changed"),
+                F.min("epoch").alias("epoch"),
+            )
+        )
+        partition = F.concat(day_path(F.col("run_day")), F.lit("/epoch="), "epoch")
+        (partitions,) = entries.where("has_changed").agg(F.collect_set(partition)).first()
+        logged = batch.log.read(path.rpartition("/")[2] for path in partitions)
+        affected = logged.where(F.col("is_readable") & partition.isin(partitions))
+        chunks = _newest(affected, "records").join(entries.where("stands"), _COPY, "left_semi")
         records = chunks.select("*", F.posexplode("records").alias("array_index", "record"))
-        self.landed.replace(wanted_records(records), stale_partitions)
+        self.landed.replace(wanted_records(records), partitions)
 
     def result(self) -> DataFrame:
         landed = self.landed.read()
         return landed.select(*CHUNK_KEY, "array_index", "run_day", *item_fields(F.col("record")))
 
 
-def _superseded(readable: DataFrame, batch: Batch) -> tuple[list[str], Column]:
-    """The partitions with a delivery that the batch replaces, and a filter for their log rows."""
-    epoch = F.col("epoch")
-    before = _standing(readable.where(epoch < batch.epoch), batch.rows)
-    replaced = unseen(before, _standing(readable, batch.rows), _COPY)
-    partition = F.concat(day_path(F.col("run_day")), F.lit("/epoch="), epoch)
-    partitions, epochs = replaced.agg(F.collect_set(partition), F.collect_set(epoch)).first()
-    return partitions, epoch.isin(epochs) & partition.isin(partitions)
-
-
-def _standing(deliveries: DataFrame, chunks: DataFrame) -> DataFrame:
-    """The newest of the ``deliveries`` for each of ``chunks``."""
-    return _newest(deliveries).join(chunks.select(*CHUNK_KEY).distinct(), CHUNK_KEY, "left_semi")
+def _replacements(changes: DataFrame) -> DataFrame:
+    """Ledger rows for the deliveries that now stand, and for those that they replace."""
+    history, stamp = F.col("history"), F.col("stamp")
+    newest = F.array_max(history)
+    replaced = F.array_max(F.filter(history, lambda entry: -entry["age"] != stamp))
+    both = F.explode(F.create_map(F.lit(True), newest, F.lit(False), replaced))
+    return (
+        changes.where(-newest["age"] == stamp)
+        .select(*CHUNK_KEY, "epoch", both.alias("stands", "entry"))
+        .dropna(subset="entry")
+        .selectExpr("*", "entry.*", "-entry.age AS stamp")
+    )
 
 
 def _newest(deliveries: DataFrame, *columns: str) -> DataFrame:
@@ -107,18 +138,21 @@ class BatchCompletion(StreamJob):
         self.signals = Table(self.folder / "signals", _SIGNAL, ["epoch"])
 
     def changes(self, deliveries: DataFrame) -> DataFrame:
+        """The chunks that are new, and for each of their batches the ``count`` kept as state."""
         arrivals = deliveries.select(*CHUNK_KEY, "delivery_id", "arrived_at")
-        return first_arrivals(arrivals, CHUNK_KEY, "delivery_id")
+        totals = arrivals.dropDuplicates(list(CHUNK_KEY)).groupBy("batch_id").count()
+        firsts = first_arrivals(arrivals, CHUNK_KEY, "delivery_id")
+        return firsts.unionByName(totals, allowMissingColumns=True)
 
     def apply(self, batch: Batch) -> None:
-        counted = running_total(batch.rows, ["batch_id"], "delivery_id", F.lit(1))
-        known_chunks = batch.earlier().groupBy("batch_id").count()
-        progress = self.manifests.join(known_chunks, "batch_id", "left")
+        arrivals = batch.rows.where(F.isnull("count")).drop("count")
+        counted = running_total(arrivals, ["batch_id"], "delivery_id", F.lit(1))
+        progress = self.manifests.join(batch.rows.select("batch_id", "count").dropna(), "batch_id")
         # A day's load waits one hour past its midnight for chunks.
         deadline = F.col("run_day").cast("timestamp") + F.expr("INTERVAL 25 hours")
         completing = (
             lookup(counted, progress, ["batch_id"], spread_by="delivery_id", max_per_key=batch.size)
-            .where(F.zeroifnull("count") + F.col("running_total") == F.col("total_chunks"))
+            .where("count - group_total + running_total = total_chunks")
             .withColumnRenamed("arrived_at", "completed_at")
             .withColumn("in_time", F.col("completed_at") <= deadline)
         )

@@ -60,7 +60,7 @@ def test_a_day_that_becomes_empty_is_still_complete(spark, lake):
 def test_a_day_short_of_chunks_is_not_published(spark, lake):
     source = recorded(spark, {1: MIDNIGHT, 1500: MIDNIGHT})
     fetch_items = source.fetch_items
-    source.fetch_items = lambda ids: replace(fetch_items(ids), arrived_chunks=1)
+    source.fetch_items = lambda ids, log: replace(fetch_items(ids, log), arrived_chunks=1)
     with pytest.raises(IncompleteBatchError, match="1 of 2 chunks"):
         hn.land_hn_day(lake, source, DAY)
     with pytest.raises(IncompleteBatchError, match="no complete batch"):
@@ -105,3 +105,18 @@ def test_compaction_writes_complete_batches_and_reports_the_rest(spark, lake):
     authors = batches.read_compacted(lake).select("record_index", "author")
     assert bag(authors) == bag(enumerate("aac"))
     assert lake.compacted.partitions() == ["source=hackernews/year=2024/month=01/day=15"]
+
+
+def test_records_stay_whole_and_an_emptied_batch_leaves_no_rows(spark, lake):
+    record = f'{{"time": {MIDNIGHT}.0, "ratio": 0.12345678901234567890123, "huge": 1e999}}'
+    batch = {"batch_id": 1, "source": HN_SOURCE, "run_day": DAY, "chunk_index": 0}
+    manifests = table(spark, "batch_manifests", [batch | {"total_chunks": 1}])
+    deliveries = [batch | {"delivery_id": 1, "body": f"[{record}]"}]
+    batches.compact(lake, manifests, table(spark, "landed_chunks", deliveries))
+    (file,) = files_under(lake.compacted.location)
+    assert record in file.read_text()
+    assert bag(batches.compacted_rows(lake)[0].select("time")) == bag([(MIDNIGHT,)])
+
+    deliveries.append(batch | {"delivery_id": 2, "body": "[]"})
+    batches.compact(lake, manifests, table(spark, "landed_chunks", deliveries))
+    assert lake.compacted.read().isEmpty()

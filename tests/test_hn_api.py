@@ -11,11 +11,12 @@ import pytest
 from chatterlake.bronze.hn import land_hn_day, read_hn_items
 from chatterlake.bronze.publish import IncompleteBatchError
 from chatterlake.sources.hn_api import HnApi
+from chatterlake.sources.hn_responses import IdRange
 from chatterlake.sources.http import HttpClient, http_get
 from tests.support import DAY, MIDNIGHT, bag, frame
 
 
-def made_up_api(spark, max_id, first_of_day, down=range(0)):
+def made_up_api(spark, max_id, first_of_day, down=range(0), chunks_per_wave=16):
     """One story per second, and a profile for every name but ``nobody``."""
     midnight = MIDNIGHT
 
@@ -30,7 +31,8 @@ def made_up_api(spark, max_id, first_of_day, down=range(0)):
         story = {"id": int(key), "type": "story", "time": midnight + int(key) - first_of_day}
         return 200, json.dumps(story | {"by": "ann" if int(key) % 2 else "nobody"})
 
-    return HnApi(spark, "api/", HttpClient(tasks=4, threads=2, transport=transport))
+    client = HttpClient(tasks=4, threads=2, transport=transport)
+    return HnApi(spark, "api/", client, chunks_per_wave)
 
 
 @pytest.mark.parametrize(("max_id", "first_of_day"), [(5000, 3456), (90_000, 58_000), (40, 1)])
@@ -40,13 +42,37 @@ def test_a_whole_day_is_found_and_landed(spark, lake, max_id, first_of_day):
     assert bag(read_hn_items(lake, DAY).select("id")) == bag(zip(expected))
 
 
-def test_an_outage_keeps_the_day_from_being_published(spark, lake):
-    with pytest.raises(IncompleteBatchError):
-        land_hn_day(lake, made_up_api(spark, 5000, 100, down=range(1000, 3500)), DAY)
+@pytest.mark.parametrize(("max_id", "first_of_day"), [(5000, 2), (5000, 3456), (10**7, 123_456)])
+def test_the_range_starts_exactly_at_the_last_earlier_item(spark, max_id, first_of_day):
+    found = made_up_api(spark, max_id, first_of_day).id_range(DAY)
+    assert found == IdRange(first_of_day - 1, max_id, "last_before")
+
+
+def test_failed_lookups_are_reported_and_do_not_stop_the_day(spark, lake):
+    assert land_hn_day(lake, made_up_api(spark, 1001, 1, down=[1001]), DAY) == 1000
+    assert bag(lake.outages.read().select("chunk_index", "n_failed")) == bag([(1, 1)])
     with pytest.raises(ConnectionError, match="503"):
         land_hn_day(lake, made_up_api(spark, None, 1), DAY)
 
 
+def test_a_restart_fetches_only_the_unfinished_chunks(spark, lake, monkeypatch):
+    api = made_up_api(spark, 2500, 1, chunks_per_wave=1)
+    lookup_items = api.lookup_items
+
+    def die_at_the_third_chunk(ids):
+        if ids.first().item_id == 2001:
+            raise OSError("power cut")
+        return lookup_items(ids)
+
+    monkeypatch.setattr(api, "lookup_items", die_at_the_third_chunk)
+    with pytest.raises(OSError):
+        land_hn_day(lake, api, DAY)
+    with pytest.raises(IncompleteBatchError):
+        read_hn_items(lake, DAY)
+    forgetful = made_up_api(spark, 2600, 1, down=range(2001), chunks_per_wave=1)
+    assert [land_hn_day(lake, forgetful, DAY) for _ in range(2)] == [2500, 600]
+
+
 def test_profiles_are_looked_up_by_escaped_name(spark):
     names = ["ann", "a b/c+d?", "é", "nobody"]
     found = made_up_api(spark, 1, 1).lookup_profiles(frame(spark, zip(names), username="string"))

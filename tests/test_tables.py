@@ -118,8 +118,10 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
 
 
-def test_a_single_machine_falls_back_on_the_warehouse(spark):
-    assert scratch_folder(spark, "test").uri.startswith(spark.conf.get("spark.sql.warehouse.dir"))
+def test_a_single_machine_falls_back_on_the_warehouse(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.conf, "get", {"spark.sql.warehouse.dir": str(tmp_path)}.get)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert Path(scratch_folder(spark, "test").uri).parent == tmp_path
 
 
 def test_only_materialized_tables_are_discarded(spark, tmp_path):
