@@ -2,7 +2,8 @@
 
 The method is that of Wang and Manning (2012), fitted by the dual coordinate descent of Hsieh et
 al. (2008). A text's features are the hashed n-grams that occur in it, of words and of word
-shapes. Each is scaled by the log ratio of how often good and bad texts have it.
+shapes. Each is scaled by the log ratio of how often good and bad texts have it. Words
+and shapes are normalised separately, so that a long text's many words do not drown its shapes.
 """
 
 from collections import defaultdict
@@ -30,8 +31,8 @@ _WORD_GRAMS, _SHAPE_GRAMS = 2, 3
 # Feature counts travel in this many blocks, so that many tasks add them up.
 _COUNT_BLOCKS = 256
 
-# A text on the good side's margin scores 0.98, and one on the bad side's 0.02.
-_SCORE_SLOPE = 4.0
+# A text halfway to the good side's margin scores 0.98, and one halfway to the bad side's 0.02.
+_SCORE_SLOPE = 8.0
 
 _MAX_EPOCHS, _TOLERANCE = 30, 0.05
 
@@ -47,10 +48,8 @@ class QualityModel:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """A score from 0 to 1 for each text."""
         rows, features = ngram_features(texts)
-        values = self.ratios[features]
-        norms = np.sqrt(np.bincount(rows, values * values, len(texts)))
-        products = np.bincount(rows, values * self.weights[features], len(texts))
-        margins = products / np.where(norms > 0, norms, 1) + self.bias
+        values = _values(rows, features, self.ratios)
+        margins = np.bincount(rows, values * self.weights[features], len(texts)) + self.bias
         return (1 + np.tanh(_SCORE_SLOPE * margins / 2)) / 2
 
 
@@ -125,16 +124,20 @@ def score_quality(
 
 
 def ngram_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's row and one of its features, sorted."""
+    """The distinct pairs of a text's row and one of its features, sorted.
+
+    Words take the lower half of the features, and shapes the upper half.
+    """
     words = arrays.split_words(texts)
-    owners = words.rows.astype(np.uint64) << FEATURE_BITS
     found = []
-    for tokens, longest in ((words.hashes(), _WORD_GRAMS), (_shapes(words), _SHAPE_GRAMS)):
+    halves = [(words.hashes(), _WORD_GRAMS), (_shapes(words), _SHAPE_GRAMS)]
+    for half, (tokens, longest) in enumerate(halves):
+        owners = (2 * words.rows + half).astype(np.uint64) << (FEATURE_BITS - 1)
         grams = np.zeros(len(tokens) + 1, np.uint64)
         for reach in range(longest):
             grams = arrays.scramble(grams[:-1] + tokens[reach:])
             first, last = owners[: len(grams)], owners[reach:]
-            found.append((first | grams >> (64 - FEATURE_BITS))[first == last])
+            found.append((first | grams >> (65 - FEATURE_BITS))[first == last])
     pairs = np.concatenate(found).view(np.int64)
     pairs.sort()
     pairs = pairs[arrays.changes(pairs)]
@@ -146,20 +149,19 @@ def dual_coordinate_descent(
 ) -> tuple[np.ndarray, float]:
     """The weights and bias that minimise the regularised hinge loss.
 
-    An example is given by its features. Its vector holds their ``ratios``, scaled to length 1,
+    An example is given by its features. Its vector holds their normalised ``ratios``
     and a constant 1 for the bias. Each step solves the dual problem for one example exactly.
     """
     weights, bias = np.zeros(len(ratios)), 0.0
-    norms = [float(np.linalg.norm(ratios[features])) for features in examples]
     duals = [0.0] * len(examples)
     shuffle = np.random.default_rng(0)
     for _ in range(_MAX_EPOCHS):
         largest_step = 0.0
         for at in shuffle.permutation(len(examples)).tolist():
             features, sign = examples[at].astype(np.intp), signs[at]
-            values = ratios[features] / (norms[at] or 1)
+            values = _values(0, features, ratios)
             gradient = sign * (weights[features] @ values + bias) - 1
-            curvature = 2 if norms[at] else 1
+            curvature = values @ values + 1
             step = min(max(duals[at] - gradient / curvature, 0), cost) - duals[at]
             if step:
                 duals[at] += step
@@ -171,6 +173,13 @@ def dual_coordinate_descent(
     return weights, float(bias)
 
 
+def _values(rows: np.ndarray | int, features: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+    """The features' ratios, scaled so that each half of each text's vector has length 1."""
+    halves, values = 2 * rows + (features >> (FEATURE_BITS - 1)), ratios[features]
+    norms = np.sqrt(np.bincount(halves, values * values))
+    return values / np.where(norms > 0, norms, 1)[halves]
+
+
 def _shapes(words: arrays.Words) -> np.ndarray:
     """Each word's kinds of characters, its rough length, and whether it repeats the last word."""
     kinds = [ascii_lowercase, ascii_uppercase, digits, *punctuation]
