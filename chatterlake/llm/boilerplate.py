@@ -43,7 +43,7 @@ def remove_boilerplate(
         "boilerplate",
         bytes=F.sum(64 + F.coalesce(F.octet_length("site.value"), F.lit(0)) + 8 * F.size("common")),
     )
-    page = F.xxhash64(enclosed(text), F.monotonically_increasing_id())
+    page = F.col("row").cast("string")
     rows = lookup(rows, sites, ["site"], "left", spread_by=page, dimension_bytes=size.bytes or 0)
     rows = rows.withColumn("keys", F.transform("lines", _line_key))
 
