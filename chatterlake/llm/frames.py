@@ -13,14 +13,21 @@ _LEAN_DISK = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
+_FEW_ROWS_AT_ONCE = {
+    "spark.sql.parquet.columnarReaderBatchSize": "32",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
-def store(rows: DataFrame, label: str, **aggregates: Column) -> tuple[DataFrame, SimpleNamespace]:
+def store(
+    rows: DataFrame, label: str, *, wide_rows: bool = False, **aggregates: Column
+) -> tuple[DataFrame, SimpleNamespace]:
     """Write ``rows`` to the shared folder, where they outlive executors.
 
     Returns a scan of the table, and the table's number of ``rows`` beside the ``aggregates``.
+    Pass ``wide_rows`` if the job scans rows of many kilobytes each.
     """
-    with settings(rows.sparkSession, _LEAN_DISK):
+    with settings(rows.sparkSession, _LEAN_DISK | (_FEW_ROWS_AT_ONCE if wide_rows else {})):
         table, measured = materialize_measured(rows, label, rows=F.count("*"), **aggregates)
     return table, SimpleNamespace(**measured)
 

@@ -58,7 +58,7 @@ def remove_repeats(
     texts = texts if is_unique else texts.distinct()
     index = SuffixIndex(min_length)
     matches = [index.add(texts.where(batch)) for batch in _id_ranges((bounds or [])[:-1])]
-    discard(*[level.suffixes for level in index.levels])
+    discard(*[level.blocks for level in index.levels])
     repeats = repeated_spans(texts, union_all(matches), min_length)
     discard(*matches)
 

@@ -5,21 +5,23 @@ lowest is indexed. That choice depends on the window's content alone, so equal w
 suffixes with the same first bytes, their *head*, and no long match can be missed, while only
 about one suffix in forty is kept. The windows that pick a suffix make up its *span*.
 
-An array is a table of suffixes, range-sorted by head, then by a hash of the span, then by
-position. A head that a third of the corpus shares is thus spread over many tasks. A new batch is
-sorted into an array of its own, which is scanned in merged order with the existing levels. Levels
-that hold equally many batches merge, so ``n`` batches make about ``log2(n)`` levels, and a suffix
-is rewritten about that often.
+An array is sorted by head, then by a hash of the span, then by position, and is stored as a table
+of blocks of consecutive suffixes. To merge arrays, their blocks are cut at common splitters, and
+each task merges one range of bounded size; a head that a third of the corpus shares just takes
+many ranges. A new batch is sorted into an array of its own, which is scanned in merged order with
+the existing levels. Levels that hold equally many batches merge, so ``n`` batches make about
+``log2(n)`` levels, and a suffix is rewritten about that often.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlake.llm import arrays
@@ -30,18 +32,28 @@ from chatterlake.sources.scratch import discard
 # Suffixes are sorted this deep. Longer heads agree less often by chance, but more are needed.
 HEAD_BYTES = 24
 
+# A task merges about this many blocks of at most this many suffixes.
+BLOCKS_PER_RANGE = 256
+SUFFIXES_PER_BLOCK = 2048
+
 # A task looks at this many windows at a time, however long a text is.
 WINDOWS_PER_STEP = 1 << 17
 
-_SUFFIX = "head binary, span bigint, doc bigint, variant int, start int, length int"
+# The suffixes of about this much text are sorted into one run before they are shuffled.
+_RUN_BYTES = 16 << 20
+
+_BLOCK = "sample binary, suffixes binary"
+_PIECE = "range bigint, is_new boolean, suffixes binary"
 _MATCH = "head binary, doc bigint, variant int, start int, length int"
-_ORDER = ("head", "span", "doc", "variant", "start")
+
+# With their sign bit flipped, big-endian integers sort as their bytes do.
+_DOC_SIGN, _VARIANT_SIGN = np.int64(-(2**63)), np.int32(-(2**31))
 
 
 class Level(NamedTuple):
-    """One suffix array, and the number of batches that it covers."""
+    """The blocks of one suffix array, and the number of batches that it covers."""
 
-    suffixes: DataFrame
+    blocks: DataFrame
     n_batches: int
 
 
@@ -51,6 +63,17 @@ class SuffixIndex:
     def __init__(self, min_length: int = 100, levels: Iterable[Level] = ()) -> None:
         self.min_length = min_length
         self.levels = list(levels)
+        self._layout = np.dtype(
+            [
+                ("head", "u1", (min(HEAD_BYTES, (min_length + 1) // 2),)),
+                ("span", ">u8"),
+                ("doc", ">i8"),
+                ("variant", ">i4"),
+                ("start", ">i4"),
+                ("length", ">i4"),
+                ("is_echo", "?"),
+            ]
+        )
 
     def add(self, texts: DataFrame) -> DataFrame:
         """Index a batch of ``doc``, ``variant`` and ``text``, and return the matches it brings.
@@ -61,15 +84,13 @@ class SuffixIndex:
         head with different spans, and only the texts can tell which of their windows agree.
         """
         self.compact()
-        sample = partial(_sample_suffixes, min_length=self.min_length)
-        sampled, _ = store(texts.mapInArrow(sample, _SUFFIX), "suffixes")
-        array, _ = store(_in_order(sampled.where("head IS NOT NULL")), "suffix-array")
-
-        runs = [level.suffixes.withColumn("is_new", F.lit(False)) for level in self.levels]
-        merged = _in_order(union_all([*runs, array.withColumn("is_new", F.lit(True))]))
-        periodic = sampled.where("head IS NULL").drop("span")
-        matches, _ = store(merged.mapInArrow(_scan, _MATCH).union(periodic), "matches")
-        discard(sampled)
+        sort = partial(_sorted_runs, layout=self._layout, min_length=self.min_length)
+        runs, _ = store(texts.mapInArrow(sort, _BLOCK), "suffix-runs")
+        array = self._merge(runs)
+        ranges = self._ranges([array], [level.blocks for level in self.levels])
+        layout = self._layout
+        matches = ranges.applyInArrow(lambda pieces: _scan(*_merge_pieces(pieces, layout)), _MATCH)
+        matches, _ = store(matches, "matches", wide_rows=True)
         self.levels.append(Level(array, 1))
         return matches
 
@@ -77,16 +98,14 @@ class SuffixIndex:
         """Merge levels of equal size. This waits for the next batch, as only that gains from it."""
         while len(self.levels) > 1 and self.levels[-1].n_batches == self.levels[-2].n_batches:
             older, newer = self.levels[-2:]
-            merged, _ = store(_in_order(older.suffixes.union(newer.suffixes)), "suffix-array")
-            self.levels[-2:] = [Level(merged, 2 * older.n_batches)]
-            discard(older.suffixes, newer.suffixes)
+            self.levels[-2:] = [Level(self._merge(older.blocks, newer.blocks), 2 * older.n_batches)]
 
     def save(self, folder: str) -> None:
         """Write the levels to a new folder, for a later application to add to."""
         self.compact()
         labelled = [
-            suffixes.withColumns({"min_length": F.lit(self.min_length), "n_batches": F.lit(size)})
-            for suffixes, size in self.levels
+            blocks.withColumns({"min_length": F.lit(self.min_length), "n_batches": F.lit(size)})
+            for blocks, size in self.levels
         ]
         union_all(labelled).write.parquet(folder)
 
@@ -103,47 +122,109 @@ class SuffixIndex:
         ]
         return cls(min_length, levels)
 
+    def _merge(self, *tables: DataFrame) -> DataFrame:
+        """One array in place of some tables of sorted blocks."""
+        layout = self._layout
+        ranges = self._ranges(tables)
+        blocks = ranges.applyInArrow(lambda own: _as_blocks(_merge_pieces(own, layout)[0]), _BLOCK)
+        array, _ = store(blocks, "suffix-array", wide_rows=True)
+        discard(*tables)
+        return array
+
+    def _ranges(self, new: Sequence[DataFrame], old: Sequence[DataFrame] = ()) -> GroupedData:
+        """Cut all blocks at splitters drawn from their samples, one splitter per task."""
+        blocks = union_all(
+            table.withColumn("is_new", F.lit(is_new))
+            for is_new, tables in ((True, new), (False, old))
+            for table in tables
+        )
+        ordered = blocks.select("sample").orderBy("sample")
+        drawn = ordered.where(F.monotonically_increasing_id() % BLOCKS_PER_RANGE == 0).collect()
+        splitters = np.array([sample for (sample,) in drawn[1:]], f"S{self._layout.itemsize}")
+        cut = partial(_cut_blocks, splitters=blocks.sparkSession.sparkContext.broadcast(splitters))
+        return blocks.mapInArrow(cut, _PIECE).groupBy("range")
+
+
+def _keys(suffixes: np.ndarray) -> np.ndarray:
+    return suffixes.view(f"S{suffixes.itemsize}")
+
+
+def _as_blocks(suffixes: np.ndarray) -> pa.Table:
+    """Sorted suffixes in blocks, each with one of them as its ``sample``, drawn by a hash."""
+    offsets = np.append(np.arange(0, len(suffixes), SUFFIXES_PER_BLOCK), len(suffixes))
+    draws = suffixes["span"][offsets[:-1]].astype(np.int64) % np.diff(offsets)
+    samples = arrays.cut_bytes(_keys(suffixes)[offsets[:-1] + draws], np.arange(len(offsets)))
+    return pa.table({"sample": samples, "suffixes": arrays.cut_bytes(_keys(suffixes), offsets)})
+
+
+def _cut_blocks(
+    batches: Iterable[pa.RecordBatch], splitters: Broadcast
+) -> Iterator[pa.RecordBatch]:
+    for chunk in arrays.chunks(batches, "suffixes"):
+        data, offsets = arrays.utf8_bytes(chunk["suffixes"])
+        keys, offsets = data.view(splitters.value.dtype), offsets // splitters.value.itemsize
+        ranges = np.searchsorted(splitters.value, keys)
+        cuts = np.union1d(np.flatnonzero(arrays.changes(ranges)), offsets)
+        rows = np.searchsorted(offsets, cuts[:-1], "right") - 1
+        columns = [ranges[cuts[:-1]], chunk["is_new"].take(rows), arrays.cut_bytes(keys, cuts)]
+        yield pa.record_batch(columns, ["range", "is_new", "suffixes"])
+
+
+def _merge_pieces(pieces: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """A range's suffixes in order, and which are new. The stable sort just merges the pieces."""
+    data, offsets = arrays.utf8_bytes(pieces["suffixes"].combine_chunks())
+    keys = _keys(data.view(layout))
+    is_new = np.repeat(pieces["is_new"].to_numpy(), np.diff(offsets) // layout.itemsize)
+    order = np.argsort(keys, kind="stable")
+    return keys[order].view(layout), is_new[order]
+
+
+def _scan(suffixes: np.ndarray, is_new: np.ndarray) -> pa.Table:
+    """Find the matches among neighbours in suffix order.
+
+    The first and the last head of a range may go on in another, so their spans are always passed
+    on to be checked. That spares the tasks any exchange.
+    """
+    plain = np.flatnonzero(~suffixes["is_echo"])
+    head_bytes = suffixes.dtype["head"].itemsize
+    opens_head = arrays.changes(suffixes["head"][plain].view(f"S{head_bytes}").ravel())
+    opens_span = opens_head | arrays.changes(suffixes["span"][plain])
+    heads, news = np.cumsum(opens_head) - 1, is_new[plain]
+    is_contested = (np.bincount(heads, opens_span) > 1) & (np.bincount(heads, news) > 0)
+    is_contested[:1] = is_contested[-1:] = True
+
+    unsure = plain[opens_span & is_contested[heads]]
+    copies = plain[~opens_span & (news | np.roll(news, 1))]
+    found = suffixes[np.concatenate([unsure, copies, np.flatnonzero(suffixes["is_echo"] & is_new)])]
+    named = arrays.cut_bytes(found["head"].ravel(), np.arange(len(unsure) + 1) * head_bytes)
+    return pa.table(
+        {
+            "head": pa.concat_arrays([named, pa.nulls(len(found) - len(unsure), pa.binary())]),
+            "doc": found["doc"] ^ _DOC_SIGN,
+            "variant": found["variant"] ^ _VARIANT_SIGN,
+            "start": found["start"].astype(np.int32),
+            "length": found["length"].astype(np.int32),
+        }
+    )
 
-def _in_order(suffixes: DataFrame) -> DataFrame:
-    return suffixes.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
-
-
-def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare neighbours in suffix order.
 
-    The first and the last head of a batch may go on in another task, so their spans are always
-    passed on to be checked. That costs two rows per batch and spares tasks any exchange.
-    """
-    for batch in filter(len, batches):
-        data, offsets = arrays.utf8_bytes(batch["head"])
-        opens_head = arrays.changes(data.view(f"V{offsets[1]}"))
-        opens_span = opens_head | arrays.changes(batch["span"].to_numpy())
-        is_new = batch["is_new"].to_numpy(False)
-        heads = np.cumsum(opens_head) - 1
-        is_contested = (np.bincount(heads, opens_span) > 1) & (np.bincount(heads, is_new) > 0)
-        is_contested[[0, -1]] = True
-
-        matches = batch.drop_columns(["span", "is_new"])
-        yield matches.filter(opens_span & is_contested[heads])
-        copies = matches.filter(~opens_span & (is_new | np.roll(is_new, 1)))
-        yield copies.set_column(0, "head", pa.nulls(len(copies), pa.binary()))
-
-
-def _sample_suffixes(
-    batches: Iterable[pa.RecordBatch], min_length: int
+def _sorted_runs(
+    batches: Iterable[pa.RecordBatch], layout: np.dtype, min_length: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        data, offsets = arrays.utf8_bytes(batch["text"])
+    for texts in arrays.chunks(batches, "text", _RUN_BYTES):
+        data, offsets = arrays.utf8_bytes(texts["text"])
+        found = [_keys(np.empty(0, layout))]
         for first in range(0, len(data) - min_length + 1, WINDOWS_PER_STEP):
             part = data[first : first + WINDOWS_PER_STEP + min_length - 1]
-            yield _suffixes_of(batch, part, offsets - first, min_length)
+            found.append(_keys(_pick_suffixes(texts, part, offsets - first, layout, min_length)))
+        yield from _as_blocks(np.sort(np.concatenate(found)).view(layout)).to_batches()
 
 
-def _suffixes_of(
-    texts: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, min_length: int
-) -> pa.RecordBatch:
+def _pick_suffixes(
+    texts: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, layout: np.dtype, min_length: int
+) -> np.ndarray:
     """The suffixes that the windows of ``data`` pick; ``offsets`` bound the texts in it."""
-    head_bytes = min(HEAD_BYTES, (min_length + 1) // 2)
+    head_bytes = layout["head"].itemsize
     picks = _lowest_heads(data, head_bytes, min_length)
     opens_span = arrays.changes(picks)
     opens_span[offsets[(offsets >= 0) & (offsets < len(picks))]] = True
@@ -155,23 +236,17 @@ def _suffixes_of(
     content = data.tobytes()
     spans = arrays.hash_each([content[a:b] for a, b in zip(starts.tolist(), ends.tolist())])
 
-    # In periodic text, span after span equals the last. Such a run becomes one row without a head.
+    # In periodic text, span after span echoes the last. Such a run becomes one long entry.
     is_echo = ~(arrays.changes(spans) | arrays.changes(rows))
     firsts = np.flatnonzero(~is_echo | arrays.changes(is_echo))
-    ends = np.maximum.reduceat(ends, firsts)
-    rows, starts = rows[firsts], starts[firsts]
-    heads = sliding_window_view(data, head_bytes)[picks[starts]].ravel()
-    heads = arrays.cut_bytes(heads, np.arange(len(starts) + 1) * head_bytes)
-    return pa.record_batch(
-        {
-            "head": heads.take(pa.array(np.arange(len(starts)), mask=is_echo[firsts])),
-            "span": spans[firsts].view(np.int64),
-            "doc": texts["doc"].take(rows),
-            "variant": texts["variant"].take(rows),
-            "start": (starts - offsets[rows]).astype(np.int32),
-            "length": (ends - starts).astype(np.int32),
-        }
-    )
+    rows, starts, ends = rows[firsts], starts[firsts], np.maximum.reduceat(ends, firsts)
+    suffixes = np.empty(len(firsts), layout)
+    suffixes["head"] = sliding_window_view(data, head_bytes)[picks[starts]]
+    suffixes["span"], suffixes["is_echo"] = spans[firsts], is_echo[firsts]
+    suffixes["doc"] = texts["doc"].to_numpy()[rows] ^ _DOC_SIGN
+    suffixes["variant"] = texts["variant"].to_numpy()[rows] ^ _VARIANT_SIGN
+    suffixes["start"], suffixes["length"] = starts - offsets[rows], ends - starts
+    return suffixes
 
 
 def _lowest_heads(data: np.ndarray, head_bytes: int, min_length: int) -> np.ndarray:
