@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chatterlake.operators.forest import resolve_roots
 from chatterlake.operators.lookup import lookup
-from chatterlake.sources.scratch import materialize, materialize_counted
+from chatterlake.sources.scratch import discard, materialize, materialize_counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,14 +27,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
         forest = edges.select(F.inline(hooks)).groupBy("node").agg(F.min("parent").alias("parent"))
         absorbed = resolve_roots(forest).where("depth > 0").select("node", "root")
         passes.append((absorbed, size))
+        outdated = edges
         for end in edges.columns:
             edges = _follow(edges, end, absorbed, size)
         edges, size = _simplify(edges)
+        discard(outdated)
 
     labels = edges.toDF("node", "root")
     for absorbed, size in reversed(passes):
         followed = _follow(absorbed, "root", labels, size)
-        labels = materialize(labels.unionByName(followed), "components")
+        outdated, labels = labels, materialize(labels.unionByName(followed), "components")
+        discard(outdated)
     return labels
 
 
