@@ -74,7 +74,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _working(docs: DataFrame) -> DataFrame:
-    """The columns that operators read, and the rest folded away, safe from their outputs."""
+    """The columns that operators read, and all but the text folded away from their outputs."""
     rows = enclose(docs, **{name: F.col(name) for name in ("doc_id", "source", "text")})
     return rows.withColumn("row", F.col("row").withField("text", F.lit("")))
 
