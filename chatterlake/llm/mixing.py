@@ -92,10 +92,14 @@ def plan_mix(
     return disclose(rows, reported | {"copies": copies})
 
 
-def emit_copies(planned: DataFrame) -> DataFrame:
-    """The mix: each row of :func:`plan_mix` ``copies`` times, numbered from 1 in ``copy``."""
+def emit_copies(planned: DataFrame, *, list_untaken: bool = False) -> DataFrame:
+    """The mix: each row of :func:`plan_mix` ``copies`` times, numbered from 1 in ``copy``.
+
+    With ``list_untaken``, a row without copies appears once, with a null ``copy``.
+    """
+    explode = F.explode_outer if list_untaken else F.explode
     numbers = F.when(F.col("copies") > 0, F.sequence(F.lit(1), "copies"))
-    return planned.withColumn("copy", F.explode(numbers))
+    return planned.withColumn("copy", explode(numbers))
 
 
 def _target(sources: DataFrame, budget: float, max_rate: float) -> Column:

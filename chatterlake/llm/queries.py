@@ -69,10 +69,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Tell how many words of each document the training mix takes."""
-    planned = with_copies(read_table(spark, folder, "documents").select("doc_id", "source", "text"))
-    return planned.selectExpr(
-        "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
+    """Emit the training mix, and add up how many words of each document it takes."""
+    place = F.monotonically_increasing_id().alias("place")
+    documents = read_table(spark, folder, "documents").select("doc_id", "source", "text", place)
+    described = ["doc_id", "size", "source_size", "target"]
+    return (
+        mixing.emit_copies(with_copies(documents), list_untaken=True)
+        .groupBy("place", "source", *described)
+        .agg(F.count("copy").alias("copies"))
+        .selectExpr(*described, "size * copies AS taken", "source", "copies")
     )
 
 
