@@ -17,9 +17,15 @@ _ROW_BYTES = 512
 
 
 def chunk_bounds(values: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Cut a column of texts or bytes into runs of rows that hold about ``size`` bytes."""
+    """Cut a column of texts or bytes into runs of rows that hold about ``size`` bytes.
+
+    Afterwards, freed memory goes back to the system. Workers outlive their tasks, and would
+    otherwise hold on to the peak of every allocator and every job that they ever ran.
+    """
     weights = pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
-    return runs((np.cumsum(weights) - weights) // size)
+    yield from runs((np.cumsum(weights) - weights) // size)
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def chunks(

@@ -47,7 +47,8 @@ def remove_boilerplate(
     rows = lookup(rows, sites, ["site"], "left", spread_by=page, dimension_bytes=size.bytes or 0)
     rows = rows.withColumn("keys", F.transform("lines", _line_key))
 
-    is_common = F.arrow_udf(_is_among, "array<boolean>")
+    # Otherwise a later filter on the text is pushed below, and needs a Python worker of its own.
+    is_common = F.arrow_udf(_is_among, "array<boolean>").asNondeterministic()
     rows = rows.select("row", "lines", "keys", F.array_intersect("keys", "common").alias("found"))
     rows = rows.withColumn("drop", is_common("keys", "found"))
     rows = rows.withColumn("kept", F.filter("lines", lambda _, at: ~F.col("drop")[at]))

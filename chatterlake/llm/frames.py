@@ -5,7 +5,7 @@ from types import SimpleNamespace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatterlake.session import settings
+from chatterlake.session import prefer, settings
 from chatterlake.sources.scratch import materialize_measured
 
 # A stored table replaces the shuffles that made it, so their files can go at once.
@@ -13,10 +13,10 @@ _LEAN_DISK = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
-_FEW_ROWS_AT_ONCE = {
-    "spark.sql.parquet.columnarReaderBatchSize": "32",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-}
+_FEW_ROWS_AT_ONCE = {"spark.sql.parquet.columnarReaderBatchSize": "32"}
+
+# Both the JVM and Python hold several batches outside the heap, so these are kept small.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "6m"}
 
 
 def store(
@@ -27,6 +27,7 @@ def store(
     Returns a scan of the table, and the table's number of ``rows`` beside the ``aggregates``.
     Pass ``wide_rows`` if the job scans rows of many kilobytes each.
     """
+    prefer(rows.sparkSession, _SMALL_BATCHES)
     with settings(rows.sparkSession, _LEAN_DISK | (_FEW_ROWS_AT_ONCE if wide_rows else {})):
         table, measured = materialize_measured(rows, label, rows=F.count("*"), **aggregates)
     return table, SimpleNamespace(**measured)
