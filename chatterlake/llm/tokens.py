@@ -1,5 +1,6 @@
 """Turning texts into pieces of token ids that each fit in one training sequence."""
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import partial
 from pathlib import Path
@@ -18,7 +19,7 @@ from chatterlake.llm import arrays
 MEMO_BYTES = 16 << 20
 
 # Every chunk looks its words up among all remembered ones, so chunks are larger than usual.
-_CHUNK_BYTES = 6 << 20
+_CHUNK_BYTES = 8 << 20
 
 
 def tokenize_into_pieces(
@@ -63,6 +64,7 @@ class Encoder:
         self._tokenizer.no_padding()
         tight, loose = self._encode_each(pa.array(["a b. c,d", " a \n\t b .  c ,d\r"])).to_pylist()
         self._is_word_wise = tight == loose
+        self._spelling = _plain_letters(self._tokenizer)
         self._words = pa.array([], pa.string())
         self._ids = self._encode_each(self._words)
 
@@ -83,17 +85,44 @@ class Encoder:
         places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
         unknown = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(unknown))
-        ids = pa.concat_arrays([self._ids, self._encode_each(unknown)])
+        ids = pa.concat_arrays([self._ids, self._encode_words(unknown)])
         if self._words.nbytes + unknown.nbytes <= MEMO_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, unknown]), ids
         return ids.take(places)
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Words of plain letters go straight to the model, which is several times faster."""
+        letters, respell = set(self._spelling), str.maketrans(self._spelling)
+        tokenize = self._tokenizer.model.tokenize
+
+        def ids_of(word: str) -> list[int]:
+            if word and letters.issuperset(word):
+                return [token.id for token in tokenize(word.translate(respell))]
+            return self._tokenizer.encode(word, add_special_tokens=False).ids
+
+        bare = pc.ascii_trim(words, " \n").to_numpy(False)
+        return pa.array(list(map(ids_of, bare)), pa.list_(pa.uint32()))
+
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
         parts = (encode(texts[rows].to_pylist()) for rows in arrays.chunk_bounds(texts, 1 << 19))
         return pa.array([encoded.ids for part in parts for encoded in part], pa.list_(pa.uint32()))
 
 
+def _plain_letters(tokenizer: Tokenizer) -> dict[str, str]:
+    """The Latin letters that never split a word, each as the tokenizer's model gets to see it."""
+    added = tokenizer.get_added_tokens_decoder().values()
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    if normalizer is None or splitter is None or any(token.content.isalpha() for token in added):
+        return {}
+    spelling = {}
+    for letter in filter(str.isalpha, map(chr, range(0x250))):
+        parts = splitter.pre_tokenize_str(normalizer.normalize_str(f"a{letter}a"))
+        if len(parts) == 1 and (seen := re.fullmatch("a(.+)a", parts[0][0])):
+            spelling[letter] = seen[1]
+    return spelling
+
+
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut before spaces and line feeds, and between a letter and a full stop or comma.
 
