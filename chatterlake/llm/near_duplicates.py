@@ -156,14 +156,7 @@ def _neighbourhoods(distinct: DataFrame) -> DataFrame:
     banded = distinct.select("node", F.explode("buckets").alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
     shared, size = store(buckets.where("n > 1"), "buckets", largest=F.max("n"))
-    placed = lookup(
-        banded,
-        shared.drop("n"),
-        ["bucket"],
-        spread_by="node",
-        max_per_key=size.largest,
-        dimension_bytes=16 * size.rows,
-    )
+    placed = lookup(banded, shared, ["bucket"], spread_by="node", max_per_key=size.largest or 0)
     loads = distinct.select("node", load.alias("load"))
     members, _ = store(placed.select("node", "pivot").distinct().join(loads, "node"), "members")
     discard(shared)
