@@ -39,7 +39,7 @@ def counts_trend(posts: DataFrame) -> DataFrame:
     """Daily HN posts per type with no day left out, their change, weekly mean and running total."""
     days = posts.where(is_hn_post()).select("post_type", utc_day("created_at").alias("date"))
     in_order = Window.partitionBy("post_type").orderBy("date")
-    return gap_free_counts(days, "date", "1 day", "post_type", HN_POST_TYPES).select(
+    return gap_free_counts(days, "date", "day", "post_type", HN_POST_TYPES).select(
         "date",
         "post_type",
         F.col("count").alias("n_posts"),

@@ -24,7 +24,6 @@ POPULAR_SCORE = 10
 
 # The variance of the prior on each weight. Stated this way, the penalty fades as data grows.
 _PRIOR_VARIANCE = 0.1
-_MAX_FEATURES = 2**18
 
 
 def stories(items: DataFrame) -> DataFrame:
@@ -41,18 +40,13 @@ def stories(items: DataFrame) -> DataFrame:
     ).fillna("")
 
 
-def train(examples: DataFrame, n_examples: int) -> PipelineModel:
-    """Fit a logistic regression on title words, link host and author."""
+def train(examples: DataFrame, n_examples: int, n_features: int = 2**18) -> PipelineModel:
+    """Fit a logistic regression on title words, link host and author, hashed to ``n_features``."""
     terms = "concat(words, array('host:' || host, 'by:' || by_user))"
     stages = [
         RegexTokenizer(inputCol="title", outputCol="words", pattern=r"(?U)\W+"),
         SQLTransformer(statement=f"SELECT *, {terms} AS terms FROM __THIS__"),
-        HashingTF(
-            inputCol="terms",
-            outputCol="features",
-            binary=True,
-            numFeatures=min(2 ** (8 * n_examples).bit_length(), _MAX_FEATURES),
-        ),
+        HashingTF(inputCol="terms", outputCol="features", binary=True, numFeatures=n_features),
         LogisticRegression(
             family="binomial",
             regParam=1 / (_PRIOR_VARIANCE * n_examples),

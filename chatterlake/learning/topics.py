@@ -1,38 +1,20 @@
 """What posts are about, by latent Dirichlet allocation."""
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, RegexTokenizer
+from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chatterlake.operators.ranking import top_k
 from chatterlake.silver.posts import distinct_posts
 from chatterlake.sources.lake import Lake
 from chatterlake.sources.scratch import materialize, materialize_counted
-from chatterlake.sources.table import literal_rows
-
-_SHARES = {
-    "date": "date",
-    "platform": "string",
-    "topic": "int",
-    "top_words": "string",
-    "n_posts": "bigint",
-    "share": "double",
-}
-
-# The model is a matrix of words by topics that every task receives, so the vocabulary is bounded.
-_VOCABULARY_SIZE = 50_000
-_WORDS_PER_LABEL = 8
 
-# A word in more than this share of posts says nothing of their topic. A corpus has to have this
-# many posts before that can be told.
-_COMMON_SHARE = 0.1
-_SMALL_CORPUS = 100
+UNASSIGNED = "unassigned"
 
-# Online training takes batches that add up to the corpus, or to several times a small one.
-_BATCHES = 20
-_MIN_BATCH_SIZE = 500
+_WORDS_PER_LABEL = 8
 _POSTS_PER_TASK = 500_000
 
 
@@ -40,61 +22,86 @@ def post_words(posts: DataFrame) -> DataFrame:
     """The ``words`` of each post's whole text, without links and mentions."""
     prose = F.regexp_replace("content_text", r"(?i)https?://\S+|@\w+", " ").alias("prose")
     with_text = distinct_posts(posts, "content_text").dropna(subset="content_text")
-    tokenizer = RegexTokenizer(
-        inputCol="prose", outputCol="words", pattern=r"\P{L}+", minTokenLength=3
-    )
+    tokenizer = RegexTokenizer(inputCol="prose", outputCol="words", pattern=r"\P{L}+")
     return tokenizer.transform(with_text.select("post_id", "date", "platform", prose)).drop("prose")
 
 
-def topic_shares(lake: Lake, posts: DataFrame, n_topics: int = 16, seed: int = 7) -> DataFrame:
+def topic_shares(
+    lake: Lake,
+    posts: DataFrame,
+    n_topics: int = 16,
+    *,
+    n_features: int = 2**17,
+    n_passes: int = 25,
+    seed: int = 7,
+) -> DataFrame:
     """Learn and save topics, and follow them per day and platform.
 
+    Every word is hashed to one of ``n_features`` and weighted by its inverse document frequency,
+    and every post enters each of the ``n_passes`` of expectation maximisation.
+
     ``share`` is a topic's mean weight in the day's posts, and ``n_posts`` counts the posts in
-    which it weighs most. ``top_words`` label the topic. A post without a known word has no topic.
+    which it weighs most, so it adds up to the posts with text. ``top_words`` label the topic.
+    Posts without a word that sets them apart are reported under the null topic, as unassigned.
     """
     documents, n_documents = materialize_counted(post_words(posts), "documents")
-    words = _vocabulary(documents, n_documents)
-    if not words:
-        return literal_rows(lake.spark, [], _SHARES)
-    counter = CountVectorizerModel.from_vocabulary(words, "words", "features")
-
-    # Inference costs far more than the bytes suggest, so tasks are sized by posts instead. Their
-    # order is fixed so that the seed always draws the same training batches.
-    tasks = max(n_documents // _POSTS_PER_TASK, lake.spark.sparkContext.defaultParallelism)
-    vectors = counter.transform(documents).drop("words").repartition(tasks, "post_id")
-    vectors = materialize(vectors.sortWithinPartitions("post_id"), "word-counts")
-    batch_share = min(1.0, max(1 / _BATCHES, _MIN_BATCH_SIZE / n_documents))
-    topics = LDA(
-        k=n_topics, seed=seed, maxIter=_BATCHES, subsamplingRate=batch_share, learningOffset=4.0
-    ).fit(vectors)
-    PipelineModel([counter, topics]).write().overwrite().save((lake.root / "models/topics").uri)
-
-    described = sorted(topics.describeTopics(_WORDS_PER_LABEL).collect())
-    labels = [" ".join(words[index] for index in topic.termIndices) for topic in described]
-    return _shares(topics.transform(vectors), labels)
-
-
-def _vocabulary(documents: DataFrame, n_documents: int) -> list[str]:
-    counter = CountVectorizer(inputCol="words", vocabSize=_VOCABULARY_SIZE)
-    if n_documents >= _SMALL_CORPUS:
-        counter.setMinDF(2).setMaxDF(_COMMON_SHARE)
-    return sorted(counter.fit(documents).vocabulary)
-
-
-def _shares(mixtures: DataFrame, labels: list[str]) -> DataFrame:
-    weights = F.col("weights")
-    main_topic = F.array_position(weights, F.array_max(weights)) - 1
+    mixtures = documents.withColumn("weights", F.array().cast("array<double>"))
+    if n_documents:
+        hasher = HashingTF(inputCol="words", outputCol="counts", numFeatures=n_features)
+        weigher = Pipeline(stages=[hasher, IDF(inputCol="counts", outputCol="features")])
+        weigher = weigher.fit(documents)
+        if any(0 < count < n_documents for count in weigher.stages[-1].docFreq):
+            # Inference costs far more than the bytes suggest, so tasks are sized by posts instead.
+            # Their order is fixed so that the seed always gives the same start.
+            tasks = max(n_documents // _POSTS_PER_TASK, lake.spark.sparkContext.defaultParallelism)
+            spread = documents.repartition(tasks, "post_id").sortWithinPartitions("post_id")
+            vectors = weigher.transform(spread)
+            model = LDA(k=n_topics, seed=seed, optimizer="em", maxIter=n_passes)
+            topics = model.setDocConcentration([1.1]).setTopicConcentration(1.001).fit(vectors)
+            topics = topics.toLocal().setSeed(seed)
+            topics.set(topics.k, n_topics)
+            saved = PipelineModel([*weigher.stages, topics])
+            saved.write().overwrite().save((lake.root / "models/topics").uri)
+            weights = vector_to_array(F.col("topicDistribution")).alias("weights")
+            mixtures = topics.transform(vectors).select(*documents.columns, weights)
+            mixtures = materialize(mixtures, "topic-mixtures")
+
+    label = F.when(F.isnull("topic"), UNASSIGNED).otherwise(F.coalesce("top_words", F.lit("")))
+    labelled = _shares(mixtures).join(_labels(mixtures), "topic", "left")
+    labelled = labelled.withColumn("top_words", label)
+    return labelled.select("date", "platform", "topic", "top_words", "n_posts", "share")
+
+
+def _main_topic() -> Column:
+    most = F.array_max("weights")
+    return F.when(most > 0, F.array_position("weights", most) - 1).cast("int")
+
+
+def _shares(mixtures: DataFrame) -> DataFrame:
+    mixtures = mixtures.select("date", "platform", "weights", _main_topic().alias("main"))
+    weights = F.when(F.isnotnull("main"), F.col("weights"))
     day = Window.partitionBy("date", "platform")
     return (
-        mixtures.withColumn("weights", vector_to_array(F.col("topicDistribution")))
-        .select("*", F.posexplode_outer(weights).alias("topic", "weight"))
-        .where("weight > 0")
+        mixtures.select("*", F.posexplode_outer(weights).alias("topic", "weight"))
         .groupBy("date", "platform", "topic")
         .agg(
-            F.count_if(F.col("topic") == main_topic).alias("n_posts"),
-            F.sum("weight").alias("weight"),
+            F.count_if(F.col("topic").eqNullSafe(F.col("main"))).alias("n_posts"),
+            F.sum(F.coalesce("weight", F.lit(1.0))).alias("weight"),
         )
         .withColumn("share", F.col("weight") / F.sum("weight").over(day))
-        .withColumn("top_words", F.get(F.lit(labels), "topic"))
-        .select(*_SHARES)
     )
+
+
+def _labels(mixtures: DataFrame) -> DataFrame:
+    """Each topic's ``top_words``: those that add most to how its posts differ from all posts."""
+    word = F.explode(F.array_distinct("words")).alias("word")
+    counts = mixtures.select(_main_topic().alias("topic"), word).groupBy("topic", "word").count()
+    counts = materialize(counts.dropna(), "topic-words")
+    totals = dict(counts.groupBy("topic").sum("count").collect())
+    sizes = [float(totals.get(topic, 0)) for topic in range(max(totals, default=0) + 1)]
+    share = F.lit(sizes)[F.col("topic")] / (sum(sizes) or 1)
+    expected = F.sum("count").over(Window.partitionBy("word")) * share
+    scored = counts.withColumn("excess", F.col("count") * F.log(F.col("count") / expected))
+    best = top_k(scored, ["topic"], [F.desc("excess"), F.desc("count"), "word"], _WORDS_PER_LABEL)
+    words = F.sort_array(F.collect_list(F.struct("rank_position", "word")))["word"]
+    return best.groupBy("topic").agg(F.array_join(words, " ").alias("top_words"))

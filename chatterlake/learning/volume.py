@@ -1,65 +1,86 @@
 """The normal hourly volume of each HN post type, and the hours that stray from it."""
 
+from itertools import combinations_with_replacement
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatterlake.model import HN_POST_TYPES
 from chatterlake.operators.series import gap_free_counts
 from chatterlake.silver.posts import distinct_posts, is_hn_post
+from chatterlake.sources.scratch import materialize_measured
 
 # A regressor with a smaller sum of squares left is already explained by the others.
 _NEGLIGIBLE = 1e-9
 
+_VARIABLES = ("trend", "weekend", "count")
+
 
 def hourly_baseline(posts: DataFrame) -> DataFrame:
     """Every hour's posts per type, the number to expect, and whether the hour is an anomaly.
 
-    The expectation is a least-squares fit on the hour of the day, a weekend flag and a trend. By
-    the Frisch-Waugh theorem it is enough to project these out one after another, which also
-    copes with series too short to tell them apart. All windows run over one row per hour.
+    The expectation is a least-squares fit on the hour of the day, a weekend flag and a trend. It
+    is solved from one row of moments per type and hour of the day, however long the series is.
     """
     hours = (
         distinct_posts(posts)
         .where(is_hn_post())
         .select("post_type", F.date_trunc("hour", "created_at").alias("hour_start"))
     )
-    of_type = Window.partitionBy("post_type")
-    same_hour = Window.partitionBy("post_type", F.hour("hour_start"))
     seconds = F.unix_seconds("hour_start")
-    variables = {
-        "residual": F.col("count"),
-        "trend": (seconds - F.min(seconds).over(of_type)) / 3600,
-        "weekend": (F.weekday("hour_start") >= 5).cast("double"),
-    }
-    series = (
-        gap_free_counts(hours, "hour_start", "1 hour", "post_type", HN_POST_TYPES)
-        .withColumns(variables)
-        .withColumns({name: F.col(name) - F.avg(name).over(same_hour) for name in variables})
-        .transform(_project_out, "trend", "residual", "weekend")
-        .transform(_project_out, "weekend", "residual")
+    counts = gap_free_counts(hours, "hour_start", "hour", "post_type", HN_POST_TYPES)
+    counts, span = materialize_measured(counts, "hourly-counts", start=F.min(seconds))
+    series = counts.withColumns(
+        {
+            "hour": F.hour("hour_start"),
+            "trend": (seconds - (span["start"] or 0)) / 3600,
+            "weekend": (F.weekday("hour_start") >= 5).cast("double"),
+        }
     )
-    residual = F.col("residual")
-    spread = F.sqrt(F.avg(residual * residual).over(of_type))
-    return (
-        series.withColumn("occurs", F.max("count").over(of_type) > 0)
-        .where("occurs")
-        .select(
-            "post_type",
-            "hour_start",
-            F.col("count").alias("n_posts"),
-            (F.col("count") - residual).alias("expected_posts"),
-            (F.abs(residual) > F.greatest(3 * spread, F.lit(0.5))).alias("is_anomaly"),
-        )
+    expected = F.expr(
+        "mean_count + trend_slope * (trend - mean_trend) + weekend_slope * (weekend - mean_weekend)"
     )
+    limit = F.greatest(3 * F.col("spread"), F.lit(0.5))
+    return series.join(F.broadcast(_fit(series)), ["post_type", "hour"]).select(
+        "post_type",
+        "hour_start",
+        F.col("count").alias("n_posts"),
+        expected.alias("expected_posts"),
+        (F.abs(F.col("count") - expected) > limit).alias("is_anomaly"),
+    )
+
 
+def _fit(series: DataFrame) -> DataFrame:
+    """For each type that occurs and each hour of the day: the means, slopes and residual spread.
 
-def _project_out(series: DataFrame, regressor: str, *targets: str) -> DataFrame:
-    """Take from each target the part that ``regressor`` explains within a post type."""
-    of_type, x = Window.partitionBy("post_type"), F.col(regressor)
-    squares = F.sum(x * x).over(of_type)
+    By the Frisch-Waugh theorem it is enough to project out the hour, the trend and the weekend
+    one after another, which also copes with series too short to tell them apart.
+    """
+    pairs = list(combinations_with_replacement(_VARIABLES, 2))
+    moments = series.groupBy("post_type", "hour").agg(
+        F.count("*").alias("n_hours"),
+        F.sum("count").alias("n_posts"),
+        *[F.avg(name).alias(f"mean_{name}") for name in _VARIABLES],
+        *[(F.covar_pop(x, y) * F.count("*")).alias(f"{x}_{y}") for x, y in pairs],
+    )
+    summed = ["n_hours", "n_posts", *(f"{x}_{y}" for x, y in pairs)]
+    of_type = Window.partitionBy("post_type")
+    moments = moments.withColumns({name: F.sum(name).over(of_type) for name in summed})
+
+    count_by_trend = _slope(F.col("trend_count"), F.col("trend_trend"))
+    weekend_by_trend = _slope(F.col("trend_weekend"), F.col("trend_trend"))
+    products = F.col("weekend_count") - weekend_by_trend * F.col("trend_count")
+    squares = F.col("weekend_weekend") - weekend_by_trend * F.col("trend_weekend")
+    weekend_slope = _slope(products, squares)
+    left = F.col("count_count") - count_by_trend * F.col("trend_count") - weekend_slope * products
+    return moments.where("n_posts > 0").withColumns(
+        {
+            "trend_slope": count_by_trend - weekend_slope * weekend_by_trend,
+            "weekend_slope": weekend_slope,
+            "spread": F.sqrt(F.greatest(left, F.lit(0.0)) / F.col("n_hours")),
+        }
+    )
 
-    def remainder(y: Column) -> Column:
-        slope = F.when(squares > _NEGLIGIBLE, F.sum(x * y).over(of_type) / squares).otherwise(0.0)
-        return y - slope * x
 
-    return series.withColumns({name: remainder(F.col(name)) for name in targets})
+def _slope(products: Column, squares: Column) -> Column:
+    return F.when(squares > _NEGLIGIBLE, products / squares).otherwise(0.0)

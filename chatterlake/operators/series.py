@@ -2,30 +2,38 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A gap is cut into stretches of this many periods, which are then filled by many tasks.
+_STRETCH = 1024
+
 
 def gap_free_counts(
-    rows: DataFrame, period: str, step: str, category: str, categories: Sequence[str]
+    rows: DataFrame, period: str, unit: str, category: str, categories: Sequence[str]
 ) -> DataFrame:
     """The ``count`` of rows for each of ``categories`` and every period from first to last.
 
-    ``period`` holds the start of a row's period, and ``step`` is its length, like ``1 hour``.
+    ``period`` holds the start of a row's period, which lasts one ``unit``, such as ``hour``.
     """
-    period_start = F.col(period)
-    interval = F.expr(f"INTERVAL {step}")
+
+    def periods(count: int) -> Column:
+        return F.expr(f"INTERVAL {count} {unit}")
+
+    start, stretch, until = F.col(period), F.col("_stretch"), F.col("_until")
     following = F.lead(period).over(Window.partitionBy(category).orderBy(period))
-    until = F.coalesce(F.col("_following") - interval, period_start)
+    stretch_end = F.least(stretch + periods(_STRETCH - 1), until)
     return (
         rows.groupBy(period)
         .agg(*[F.count_if(F.col(category) == name).alias(name) for name in categories])
         .unpivot(period, list(categories), category, "count")
-        .withColumn("_following", following)
-        .withColumn("_filled", F.explode(F.sequence(period_start, until, interval)))
+        .withColumn("_until", F.coalesce(following - periods(1), start))
+        .withColumn("_stretch", F.explode(F.sequence(start, until, periods(_STRETCH))))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_stretch")
+        .withColumn("_filled", F.explode(F.sequence(stretch, stretch_end, periods(1))))
         .select(
             F.col("_filled").alias(period),
             category,
-            F.when(F.col("_filled") == period_start, F.col("count")).otherwise(0).alias("count"),
+            F.when(F.col("_filled") == start, F.col("count")).otherwise(0).alias("count"),
         )
     )

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import batched, product
 
 import numpy as np
 import pytest
@@ -9,8 +10,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from chatterlake.learning import queries, segments
-from chatterlake.learning.popularity import PopularityModel
-from chatterlake.learning.topics import topic_shares
+from chatterlake.learning.popularity import PopularityModel, stories, train
+from chatterlake.learning.topics import post_words, topic_shares
 from chatterlake.learning.volume import hourly_baseline
 from chatterlake.sources.snapshot import Snapshot
 from tests.support import DAY, MIDNIGHT, at, bag, frame, item, post, run_sql, table
@@ -72,6 +73,11 @@ def test_segments_are_compact_and_all_used(spark, folder):
         assert distances.min(axis=1).sum() <= 0.35 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+def test_the_hash_width_does_not_follow_the_number_of_stories(spark):
+    items = table(spark, "hn_items", [item(n, n, title=f"t{n}", score=10 * n) for n in range(2)])
+    assert train(stories(items), 2).stages[-1].numFeatures == 2**18
+
+
 def test_saved_centres_place_new_authors(spark, lake):
     columns = dict.fromkeys(segments.MEASURES, "bigint")
     segments.learn_segments(lake, frame(spark, [(1, 0, 1), (1, 0, 1), (90, 9, 20)], **columns))
@@ -109,11 +115,36 @@ def test_hourly_baseline_of_series_too_short_to_fix_every_term(spark, hours):
     assert_least_squares(hourly_baseline(table(spark, "stored_posts", posts)).collect())
 
 
-def test_topic_shares_add_up(spark, folder):
-    totals = Counter()
+def test_hourly_baseline_across_a_gap_of_years(spark):
+    posts = [post(str(n), created_at=at(-3600 * hour)) for n, hour in enumerate([0, 0, 5, 20_000])]
+    assert_least_squares(hourly_baseline(table(spark, "stored_posts", posts)).collect())
+
+
+def test_topic_shares_and_posts_add_up(spark, folder):
+    with_text = "SELECT date, platform FROM ${distinct_posts} WHERE content_text IS NOT NULL"
+    expected = Counter(run_sql(folder, with_text).fetchall())
+    shares, n_posts = Counter(), Counter()
     for row in queries.learn_post_topics(spark, folder).collect():
-        totals[row.date, row.platform] += row.share
-    assert list(totals.values()) == pytest.approx([1] * len(totals))
+        shares[row.date, row.platform] += row.share
+        n_posts[row.date, row.platform] += row.n_posts
+    assert n_posts == expected and shares == pytest.approx(dict.fromkeys(expected, 1))
+
+
+@pytest.mark.parametrize("n_posts", [99, 100])
+def test_topics_behave_alike_at_every_size(spark, lake, n_posts):
+    texts = ["sea wave salt tide", "sky star moon wind"]
+    posts = [post(str(n), content_text=texts[n % 2]) for n in range(n_posts)]
+    posts.append(post("wordless", content_text="12 + 3"))
+    shares = topic_shares(lake, table(spark, "stored_posts", posts), n_topics=2)
+    expected = [("salt sea tide wave", 50), ("moon sky star wind", n_posts - 50), ("unassigned", 1)]
+    assert bag(shares.select("top_words", "n_posts")) == bag(expected)
+
+
+def test_no_word_is_too_rare_for_the_topics(spark, lake):
+    words = map("".join, product("abcdefghijklmnop", repeat=4))
+    posts = [post(str(n), content_text=" ".join(own)) for n, own in enumerate(batched(words, 64))]
+    shares = topic_shares(lake, table(spark, "stored_posts", posts), n_topics=2, n_passes=2)
+    assert sum(row.n_posts for row in shares.dropna().collect()) == len(posts) == 65_536 // 64
 
 
 def test_topics_recover_separate_vocabularies(spark, lake):
@@ -132,4 +163,7 @@ def test_topics_recover_separate_vocabularies(spark, lake):
     for platform, theme in {"HackerNews": "sea", "X": "sky"}.items():
         assert leading[platform].n_posts == 300
         assert {word[:3] for word in leading[platform].top_words.split()} == {theme}
-    assert PipelineModel.load((lake.root / "models/topics").uri).stages[-1].getK() == 2
+    saved = PipelineModel.load((lake.root / "models/topics").uri)
+    fresh = post_words(table(spark, "stored_posts", [post("new", content_text="seaab seacd what")]))
+    weights = saved.transform(fresh).first().topicDistribution
+    assert saved.stages[-1].getK() == 2 and weights[leading["HackerNews"].topic] > 0.7
