@@ -17,6 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from chatterlake.llm import arrays
 from chatterlake.llm.frames import store
 from chatterlake.operators.ranking import top_k
+from chatterlake.sources.scratch import discard
 
 # A task reranks about this many entries for about this many queries.
 ENTRIES_PER_SHARD = 4096
@@ -32,6 +34,10 @@ QUERIES_PER_BLOCK = 16_384
 # The centroids per half aim at this many entries per cell. Their limit bounds the broadcast.
 _ENTRIES_PER_CELL, _MAX_CENTROIDS = 12, 1024
 
+# Relative to the vectors' lengths, an inner product is rounded by far less than this.
+_ROUNDING = 1e-10
+
+_QUERIES_PER_STEP = 512
 _LLOYD_STEPS = 12
 _SCORED = "query_id bigint, vec_id bigint, score double"
 
@@ -72,9 +78,10 @@ def build_index(vectors: DataFrame, *, sample_size: int = 32_768) -> MultiIndex:
 
     The centroids are fitted on at most ``sample_size`` vectors, chosen by a hash of their id.
     """
-    lengths = vectors.groupBy(F.size("vector").alias("length")).count()
+    stored, _ = store(vectors, "vectors")
+    lengths = stored.groupBy(F.size("vector").alias("length")).count()
     dimension, n_vectors = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-    vectors = vectors.where(F.size("vector") == dimension)
+    vectors = stored.where(F.size("vector") == dimension)
     sample = _matrix(_sample(vectors, n_vectors, sample_size)["vector"], dimension)
     n_centroids = min(math.isqrt(n_vectors // _ENTRIES_PER_CELL) + 1, _MAX_CENTROIDS)
     first, second = (_k_means(half, n_centroids) for half in _halves(sample))
@@ -85,6 +92,7 @@ def build_index(vectors: DataFrame, *, sample_size: int = 32_768) -> MultiIndex:
         return pa.array(_quantise(left, first) * len(second) + _quantise(right, second))
 
     entries, _ = store(vectors.withColumn("cell", cell("vector")), "multi-index")
+    discard(stored)
     counts = entries.groupBy("cell").count().toArrow()
     cell_sizes = np.zeros(len(first) * len(second), np.int64)
     cell_sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
@@ -243,17 +251,30 @@ def _probe(
 
 def _search_shard(entries: pa.Table, probes: pa.Table, k: int) -> pa.Table:
     entries = entries.sort_by("cell")
-    cells = entries["cell"].to_numpy()
+    return _rerank(entries, _shortlists(entries, probes, k + 1), k).drop_columns("cell")
 
-    def members(wanted: np.ndarray) -> np.ndarray:
-        starts = np.searchsorted(cells, wanted)
-        return arrays.ranges(starts, np.searchsorted(cells, wanted, "right") - starts)
 
-    asked = (
-        (query_id.as_py(), query.values.to_numpy(), members(wanted.values.to_numpy()))
-        for query_id, query, wanted in zip(probes["query_id"], probes["query"], probes["cells"])
-    )
-    return _rerank(entries, asked, k).drop_columns("cell")
+def _shortlists(
+    entries: pa.Table, probes: pa.Table, length: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each query's best rows of its cells, and all that rounding cannot tell from these.
+
+    A cell is multiplied once with all the queries that visit it.
+    """
+    cells, vectors = entries["cell"].to_numpy(), _matrix(entries["vector"])
+    place, longest = -min(length, len(cells)), np.linalg.norm(vectors, axis=1).max()
+    for step in probes.to_batches(_QUERIES_PER_STEP):
+        queries, visited = _matrix(step["query"], vectors.shape[1]), step["cells"].flatten()
+        order = np.argsort(visited.to_numpy())
+        visitors = pc.list_parent_indices(step["cells"]).to_numpy()[order]
+        firsts, ends = np.searchsorted(visited.to_numpy()[order], [cells, cells + 1])
+        scores = np.full((len(queries), len(cells)), -np.inf)
+        for members in arrays.runs(cells):
+            own = visitors[firsts[members.start] : ends[members.start]]
+            scores[own, members] = queries[own] @ vectors[members].T
+        for query_id, query, row in zip(step["query_id"].to_pylist(), queries, scores):
+            bar = np.partition(row, place)[place] - _ROUNDING * longest * np.linalg.norm(query)
+            yield query_id, query, np.flatnonzero((row >= bar) & (row > -np.inf))
 
 
 def _rerank(
