@@ -27,7 +27,7 @@ def lookup(
     max_per_key: int | None = None,
     dimension_bytes: int | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``dimension`` that has one row per key; ``inner`` or ``left``.
+    """Join ``rows`` to a ``dimension`` that has few rows per key; ``inner`` or ``left``.
 
     The keys are counted first, from the key columns alone. Rows of a hot key, the null key
     included, are dealt out over several salts, and only those keys' dimension rows are copied.

@@ -62,16 +62,19 @@ class Database:
         url = spark.conf.get(URL_SETTING, None)
         return cls(spark, url) if url else cls.in_process(spark)
 
-    def upsert(self, rows: DataFrame, table: str, keys: Sequence[str]) -> int:
+    def upsert(
+        self, rows: DataFrame, table: str, keys: Sequence[str], n_checked: int | None = None
+    ) -> int:
         """Insert new keys, overwrite the other columns of existing ones, and count the rows.
 
         The table is created if it is absent. Nothing is ever deleted, and a batch with a
-        repeated or null key is refused before any row changes.
+        repeated or null key is refused before any row changes. A caller that has already run
+        :func:`count_keyed` on the rows passes its result as ``n_checked``.
         """
         columns = dict(rows.dtypes)
         if not self.has_table(table):
             self.execute(self._dialect.create_table(table, columns, keys, keyed=True))
-        n_rows = _count_keyed(rows, keys)
+        n_rows = count_keyed(rows, keys) if n_checked is None else n_checked
         if n_rows:
             stage = f"stage_{uuid.uuid4().hex}"
             self.execute(self._dialect.create_table(stage, columns, keys, keyed=False))
@@ -150,7 +153,8 @@ def _column(result_set: JavaObject, column: str | int) -> list[str]:
     return values
 
 
-def _count_keyed(rows: DataFrame, keys: Sequence[str]) -> int:
+def count_keyed(rows: DataFrame, keys: Sequence[str]) -> int:
+    """Count the rows, and raise :class:`InvalidKeysError` if a key is repeated or null."""
     has_null = reduce(or_, map(F.isnull, keys))
     per_key = rows.groupBy(*keys).agg(F.count("*").alias("_copies"))
     n_rows, repeated, null = per_key.agg(

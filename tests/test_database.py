@@ -134,7 +134,7 @@ def test_rows_that_a_repeated_task_staged_twice_count_once(database, upsert, mon
 def test_tables_are_exported_one_after_the_other(lake, monkeypatch):
     events = []
 
-    def export_slowly(lake, database, gold):
+    def export_slowly(lake, database, gold, n_checked):
         events.append(gold.name)
         time.sleep(0.05)
         events.append(gold.name)
