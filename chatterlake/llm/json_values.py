@@ -5,6 +5,7 @@ import math
 import operator
 import re
 from collections.abc import Iterator, Mapping
+from itertools import chain
 from typing import Any
 
 Schema = Mapping[str, Any] | bool
@@ -46,6 +47,15 @@ def canonical(value: Any) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
+def depth(value: Any) -> int:
+    """How many arrays and objects enclose a value's innermost part."""
+    n_levels, level = 0, [value]
+    while level := [part for part in level if isinstance(part, list | dict)]:
+        members = (part.values() if isinstance(part, dict) else part for part in level)
+        n_levels, level = n_levels + 1, list(chain.from_iterable(members))
+    return n_levels
+
+
 def require_supported(schema: Schema) -> None:
     """Refuse a schema with a keyword that :func:`violations` would pass over."""
     if isinstance(schema, bool):

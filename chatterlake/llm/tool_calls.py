@@ -50,6 +50,9 @@ _WAVES = pa.list_(
 )
 _LINK = ["conversation", "tool_call_id"]
 
+# Arguments that are nested deeper count as malformed, and are kept as text.
+_MAX_DEPTH = 200
+
 Tools = Mapping[str, json_values.Schema]
 
 
@@ -241,7 +244,10 @@ def _check_arguments(call: dict[str, Any], tools: Tools) -> tuple[Any, list[tupl
     faults = [] if call["name"] in tools else [("unknown_tool", None)]
     try:
         arguments = json_values.parse(call["arguments"] or "{}")
+        # Whatever is accepted has to be written out again, as UTF-8 and inside a message.
         json_values.canonical(arguments).encode()
+        if json_values.depth(arguments) > _MAX_DEPTH:
+            raise RecursionError
     except (ValueError, RecursionError):
         return call["arguments"], [*faults, ("malformed_arguments", None)]
     broken = json_values.violations(arguments, tools.get(call["name"], True))

@@ -72,6 +72,7 @@ def test_every_fault_is_named_and_no_message_is_lost(spark):
         ([call("a", arguments='{"n":')], "a", ["malformed_arguments a"]),
         ([call("a", arguments='{"n":"\\ud800"}')], "a", ["malformed_arguments a"]),
         ([call("a", arguments="[" * 100_000)], "a", ["malformed_arguments a"]),
+        ([call("a", arguments="[" * 300 + "]" * 300)], "a", ["malformed_arguments a"]),
         ([call("a", arguments='{"n":true}')], "a", ["invalid_arguments a $.n type"]),
         ([call("a", "b"), call("b", "a")], "ab", ["dependency_cycle a", "dependency_cycle b"]),
         ([call("a", "y", "z", "q")], "a", ["unknown_dependency q", "unknown_dependency z"]),
