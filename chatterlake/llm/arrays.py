@@ -1,5 +1,6 @@
 """Small Arrow and numpy steps that several operators take inside their tasks."""
 
+from collections import deque
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -15,6 +16,8 @@ CHUNK_BYTES = 2 << 20
 # What a row counts for beside its text, so that a chunk of empty texts is bounded too.
 _ROW_BYTES = 512
 
+_READ_AHEAD_BYTES = 64 << 20
+
 
 def chunk_bounds(values: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut a column of texts or bytes into runs of rows that hold about ``size`` bytes.
@@ -32,11 +35,29 @@ def chunks(
     batches: Iterable[pa.RecordBatch], column: str, size: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about ``size`` bytes of ``column``."""
-    for batch in batches:
+    for batch in _read_ahead(batches):
         for rows in chunk_bounds(batch[column], size):
             yield batch[rows]
 
 
+def _read_ahead(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take in many batches before working on any.
+
+    A worker that answers at length while more input waits has its socket full in both directions,
+    and a packet that is dropped just then can stall it for good.
+    """
+    held, n_bytes = deque(), 0
+    for batch in batches:
+        held.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= _READ_AHEAD_BYTES:
+            n_bytes = 0
+            while held:
+                yield held.popleft()
+    while held:
+        yield held.popleft()
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by an integer ``key`` so that none ends inside a group."""
     held: list[pa.RecordBatch] = []
