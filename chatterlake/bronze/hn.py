@@ -8,7 +8,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatterlake.bronze.publish import IncompleteBatchError, publish, read_published
+from chatterlake.bronze.fetch_log import FetchLog
+from chatterlake.bronze.publish import IncompleteBatchError, is_published, publish, read_published
 from chatterlake.functions.numbers import ceil_div, floor_div
 from chatterlake.functions.records import fields, json_value
 from chatterlake.functions.times import SECONDS_PER_DAY, date_array, days_before
@@ -16,6 +17,7 @@ from chatterlake.model import CHUNK_SIZE, HN_POST_TYPES, HN_SOURCE
 from chatterlake.session import side_by_side
 from chatterlake.sources.hn_responses import (
     LOOK_BACK,
+    Fetch,
     IdRange,
     ItemSource,
     item_field,
@@ -25,8 +27,6 @@ from chatterlake.sources.hn_responses import (
 from chatterlake.sources.lake import Lake
 from chatterlake.sources.table import day_folder, literal_rows, run_days
 
-_LANDED = "_LANDED"
-
 
 def is_wanted(time: Column, item_type: Column, run_day: Column) -> Column:
     """Whether an item was written on the run day and is of a type that makes a post."""
@@ -45,31 +45,61 @@ def land_hn_day(lake: Lake, source: ItemSource, day: dt.date) -> int:
 
     A failed or malformed response just gives no row; failed lookups are counted per chunk in the
     lake's outages. The day is published once every chunk has been asked for. A landing that broke
-    off resumes with the same ids and the answers it has. Landing a day again replaces it.
+    off resumes with the same ids, and asks only for the chunks that never arrived. Landing a
+    finished day again replaces it.
     """
-    attempts = lake.root / f"bronze/fetches/{day_folder(day)}"
-    log = attempts / f"attempt-{len(attempts.glob(f'*/{_LANDED}'))}"
-    ids = _announced_ids(lake, day) if log.exists() else _announce(lake, source.id_range(day), day)
-    fetch = source.fetch_items(ids, log)
-    if fetch.arrived_chunks < ids.total_chunks:
+    log = FetchLog.open(lake, day)
+    is_resumed = log.count_starts() > 0
+    ids = _announced_ids(lake, day) if is_resumed else _announce(lake, source.id_range(day), day)
+    start, arrived = log.begin(), log.arrivals()
+    n_arrived = arrived.count() if is_resumed else 0
+    for number, wave in enumerate(source.fetch_items(ids, arrived)):
+        n_arrived += log.store(start, number, *_arrivals_and_items(wave, ids, day))
+    if n_arrived < ids.total_chunks:
         raise IncompleteBatchError(
-            f"only {fetch.arrived_chunks} of {ids.total_chunks} chunks arrived for {day}"
+            f"only {n_arrived} of {ids.total_chunks} chunks arrived for {day}"
         )
-    answers = fetch.responses.withColumns(
-        {"run_day": F.lit(day), "chunk_index": ids.chunk_index(F.col("item_id"))}
-    )
-    records = answers.where("http_status = 200").withColumnRenamed("body", "record")
-    failed = answers.where("http_status IS DISTINCT FROM 200")
-    outages = failed.groupBy("run_day", "chunk_index").agg(F.count("*").alias("n_failed"))
-    writes = [(lake.raw(HN_SOURCE), wanted_records(records)), (lake.outages, outages)]
-    partition = [day_folder(day)]
-    jobs = [partial(table.replace, rows, partition, regroup=False) for table, rows in writes]
+    writes = {lake.raw(HN_SOURCE): log.items(), lake.outages: log.arrivals().where("n_failed > 0")}
+    run_day, partition = {"run_day": F.lit(day)}, [day_folder(day)]
+    jobs = [
+        partial(table.replace, rows.withColumns(run_day), partition, regroup=False)
+        for table, rows in writes.items()
+    ]
     landed, _ = side_by_side(lake.spark, jobs)
     publish(lake, HN_SOURCE, day)
-    (log / _LANDED).touch()
+    log.close()
     return landed.rows
 
 
+def resume_hn_day(lake: Lake, source: ItemSource, day: dt.date) -> None:
+    """Do whatever is left of landing a day. For a finished day, that is nothing."""
+    if FetchLog.open(lake, day).count_starts() or not is_published(lake, HN_SOURCE, day):
+        land_hn_day(lake, source, day)
+
+
+def fetched_chunks(lake: Lake, day: dt.date) -> DataFrame:
+    """Every chunk of a published day: its ids, the start that fetched it, and its items' number."""
+    sizes = read_published(lake, HN_SOURCE, day).groupBy("chunk_index").count()
+    chunks = _announced_ids(lake, day).chunks(lake.spark)
+    return (
+        chunks.join(FetchLog.latest(lake, day).arrivals(), "chunk_index", "left")
+        .join(sizes, "chunk_index", "left")
+        .selectExpr(*chunks.columns, "start AS last_start", "coalesce(count, 0) AS n_items")
+    )
+
+
+def _arrivals_and_items(wave: Fetch, ids: IdRange, day: dt.date) -> tuple[DataFrame, DataFrame]:
+    """A wave's whole chunks with their failed lookups, and the wanted items of only those."""
+    answers = wave.responses.withColumns(
+        {"run_day": F.lit(day), "chunk_index": ids.chunk_index(F.col("item_id"))}
+    )
+    failed = answers.where("http_status IS DISTINCT FROM 200")
+    outages = failed.groupBy("chunk_index").agg(F.count("*").alias("n_failed"))
+    arrivals = wave.chunks.join(outages, "chunk_index", "left").fillna({"n_failed": 0})
+    records = answers.where("http_status = 200").withColumnRenamed("body", "record")
+    return arrivals, wanted_records(records).join(wave.chunks, "chunk_index", "left_semi")
+
+
 def _announce(lake: Lake, ids: IdRange, day: dt.date) -> IdRange:
     manifests = lake.manifests(HN_SOURCE)
     manifest = {"run_day": day, "date": day, "total_chunks": ids.total_chunks, **asdict(ids)}

@@ -1,14 +1,6 @@
 -- The wanted items of 2024-01-15, from the last earlier item up to the highest id.
 WITH items AS ${hn_response_items},
-bounds AS (
-    SELECT coalesce(
-        (SELECT item_id FROM items WHERE time < epoch(DATE '2024-01-15')
-         ORDER BY time DESC, item_id DESC LIMIT 1),
-        (SELECT min(item_id) FROM items
-         WHERE time IS NOT NULL AND item_id >= (SELECT max(item_id) - 30000 FROM hn_responses)),
-        (SELECT max(item_id) FROM hn_responses)
-    ) AS start_id
-)
+bounds AS (SELECT start_id FROM ${hn_response_id_range})
 SELECT item_id, (item_id - (FROM bounds)) // 1000 AS chunk_index,
        id, time, type, by_user, title, text, score
 FROM items

@@ -6,9 +6,11 @@ from dataclasses import replace
 import pytest
 
 from chatterlake.bronze import batches, hn
+from chatterlake.bronze.fetch_log import FetchLog
 from chatterlake.bronze.publish import IncompleteBatchError
 from chatterlake.model import HN_SOURCE
 from chatterlake.sources.hn_responses import IdRange, RecordedItems
+from chatterlake.sources.table import Table
 from tests.support import DAY, MIDNIGHT, bag, days_ago, files_under, item, table
 
 
@@ -57,10 +59,43 @@ def test_a_day_that_becomes_empty_is_still_complete(spark, lake):
     assert hn.read_hn_items(lake, DAY).isEmpty()
 
 
-def test_a_day_short_of_chunks_is_not_published(spark, lake):
-    source = recorded(spark, {1: MIDNIGHT, 1500: MIDNIGHT})
+def breaking_off(source, chunk_index):
+    """A source that gives answers for a chunk, but never gets to its end."""
     fetch_items = source.fetch_items
-    source.fetch_items = lambda ids, log: replace(fetch_items(ids, log), arrived_chunks=1)
+    source.fetch_items = lambda ids, arrived: (
+        replace(wave, chunks=wave.chunks.where(f"chunk_index != {chunk_index}"))
+        for wave in fetch_items(ids, arrived)
+    )
+    return source
+
+
+def test_a_resumed_day_keeps_its_range_and_its_arrived_chunks(spark, lake):
+    first = recorded(spark, dict.fromkeys([1, 1500, 3200], MIDNIGHT))
+    with pytest.raises(IncompleteBatchError, match="3 of 4 chunks"):
+        hn.resume_hn_day(lake, breaking_off(first, 1), DAY)
+    changed = recorded(spark, dict.fromkeys([2, 1600, 1700, 2500, 3201], MIDNIGHT))
+    hn.resume_hn_day(lake, changed, DAY)
+    hn.resume_hn_day(lake, None, DAY)
+    assert bag(hn.read_hn_items(lake, DAY).select("id")) == bag(zip([1, 1600, 1700, 3200]))
+    assert bag(hn.fetched_chunks(lake, DAY)) == bag(
+        [(0, 1, 1000, 1, 1), (1, 1001, 2000, 2, 2), (2, 2001, 3000, 1, 0), (3, 3001, 3200, 1, 1)]
+    )
+
+
+def test_a_half_stored_wave_has_not_arrived(spark, lake, monkeypatch):
+    def fail(*args):
+        raise OSError("power cut")
+
+    source = recorded(spark, {1: MIDNIGHT, 1500: MIDNIGHT})
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="power cut"):
+        broken.setattr(Table, "mark", fail)
+        hn.land_hn_day(lake, source, DAY)
+    assert FetchLog.open(lake, DAY).arrivals().isEmpty()
+    assert hn.land_hn_day(lake, source, DAY) == 2
+
+
+def test_a_day_short_of_chunks_is_not_published(spark, lake):
+    source = breaking_off(recorded(spark, {1: MIDNIGHT, 1500: MIDNIGHT}), 1)
     with pytest.raises(IncompleteBatchError, match="1 of 2 chunks"):
         hn.land_hn_day(lake, source, DAY)
     with pytest.raises(IncompleteBatchError, match="no complete batch"):
