@@ -20,13 +20,18 @@ def ceil_div(value: Column, divisor: int) -> Column:
     return floor_div(value - 1, divisor) + 1
 
 
+def to_bigint(number: Column) -> Column:
+    """A double truncated toward zero; null if it is not a number or lies beyond 64 bits."""
+    return F.when(number < _BIGINT_BOUND, number.try_cast("bigint"))
+
+
 def parse_count(text: Column) -> Column:
     """A decimal or scientific number truncated toward zero; null for junk or beyond 64 bits.
 
     A bare cast would not do: it also accepts ``12d``, ``NaN`` and hexadecimal floats.
     """
     number = F.regexp_extract(text, rf"\A{SPACE}*+({_NUMBER}){SPACE}*+\z", 1).try_cast("double")
-    return F.when(number < _BIGINT_BOUND, number.try_cast("bigint"))
+    return to_bigint(number)
 
 
 def parse_flag(text: Column) -> Column:
