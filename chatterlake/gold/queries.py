@@ -11,8 +11,10 @@ from chatterlake.gold.tables import GOLD_TABLES, GoldTable
 from chatterlake.model import POST_KEY
 from chatterlake.operators.keyed import insert_missing
 from chatterlake.silver import hn
+from chatterlake.silver.loading import load_raw
 from chatterlake.silver.posts import from_raw
 from chatterlake.sources.database import Database
+from chatterlake.sources.hn_api import recorded_profiles
 from chatterlake.sources.snapshot import SNAPSHOT_DAY, Snapshot
 
 
@@ -91,6 +93,24 @@ def export_gold_tables(
     return tables.listing(export.read_served(database))
 
 
+def serving_stale_rows(
+    spark: SparkSession, folder: str, day: dt.date = SNAPSHOT_DAY, database: Database | None = None
+) -> DataFrame:
+    """Export the stored lake, then one rebuilt from raw data, and list the rows left behind."""
+    snapshot = Snapshot(spark, folder)
+    lake, database = snapshot.new_lake(), database or Database.of_session(spark)
+
+    def serve(posts: DataFrame, users: DataFrame) -> None:
+        tables.replace_whole(lake, tables.about_posts(posts) | tables.about_users(users, day))
+        export.require_success(export.export_gold(lake, database))
+
+    serve(snapshot["stored_posts"], snapshot["stored_users"])
+    profiles = recorded_profiles(snapshot["hn_profiles"])
+    load_raw(lake, snapshot["hn_items"], snapshot["x_rows"], profiles)
+    serve(lake.posts.read(), lake.users.read())
+    return tables.listing(export.stale_rows(lake, database))
+
+
 def rankings_append_audit(
     spark: SparkSession, folder: str, day: dt.date = SNAPSHOT_DAY
 ) -> DataFrame:

@@ -156,6 +156,16 @@ def write(lake: Lake, contents: Contents, days: Sequence[dt.date] = ()) -> dict[
     return dict(side_by_side(lake.spark, [partial(write_one, gold) for gold in contents]))
 
 
+def replace_whole(lake: Lake, contents: Contents) -> None:
+    """Make ``contents`` all that their tables hold; a date without new rows loses its old ones."""
+
+    def replace_one(gold: GoldTable) -> None:
+        table = gold.of(lake)
+        table.replace(contents[gold], table.partitions(), regroup=False)
+
+    side_by_side(lake.spark, [partial(replace_one, gold) for gold in contents])
+
+
 def build_day(lake: Lake, day: dt.date) -> dict[str, int]:
     """Write all six tables for one run day, and count the rows per table."""
     posts = hn_posts_written_on(lake, [day])

@@ -1,15 +1,13 @@
 """The clean layer's jobs, run on a snapshot folder."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlake.bronze import batches
 from chatterlake.model import HN_PLATFORM, HN_SOURCE, POST, X_PLATFORM, X_SOURCE
 from chatterlake.operators.keyed import union_all
-from chatterlake.session import side_by_side
 from chatterlake.silver import hn, posts, users, x
+from chatterlake.silver.loading import load_raw
 from chatterlake.sources.hn_api import recorded_profiles
 from chatterlake.sources.snapshot import Snapshot
 from chatterlake.sources.table import run_days
@@ -77,13 +75,8 @@ def compacted_batch_posts(spark: SparkSession, folder: str) -> DataFrame:
 def first_run_empty_lake(spark: SparkSession, folder: str) -> DataFrame:
     """Build posts and users where nothing is stored yet, and count each partition's rows."""
     snapshot = Snapshot(spark, folder)
-    lake, items, rows = snapshot.new_lake(), snapshot["hn_items"], snapshot["x_rows"]
-
-    def load_users() -> None:
-        users.add_hn_users(lake, items, recorded_profiles(snapshot["hn_profiles"]))
-        users.update_x_users(lake, rows)
-
-    side_by_side(spark, [partial(posts.load, lake, items, rows), load_users])
+    lake, profiles = snapshot.new_lake(), recorded_profiles(snapshot["hn_profiles"])
+    load_raw(lake, snapshot["hn_items"], snapshot["x_rows"], profiles)
     return union_all(
         table.read()
         .groupBy(F.lit(name).alias("table_name"), table.partition_path().alias("partition_path"))

@@ -142,3 +142,25 @@ def test_tables_are_exported_one_after_the_other(lake, monkeypatch):
     monkeypatch.setattr(export, "export_table", export_slowly)
     export.export_gold(lake, None)
     assert events == [gold.name for gold in tables.GOLD_TABLES for _ in range(2)]
+
+
+def test_stale_rows_are_those_whose_key_is_gone(spark, lake, database):
+    def rebuild(*posts):
+        tables.replace_whole(lake, tables.about_posts(table(spark, "stored_posts", posts)))
+
+    def stale():
+        return tables.listing(export.stale_rows(lake, database))
+
+    rebuild(post("1", score=9), post("2", score=5), post("3", score=1, created_at=at(-1)))
+    assert stale().isEmpty()
+    export.export_table(lake, database, tables.TOP_POSTS)
+    rebuild(post("4", score=2))
+    expected = [(str(DAY), 2, "2"), (str(days_ago(1)), 1, "3")]
+    assert bag(stale().select("date", "rank_position", "subject")) == bag(expected)
+    assert database.count(tables.TOP_POSTS.name) == 3
+
+    # The damage is made up for the test.
+    for file in files_under(tables.CONTENT_COUNTS.of(lake).location):
+        file.write_bytes(b"not a table")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        stale()
