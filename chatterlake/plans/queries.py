@@ -13,6 +13,7 @@ from chatterlake.model import HN_SOURCE, X_SOURCE
 from chatterlake.operators.keyed import union_all
 from chatterlake.plans.backfill import backfill
 from chatterlake.plans.daily import RunStopped, Sources, run_day
+from chatterlake.plans.restatement import restate
 from chatterlake.sources.csv_files import FileTable
 from chatterlake.sources.database import Database
 from chatterlake.sources.hn_api import recorded_profiles
@@ -40,6 +41,15 @@ def daily_run(
     return tables.listing(read_served(database))
 
 
+def daily_run_report(
+    spark: SparkSession, folder: str, day: dt.date = SNAPSHOT_DAY, database: Database | None = None
+) -> DataFrame:
+    """Run one day through all layers, and give its report of what each stage did."""
+    snapshot = Snapshot(spark, folder)
+    lake = snapshot.new_lake(posts=True, users=True)
+    return run_day(_recorded_sources(snapshot), lake, database or Database.of_session(spark), day)
+
+
 def daily_run_restart(
     spark: SparkSession, folder: str, day: dt.date = SNAPSHOT_DAY, database: Database | None = None
 ) -> DataFrame:
@@ -77,3 +87,12 @@ def backfill_run_days(spark: SparkSession, folder: str) -> DataFrame:
     profiles = recorded_profiles(snapshot["hn_profiles"])
     backfill(lake, snapshot["hn_items"], snapshot["x_rows"], profiles)
     return tables.USERS_METRIC.of(lake).read()
+
+
+def restate_hn_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Carry removals and new scores into the stored posts, and list the restated served tables."""
+    snapshot = Snapshot(spark, folder)
+    lake, served = snapshot.new_lake(posts=True), tables.about_posts(snapshot["stored_posts"])
+    tables.write(lake, served)
+    restate(lake, snapshot["hn_items"])
+    return tables.listing({gold: gold.of(lake).read() for gold in served})

@@ -28,7 +28,7 @@ _PRECEDENCE = (X_SOURCE, HN_SOURCE)
 _MERGED = "_MERGED"
 
 # Up to this many files from each task, one per day, cost less than shuffling the texts again.
-_FILES_PER_TASK = 16
+FILES_PER_TASK = 16
 
 
 def from_raw(hn_items: DataFrame, x_rows: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def from_raw(hn_items: DataFrame, x_rows: DataFrame) -> DataFrame:
 
 def stage(lake: Lake, source: str, posts: DataFrame, days: Collection[dt.date]) -> int:
     """Stage a source's posts of the run ``days`` in place of what these had, and count them."""
-    staging, regroup = lake.staged_posts(source), len(days) > _FILES_PER_TASK
+    staging, regroup = lake.staged_posts(source), len(days) > FILES_PER_TASK
     return staging.replace(posts, map(day_folder, days), regroup=regroup).rows
 
 
@@ -49,7 +49,7 @@ def add_missing(lake: Lake, posts: DataFrame, partitions: Collection[str]) -> in
     failure cannot harm a stored row, and doing it again adds nothing.
     """
     missing = unseen(posts, lake.posts.read(partitions), POST_KEY)
-    return lake.posts.append(missing, regroup=len(partitions) > _FILES_PER_TASK).rows
+    return lake.posts.append(missing, regroup=len(partitions) > FILES_PER_TASK).rows
 
 
 def merge_staged(lake: Lake) -> int:
@@ -70,7 +70,7 @@ def merge_staged(lake: Lake) -> int:
     is_beaten = [F.col(name) == F.col(f"rival_{name}") for name in POST_KEY]
     is_beaten.append(F.col("precedence") > F.col("rival_precedence"))
     winners = staged.join(claims, is_beaten, "left_anti")
-    added = lake.posts.append(winners, regroup=len(partitions) > _FILES_PER_TASK).rows
+    added = lake.posts.append(winners, regroup=len(partitions) > FILES_PER_TASK).rows
     for table, consumed in waiting.items():
         table.mark(consumed, _MERGED)
     return added

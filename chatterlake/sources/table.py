@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import secrets
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
@@ -13,8 +14,11 @@ from pyspark.sql import functions as F
 from chatterlake.functions.times import day_partitions
 from chatterlake.model import Columns, ddl
 from chatterlake.operators.keyed import union_all
+from chatterlake.session import side_by_side
 from chatterlake.sources.location import Location
 
+_CLEARED = "_CLEARED"
+
 
 def literal_rows(
     spark: SparkSession, records: Sequence[Mapping[str, Any]], columns: Columns
@@ -85,11 +89,22 @@ class Table:
         partitions is emptied first.
         """
         written = self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"}, regroup)
-        for partition in partitions:
-            if unquote(partition) not in written.partitions:
-                self.clear(partition)
+        emptied = {name for name in partitions if unquote(name) not in written.partitions}
+        side_by_side(self.spark, [partial(self.clear, name) for name in emptied])
         return written
 
+    def take_over(self, staging: "Table", partition: str) -> None:
+        """Replace a partition by moving in the files that ``staging`` has for it, if any.
+
+        They must be complete. If this is cut short, calling it again finishes it without loss.
+        """
+        if not staging.is_marked(partition, _CLEARED):
+            self.clear(partition)
+            staging.mark([partition], _CLEARED)
+        staged = staging.location / partition
+        for name in staged.glob("part-*"):
+            (staged / name).move_to(self.location / partition / name)
+
     def clear(self, partition: str) -> None:
         """Replace a partition, if it exists, by one without rows."""
         folder = self.location / partition

@@ -18,7 +18,7 @@ FOLD_SHARE = 0.25
 FOLD_BATCHES = 64
 
 _X = f"platform={X_PLATFORM}"
-_COMPLETE, _CLEARED, _FOLDED = "_COMPLETE", "_CLEARED", "_FOLDED"
+_COMPLETE, _FOLDED = "_COMPLETE", "_FOLDED"
 
 
 class UsersTable(Table):
@@ -66,14 +66,8 @@ class UsersTable(Table):
 
     def finish_pending_swap(self) -> None:
         """Move in whatever was staged in full. Every step of this is safe to repeat."""
-        if not self._staging.is_marked(_X, _COMPLETE):
-            return
-        if not self._staging.is_marked(_X, _CLEARED):
-            self.clear(_X)
-            self._staging.mark([_X], _CLEARED)
-        staged = self._staging.location / _X
-        for name in staged.glob("part-*"):
-            (staged / name).move_to(self.location / _X / name)
+        if self._staging.is_marked(_X, _COMPLETE):
+            self.take_over(self._staging, _X)
 
     def _open_generation(self) -> Table:
         number = len(self._changes.glob(f"*/{_FOLDED}"))
