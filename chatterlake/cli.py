@@ -1,4 +1,4 @@
-"""The command line: daily runs, backfills, exports and single queries."""
+"""The command line: daily runs, backfills, corrections, imports, exports and single queries."""
 
 import argparse
 import datetime as dt
@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from chatterlake.bronze import batches
 from chatterlake.bronze.hn import read_hn_items
 from chatterlake.bronze.x import read_x_rows
-from chatterlake.gold import export
+from chatterlake.gold import export, tables
 from chatterlake.plans.backfill import backfill
 from chatterlake.plans.daily import Sources, run_day
+from chatterlake.plans.restatement import restate
 from chatterlake.session import build_session
+from chatterlake.silver.legacy import import_lake
 from chatterlake.sources.chunk_files import read_deliveries, read_manifests
 from chatterlake.sources.csv_files import DropFolder
 from chatterlake.sources.database import Database
@@ -58,11 +60,12 @@ def _parser() -> argparse.ArgumentParser:
 
     daily, catch_up = command("daily", _daily), command("backfill", _backfill)
     serve, query = command("export", _export), command("query", _query)
-    chunks = command("chunks", _chunks)
+    chunks, stale = command("chunks", _chunks), command("stale", _stale)
+    correct, take_over = command("restate", _restate), command("import", _import)
     command("list", _list)
-    for subparser in (daily, catch_up, serve, chunks):
+    for subparser in (daily, catch_up, serve, chunks, stale, correct, take_over):
         subparser.add_argument("--lake", required=True, help="the lake's root folder")
-    for subparser in (daily, serve):
+    for subparser in (daily, serve, stale):
         subparser.add_argument("--jdbc-url", required=True, help="the database for dashboards")
     for subparser in (daily, catch_up, chunks):
         subparser.add_argument("--hn-api", default=PUBLIC_URL, help="the HN API's base URL")
@@ -72,9 +75,12 @@ def _parser() -> argparse.ArgumentParser:
     catch_up.add_argument("first_day", type=dt.date.fromisoformat)
     catch_up.add_argument("last_day", type=dt.date.fromisoformat)
     chunks.add_argument("folder", help="the folder to which chunk files are delivered")
+    correct.add_argument("items", help="a Parquet table of fetched HN items")
+    take_over.add_argument("old_lake", help="the root folder of the lake to read")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("snapshot", help="a folder of Parquet extracts")
-    query.add_argument("--output", help="a new Parquet folder; default: show the first rows")
+    for subparser in (query, stale):
+        subparser.add_argument("--output", help="a new Parquet folder; default: show some rows")
     return parser
 
 
@@ -89,7 +95,7 @@ def _daily(args: argparse.Namespace) -> None:
     api = HnApi(spark, args.hn_api)
     sources = Sources(api, api.lookup_profiles, DropFolder(spark, args.drop_folder, args.x_file))
     counts = run_day(sources, Lake(spark, args.lake), _database(spark, args.jdbc_url), args.day)
-    counts.orderBy("stage", "output_name").show(100, truncate=False)
+    counts.orderBy("stage", "measure").show(100, truncate=False)
 
 
 def _backfill(args: argparse.Namespace) -> None:
@@ -125,11 +131,32 @@ def _export(args: argparse.Namespace) -> None:
     export.require_success(outcomes)
 
 
+def _stale(args: argparse.Namespace) -> None:
+    """List the database's rows whose key the served tables no longer hold."""
+    spark = build_session()
+    stale = export.stale_rows(Lake(spark, args.lake), _database(spark, args.jdbc_url))
+    _deliver(tables.listing(stale), args.output)
+
+
+def _restate(args: argparse.Namespace) -> None:
+    """Carry removals and new scores of HN items into the posts and served tables."""
+    spark = build_session()
+    _print_counts({"corrected": restate(Lake(spark, args.lake), spark.read.parquet(args.items))})
+
+
+def _import(args: argparse.Namespace) -> None:
+    """Take over the posts and users of a lake that single-machine jobs wrote."""
+    _print_counts(import_lake(args.old_lake, Lake(build_session(), args.lake)))
+
+
 def _query(args: argparse.Namespace) -> None:
     """Run one query on a snapshot folder."""
-    result = all_queries()[args.name](build_session(), args.snapshot)
-    if args.output:
-        result.write.parquet(args.output)
+    _deliver(all_queries()[args.name](build_session(), args.snapshot), args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show()
 
