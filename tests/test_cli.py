@@ -8,7 +8,8 @@ from chatterlake import cli
 from chatterlake.sources.database import Database
 from chatterlake.sources.hn_api import HnApi
 from chatterlake.sources.http import HttpClient
-from tests.support import DAY, MIDNIGHT, assert_matches_statement
+from chatterlake.sources.table import day_folder
+from tests.support import DAY, MIDNIGHT, assert_matches_statement, bag, frame, item, table
 
 
 def test_list_describes_every_query(capsys):
@@ -72,3 +73,23 @@ def test_chunks_loads_only_complete_batches(spark, tmp_path, capsys):
     printed = capsys.readouterr().out
     assert all(status in printed for status in ("compacted", "pending", "no_manifest"))
     assert "top_hn_jobs_by_score: 2 rows" in printed
+
+
+def test_import_then_restate_and_list_stale_rows(spark, tmp_path, capsys):
+    old, fetched, stale = (str(tmp_path / name) for name in ("old", "fetched", "stale"))
+    columns = dict.fromkeys(["post_id", "post_type", "created_at"], "string")
+    posts = frame(spark, [("1", "job", f"{DAY}T00:00:00Z")], **columns)
+    posts.write.parquet(f"{old}/silver/posts/{day_folder(DAY)}")
+    table(spark, "hn_items", [item(1, 1, score=4)]).write.parquet(fetched)
+    lake, url = ["--lake", str(tmp_path / "lake")], "jdbc:derby:memory:stale;create=true"
+    served = frame(spark, zip(["job", "poll"]), post_type="string")
+    served = served.selectExpr("*", f"'{DAY}' AS date", "1L AS count", "90D AS dq_score")
+    Database(spark, url).upsert(served, "daily_content_counts", ["date", "post_type"])
+
+    cli.main(["import", *lake, old])
+    cli.main(["restate", *lake, fetched])
+    cli.main(["stale", *lake, "--jdbc-url", url, "--output", stale])
+
+    printed = capsys.readouterr().out.splitlines()
+    assert printed == ["posts: 1 rows", "users: 0 rows", "corrected: 1 rows"]
+    assert bag(spark.read.parquet(stale).select("category")) == bag([("poll",)])
