@@ -22,11 +22,12 @@ def import_lake(old_root: str, lake: Lake) -> dict[str, int]:
     The old lake has ``silver/posts`` by year, month and day, and ``silver/users`` by platform. It
     is only read. All its footers are checked before the first write. Rows are neither filtered nor
     trimmed, but a key that ``lake`` already holds stays as it is there, so importing again
-    changes nothing, even after later daily runs.
+    changes nothing, even after later daily runs. A missing table is empty; a missing lake is an
+    error.
     """
+    if not Location(lake.spark, old_root).exists():
+        raise FileNotFoundError(f"no lake at {old_root}")
     old = Location(lake.spark, old_root) / "silver"
-    if not ((old / "posts").exists() or (old / "users").exists()):
-        raise FileNotFoundError(f"neither posts nor users in {old.uri}")
     if old.qualified == (lake.root / "silver").qualified:
         raise ValueError("the old and the new lake must be different folders")
     posts = read_mixed(old / "posts", {**POST, **_DAY_FOLDERS}, list(_DAY_FOLDERS))

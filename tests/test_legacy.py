@@ -84,6 +84,7 @@ def test_an_unreadable_file_stops_the_import_before_any_write(spark, old, lake,
     assert not lake.root.exists()
 
 
-def test_a_folder_without_a_lake_is_refused(tmp_path, lake):
+def test_an_empty_lake_gives_nothing_and_a_missing_one_is_refused(tmp_path, lake):
+    assert import_lake(str(tmp_path), lake) == {"posts": 0, "users": 0}
     with pytest.raises(FileNotFoundError):
         import_lake(str(tmp_path / "nowhere"), lake)
