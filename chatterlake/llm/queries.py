@@ -8,10 +8,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatterlake.functions.text import link_host
 from chatterlake.llm import mixing, multi_index, quality, warc
 from chatterlake.llm.boilerplate import remove_boilerplate
 from chatterlake.llm.near_duplicates import Similarity, near_duplicate_groups
 from chatterlake.llm.packing import pack_best_fit
+from chatterlake.llm.page_templates import extract_main_text
 from chatterlake.llm.repeats import remove_repeats
 from chatterlake.llm.tokens import tokenize_into_pieces
 from chatterlake.session import configure
@@ -128,3 +130,10 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of every page, by the template that its host's pages show."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    extracted = extract_main_text(pages, link_host(F.col("url")))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
