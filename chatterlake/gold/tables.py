@@ -150,6 +150,7 @@ def write(lake: Lake, contents: Contents, days: Sequence[dt.date] = ()) -> dict[
 
     def write_one(gold: GoldTable) -> tuple[str, int]:
         table = gold.of(lake)
+        table.finish_pending_swap()
         stale = [partition for partition in table.partitions() if partition.endswith(dates)]
         return gold.name, table.replace(contents[gold], stale, regroup=False).rows
 
@@ -161,6 +162,7 @@ def replace_whole(lake: Lake, contents: Contents) -> None:
 
     def replace_one(gold: GoldTable) -> None:
         table = gold.of(lake)
+        table.finish_pending_swap()
         table.replace(contents[gold], table.partitions(), regroup=False)
 
     side_by_side(lake.spark, [partial(replace_one, gold) for gold in contents])

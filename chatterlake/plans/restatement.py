@@ -2,19 +2,18 @@
 
 import datetime as dt
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterlake.functions.times import utc_day
 from chatterlake.gold import tables
-from chatterlake.model import POST, POST_KEY, Columns
-from chatterlake.session import side_by_side
+from chatterlake.model import POST_KEY, Columns
 from chatterlake.silver.posts import FILES_PER_TASK, hn_posts_written_on
 from chatterlake.sources.lake import Lake
 from chatterlake.sources.location import Location
-from chatterlake.sources.table import DayTable, Table, day_folder
+from chatterlake.sources.table import Table, day_folder
 
 _CORRECTION: Columns = {
     "run_day": "date",
@@ -24,7 +23,7 @@ _CORRECTION: Columns = {
     "old_score": "bigint",
     "new_score": "bigint",
 }
-_STAGED, _FINISHED = "_STAGED", "_FINISHED"
+_DECIDED, _FINISHED = "_DECIDED", "_FINISHED"
 
 
 def corrections(posts: DataFrame, items: DataFrame) -> DataFrame:
@@ -52,48 +51,49 @@ def restate(lake: Lake, items: DataFrame) -> int:
     """Apply the :func:`corrections` to a lake's posts and served tables, and count them.
 
     Only run days that hold a corrected post are rewritten, and only the dates of such posts are
-    built again. Restating twice changes nothing. If a restatement breaks off, the next call first
-    finishes it; make that call before anything else writes posts.
+    built again. Restating twice changes nothing, and no later load brings a removed post back. If
+    a restatement breaks off, the next call first finishes it, whatever was loaded in between.
     """
+    lake.posts.finish_pending_swap()
     history = lake.root / "runs/restatements"
     earlier = history.glob("[0-9]*")
     if earlier:
         _Restatement(lake, history / earlier[-1]).finish()
     current = _Restatement(lake, history / f"{len(earlier) + 1:08d}")
-    n_corrections = current.stage(corrections(lake.posts.read(), items))
+    n_corrections = current.decide(corrections(lake.posts.read(), items))
     current.finish()
     return n_corrections
 
 
 @dataclass(frozen=True)
 class _Restatement:
-    """A folder with the corrections, which stay as a record, and the run days that they give."""
+    """A folder with the corrections, which stay as a record."""
 
     lake: Lake
     folder: Location
 
-    def stage(self, found: DataFrame) -> int:
-        """Write everything down beside the lake's tables, and count the corrections."""
+    def decide(self, found: DataFrame) -> int:
+        """Write the corrections down, and count them."""
         n_corrections = self._corrections.append(found).rows
         if n_corrections:
-            days, _ = self._scope
-            restated = (
-                self.lake.posts.read_days(days)
-                .join(self._corrections.read(), POST_KEY, "left")
-                .where("is_removed IS NOT TRUE")
-                .withColumn("score", F.coalesce("new_score", "score"))
-            )
-            self._posts.append(restated, regroup=len(days) > FILES_PER_TASK)
-            (self.folder / _STAGED).touch()
+            (self.folder / _DECIDED).touch()
         return n_corrections
 
     def finish(self) -> None:
-        """Put in place what was staged in full. Every step of this is safe to repeat."""
-        if not (self.folder / _STAGED).exists() or (self.folder / _FINISHED).exists():
+        """Apply what was decided to the posts as they are now. This is safe to repeat."""
+        if not (self.folder / _DECIDED).exists() or (self.folder / _FINISHED).exists():
             return
-        lake, (days, dates) = self.lake, self._scope
-        swaps = [partial(lake.posts.take_over, self._posts, day_folder(day)) for day in days]
-        side_by_side(lake.spark, swaps)
+        lake, found, (days, dates) = self.lake, self._corrections.read(), self._scope
+        # A reload files a post under the day it was written, wherever it was stored before.
+        barred_days = F.explode(F.array_distinct(F.array_compact(F.array("run_day", "date"))))
+        lake.posts.removed.append(found.where("is_removed").withColumn("run_day", barred_days))
+        restated = (
+            lake.posts.read_days(days)
+            .join(found, POST_KEY, "left")
+            .where("is_removed IS NOT TRUE")
+            .withColumn("score", F.coalesce("new_score", "score"))
+        )
+        lake.posts.replace(restated, map(day_folder, days), regroup=len(days) > FILES_PER_TASK)
         tables.write(lake, tables.about_posts(hn_posts_written_on(lake, dates)), dates)
         (self.folder / _FINISHED).touch()
 
@@ -106,7 +106,3 @@ class _Restatement:
     @property
     def _corrections(self) -> Table:
         return Table(self.folder / "corrections", _CORRECTION)
-
-    @property
-    def _posts(self) -> DayTable:
-        return DayTable(self.folder / "posts", POST)

@@ -79,6 +79,9 @@ def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
 
     Every job has ended by the time the first failure is raised, so nothing is still writing.
     """
+    jobs = list(jobs)
+    if len(jobs) == 1:
+        return [jobs[0]()]
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]

@@ -21,6 +21,7 @@ from chatterlake.operators.keyed import first_per_key, union_all, unseen
 from chatterlake.session import side_by_side
 from chatterlake.silver import hn, x
 from chatterlake.sources.lake import Lake
+from chatterlake.sources.posts_table import MAX_PROBED_IDS
 from chatterlake.sources.table import Table, day_folder, run_days
 
 # Where staged posts share a key, the earlier source wins.
@@ -42,19 +43,32 @@ def stage(lake: Lake, source: str, posts: DataFrame, days: Collection[dt.date])
     return staging.replace(posts, map(day_folder, days), regroup=regroup).rows
 
 
-def add_missing(lake: Lake, posts: DataFrame, partitions: Collection[str]) -> int:
-    """Add those of the distinct ``posts`` that their day ``partitions`` lack, and count them.
+def add_missing(lake: Lake, candidates: DataFrame) -> int:
+    """Add, for each key that is not taken, the candidate with the lowest ``seq``; count them.
 
-    A stored post always wins, so a merge only ever appends. It reads just the stored ids, a
-    failure cannot harm a stored row, and doing it again adds nothing.
+    A stored post always wins, so a merge only ever appends. A failure cannot harm a stored row,
+    and doing it again adds nothing. It reads just the stored ids of the candidates' run days, and
+    for few candidates just those parts of the files that may hold theirs.
     """
-    missing = unseen(posts, lake.posts.read(partitions), POST_KEY)
-    return lake.posts.append(missing, regroup=len(partitions) > FILES_PER_TASK).rows
+    lake.posts.finish_pending_swap()
+    some = candidates.select(*POST_KEY).take(MAX_PROBED_IDS + 1)
+    if len(some) > MAX_PROBED_IDS:
+        days, ids = run_days(candidates), None
+    else:
+        days, ids = {key.run_day for key in some}, {key.post_id for key in some}
+    taken = lake.posts.taken_keys([day_folder(day) for day in days], ids)
+    missing = unseen(first_per_key(candidates, POST_KEY, "seq"), taken, POST_KEY)
+    return lake.posts.append(missing, regroup=len(days) > FILES_PER_TASK).rows
 
 
 def merge_staged(lake: Lake) -> int:
-    """Merge whatever is staged and not yet consumed, and count the posts added."""
+    """Merge whatever is staged and not yet consumed, and count the posts added.
+
+    A post that a restatement removed is not added again.
+    """
     staging = [lake.staged_posts(source) for source in _PRECEDENCE]
+    for table in (lake.posts, *staging):
+        table.finish_pending_swap()
     waiting = {table: table.unmarked(_MERGED) for table in staging}
     partitions = set().union(*waiting.values())
     if not partitions:
@@ -64,7 +78,7 @@ def merge_staged(lake: Lake) -> int:
         for precedence, table in enumerate(staging)
     )
     # Who holds a key is settled on the keys alone, so the texts pass through just one join.
-    stored = lake.posts.read(partitions).select(*POST_KEY, F.lit(-1).alias("precedence"))
+    stored = lake.posts.taken_keys(partitions).withColumn("precedence", F.lit(-1))
     rivals = staged.where(F.col("precedence") < len(staging) - 1).select(*stored.columns)
     claims = stored.union(rivals).toDF(*[f"rival_{name}" for name in stored.columns])
     is_beaten = [F.col(name) == F.col(f"rival_{name}") for name in POST_KEY]

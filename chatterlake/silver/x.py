@@ -60,11 +60,15 @@ def posts(rows: DataFrame) -> DataFrame:
     return first_per_key(as_posts(rows), POST_KEY, "seq").drop("seq")
 
 
+def follower_merit() -> Column:
+    """What the profiles of one load compete by. An unknown count and 0 both compare as -1."""
+    return F.coalesce(F.nullifzero("followers_count"), F.lit(-1))
+
+
 def best_profiles(rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Each name's standing profile, overall or ``per`` run day. Rows with a bad date count too.
 
-    The newest load wins, then the most followers, then the earliest row. An unknown count and
-    a count of 0 both compare as -1.
+    The newest load wins, then the highest :func:`follower_merit`, then the earliest row.
     """
     profiles = rows.where(F.col("user_name") != "").select(
         F.col("user_name").alias("username"),
@@ -74,8 +78,7 @@ def best_profiles(rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
         "user_verified",
         "user_created",
     )
-    followers = F.coalesce(F.nullifzero("followers_count"), F.lit(-1))
-    preference = F.struct(-F.unix_date("run_day"), F.bitwise_not(followers), "seq")
+    preference = F.struct(-F.unix_date("run_day"), F.bitwise_not(follower_merit()), "seq")
     first_day = F.min("run_day").alias("first_day")
     return first_per_key(profiles, ["username", *per], preference, first_day).select(
         "username",

@@ -6,10 +6,11 @@ from chatterlake.model import HN_SOURCE, POST, X_SOURCE, Columns
 from chatterlake.session import configure
 from chatterlake.sources.location import Location
 from chatterlake.sources.posts_table import PostsTable
+from chatterlake.sources.swap import finish_pending, pending_tables
 from chatterlake.sources.table import DayTable, RecordTable, Table
 from chatterlake.sources.users_table import UsersTable
 
-_RAW_HN: Columns = {"item_id": "bigint", "chunk_index": "bigint"}
+RAW_HN: Columns = {"item_id": "bigint", "chunk_index": "bigint"}
 
 _RAW_X: Columns = {
     "file_id": "bigint",
@@ -34,7 +35,7 @@ _MANIFEST: dict[str, Columns] = {
     },
 }
 
-_OUTAGE: Columns = {"chunk_index": "bigint", "n_failed": "bigint"}
+OUTAGE: Columns = {"chunk_index": "bigint", "n_failed": "bigint"}
 
 _COMPACTED: Columns = {
     "batch_id": "bigint",
@@ -64,16 +65,16 @@ class Lake:
             self.root / "bronze/batches", _COMPACTED, ["source", "run_day"]
         )
         self.compaction_report = Table(self.root / "bronze/compaction_report", _COMPACTION_REPORT)
-        self.outages = DayTable(self.root / "bronze/outages", _OUTAGE)
+        self.outages = DayTable(self.root / "bronze/outages", OUTAGE)
         silver = self.root / "silver"
-        self.posts = PostsTable(silver / "posts", silver / "post_days")
-        self.users = UsersTable(silver / "users", silver / "user_changes", silver / "staging/users")
+        self.posts = PostsTable(silver / "posts", silver / "post_days", silver / "removed_posts")
+        self.users = UsersTable(silver / "users")
 
     def raw(self, source: str) -> DayTable:
         """A source's records as they were received."""
         location = self.root / f"bronze/{source}"
         if source == HN_SOURCE:
-            return RecordTable(location, _RAW_HN)
+            return RecordTable(location, RAW_HN)
         return DayTable(location, _RAW_X, file_format="json")
 
     def manifests(self, source: str) -> DayTable:
@@ -85,6 +86,20 @@ class Lake:
         """A source's clean posts on their way into :attr:`posts`."""
         return DayTable(self.root / f"silver/staging/posts/{source}", POST)
 
+    def lookups(self, run: str) -> Location:
+        """Where a run keeps its answered API lookups, so that a restart need not repeat them."""
+        return self.root / f"bronze/lookups/{run}"
+
     def read_users(self, platform: str) -> DataFrame:
         """The stored users of one platform."""
         return self.users.read([f"platform={platform}"])
+
+    def recover(self) -> list[str]:
+        """Complete the swaps that stopped writers left, and name their tables.
+
+        Every job does this for the tables that it writes. No writer may be running meanwhile.
+        """
+        pending = pending_tables(self.root)
+        for table in pending:
+            finish_pending(table)
+        return [table.uri for table in pending]

@@ -1,13 +1,17 @@
 """Markers and small notes on whatever file system Spark itself reads from."""
 
+import posixpath
 import re
 import uuid
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from chatterlake.session import side_by_side
+
 
 @dataclass(frozen=True)
 class Location:
@@ -19,6 +23,16 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return posixpath.basename(self.uri.rstrip("/"))
+
+    @property
+    def parent(self) -> "Location":
+        """The folder that holds this place."""
+        return Location(self.spark, posixpath.dirname(self.uri.rstrip("/")) or ".")
+
     @property
     def pattern(self) -> str:
         """The URI as Spark's readers need it, since they take every path for a glob."""
@@ -29,6 +43,17 @@ class Location:
         """The URI with its scheme, which means the same to every process."""
         return self._file_system.makeQualified(self._path).toUri().toString()
 
+    @property
+    def arrow_uri(self) -> str:
+        """The place as Arrow's file systems name it, for tasks that open files themselves.
+
+        Mount tables such as ``viewfs`` are resolved, and Hadoop's schemes for S3 become Arrow's.
+        """
+        if not self.exists():
+            return f"{self.parent.arrow_uri.rstrip('/')}/{quote(self.name)}"
+        resolved = self._file_system.resolvePath(self._path).toUri().toASCIIString()
+        return re.sub("^s3[an]:", "s3:", resolved)
+
     @cached_property
     def _path(self) -> JavaObject:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
@@ -41,9 +66,10 @@ class Location:
         """Whether anything is stored here."""
         return self._file_system.exists(self._path)
 
-    def size(self) -> int:
-        """The bytes stored in and below this place."""
-        return self._file_system.getContentSummary(self._path).getLength() if self.exists() else 0
+    def files(self) -> dict[str, int]:
+        """The size of each file directly in this folder, by name."""
+        found = self._file_system.listStatus(self._path) if self.exists() else ()
+        return {each.getPath().getName(): each.getLen() for each in found if each.isFile()}
 
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match ``pattern``, relative to it and sorted."""
@@ -59,7 +85,7 @@ class Location:
 
     def create(self, text: str) -> None:
         """Write a new small file, which appears whole or not at all."""
-        draft = Location(self.spark, self._path.getParent().toString()) / f"_{uuid.uuid4().hex}"
+        draft = self.parent / f"_{uuid.uuid4().hex}"
         stream = self._file_system.create(draft._path, False)
         try:
             stream.write(bytearray(text, "utf-8"))
@@ -67,16 +93,38 @@ class Location:
             stream.close()
         draft.move_to(self)
 
+    def read_text(self) -> str:
+        """The content of a small file."""
+        stream = self._file_system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def move_to(self, target: "Location") -> None:
-        """Give this file a new, unused place on the same file system."""
+        """Give this file or folder a new, unused place on the same file system."""
         self._file_system.mkdirs(target._path.getParent())
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not create {target.uri}")
 
-    def temporary_folder(self, label: str) -> "TemporaryFolder":
-        """Make a new, uniquely named folder in this one, which lasts until the application ends."""
+    def merge_into(self, target: "Location") -> None:
+        """Move whatever is still here to ``target``, adding to the folders that exist there."""
+        if not self.exists():
+            return
+        if not target.exists() or self._file_system.getFileStatus(self._path).isFile():
+            return self.move_to(target)
+        moves = [partial((self / name).merge_into, target / name) for name in self.glob("*")]
+        side_by_side(self.spark, moves)
+
+    def new_folder(self, label: str) -> "TemporaryFolder":
+        """Make a new, uniquely named folder in this one."""
         folder = TemporaryFolder(self.spark, (self / f"{label}-{uuid.uuid4().hex}").uri)
         self._file_system.mkdirs(folder._path)
+        return folder
+
+    def temporary_folder(self, label: str) -> "TemporaryFolder":
+        """Make a :meth:`new_folder` that lasts until the application ends."""
+        folder = self.new_folder(label)
         self._file_system.deleteOnExit(folder._path)
         return folder
 
@@ -85,6 +133,6 @@ class TemporaryFolder(Location):
     """A folder that this application made, which is the only kind that it may remove."""
 
     def remove(self) -> None:
-        """Remove the folder before the application ends."""
+        """Remove the folder with all that was put in it."""
         self._file_system.delete(self._path, True)
         self._file_system.cancelDeleteOnExit(self._path)

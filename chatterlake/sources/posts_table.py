@@ -1,30 +1,55 @@
-"""The posts table, which knows under which run days a day's HN posts are filed."""
+"""The posts table, which finds a day's HN posts and a few given ids without reading the rest."""
 
 import datetime as dt
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from chatterlake.functions.times import utc_day
-from chatterlake.model import HN_POST_TYPES, POST
+from chatterlake.model import HN_POST_TYPES, POST, POST_KEY
 from chatterlake.session import side_by_side
 from chatterlake.sources.location import Location
+from chatterlake.sources.swap import Swap
 from chatterlake.sources.table import DayTable, Written
 
+# Up to this many ids are looked for one by one. More would hit most row groups anyway.
+MAX_PROBED_IDS = 4096
+
+# With 32 bits per id, the most ids that are probed hit about 4% of the row groups by chance.
+_ID_FILTERS = {
+    "parquet.block.row.count.limit": 1 << 17,
+    "parquet.bloom.filter.max.bytes": 1 << 19,
+    "parquet.bloom.filter.enabled#post_id": True,
+    "parquet.bloom.filter.fpp#post_id": 1e-5,
+    "parquet.bloom.filter.adaptive.enabled": True,
+    "parquet.bloom.filter.candidates.number#post_id": 8,
+}
+
 _COMPLETE = "_COMPLETE"
 
 
 class PostsTable(DayTable):
-    """Posts by run day, beside an index of empty files named ``<day written>/<run day>``.
+    """Posts by run day. Each file is sorted by ``post_id`` and has Bloom filters of it.
+
+    Beside it lies an index of empty files named ``<day written>/<run day>``. A write adds to the
+    index before its files move in. After a failure the index may thus name a run day too many,
+    but never one too few. A table without an index gets one when it is first used.
 
-    Every write first adds to the index. After a failure the index may thus name a run day too
-    many, but never one too few. A table without an index gets one when it is first used.
+    ``removed`` lists the keys of posts that were taken out for good.
     """
 
-    def __init__(self, location: Location, index: Location) -> None:
+    def __init__(self, location: Location, index: Location, removed: Location) -> None:
         super().__init__(location, POST)
         self._index = index
+        self.removed = DayTable(removed, {"post_id": "string"})
+
+    def append(self, rows: DataFrame, *, regroup: bool = True) -> Written:
+        """Add ``rows`` in new files."""
+        swap = Swap(self.location)
+        written = self._write(rows, swap.staging, regroup)
+        swap.add()
+        return written
 
     def run_days_with_hn_posts(self, written_on: Collection[dt.date]) -> set[dt.date]:
         """The run days that may hold HN posts of the given days."""
@@ -32,21 +57,51 @@ class PostsTable(DayTable):
         names = (name for day in written_on for name in (self._index / str(day)).glob("[0-9]*"))
         return set(map(dt.date.fromisoformat, names))
 
-    def _write(
-        self, rows: DataFrame, mode: str, options: Mapping[str, str], regroup: bool
-    ) -> Written:
+    def taken_keys(
+        self, partitions: Collection[str] | None = None, ids: Collection[str] | None = None
+    ) -> DataFrame:
+        """The keys in ``partitions`` that no load may add: those stored, and those removed.
+
+        Given ``ids``, only these are looked for, and Parquet skips the row groups and pages whose
+        Bloom filter or range of ids shows that they hold none.
+        """
+        keys = self.read(partitions).select(*POST_KEY)
+        if self.removed.location.exists():
+            keys = keys.union(self.removed.read(partitions).select(*POST_KEY))
+        if ids is None:
+            return keys
+        # The numbers of HN posts lie close together, which a list mixed with hashes would hide.
+        numbers = set(filter(str.isdigit, ids))
+        return keys.where(_has_id_among(numbers) | _has_id_among(set(ids) - numbers))
+
+    def _measures(self) -> dict[str, Column]:
+        return {"entries": F.collect_set(_index_entry())}
+
+    def _record(self, entries: Iterable[str]) -> None:
         self._complete_index()
-        self._note(rows)
-        return super()._write(rows, mode, options, regroup)
+        self._note(entries)
+
+    def _writer(self, stored: DataFrame) -> DataFrameWriter:
+        folders = [name for name in stored.columns if name not in POST]
+        ordered = stored.sortWithinPartitions(*folders, "post_id")
+        return super()._writer(ordered).options(**_ID_FILTERS)
 
     def _complete_index(self) -> None:
         if not (self._index / _COMPLETE).exists():
             if self.location.exists():
-                self._note(self.read())
+                self._note(self.read().agg(F.collect_set(_index_entry())).first()[0])
             (self._index / _COMPLETE).touch()
 
-    def _note(self, posts: DataFrame) -> None:
-        hn_posts = posts.where(F.col("post_type").isin(*HN_POST_TYPES))
-        entry = F.concat(utc_day("created_at"), F.lit("/"), "run_day").alias("entry")
-        entries = hn_posts.select(entry).dropna().distinct().collect()
-        side_by_side(self.spark, [(self._index / name).touch for (name,) in entries])
+    def _note(self, entries: Iterable[str]) -> None:
+        side_by_side(self.spark, [(self._index / name).touch for name in entries])
+
+
+def _index_entry() -> Column:
+    entry = F.concat(utc_day("created_at"), F.lit("/"), F.make_date("year", "month", "day"))
+    return F.when(F.col("post_type").isin(*HN_POST_TYPES), entry)
+
+
+def _has_id_among(ids: Collection[str]) -> Column:
+    """One SQL text, since ``isin`` calls the JVM once per value. Hex needs no escaping."""
+    listed = ", ".join(f"CAST(X'{post_id.encode().hex()}' AS string)" for post_id in sorted(ids))
+    return F.expr(f"post_id IN ({listed})") if ids else F.lit(False)

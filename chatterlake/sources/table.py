@@ -2,22 +2,26 @@
 
 import datetime as dt
 import json
+import posixpath
 import secrets
-from collections.abc import Iterable, Mapping, Sequence
-from functools import partial
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from typing import Any, NamedTuple
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameReader, DataFrameWriter
 
 from chatterlake.functions.times import day_partitions
 from chatterlake.model import Columns, ddl
 from chatterlake.operators.keyed import union_all
-from chatterlake.session import side_by_side
+from chatterlake.sources.buckets import BUCKET, named_after_bucket
 from chatterlake.sources.location import Location
+from chatterlake.sources.swap import Swap, finish_pending, require_settled
 
-_CLEARED = "_CLEARED"
+# A file that is damaged, or that a swap took away, is an error whatever the session ignores.
+STRICT = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false", "mode": "FAILFAST"}
+
+_RECORD_START = '{"record":'
 
 
 def literal_rows(
@@ -40,7 +44,9 @@ class Written(NamedTuple):
 class Table:
     """A folder of Parquet or JSON files.
 
-    Partitions are named by their path in the table, such as ``platform=X``.
+    Partitions are named by their path in the table, such as ``platform=X``. Stored files are only
+    ever replaced through a :class:`~chatterlake.sources.swap.Swap`, so wherever a writer stops, a
+    read gives the old rows, the new rows or an error.
 
     A write first regroups its rows by partition, so that not every task opens a file in every
     partition; a large partition is still split over many tasks. Pass ``regroup=False`` to save
@@ -63,61 +69,86 @@ class Table:
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """Scan the table, or only ``partitions`` without even listing the rest.
 
-        What does not exist reads as empty. What exists but cannot be read is an error.
+        What does not exist reads as empty. What exists but cannot be read is an error, and so is
+        a table in the middle of a swap.
         """
-        wanted = [self.location] if partitions is None else [self.location / p for p in partitions]
-        paths = sorted({folder.pattern for folder in wanted if folder.exists()})
-        if not paths:
-            return self._from_files(literal_rows(self.spark, [], self._read_columns()))
-        reader = self.spark.read.format(self.file_format).schema(ddl(self._read_columns()))
-        stored = reader.load(paths, basePath=self.location.uri, mode="FAILFAST")
-        return self._from_files(stored)
+        return self._scan(self._existing(partitions))
+
+    def read_files(self, paths: Iterable[str]) -> DataFrame:
+        """Scan some of the table's :meth:`files`, with all stored columns."""
+        return self._scan([(self.location / path).pattern for path in paths])
+
+    def files(self, partition: str) -> dict[str, int]:
+        """The size of each data file of a partition, by its path in the table.
+
+        A Parquet file without any bytes, which Spark would pass over in silence, is an error.
+        """
+        found = (self.location / partition).files().items()
+        sizes = {posixpath.join(partition, n): size for n, size in found if n[0] not in "_."}
+        if self.file_format == "parquet" and not all(sizes.values()):
+            raise OSError(f"{(self.location / min(sizes, key=sizes.get)).uri} is empty")
+        return sizes
+
+    def stored_columns(self, paths: Iterable[str]) -> set[str]:
+        """The columns that any of some files have, declared or not."""
+        patterns = [(self.location / path).pattern for path in paths]
+        return set(self._reader().load(patterns, mergeSchema=True).columns)
 
     def append(self, rows: DataFrame, *, regroup: bool = True) -> Written:
         """Add ``rows`` in new files."""
-        # Under the default attempt id, Hadoop would also commit what a killed job left behind.
-        attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
-        return self._write(rows, "append", attempt, regroup)
+        self.finish_pending_swap()
+        return self._write(rows, self.location, regroup)
 
     def replace(
         self, rows: DataFrame, partitions: Iterable[str] = (), *, regroup: bool = True
     ) -> Written:
-        """Replace the partitions that ``rows`` fall in.
+        """Replace the partitions that ``rows`` fall in, or all of a table without partitions.
+
+        The named ``partitions`` are replaced even if they get no rows. All others stay untouched.
+        """
+        swap = Swap(self.location)
+        written = self._write(rows, swap.staging, regroup)
+        replaced = set()
+        if self.location.exists():
+            staged = swap.staging.glob(self._pattern) if self.partition_by else [""]
+            replaced = {*partitions, *staged}
+        swap.commit([(swap.staging, "")], self._contents(replaced), replaced)
+        return written
+
+    def rewrite(self, rows: DataFrame, paths: Collection[str]) -> Written:
+        """Replace some :meth:`files` by ``rows``, which name their ``bucket``.
 
-        The named ``partitions`` are replaced even if they get no rows. All others stay
-        untouched, and old files go only once all new ones are written. A table without
-        partitions is emptied first.
+        Each task writes one file for each bucket that it has rows of.
         """
-        written = self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"}, regroup)
-        emptied = {name for name in partitions if unquote(name) not in written.partitions}
-        side_by_side(self.spark, [partial(self.clear, name) for name in emptied])
+        swap = Swap(self.location)
+        written = self._write(rows, swap.staging, False, BUCKET)
+        staged = swap.staging.glob(f"{self._pattern}/{BUCKET}=*/part-*")
+        arrivals = [(swap.staging / path, named_after_bucket(path)) for path in staged]
+        touched = {posixpath.dirname(path) for path in [*paths, *(path for _, path in arrivals)]}
+        swap.commit(arrivals, paths, touched)
         return written
 
-    def take_over(self, staging: "Table", partition: str) -> None:
-        """Replace a partition by moving in the files that ``staging`` has for it, if any.
+    def take_over(self, folders: Iterable[Location], partition: str, receipt: str) -> None:
+        """Replace a partition by moving in the files of ``folders``, without copying any row.
 
-        They must be complete. If this is cut short, calling it again finishes it without loss.
+        The marker ``receipt`` moves in with them. If it is there already, nothing is done.
         """
-        if not staging.is_marked(partition, _CLEARED):
-            self.clear(partition)
-            staging.mark([partition], _CLEARED)
-        staged = staging.location / partition
-        for name in staged.glob("part-*"):
-            (staged / name).move_to(self.location / partition / name)
-
-    def clear(self, partition: str) -> None:
-        """Replace a partition, if it exists, by one without rows."""
-        folder = self.location / partition
-        if folder.exists():
-            nothing = literal_rows(self.spark, [], self.columns).drop(*self.partition_by)
-            nothing.write.save(folder.uri, self.file_format, "overwrite")
+        self.finish_pending_swap()
+        if not self.is_marked(partition, receipt):
+            swap = Swap(self.location)
+            (swap.staging / receipt).touch()
+            arrivals = [(folder, partition) for folder in (*folders, swap.staging)]
+            swap.commit(arrivals, self._contents([partition]), [partition])
+
+    def finish_pending_swap(self) -> None:
+        """Complete what a stopped writer left. A writer calls this before it reads the table."""
+        finish_pending(self.location)
 
     def partitions(self, marker: str | None = None) -> list[str]:
         """The stored partitions, or only those that carry ``marker``."""
-        pattern = "/".join(f"{name}=*" for name in self.partition_by)
         if marker is None:
-            return self.location.glob(pattern)
-        return [path.rpartition("/")[0] for path in self.location.glob(f"{pattern}/{marker}")]
+            return self.location.glob(self._pattern)
+        return list(map(posixpath.dirname, self.location.glob(f"{self._pattern}/{marker}")))
 
     def unmarked(self, marker: str) -> list[str]:
         """The stored partitions that do not carry ``marker``."""
@@ -134,34 +165,69 @@ class Table:
 
     def partition_path(self) -> Column:
         """The partition of a stored row, as its path in the table."""
-        parts = [F.concat(F.lit(f"{name}="), name) for name in self.partition_by]
+        parts = [F.concat(F.lit(f"{name}="), self._folder_name(name)) for name in self.partition_by]
         return F.concat_ws("/", *parts)
 
+    @property
+    def _pattern(self) -> str:
+        return "/".join(f"{name}=*" for name in self.partition_by)
+
+    def _folder_name(self, column: str) -> Column:
+        return F.expr(f"coalesce(string(`{column}`), '__HIVE_DEFAULT_PARTITION__')")
+
+    def _contents(self, partitions: Iterable[str]) -> list[str]:
+        """The paths of all files in some partitions, markers included."""
+        return [posixpath.join(p, name) for p in partitions for name in (self.location / p).files()]
+
+    def _existing(self, partitions: Iterable[str] | None) -> list[str]:
+        require_settled(self.location)
+        wanted = [self.location] if partitions is None else [self.location / p for p in partitions]
+        return sorted({folder.pattern for folder in wanted if folder.exists()})
+
+    def _reader(self) -> DataFrameReader:
+        reader = self.spark.read.format(self.file_format)
+        return reader.options(basePath=self.location.uri, **STRICT)
+
+    def _scan(self, patterns: list[str]) -> DataFrame:
+        if not patterns:
+            return self._from_files(literal_rows(self.spark, [], self._read_columns()))
+        return self._from_files(self._reader().schema(ddl(self._read_columns())).load(patterns))
+
     def _read_columns(self) -> Columns:
         return self.columns
 
-    def _to_files(self, rows: DataFrame) -> DataFrame:
+    def _to_files(self, rows: DataFrame, *extra: str) -> DataFrame:
         casts = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()]
-        return rows.selectExpr(*casts)
+        return rows.selectExpr(*casts, *extra)
 
     def _from_files(self, stored: DataFrame) -> DataFrame:
         return stored.select(*self.columns)
 
-    def _write(
-        self, rows: DataFrame, mode: str, options: Mapping[str, str], regroup: bool
-    ) -> Written:
-        stored = self._to_files(rows)
+    def _write(self, rows: DataFrame, target: Location, regroup: bool, *subfolders: str) -> Written:
+        stored = self._to_files(rows, *subfolders)
         if regroup and self.partition_by:
             stored = stored.hint("rebalance", *self.partition_by)
+        measures = {"rows": F.count("*"), "partitions": F.collect_set(self.partition_path())}
+        named = [value.alias(name) for name, value in (measures | self._measures()).items()]
         observation = Observation()
-        observed = stored.observe(
-            observation,
-            F.count("*").alias("rows"),
-            F.collect_set(self.partition_path()).alias("partitions"),
-        )
-        writer = self._writer(observed).options(**options).partitionBy(*self.partition_by)
-        writer.save(self.location.uri, mode=mode)
-        return Written(**observation.get)
+        options = {
+            # Under the default attempt id, Hadoop would also commit what a killed job left behind.
+            "mapreduce.job.application.attempt.id": secrets.randbits(31),
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+        }
+        writer = self._writer(stored.observe(observation, *named)).options(**options)
+        writer.partitionBy(*self.partition_by, *subfolders).save(target.uri, mode="append")
+        measured = observation.get
+        written = Written(measured.pop("rows"), measured.pop("partitions"))
+        self._record(**measured)
+        return written
+
+    def _measures(self) -> dict[str, Column]:
+        """Further aggregates to take of the rows while they are written."""
+        return {}
+
+    def _record(self, **measured: Any) -> None:
+        """Act on the :meth:`_measures` of a write."""
 
     def _writer(self, stored: DataFrame) -> DataFrameWriter:
         return stored.write.format(self.file_format)
@@ -187,8 +253,8 @@ class DayTable(Table):
         """Scan only the given run days."""
         return self.read(map(day_folder, days))
 
-    def _to_files(self, rows: DataFrame) -> DataFrame:
-        return super()._to_files(rows.withColumns(day_partitions(F.col("run_day"))))
+    def _to_files(self, rows: DataFrame, *extra: str) -> DataFrame:
+        return super()._to_files(rows.withColumns(day_partitions(F.col("run_day"))), *extra)
 
     def _from_files(self, stored: DataFrame) -> DataFrame:
         return stored.select(F.make_date("year", "month", "day").alias("run_day"), *self.columns)
@@ -206,15 +272,32 @@ class RecordTable(DayTable):
     ) -> None:
         super().__init__(location, {**columns, "record": "string"}, partition_by, "json")
 
+    def read_verbatim(self, partitions: Iterable[str]) -> DataFrame:
+        """Scan some partitions with each ``record`` as its very text, to be written again."""
+        if not (patterns := self._existing(partitions)):
+            return self._from_files(literal_rows(self.spark, [], self.columns))
+        in_path = {name: self.columns[name] for name in self.partition_by}
+        lines = self._reader().schema(ddl({"line": "string", **in_path})).load(patterns, "text")
+        seam = f',"{next(iter(self._beside))}":'
+        rest = F.concat(F.lit(seam), F.substring_index("line", seam, -1))
+        size = F.length("line") - len(_RECORD_START) - F.length(rest)
+        beside = F.from_json(F.overlay(rest, F.lit("{"), 1), ddl(self._beside)).alias("beside")
+        record = F.substr("line", F.lit(len(_RECORD_START) + 1), size).alias("record")
+        return self._from_files(lines.select(record, beside, *in_path).select("*", "beside.*"))
+
+    @property
+    def _beside(self) -> Columns:
+        elsewhere = ("record", *self.partition_by)
+        return {name: kind for name, kind in self.columns.items() if name not in elsewhere}
+
     def _read_columns(self) -> Columns:
         return {**self.columns, "record": "variant"}
 
     def _writer(self, stored: DataFrame) -> DataFrameWriter:
-        beside = [name for name in self.columns if name not in ("record", *self.partition_by)]
         # In valid JSON, a line break can only stand between tokens.
         record = F.replace(F.replace("record", F.lit("\n")), F.lit("\r"))
-        rest = F.substr(F.to_json(F.struct(*beside)), F.lit(2))
-        line = F.concat(F.lit('{"record":'), record, F.lit(","), rest).alias("line")
+        rest = F.substr(F.to_json(F.struct(*self._beside)), F.lit(2))
+        line = F.concat(F.lit(_RECORD_START), record, F.lit(","), rest).alias("line")
         return stored.select(line, *self.partition_by).write.format("text")
 
 

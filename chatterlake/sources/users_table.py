@@ -1,37 +1,41 @@
 """The users table, in which a small change to the X users costs little however many there are."""
 
-from collections.abc import Iterable
+import math
+from collections import Counter
+from collections.abc import Collection, Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatterlake.model import USER, USER_KEY, X_PLATFORM
-from chatterlake.operators.keyed import last_per_key, unseen
+from chatterlake.operators.keyed import last_per_key
+from chatterlake.sources.buckets import BUCKET, bucket_of_file, bucket_of_key
 from chatterlake.sources.location import Location
+from chatterlake.sources.scratch import discard, materialize_measured
 from chatterlake.sources.table import Table
 
 # The run days that first added and last set a user. Null is before all run days.
 DATED_USER = {**USER, "first_day": "date", "last_day": "date"}
 
-# Changes are folded in once they have this share of the stored bytes, or this many batches.
-FOLD_SHARE = 0.25
-FOLD_BATCHES = 64
+# The X users begin in this many buckets, and are dealt out anew when these reach twice this size.
+FIRST_BUCKETS = 8
+BUCKET_BYTES = 128 << 20
 
 _X = f"platform={X_PLATFORM}"
-_COMPLETE, _FOLDED = "_COMPLETE", "_FOLDED"
+
+# Spark would file an empty partition value as null.
+_EMPTY_PLATFORM = "__EMPTY__"
 
 
 class UsersTable(Table):
-    """Users by platform. Reading it also applies the X changes that are not folded in yet.
+    """Users by platform, as plain Parquet files that are current after every write.
 
-    Changes are appended to the open *generation*, a folder beside the table. Folding writes the
-    new X partition once, to a staging folder, and then moves its files into place.
+    The files of the X partition are buckets by a hash of the name. A change rewrites only the
+    buckets that its names fall in, and neither opens nor moves the others.
     """
 
-    def __init__(self, location: Location, changes: Location, staging: Location) -> None:
+    def __init__(self, location: Location) -> None:
         super().__init__(location, DATED_USER, ["platform"])
-        self._changes = changes
-        self._staging = Table(staging, DATED_USER, ["platform"])
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The users as they stand."""
@@ -39,50 +43,63 @@ class UsersTable(Table):
 
     def read_dated(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The users as they stand, each with their ``first_day`` and ``last_day``."""
-        partitions = None if partitions is None else list(partitions)
-        stored, changes = super().read(partitions), self._open_generation()
-        if (partitions is None or _X in partitions) and changes.location.exists():
-            return _with_changes(stored, changes.read())
-        return stored
+        return super().read(partitions)
 
-    def change_x_users(self, incoming: DataFrame) -> None:
+    def change_x_users(self, incoming: DataFrame, merit: Column | None = None) -> None:
         """Add dated X users, one row per name. Each replaces a stored one of no later run day.
 
-        Should the application die while changes are folded in, the next call finishes that.
+        If a load comes in parts, pass the ``merit`` by which its rows compete: a row of the same
+        run day is then replaced only by one of higher merit. Files that are no buckets, such as
+        those of an import, are sorted into buckets along the way.
         """
         self.finish_pending_swap()
-        changes = self._open_generation()
-        batch = len(changes.location.glob("_BATCH-*"))
-        (changes.location / f"_BATCH-{batch}").touch()
-        changes.append(incoming.withColumn("batch", F.lit(batch)))
-        is_large = changes.location.size() >= FOLD_SHARE * (self.location / _X).size()
-        if is_large or batch + 1 >= FOLD_BATCHES:
-            # Parquet files of some other table would read as rows of nulls, and be overwritten.
-            name = F.coalesce("username", F.raise_error("the stored X users have no username"))
-            folded = self.read_dated([_X]).withColumn("username", name)
-            self._staging.mark(self._staging.replace(folded, regroup=False).partitions, _COMPLETE)
-            self.finish_pending_swap()
-            (changes.location / _FOLDED).touch()
-
-    def finish_pending_swap(self) -> None:
-        """Move in whatever was staged in full. Every step of this is safe to repeat."""
-        if self._staging.is_marked(_X, _COMPLETE):
-            self.take_over(self._staging, _X)
-
-    def _open_generation(self) -> Table:
-        number = len(self._changes.glob(f"*/{_FOLDED}"))
-        return Table(self._changes / f"generation-{number}", {**DATED_USER, "batch": "int"})
-
-    def _to_files(self, rows: DataFrame) -> DataFrame:
+        files = self.files(_X)
+        n_buckets = _count_buckets(files)
+        held = {path: bucket_of_file(path) for path in files}
+        buckets = {path: str(own) for path, own in held.items() if own and own.total == n_buckets}
+        bucket, outgoing = bucket_of_key("username", F.lit(n_buckets)), files.keys() - buckets
+
+        new = incoming.select(*DATED_USER, F.lit(False).alias("is_stored"))
+        arrivals = rivals = self._with_stored(new, outgoing)
+        if buckets:
+            arrivals, found = materialize_measured(arrivals, "users", hit=F.collect_set(bucket))
+            hit = set(found["hit"])
+            touched = {path for path, name in buckets.items() if name in hit}
+            rivals, outgoing = self._with_stored(arrivals, touched), outgoing | touched
+
+        tie_break = [~F.col("is_stored")] if merit is None else [merit, "is_stored"]
+        earliest = F.min(F.struct("first_day"))["first_day"].alias("earliest")
+        standing = last_per_key(rivals, USER_KEY, F.struct("last_day", *tie_break), earliest)
+        filed = standing.withColumns({"first_day": F.col("earliest"), BUCKET: bucket})
+        self.rewrite(filed.hint("rebalance", BUCKET), outgoing)
+        discard(arrivals)
+
+    def _with_stored(self, users: DataFrame, paths: Collection[str]) -> DataFrame:
+        if not paths:
+            return users
+        # Parquet files of some other table would read as rows of nulls, and be replaced by these.
+        name = F.coalesce("username", F.raise_error("the stored X users have no username"))
+        stored = self.read_files(paths).withColumns({"username": name, "is_stored": F.lit(True)})
+        return users.unionByName(stored)
+
+    def _folder_name(self, column: str) -> Column:
+        return F.when(F.col(column) == "", _EMPTY_PLATFORM).otherwise(super()._folder_name(column))
+
+    def _to_files(self, rows: DataFrame, *extra: str) -> DataFrame:
         undated = {name: F.lit(None) for name in DATED_USER.keys() - USER - set(rows.columns)}
-        return super()._to_files(rows.withColumns(undated))
-
-
-def _with_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Of a user's rows, that of the latest run day stands, and of these the latest batch's."""
-    touched = stored.join(changes, list(USER_KEY), "left_semi").withColumn("batch", F.lit(-1))
-    first_day = F.min(F.struct("first_day"))["first_day"].alias("earliest")
-    rivals = touched.unionByName(changes)
-    standing = last_per_key(rivals, USER_KEY, F.struct("last_day", "batch"), first_day)
-    standing = standing.drop("batch", "first_day").withColumnRenamed("earliest", "first_day")
-    return standing.unionByName(unseen(stored, changes, USER_KEY)).select(*DATED_USER)
+        filed = rows.withColumns(undated | {"platform": self._folder_name("platform")})
+        return super()._to_files(filed, *extra)
+
+    def _from_files(self, stored: DataFrame) -> DataFrame:
+        return super()._from_files(stored).replace(_EMPTY_PLATFORM, "", "platform")
+
+
+def _count_buckets(files: Mapping[str, int]) -> int:
+    """The number of buckets that most bytes are filed under, unless they have outgrown it."""
+    filed = Counter()
+    for path, size in files.items():
+        if bucket := bucket_of_file(path):
+            filed[bucket.total] += size
+    current = max(filed, key=filed.get, default=FIRST_BUCKETS)
+    needed = math.ceil(sum(files.values()) / BUCKET_BYTES)
+    return needed if needed > 2 * current else current

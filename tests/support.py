@@ -4,12 +4,15 @@ import csv
 import datetime as dt
 import io
 from collections import Counter
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from chatterlake.sources.location import Location
 from chatterlake.sources.snapshot import TABLES
 from chatterlake.sqltext import expand
 
@@ -28,8 +31,8 @@ _ARROW_TYPES = {
 }
 
 
-def days_ago(count):
-    return DAY - dt.timedelta(days=count)
+def days_ago(days):
+    return DAY - dt.timedelta(days=days)
 
 
 def at(seconds):
@@ -94,6 +97,29 @@ def files_under(location):
     return {path: path.stat().st_mtime_ns for path in found}
 
 
+def plain_read(location, columns):
+    """The rows of a folder as a Parquet reader sees them that knows nothing of this library."""
+    files = list(map(str, Path(location.uri.removeprefix("file:")).rglob("*.parquet")))
+    return bag(files and duckdb.sql(f"SELECT {columns} FROM read_parquet({files})").fetchall())
+
+
+def stops_at_move(number, write):
+    """Run ``write`` with every file move from that ``number`` on failing; did it get that far?"""
+    moves, move_to = count(), Location.move_to
+
+    def move_or_fail(source, target):
+        if next(moves) >= number:
+            raise InterruptedError("power cut")
+        move_to(source, target)
+
+    with patch.object(Location, "move_to", move_or_fail):
+        try:
+            write()
+        except InterruptedError:
+            return True
+    return False
+
+
 def python_csv(content):
     """The non-blank records of a file as Python's own reader sees them."""
     text = io.StringIO(content.decode("utf-8", "ignore"), newline="\n")

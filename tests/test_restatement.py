@@ -4,9 +4,21 @@ import pytest
 
 from chatterlake.gold import tables
 from chatterlake.plans.restatement import corrections, restate
+from chatterlake.silver import posts
 from chatterlake.sources.location import Location
 from chatterlake.sources.table import DayTable, day_folder
-from tests.support import DAY, at, bag, days_ago, files_under, item, post, table
+from tests.support import (
+    DAY,
+    MIDNIGHT,
+    at,
+    bag,
+    days_ago,
+    files_under,
+    item,
+    post,
+    stops_at_move,
+    table,
+)
 
 
 def written(days):
@@ -73,7 +85,8 @@ def test_only_what_changes_is_written_and_only_once(lake, items):
 
 
 @pytest.mark.parametrize(
-    ("owner", "step"), [(DayTable, "append"), (Location, "move_to"), (tables, "write")]
+    ("owner", "step"),
+    [(DayTable, "append"), (DayTable, "replace"), (Location, "move_to"), (tables, "write")],
 )
 def test_a_broken_restatement_is_finished_by_the_next(lake, items, monkeypatch, owner, step):
     def fail(*args, **options):
@@ -85,3 +98,14 @@ def test_a_broken_restatement_is_finished_by_the_next(lake, items, monkeypatch,
             restate(lake, items)
     restate(lake, items)
     assert_restated(lake)
+
+
+def test_a_load_after_a_stop_doubles_nothing_and_brings_no_removed_post_back(spark, lake, items):
+    assert stops_at_move(5, lambda: restate(lake, items))
+    fetched = [item(1, 2), item(2, 3, run_day=days_ago(1), time=MIDNIGHT - 1), item(3, 6, score=1)]
+    raw = table(spark, "hn_items", fetched), table(spark, "x_rows", [])
+    assert posts.load(lake, *raw) == 1
+    restate(lake, items)
+    assert posts.add_missing(lake, posts.from_raw(*raw).selectExpr("*", "0 AS seq")) == 0
+    scores = [("1", 2), ("1", 2), ("2", 5), ("4", 4), ("01", 3), ("6", 1)]
+    assert bag(lake.posts.read().select("post_id", "score")) == bag(scores)
