@@ -3,7 +3,6 @@
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import asdict
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from chatterlake.functions.numbers import ceil_div, floor_div
 from chatterlake.functions.records import fields, json_value
 from chatterlake.functions.times import SECONDS_PER_DAY, date_array, days_before
 from chatterlake.model import CHUNK_SIZE, HN_POST_TYPES, HN_SOURCE
-from chatterlake.session import side_by_side
+from chatterlake.operators.intervals import IntervalSet
 from chatterlake.sources.hn_responses import (
     LOOK_BACK,
     Fetch,
@@ -46,29 +45,28 @@ def land_hn_day(lake: Lake, source: ItemSource, day: dt.date) -> int:
     A failed or malformed response just gives no row; failed lookups are counted per chunk in the
     lake's outages. The day is published once every chunk has been asked for. A landing that broke
     off resumes with the same ids, and asks only for the chunks that never arrived. Landing a
-    finished day again replaces it.
+    finished day again replaces it. The work follows the responses, however far apart their ids.
     """
     log = FetchLog.open(lake, day)
-    is_resumed = log.count_starts() > 0
-    ids = _announced_ids(lake, day) if is_resumed else _announce(lake, source.id_range(day), day)
-    start, arrived = log.begin(), log.arrivals()
-    n_arrived = arrived.count() if is_resumed else 0
-    for number, wave in enumerate(source.fetch_items(ids, arrived)):
-        n_arrived += log.store(start, number, *_arrivals_and_items(wave, ids, day))
+    if log.count_starts():
+        lake.manifests(HN_SOURCE).finish_pending_swap()
+        ids = _announced_ids(lake, day)
+        waiting = log.arrivals().subtracted_from(0, ids.total_chunks - 1)
+    else:
+        ids = _announce(lake, source.id_range(day), day)
+        waiting = IntervalSet.of(lake.spark, [(0, ids.total_chunks - 1)])
+    start, n_arrived = log.begin(), ids.total_chunks - waiting.count()
+    for number, wave in enumerate(source.fetch_items(ids, waiting)):
+        log.store(start, number, wave.chunks, *_items_and_outages(wave, ids, day))
+        n_arrived += wave.chunks.count()
     if n_arrived < ids.total_chunks:
         raise IncompleteBatchError(
             f"only {n_arrived} of {ids.total_chunks} chunks arrived for {day}"
         )
-    writes = {lake.raw(HN_SOURCE): log.items(), lake.outages: log.arrivals().where("n_failed > 0")}
-    run_day, partition = {"run_day": F.lit(day)}, [day_folder(day)]
-    jobs = [
-        partial(table.replace, rows.withColumns(run_day), partition, regroup=False)
-        for table, rows in writes.items()
-    ]
-    landed, _ = side_by_side(lake.spark, jobs)
+    log.hand_over(lake, day)
     publish(lake, HN_SOURCE, day)
     log.close()
-    return landed.rows
+    return log.count_items()
 
 
 def resume_hn_day(lake: Lake, source: ItemSource, day: dt.date) -> None:
@@ -82,22 +80,21 @@ def fetched_chunks(lake: Lake, day: dt.date) -> DataFrame:
     sizes = read_published(lake, HN_SOURCE, day).groupBy("chunk_index").count()
     chunks = _announced_ids(lake, day).chunks(lake.spark)
     return (
-        chunks.join(FetchLog.latest(lake, day).arrivals(), "chunk_index", "left")
+        FetchLog.latest(lake, day)
+        .arrivals()
+        .locate(chunks, "chunk_index")
         .join(sizes, "chunk_index", "left")
         .selectExpr(*chunks.columns, "start AS last_start", "coalesce(count, 0) AS n_items")
     )
 
 
-def _arrivals_and_items(wave: Fetch, ids: IdRange, day: dt.date) -> tuple[DataFrame, DataFrame]:
-    """A wave's whole chunks with their failed lookups, and the wanted items of only those."""
-    answers = wave.responses.withColumns(
-        {"run_day": F.lit(day), "chunk_index": ids.chunk_index(F.col("item_id"))}
-    )
+def _items_and_outages(wave: Fetch, ids: IdRange, day: dt.date) -> tuple[DataFrame, DataFrame]:
+    """The wanted items and the failed lookups of only those chunks that a wave got in full."""
+    place = {"run_day": F.lit(day), "chunk_index": ids.chunk_index(F.col("item_id"))}
+    answers = wave.chunks.restrict(wave.responses.withColumns(place), "chunk_index")
     failed = answers.where("http_status IS DISTINCT FROM 200")
-    outages = failed.groupBy("chunk_index").agg(F.count("*").alias("n_failed"))
-    arrivals = wave.chunks.join(outages, "chunk_index", "left").fillna({"n_failed": 0})
     records = answers.where("http_status = 200").withColumnRenamed("body", "record")
-    return arrivals, wanted_records(records).join(wave.chunks, "chunk_index", "left_semi")
+    return wanted_records(records), failed.groupBy(*place).agg(F.count("*").alias("n_failed"))
 
 
 def _announce(lake: Lake, ids: IdRange, day: dt.date) -> IdRange:

@@ -16,8 +16,13 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterlake.operators.keyed import union_all
-from chatterlake.sources.scratch import materialize, materialize_counted
+from chatterlake.model import ddl
+from chatterlake.sources.location import Location
+from chatterlake.sources.scratch import discard, materialize_measured, scratch_folder
+from chatterlake.sources.table import Table
+
+_ANSWER = {"http_status": "int", "body": "string"}
+_PLANNED, _ANSWERED = "_PLANNED", "_ANSWERED"
 
 # Takes a request row and a timeout; gives the status and the body, each None if there is none.
 Transport = Callable[[Mapping[str, Any], float], tuple[int | None, str | None]]
@@ -47,13 +52,38 @@ class HttpClient:
     transport: Transport = http_get
     requests_per_task: int = 10_000
 
-    def get(self, requests: DataFrame) -> DataFrame:
+    def get(self, requests: DataFrame, journal: Location | None = None) -> DataFrame:
         """Add ``http_status`` and ``body`` to rows that have a ``url``.
 
-        The answers are written down before they are returned, so that no later action or lost
-        executor asks again and hears something else. Many requests go out in several such waves,
-        so a task that fails repeats only about ``requests_per_task`` of them.
+        The requests are filed by wave, and each wave reads only its own. Its answers are written
+        down and marked before the next begins, so that no later action or lost executor asks again
+        and hears something else, and a failed task repeats only about ``requests_per_task``.
+
+        Given a ``journal`` folder, the marks outlast the application: the same requests then go on
+        after their last answered wave. Answers there never expire, so give each run its own.
         """
+        digest = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20, 0)"))
+        requests, found = materialize_measured(requests, "requests", n=F.count("*"), digest=digest)
+        n_waves = math.ceil(found["n"] / (self.tasks * self.requests_per_task))
+        journal = journal or scratch_folder(requests.sparkSession, "lookups")
+        folder = journal / f"{found['n']}-in-{n_waves}-{int(found['digest'] or 0) % 2**64:016x}"
+
+        columns = {**dict(requests.dtypes), "wave": "bigint"}
+        planned = Table(folder / "requests", columns, ["wave"])
+        answers = Table(folder / "answers", {**columns, **_ANSWER}, ["wave"])
+        dealt = requests.withColumn("wave", F.pmod(F.xxhash64("url"), F.lit(n_waves)))
+        if n_waves > 1 and not (folder / _PLANNED).exists():
+            planned.replace(dealt)
+            (folder / _PLANNED).touch()
+        for wave in (f"wave={number}" for number in range(n_waves)):
+            if not answers.is_marked(wave, _ANSWERED):
+                own = planned.read([wave]) if n_waves > 1 else dealt
+                answers.replace(self._ask(own), [wave], regroup=False)
+                answers.mark([wave], _ANSWERED)
+        discard(requests)
+        return answers.read().drop("wave")
+
+    def _ask(self, requests: DataFrame) -> DataFrame:
         transport, threads, timeout = self.transport, self.threads, self.timeout
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,9 +94,5 @@ class HttpClient:
                     bodies = pa.array([body for _, body in answers], pa.string())
                     yield batch.append_column("http_status", statuses).append_column("body", bodies)
 
-        schema = f"{requests.schema.toDDL()}, http_status int, body string"
-        requests, n_requests = materialize_counted(requests, "requests")
-        n_waves = math.ceil(n_requests / (self.tasks * self.requests_per_task)) or 1
-        wave = F.pmod(F.xxhash64("url"), F.lit(n_waves))
-        waves = (requests.where(wave == n).repartition(self.tasks, "url") for n in range(n_waves))
-        return union_all(materialize(own.mapInArrow(answer, schema), "responses") for own in waves)
+        schema = f"{requests.schema.toDDL()}, {ddl(_ANSWER)}"
+        return requests.repartition(self.tasks, "url").mapInArrow(answer, schema)

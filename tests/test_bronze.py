@@ -9,9 +9,10 @@ from chatterlake.bronze import batches, hn
 from chatterlake.bronze.fetch_log import FetchLog
 from chatterlake.bronze.publish import IncompleteBatchError
 from chatterlake.model import HN_SOURCE
+from chatterlake.operators.intervals import IntervalSet
 from chatterlake.sources.hn_responses import IdRange, RecordedItems
 from chatterlake.sources.table import Table
-from tests.support import DAY, MIDNIGHT, bag, days_ago, files_under, item, table
+from tests.support import DAY, MIDNIGHT, bag, days_ago, files_under, item, stops_at_move, table
 
 
 def recorded(spark, times):
@@ -62,9 +63,14 @@ def test_a_day_that_becomes_empty_is_still_complete(spark, lake):
 def breaking_off(source, chunk_index):
     """A source that gives answers for a chunk, but never gets to its end."""
     fetch_items = source.fetch_items
-    source.fetch_items = lambda ids, arrived: (
-        replace(wave, chunks=wave.chunks.where(f"chunk_index != {chunk_index}"))
-        for wave in fetch_items(ids, arrived)
+
+    def without_the_chunk(chunks):
+        below = chunks.rows.selectExpr("first", f"least(last, {chunk_index - 1}) AS last")
+        above = chunks.rows.selectExpr(f"greatest(first, {chunk_index + 1})", "last")
+        return IntervalSet(below.union(above).where("first <= last"))
+
+    source.fetch_items = lambda ids, chunks: (
+        replace(wave, chunks=without_the_chunk(wave.chunks)) for wave in fetch_items(ids, chunks)
     )
     return source
 
@@ -82,6 +88,32 @@ def test_a_resumed_day_keeps_its_range_and_its_arrived_chunks(spark, lake):
     )
 
 
+def test_the_log_follows_the_data_and_not_the_span_of_ids(spark, lake):
+    times = {1: MIDNIGHT - 1, 2: MIDNIGHT, 5500: MIDNIGHT, 10**9: None, 10**15: MIDNIGHT}
+    with pytest.raises(IncompleteBatchError, match=f"{10**12 - 1} of {10**12} chunks"):
+        hn.land_hn_day(lake, breaking_off(recorded(spark, times), 5), DAY)
+    assert hn.land_hn_day(lake, recorded(spark, times), DAY) == 3
+    log = FetchLog.latest(lake, DAY)
+    assert bag(log.arrivals().rows.drop("wave")) == bag([(0, 4, 1), (5, 5, 2), (6, 10**12 - 1, 1)])
+    assert bag(hn.read_hn_items(lake, DAY).select("id")) == bag(zip([2, 5500, 10**15]))
+    assert bag(lake.outages.read().select("chunk_index")) == bag([(10**6 - 1,)])
+    assert not files_under(log.folder / "items")
+
+
+@pytest.mark.parametrize("move", [7, 15, None])
+def test_a_stop_while_the_log_is_handed_over_loses_nothing(spark, lake, monkeypatch, move):
+    hn.land_hn_day(lake, recorded(spark, {7: MIDNIGHT}), DAY)
+    source = recorded(spark, {1: MIDNIGHT, 1500: MIDNIGHT})
+    if move is None:
+        with monkeypatch.context() as unfinished:
+            unfinished.setattr(FetchLog, "close", lambda log: None)
+            hn.land_hn_day(lake, source, DAY)
+    else:
+        assert stops_at_move(move, lambda: hn.land_hn_day(lake, source, DAY))
+    assert hn.land_hn_day(lake, recorded(spark, {}), DAY) == 2
+    assert bag(hn.read_hn_items(lake, DAY).select("id")) == bag(zip([1, 1500]))
+
+
 def test_a_half_stored_wave_has_not_arrived(spark, lake, monkeypatch):
     def fail(*args):
         raise OSError("power cut")
@@ -90,7 +122,7 @@ def test_a_half_stored_wave_has_not_arrived(spark, lake, monkeypatch):
     with monkeypatch.context() as broken, pytest.raises(OSError, match="power cut"):
         broken.setattr(Table, "mark", fail)
         hn.land_hn_day(lake, source, DAY)
-    assert FetchLog.open(lake, DAY).arrivals().isEmpty()
+    assert FetchLog.open(lake, DAY).arrivals().count() == 0
     assert hn.land_hn_day(lake, source, DAY) == 2
 
 

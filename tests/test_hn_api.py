@@ -100,6 +100,33 @@ def test_concurrency_is_bounded_and_answers_are_kept(spark):
     assert bag(responses) == bag(responses)
 
 
+def test_each_wave_reads_only_its_requests_and_a_restart_repeats_none(spark, lake, monkeypatch):
+    def client(answer):
+        return HttpClient(tasks=2, requests_per_task=10, transport=lambda *_: (200, answer))
+
+    files_read, ask = [], HttpClient._ask
+
+    def die_at_the_third_wave(self, requests):
+        files_read.append(requests.inputFiles())
+        if len(files_read) == 3:
+            raise OSError("power cut")
+        return ask(self, requests)
+
+    monkeypatch.setattr(HttpClient, "_ask", die_at_the_third_wave)
+    requests, journal = spark.range(80).selectExpr("string(id) AS url"), lake.lookups("run=1")
+    with pytest.raises(OSError, match="power cut"):
+        client("first").get(requests, journal)
+    answers = client("second").get(requests.repartition(3), journal)
+
+    waves = [bag(spark.read.parquet(*files)) for files in files_read]
+    assert len(waves) == 5 and waves[2] == waves[3]
+    assert bag(answers.where("body = 'first'").select("url")) == waves[0] + waves[1]
+    assert bag(answers.where("body = 'second'").select("url")) == waves[3] + waves[4]
+    assert bag(answers.select("url")) == bag(requests)
+    others = client("third").get(requests.where("url = '7'"), journal)
+    assert bag(others) == bag([("7", 200, "third")])
+
+
 @pytest.mark.parametrize(
     ("error", "status"),
     [
