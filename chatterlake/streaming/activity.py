@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatterlake.functions.numbers import floor_div
+from chatterlake.functions.times import SECONDS_PER_DAY
 from chatterlake.operators.lookup import lookup
 from chatterlake.operators.spans import merge_spans
 from chatterlake.silver import hn
 from chatterlake.sources.lake import Lake
 from chatterlake.sources.table import Table
-from chatterlake.streaming.job import Batch, StreamJob, first_arrivals
+from chatterlake.streaming.job import Batch, StreamJob, first_arrivals, noting_new_keys
 
 _SESSION = {"by_user": "string", "first": "bigint", "last": "bigint", "n": "bigint"}
+_ITEM = {"id": "bigint", "time": "bigint", "by_user": "string", "parent": "bigint"}
+_FILING = {"period": "bigint", "epoch": "bigint"}
 _MATCH = {
     "reply_id": "bigint",
     "parent_id": "bigint",
@@ -20,10 +24,18 @@ _MATCH = {
 }
 
 
-def _within_reach(batch: Batch, first: str, last: str, seconds: int) -> str:
-    """A filter on older rows that can be near the batch in time. It lets Parquet skip the rest."""
+def _by_day(rows: DataFrame, time: str) -> DataFrame:
+    """File rows under the day of a time, as their ``period``."""
+    return rows.withColumn("period", floor_div(F.col(time), SECONDS_PER_DAY))
+
+
+def _within_reach(batch: Batch, table: Table, first: str, last: str, seconds: int) -> DataFrame:
+    """The older rows that can be near the batch in time. They are filed by the day of ``last``."""
     earliest, latest = batch.rows.agg(F.min("time"), F.max("time")).first()
-    return f"{last} >= {earliest - seconds} AND {first} <= {latest + seconds}"
+    low, high = earliest - seconds, latest + seconds
+    last_day = high // SECONDS_PER_DAY if first == last else None
+    near = batch.earlier(table, low // SECONDS_PER_DAY, last_day)
+    return near.where(f"{last} >= {low} AND {first} <= {high}").drop("period")
 
 
 class AuthorSessions(StreamJob):
@@ -39,23 +51,24 @@ class AuthorSessions(StreamJob):
     def __init__(self, lake: Lake, max_gap: int = 1800) -> None:
         super().__init__(lake)
         self.max_gap = max_gap
-        columns = {**_SESSION, "sign": "bigint", "epoch": "bigint"}
-        self.revisions = Table(self.folder / "revisions", columns, ["epoch"])
+        columns = {**_SESSION, "sign": "bigint", **_FILING}
+        self.revisions = Table(self.folder / "revisions", columns, list(_FILING))
 
     def changes(self, items: DataFrame) -> DataFrame:
-        valid = hn.valid_items(items, "by_user", "time")
-        posts = first_arrivals(valid, hn.ITEM_KEY, "seq")
+        return noting_new_keys(hn.valid_items(items, "by_user", "time"), hn.ITEM_KEY)
+
+    def settle(self, changes: DataFrame) -> DataFrame:
+        posts = first_arrivals(changes, hn.ITEM_KEY, "seq")
         return posts.where(F.col("by_user") != "").select("by_user", "time")
 
     def apply(self, batch: Batch) -> None:
         posts = batch.rows.selectExpr("by_user", "time AS first", "time AS last", "1L AS n")
-        is_near = _within_reach(batch, "first", "last", self.max_gap)
-        near = batch.earlier(self.revisions).where(is_near)
+        near = _within_reach(batch, self.revisions, "first", "last", self.max_gap)
         authors = posts.select("by_user").distinct()
         old = _net(near.join(authors, "by_user", "left_semi")).drop("sign")
         new = merge_spans(posts.unionByName(old), "by_user", self.max_gap)
         signed = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
-        batch.write(self.revisions, _net(signed))
+        batch.write(self.revisions, _by_day(_net(signed), "last"))
 
     def result(self) -> DataFrame:
         return _net(self.revisions.read()).selectExpr(
@@ -81,16 +94,21 @@ class QuickReplies(StreamJob):
     def __init__(self, lake: Lake, max_delay: int = 3600) -> None:
         super().__init__(lake)
         self.max_delay = max_delay
+        self.items = Table(self.folder / "items", _ITEM | _FILING, list(_FILING))
         self.matches = Table(self.folder / "matches", {**_MATCH, "epoch": "bigint"}, ["epoch"])
 
     def changes(self, items: DataFrame) -> DataFrame:
         answered = F.expr("IF(type = 'comment' AND parent != id, parent, NULL) AS parent")
         narrow = items.dropna(subset="id").select("id", "seq", "time", "by_user", answered)
-        return first_arrivals(narrow, ["id"], "seq").dropna(subset="time").drop("seq")
+        return noting_new_keys(narrow, ["id"])
+
+    def settle(self, changes: DataFrame) -> DataFrame:
+        return first_arrivals(changes, ["id"], "seq").dropna(subset="time").drop("seq")
 
     def apply(self, batch: Batch) -> None:
         new = batch.rows
-        old = batch.earlier().where(_within_reach(batch, "time", "time", self.max_delay))
+        batch.write(self.items, _by_day(new, "time"))
+        old = _within_reach(batch, self.items, "time", "time", self.max_delay)
         of_new_replies = self._match(new, new.unionByName(old))
         batch.write(self.matches, of_new_replies.unionByName(self._match(old, new)))
 

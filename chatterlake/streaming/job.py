@@ -14,6 +14,11 @@ from chatterlake.session import prefer
 from chatterlake.sources.lake import Lake
 from chatterlake.sources.table import Table, Written
 
+# The local property by which tasks know the number of their micro-batch.
+EPOCH_PROPERTY = "chatterlake.epoch"
+
+IS_NEW = "_is_new"
+
 # No job drops late rows, so state is never evicted and belongs on disk rather than on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -21,17 +26,25 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def noting_new_keys(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows, and a note for each key from the micro-batch that first has it.
+
+    The state is just the set of keys. :func:`first_arrivals` makes sense of a micro-batch of this.
+    """
+    notes = stream.select(*keys).dropDuplicates().withColumn(IS_NEW, F.lit(True))
+    return stream.unionByName(notes, allowMissingColumns=True)
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Each key's row with the lowest ``order``, emitted only by the batch that first has the key.
+def first_arrivals(noted: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """The row with the lowest ``order`` of each key that is new in a micro-batch.
 
-    ``dropDuplicates`` would keep an arbitrary row of that batch. In a stream, the current
-    timestamp is that of the micro-batch, so a key is new if all its rows carry the same one.
+    ``dropDuplicates`` on whole rows would keep an arbitrary one of that batch.
     """
-    stamped = stream.withColumn("_batch", F.current_timestamp())
-    is_new = (F.min("_batch") == F.max("_batch")).alias("_is_new")
-    return first_per_key(stamped, keys, order, is_new).where("_is_new").select(*stream.columns)
+    firsts = first_per_key(noted, keys, order, F.max(IS_NEW).alias("_has_note"))
+    return firsts.where("_has_note").select(*noted.columns).drop(IS_NEW)
 
 
 @dataclass(frozen=True)
@@ -52,9 +65,16 @@ class Batch:
         """The rows of this batch."""
         return self.log.read([self.partition])
 
-    def earlier(self, table: Table | None = None) -> DataFrame:
-        """What earlier batches put in the log, or in another table partitioned by epoch."""
-        return (table or self.log).read().where(F.col("epoch") < self.epoch)
+    def earlier(self, table: Table, low: int, high: int | None = None) -> DataFrame:
+        """What earlier batches put in the periods from ``low`` to ``high`` of a table.
+
+        The table is partitioned by an integer ``period`` and then by epoch. No other period's
+        epochs are even listed.
+        """
+        table.finish_pending_swap()
+        periods = {int(name.partition("=")[2]): name for name in table.location.glob("period=*")}
+        wanted = [name for at, name in periods.items() if low <= at and (high is None or at <= high)]
+        return table.read(wanted).where(F.col("epoch") < self.epoch)
 
     def write(self, table: Table, rows: DataFrame) -> Written:
         """Store this batch's part of a table, over what an interrupted try may have left."""
@@ -79,6 +99,10 @@ class StreamJob(ABC):
     def changes(self, *streams: DataFrame) -> DataFrame:
         """The stream of rows that :meth:`apply` needs."""
 
+    def settle(self, changes: DataFrame) -> DataFrame:
+        """Reduce one micro-batch of changes, in a single pass over it, to what is logged."""
+        return changes
+
     @abstractmethod
     def apply(self, batch: Batch) -> None:
         """Fold a non-empty batch of changes into the job's tables."""
@@ -89,12 +113,16 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume the job. Without a ``trigger`` it ends once it has caught up."""
-        prefer(self.lake.spark, _STATE_SETTINGS)
+        # Spark would otherwise check the files of a micro-batch with one task for each.
+        listing = {_LISTING_TASKS: str(self.lake.spark.sparkContext.defaultParallelism)}
+        prefer(self.lake.spark, _STATE_SETTINGS | listing)
         changes = self.changes(*streams)
-        log = Table(self.folder / "log", {**dict(changes.dtypes), "epoch": "bigint"}, ["epoch"])
 
         def process(rows: DataFrame, epoch: int) -> None:
-            if size := log.replace(rows.withColumn("epoch", F.lit(epoch)), regroup=False).rows:
+            self.lake.spark.sparkContext.setLocalProperty(EPOCH_PROPERTY, str(epoch))
+            settled = self.settle(rows).withColumn("epoch", F.lit(epoch).cast("bigint"))
+            log = Table(self.folder / "log", dict(settled.dtypes), ["epoch"])
+            if size := log.replace(settled, regroup=False).rows:
                 self.apply(Batch(log, epoch, size))
 
         return (

@@ -1,22 +1,31 @@
 """Streams of chunk deliveries: landing their records, and noticing complete batches."""
 
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from chatterlake.bronze.hn import wanted_records
 from chatterlake.functions.records import json_record_texts, json_records
 from chatterlake.functions.times import day_path
 from chatterlake.model import CHUNK_DELIVERY, CHUNK_KEY, HN_SOURCE
-from chatterlake.operators.keyed import last_per_key
+from chatterlake.operators.keyed import unseen
 from chatterlake.operators.lookup import lookup
 from chatterlake.operators.ranking import running_total
 from chatterlake.sources.hn_responses import item_fields
 from chatterlake.sources.lake import Lake
 from chatterlake.sources.table import RecordTable, Table
-from chatterlake.streaming.job import Batch, StreamJob, first_arrivals
-
-# A delivery may be logged by several epochs; these tell its copies apart.
-_COPY = [*CHUNK_KEY, "delivery_id", "epoch"]
+from chatterlake.streaming.job import (
+    EPOCH_PROPERTY,
+    IS_NEW,
+    Batch,
+    StreamJob,
+    first_arrivals,
+    noting_new_keys,
+)
 
 _LANDED = {
     "batch_id": "bigint",
@@ -25,16 +34,8 @@ _LANDED = {
     "epoch": "bigint",
 }
 
-# Which deliveries stand, filed under the time ``stamp`` of the micro-batch that brought them.
-_LEDGER = {
-    "batch_id": "bigint",
-    "chunk_index": "bigint",
-    "delivery_id": "bigint",
-    "run_day": "date",
-    "stands": "boolean",
-    "epoch": "bigint",
-    "stamp": "bigint",
-}
+# A chunk's whole state: its standing delivery, and the partition that holds its records.
+_STANDING = "delivery_id bigint, partition string"
 
 _SIGNAL = {
     "batch_id": "bigint",
@@ -52,7 +53,8 @@ class ChunkLanding(StreamJob):
 
     Within a day, records are filed by the epoch that brought them. A redelivery thus rewrites
     only the part of the day that holds the older delivery. The stream's state tells which part
-    that is, so a micro-batch reads nothing else of the past.
+    that is, so a micro-batch reads nothing else of the past. It is one value per chunk, however
+    often that is delivered, and no clock has a say in it.
     """
 
     name = "chunk_landing"
@@ -60,73 +62,66 @@ class ChunkLanding(StreamJob):
     def __init__(self, lake: Lake) -> None:
         super().__init__(lake)
         self.landed = RecordTable(lake.root / "bronze/hn_chunks", _LANDED, ["run_day", "epoch"])
-        self.ledger = Table(self.folder / "ledger", _LEDGER, ["stamp"])
         self.unreadable = Table(
             lake.root / "quarantine/hn_chunks", {**CHUNK_DELIVERY, "epoch": "bigint"}, ["epoch"]
         )
 
     def changes(self, deliveries: DataFrame) -> DataFrame:
-        """The parsed deliveries, and for each of their chunks the ``history`` kept as state."""
-        stamp = F.unix_millis(F.current_timestamp())
+        """The parsed deliveries, and a row without ``is_readable`` for each that now stands."""
         own, body = deliveries.where(F.col("source") == HN_SOURCE), F.col("body")
         parsed = (
             own.withColumn("records", json_record_texts(body))
             .withColumn("is_readable", F.isnotnull("records"))
             .withColumn("body", F.expr("IF(is_readable, NULL, body)"))
         )
-        histories = (
-            own.withColumns({"records": json_records(body), "age": -stamp})
-            .where(F.isnotnull("records"))
-            .groupBy(*CHUNK_KEY)
-            .agg(F.collect_set(F.struct("delivery_id", "age", "run_day")).alias("history"))
-        )
-        return parsed.unionByName(histories, allowMissingColumns=True).withColumn("stamp", stamp)
+        readable = own.withColumn("records", json_records(body)).where(F.isnotnull("records"))
+        return parsed.unionByName(_promotions(readable), allowMissingColumns=True)
 
     def apply(self, batch: Batch) -> None:
         batch.write(self.unreadable, batch.rows.where("NOT is_readable"))
-        touched = self.ledger.append(_replacements(batch.rows)).partitions
-        entries = (
-            self.ledger.read(touched)
-            .groupBy(*CHUNK_KEY, "delivery_id", "run_day")
-            .agg(
-                F.every("stands").alias("stands"),
-                (F.max("epoch") == batch.epoch).alias("has_changed"),
-                F.min("epoch").alias("epoch"),
-            )
+        promoted = batch.rows.where(F.isnull("is_readable"))
+        chunks = (
+            batch.rows.where("is_readable")
+            .join(promoted, [*CHUNK_KEY, "delivery_id"], "left_semi")
+            .dropDuplicates([*CHUNK_KEY, "delivery_id"])
         )
-        partition = F.concat(day_path(F.col("run_day")), F.lit("/epoch="), "epoch")
-        (partitions,) = entries.where("has_changed").agg(F.collect_set(partition)).first()
-        logged = batch.log.read(path.rpartition("/")[2] for path in partitions)
-        affected = logged.where(F.col("is_readable") & partition.isin(partitions))
-        chunks = _newest(affected, "records").join(entries.where("stands"), _COPY, "left_semi")
         records = chunks.select("*", F.posexplode("records").alias("array_index", "record"))
-        self.landed.replace(wanted_records(records), partitions)
+        columns = [*_LANDED, "run_day", "record"]
+        (outdated,) = promoted.agg(F.collect_set("outdated")).first()
+        self.landed.finish_pending_swap()
+        others = unseen(self.landed.read_verbatim(outdated), promoted, CHUNK_KEY).select(*columns)
+        self.landed.replace(wanted_records(records).select(*columns).union(others), outdated)
 
     def result(self) -> DataFrame:
         landed = self.landed.read()
         return landed.select(*CHUNK_KEY, "array_index", "run_day", *item_fields(F.col("record")))
 
 
-def _replacements(changes: DataFrame) -> DataFrame:
-    """Ledger rows for the deliveries that now stand, and for those that they replace."""
-    history, stamp = F.col("history"), F.col("stamp")
-    newest = F.array_max(history)
-    replaced = F.array_max(F.filter(history, lambda entry: -entry["age"] != stamp))
-    both = F.explode(F.create_map(F.lit(True), newest, F.lit(False), replaced))
-    return (
-        changes.where(-newest["age"] == stamp)
-        .select(*CHUNK_KEY, "epoch", both.alias("stands", "entry"))
-        .dropna(subset="entry")
-        .selectExpr("*", "entry.*", "-entry.age AS stamp")
+def _promotions(readable: DataFrame) -> DataFrame:
+    """The deliveries that come to stand, each with the partition that is ``outdated`` by it."""
+    columns = [*CHUNK_KEY, "delivery_id", "outdated"]
+
+    # Nested, so that it is shipped by value and executors need not have this package.
+    def promote(
+        chunk: tuple[int, int], arrivals: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        newest, day = max(max(zip(each["delivery_id"].tolist(), each["day"])) for each in arrivals)
+        standing, outdated = state.get if state.exists else (None, None)
+        if standing is None or newest > standing:
+            epoch = TaskContext.get().getLocalProperty(EPOCH_PROPERTY)
+            state.update((newest, f"{day}/epoch={int(epoch)}"))
+            yield pd.DataFrame([(*chunk, newest, outdated)], columns=columns)
+
+    narrow = readable.select(*CHUNK_KEY, "delivery_id", day_path(F.col("run_day")).alias("day"))
+    return narrow.groupBy(*CHUNK_KEY).applyInPandasWithState(
+        promote,
+        "batch_id bigint, chunk_index bigint, delivery_id bigint, outdated string",
+        _STANDING,
+        "update",
+        GroupStateTimeout.NoTimeout,
     )
 
 
-def _newest(deliveries: DataFrame, *columns: str) -> DataFrame:
-    """Each chunk's newest delivery; of copies of it, the one that came first."""
-    narrow = deliveries.select(*CHUNK_KEY, "delivery_id", "run_day", "epoch", *columns)
-    return last_per_key(narrow, CHUNK_KEY, F.struct("delivery_id", -F.col("epoch")))
-
-
 class BatchCompletion(StreamJob):
     """Signals, once, the delivery that brings a batch to its announced number of chunks."""
 
@@ -141,8 +136,12 @@ class BatchCompletion(StreamJob):
         """The chunks that are new, and for each of their batches the ``count`` kept as state."""
         arrivals = deliveries.select(*CHUNK_KEY, "delivery_id", "arrived_at")
         totals = arrivals.dropDuplicates(list(CHUNK_KEY)).groupBy("batch_id").count()
-        firsts = first_arrivals(arrivals, CHUNK_KEY, "delivery_id")
-        return firsts.unionByName(totals, allowMissingColumns=True)
+        # A total has no chunk index, and so passes for the one new delivery of a chunk of its own.
+        totals = totals.withColumns({"delivery_id": F.lit(0), IS_NEW: F.lit(True)})
+        return noting_new_keys(arrivals, CHUNK_KEY).unionByName(totals, allowMissingColumns=True)
+
+    def settle(self, changes: DataFrame) -> DataFrame:
+        return first_arrivals(changes, CHUNK_KEY, "delivery_id")
 
     def apply(self, batch: Batch) -> None:
         arrivals = batch.rows.where(F.isnull("count")).drop("count")

@@ -12,7 +12,7 @@ from chatterlake.operators.ranking import top_k
 from chatterlake.silver import hn
 from chatterlake.sources.lake import Lake
 from chatterlake.sources.table import Table
-from chatterlake.streaming.job import Batch, StreamJob, first_arrivals
+from chatterlake.streaming.job import Batch, StreamJob, first_arrivals, noting_new_keys
 
 _TALLY = {
     "date": "date",
@@ -38,7 +38,10 @@ class ContentCounts(StreamJob):
         posts = hn.as_posts(items.where(hn.is_valid()), "seq")
         # The score only asks whether there is content, so the state need not hold it.
         blanked = posts.withColumn("content_text", F.when(F.isnotnull("content_text"), ""))
-        return first_arrivals(blanked, POST_KEY, "seq")
+        return noting_new_keys(blanked, POST_KEY)
+
+    def settle(self, changes: DataFrame) -> DataFrame:
+        return first_arrivals(changes, POST_KEY, "seq")
 
     def apply(self, batch: Batch) -> None:
         written = batch.write(self.tallies, content_tallies(batch.rows))

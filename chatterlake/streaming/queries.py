@@ -1,23 +1,38 @@
 """The streaming jobs, fed by replaying a snapshot folder."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chatterlake.sources.hn_api import recorded_profiles
-from chatterlake.sources.snapshot import Snapshot
+from chatterlake.sources.snapshot import SNAPSHOT_DAY, Snapshot
 from chatterlake.streaming.activity import AuthorSessions, QuickReplies
 from chatterlake.streaming.landing import BatchCompletion, ChunkLanding
+from chatterlake.streaming.live_lake import LiveLake
 from chatterlake.streaming.merging import HnNewUsers, PostsMerge, XUsersUpsert
 from chatterlake.streaming.metrics import ContentCounts, TopStories
-from chatterlake.streaming.replay import replay
+from chatterlake.streaming.replay import ChunkInbox, replay
 
 # Replaying copies a table, so jobs that do not look at these bulky columns go without them.
 _BULKY = ("text", "url", "body")
 
 
 def stream_bronze_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """Land HN chunks as they arrive, and give what stands at the end."""
+    """Land HN chunk files as they arrive, and give what stands at the end."""
+    snapshot = Snapshot(spark, folder)
+    job = ChunkLanding(snapshot.new_lake())
+    return replay(job, snapshot["landed_chunks"], order="delivery_id", via=ChunkInbox)
+
+
+def stream_chunks_to_gold(
+    spark: SparkSession, folder: str, day: dt.date = SNAPSHOT_DAY
+) -> DataFrame:
+    """Run the stored lake from arriving chunk files, and list its served tables and post counts."""
     snapshot = Snapshot(spark, folder)
-    return replay(ChunkLanding(snapshot.new_lake()), snapshot["landed_chunks"], order="delivery_id")
+    lake = snapshot.new_lake(posts=True, users=True)
+    profiles = recorded_profiles(snapshot["hn_profiles"])
+    job = LiveLake(lake, lambda: snapshot["batch_manifests"], profiles, day)
+    return replay(job, snapshot["landed_chunks"], order="delivery_id", via=ChunkInbox)
 
 
 def stream_batch_completion(spark: SparkSession, folder: str) -> DataFrame:
