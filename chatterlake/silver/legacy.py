@@ -1,12 +1,11 @@
 """Taking over a lake that single-machine jobs wrote, with times as text and drifting types."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterlake.model import POST, POST_KEY, USER, USER_KEY
+from chatterlake.model import POST, USER, USER_KEY
 from chatterlake.session import side_by_side
 from chatterlake.sources.lake import Lake
 from chatterlake.sources.location import Location
@@ -33,16 +32,18 @@ def import_lake(old_root: str, lake: Lake) -> dict[str, int]:
     posts = read_mixed(old / "posts", {**POST, **_DAY_FOLDERS}, list(_DAY_FOLDERS))
     posts = posts.withColumn("run_day", F.make_date(*_DAY_FOLDERS))
     users = read_mixed(old / "users", USER, ["platform"])
+    lake.posts.finish_pending_swap()
+    lake.users.finish_pending_swap()
     imports = {
-        "posts": partial(_add_missing, lake.posts, posts, POST_KEY),
-        "users": partial(_add_missing, lake.users, users, USER_KEY),
+        "posts": partial(_add_missing, lake.posts, posts, lake.posts.taken_keys()),
+        "users": partial(_add_missing, lake.users, users, lake.users.read().select(*USER_KEY)),
     }
     return dict(zip(imports, side_by_side(lake.spark, imports.values())))
 
 
-def _add_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> int:
+def _add_missing(table: Table, rows: DataFrame, taken: DataFrame) -> int:
     """Null counts as a key here. Into a new table, the rows pass without any shuffle."""
-    stored = table.read().select(*[F.col(key).alias(f"stored_{key}") for key in keys])
-    same_key = [F.col(key).eqNullSafe(F.col(f"stored_{key}")) for key in keys]
+    stored = taken.toDF(*[f"stored_{key}" for key in taken.columns])
+    same_key = [F.col(key).eqNullSafe(F.col(f"stored_{key}")) for key in taken.columns]
     missing = rows.join(stored, same_key, "left_anti")
     return table.append(missing, regroup=table.location.exists()).rows

@@ -2,69 +2,113 @@
 
 Writers that infer types file by file turn a partly null integer column into doubles, and leave a
 column of nulls untyped or out. Spark scans with one schema, so the files are sorted by the schema
-in their footers, and each kind gets a scan of its own.
+in their footers, and each kind gets a scan of its own. Tasks list the files and read the footers,
+in one query however many there are.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
-from functools import partial
-from itertools import chain
+from collections.abc import Collection, Iterator, Sequence
+from urllib.parse import unquote
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_type
 
 from chatterlake.functions.numbers import to_bigint
 from chatterlake.model import Columns, ddl
 from chatterlake.operators.keyed import union_all
-from chatterlake.session import side_by_side
 from chatterlake.sources.location import Location
-from chatterlake.sources.table import literal_rows
+from chatterlake.sources.scratch import discard, materialize
+from chatterlake.sources.table import STRICT, literal_rows
 
-_STRICT = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+# The types as which Spark reads unsigned integers.
+_UNSIGNED = {"uint8": "smallint", "uint16": "int", "uint32": "bigint", "uint64": "decimal(20,0)"}
 
 
 def read_mixed(table: Location, columns: Columns, partition_by: Sequence[str]) -> DataFrame:
     """All rows of a partitioned table with the declared ``columns``, partition values included.
 
     An absent column is null. Doubles become integers, or null beyond 64 bits; text that does not
-    spell a value of its type becomes null. An unreadable file is an error, whatever the session
-    is set to ignore. A table that does not exist is empty.
+    spell a value of its type becomes null. A folder like ``platform=`` holds the empty text. An
+    unreadable file is an error, whatever the session is set to ignore. A table that does not exist
+    is empty.
     """
-    spark = table.spark
+    spark, in_path = table.spark, ddl({name: columns[name] for name in partition_by})
     folders = table.glob("/".join(f"{name}=*" for name in partition_by))
-    found = side_by_side(spark, [partial(_schemas, table / folder) for folder in folders])
-    in_path = {name: columns[name] for name in partition_by}
-    paths_by_schema = defaultdict(list)
-    for place, schema in chain.from_iterable(found):
-        in_file = {f.name: f.dataType.simpleString() for f in schema if f.name in columns}
-        paths_by_schema[ddl(dict(sorted(in_file.items())) | in_path)].append(place.pattern)
-
-    def scan(schema: str, paths: list[str]) -> DataFrame:
-        reader = spark.read.schema(schema).options(basePath=table.uri, **_STRICT)
-        stored = reader.parquet(*paths)
+    alike = defaultdict(list)
+    for folder, path, schema in _schemas(table, folders, columns.keys() - set(partition_by)):
+        # Spark refuses to discover an empty partition value, so such a folder is read apart.
+        alike[schema, folder if "=/" in f"{folder}/" else None].append((table / path).pattern)
+
+    def scan(schema: str, folder: str | None, paths: list[str]) -> DataFrame:
+        reader = spark.read.schema(f"{schema}{in_path}").options(**STRICT)
+        if folder is None:
+            stored = reader.option("basePath", table.uri).parquet(*paths)
+        else:
+            values = (F.lit(unquote(part.partition("=")[2])) for part in folder.split("/"))
+            stored = reader.parquet(*paths, recursiveFileLookup=True)
+            stored = stored.withColumns(dict(zip(partition_by, values)))
         types = dict(stored.dtypes)
         return stored.select(*[_typed(name, types.get(name), to) for name, to in columns.items()])
 
-    scans = [scan(schema, paths) for schema, paths in paths_by_schema.items()]
+    scans = [scan(*kind, paths) for kind, paths in alike.items()]
     return union_all(scans) if scans else literal_rows(spark, [], columns)
 
 
-def _schemas(folder: Location) -> list[tuple[Location, StructType]]:
-    """A folder's one schema, or each file's if they have none in common.
-
-    An unreadable file also spoils the common schema, and then raises on its own.
-    """
-    try:
-        return [(folder, _schema(folder))]
-    except (PySparkException, Py4JJavaError):
-        return [(folder / name, _schema(folder / name)) for name in folder.glob("[!_.]*")]
-
-
-def _schema(place: Location) -> StructType:
-    return place.spark.read.options(mergeSchema=True, **_STRICT).parquet(place.pattern).schema
+def _schemas(table: Location, folders: Sequence[str], names: Collection[str]) -> list[tuple]:
+    """Folder, path and schema: once for a folder whose files agree, and else for each file."""
+    if not folders:
+        return []
+    footers = materialize(_footers(table, folders, names), "footers")
+    kinds = footers.groupBy("folder").agg(F.expr("min(schema) = max(schema) AS is_uniform"))
+    path = F.expr("IF(is_uniform, folder, folder || '/' || file)")
+    found = footers.join(kinds, "folder").select("folder", path, "schema").distinct().collect()
+    discard(footers)
+    return sorted(found)
+
+
+def _footers(table: Location, folders: Sequence[str], names: Collection[str]) -> DataFrame:
+    """Each ``file`` of each ``folder``, with the ``schema`` of its typed columns among ``names``."""
+    uri, unsigned, wanted = table.arrow_uri, _UNSIGNED, sorted(names)
+
+    # Nested, so that they are shipped by value and executors need not have this package.
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(uri)
+        for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
+            found = file_system.get_file_info(FileSelector(f"{root}/{folder}"))
+            if files := [each.base_name for each in found if each.base_name[0] not in "_."]:
+                yield pa.record_batch({"folder": [folder] * len(files), "file": files})
+
+    def describe(file_system: FileSystem, path: str) -> str:
+        try:
+            schema = pq.read_schema(path, filesystem=file_system)
+        except (OSError, pa.ArrowException) as error:
+            raise OSError(f"cannot read {path}: {error}") from error
+        types = {name: schema.field(name).type for name in wanted if name in schema.names}
+        return "".join(
+            f"`{name}` {unsigned.get(str(kind)) or from_arrow_type(kind).simpleString()}, "
+            for name, kind in types.items()
+            if not pa.types.is_null(kind)
+        )
+
+    def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            paths = ("/".join([root, row["folder"], row["file"]]) for row in batch.to_pylist())
+            schemas = [describe(file_system, path) for path in paths]
+            yield batch.append_column("schema", pa.array(schemas, pa.string()))
+
+    n_tasks = table.spark.sparkContext.defaultParallelism
+    return (
+        literal_rows(table.spark, [{"folder": name} for name in folders], {"folder": "string"})
+        .repartition(n_tasks, "folder")
+        .mapInArrow(list_files, "folder string, file string")
+        .repartition(n_tasks, "folder", "file")
+        .mapInArrow(read_footers, "folder string, file string, schema string")
+    )
 
 
 def _typed(name: str, stored_as: str | None, kind: str) -> Column:

@@ -9,6 +9,7 @@ import pytest
 from chatterlake.session import settings
 from chatterlake.silver.legacy import import_lake
 from chatterlake.silver.posts import hn_posts_written_on
+from chatterlake.sources.lake import Lake
 from chatterlake.sources.table import day_folder
 from tests.support import DAY, at, bag, days_ago, post, table
 
@@ -74,6 +75,32 @@ def test_values_survive_and_a_second_import_changes_nothing(spark, old, lake):
     assert content_of(old) == before
 
 
+def test_the_number_of_jobs_does_not_follow_the_files(spark, tmp_path):
+    def count_jobs(n_days):
+        old = tmp_path / f"old-{n_days}"
+        for day in range(n_days):
+            folder = old / "silver/posts" / day_folder(days_ago(day))
+            folder.mkdir(parents=True)
+            for name, score in {"a": 1, "b": 2.0, "c": 3}.items():
+                pq.write_table(pa.table({"post_id": [name], "score": [score]}), folder / name)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", str(old))
+        try:
+            assert import_lake(str(old), Lake(spark, f"{old}-new"))["posts"] == 3 * n_days
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(old)))
+
+    assert count_jobs(15) == count_jobs(1) > 0
+
+
+def test_an_empty_platform_stays_apart_from_a_null_one(tmp_path, lake):
+    for name, folder in {"ann": "platform=", "bob": "platform=__HIVE_DEFAULT_PARTITION__"}.items():
+        (tmp_path / "old/silver/users" / folder).mkdir(parents=True)
+        pq.write_table(pa.table({"username": [name]}), tmp_path / f"old/silver/users/{folder}/a")
+    assert [import_lake(str(tmp_path / "old"), lake)["users"] for _ in range(2)] == [2, 0]
+    assert bag(lake.users.read()["username", "platform"]) == bag([("ann", ""), ("bob", None)])
+
+
 # The broken files are made up for the test.
 @pytest.mark.parametrize("content", [b"", b"PAR1 and then cut off"])
 def test_an_unreadable_file_stops_the_import_before_any_write(spark, old, lake, content):
