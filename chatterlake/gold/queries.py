@@ -9,12 +9,14 @@ from chatterlake.functions.times import on_days
 from chatterlake.gold import export, metrics, rankings, tables
 from chatterlake.gold.tables import GOLD_TABLES, GoldTable
 from chatterlake.model import POST_KEY
-from chatterlake.operators.keyed import insert_missing
+from chatterlake.operators.keyed import insert_missing, union_all, unseen
 from chatterlake.silver import hn
 from chatterlake.silver.loading import load_raw
 from chatterlake.silver.posts import from_raw
 from chatterlake.sources.database import Database
 from chatterlake.sources.hn_api import recorded_profiles
+from chatterlake.sources.lake import Lake
+from chatterlake.sources.scratch import materialize
 from chatterlake.sources.snapshot import SNAPSHOT_DAY, Snapshot
 
 
@@ -99,7 +101,28 @@ def serving_stale_rows(
     """Export the stored lake, then one rebuilt from raw data, and list the rows left behind."""
     snapshot = Snapshot(spark, folder)
     lake, database = snapshot.new_lake(), database or Database.of_session(spark)
+    _serve_stored_then_rebuilt(snapshot, lake, database, day)
+    return tables.listing(export.stale_rows(lake, database))
+
 
+def serving_prune_stale_rows(
+    spark: SparkSession, folder: str, day: dt.date = SNAPSHOT_DAY, database: Database | None = None
+) -> DataFrame:
+    """Delete the rows that a rebuilt lake leaves behind, and tell what became of each row."""
+    snapshot = Snapshot(spark, folder)
+    lake, database = snapshot.new_lake(), database or Database.of_session(spark)
+    _serve_stored_then_rebuilt(snapshot, lake, database, day)
+    before = materialize(tables.listing(export.read_served(database)), "served")
+    export.require_success(export.prune_stale_rows(lake, database))
+    kept = materialize(tables.listing(export.read_served(database)), "served")
+    deleted = unseen(before, kept, ["table_name", "date", "category", "rank_position"])
+    outcomes = {"kept": kept, "deleted": deleted}
+    return union_all(rows.withColumn("outcome", F.lit(name)) for name, rows in outcomes.items())
+
+
+def _serve_stored_then_rebuilt(
+    snapshot: Snapshot, lake: Lake, database: Database, day: dt.date
+) -> None:
     def serve(posts: DataFrame, users: DataFrame) -> None:
         tables.replace_whole(lake, tables.about_posts(posts) | tables.about_users(users, day))
         export.require_success(export.export_gold(lake, database))
@@ -108,7 +131,6 @@ def serving_stale_rows(
     profiles = recorded_profiles(snapshot["hn_profiles"])
     load_raw(lake, snapshot["hn_items"], snapshot["x_rows"], profiles)
     serve(lake.posts.read(), lake.users.read())
-    return tables.listing(export.stale_rows(lake, database))
 
 
 def rankings_append_audit(

@@ -1,4 +1,4 @@
-"""Keyed upserts into a JDBC database.
+"""Keyed upserts and deletions in a JDBC database.
 
 Spark's JDBC writer cannot upsert. So the executors load a staging table in parallel, and one
 transaction then merges it into the target, which makes the change all or nothing.
@@ -76,16 +76,15 @@ class Database:
             self.execute(self._dialect.create_table(table, columns, keys, keyed=True))
         n_rows = count_keyed(rows, keys) if n_checked is None else n_checked
         if n_rows:
-            stage = f"stage_{uuid.uuid4().hex}"
-            self.execute(self._dialect.create_table(stage, columns, keys, keyed=False))
-            try:
-                writer = rows.write.options(numPartitions=self._max_connections, batchsize=10_000)
-                writer.jdbc(self._url, quote(stage), "append", self._properties)
+            with self._staged(rows, keys) as stage:
                 self.execute(*self._dialect.merge(table, stage, columns, keys))
-            finally:
-                self.execute(f"DROP TABLE {quote(stage)}")
         return n_rows
 
+    def delete(self, keys: DataFrame, table: str) -> None:
+        """Delete the rows that match any of the ``keys`` in all its columns, or none at all."""
+        with self._staged(keys, keys.columns) as stage:
+            self.execute(*self._dialect.delete(table, stage, dict(keys.dtypes)))
+
     def read(
         self, table: str, split_on: str | None = None, rows_per_task: int = 100_000
     ) -> DataFrame:
@@ -132,6 +131,18 @@ class Database:
         with self._connection() as connection:
             return _column(connection.createStatement().executeQuery(sql), 1)
 
+    @contextmanager
+    def _staged(self, rows: DataFrame, keys: Sequence[str]) -> Iterator[str]:
+        """The name of a new table that holds ``rows`` for the duration of a block."""
+        stage = f"stage_{uuid.uuid4().hex}"
+        self.execute(self._dialect.create_table(stage, dict(rows.dtypes), keys, keyed=False))
+        try:
+            writer = rows.write.options(numPartitions=self._max_connections, batchsize=10_000)
+            writer.jdbc(self._url, quote(stage), "append", self._properties)
+            yield stage
+        finally:
+            self.execute(f"DROP TABLE {quote(stage)}")
+
     @contextmanager
     def _connection(self) -> Iterator[JavaObject]:
         jvm = self._spark._jvm

@@ -164,3 +164,47 @@ def test_stale_rows_are_those_whose_key_is_gone(spark, lake, database):
         file.write_bytes(b"not a table")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         stale()
+
+
+def test_a_deletion_matches_keys_exactly_and_is_all_or_nothing(spark, database):
+    rows = frame(spark, [("a", 1), ("a ", 2), ("b", 3)], name="string", n="bigint")
+    database.upsert(rows, "names", ["name"])
+    database.execute(
+        'CREATE TABLE "held" ("n" BIGINT CHECK ("n" <> 3))',
+        'CREATE TRIGGER "hold" AFTER DELETE ON "names" REFERENCING OLD AS gone'
+        ' FOR EACH ROW INSERT INTO "held" VALUES (gone."n")',
+    )
+    with pytest.raises(Exception, match="constraint"):
+        database.delete(rows.select("name"), "names")
+    database.delete(rows.where("n = 1").select("name"), "names")
+    assert bag(database.read("names").select("n")) == bag(zip([2, 3]))
+
+
+def test_the_postgresql_deletion_takes_only_staged_keys():
+    connection = duckdb.connect()
+    connection.execute("CREATE TABLE t AS FROM (VALUES ('a', 1), ('a', 2), ('a ', 1)) v(k, n)")
+    connection.execute("CREATE TABLE s AS FROM (VALUES ('a', 1), ('a', 1)) v(k, n)")
+    for sql in dialect_for("jdbc:postgresql:").delete("t", "s", {"k": "string", "n": "int"}):
+        connection.execute(sql)
+    assert bag(connection.execute("FROM t").fetchall()) == bag([("a", 2), ("a ", 1)])
+
+
+@pytest.mark.parametrize("damage", [b"not a table", b""])
+def test_pruning_follows_sound_tables_and_never_an_unreadable_one(spark, lake, database, damage):
+    def rebuild(*posts):
+        tables.replace_whole(lake, tables.about_posts(table(spark, "stored_posts", posts)))
+
+    def prune():
+        outcomes = export.prune_stale_rows(lake, database)
+        return [(each.status, database.count(each.table_name)) for each in outcomes]
+
+    rebuild(post("1", score=9), post("2", score=5), post("3", score=1, post_type="job"))
+    export.export_gold(lake, database)
+    rebuild(post("4", score=2))
+    # The damage is made up for the test.
+    for file in files_under(tables.CONTENT_COUNTS.of(lake).location):
+        file.write_bytes(damage)
+    failures = [("failed", 2)] + [("failed", 0)] * 3
+    assert prune() == [*failures, ("pruned", 1), ("pruned", 0)]
+    assert prune() == [*failures, ("skipped", 1), ("skipped", 0)]
+    assert bag(database.read(tables.TOP_POSTS.name).select("post_id")) == bag("1")
