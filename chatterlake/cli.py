@@ -1,4 +1,4 @@
-"""The command line: daily runs, backfills, corrections, imports, exports and single queries."""
+"""The command line: daily and live runs, upkeep of the lake and database, and single queries."""
 
 import argparse
 import datetime as dt
@@ -6,23 +6,28 @@ import importlib
 import inspect
 import os
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chatterlake.bronze import batches
 from chatterlake.bronze.hn import read_hn_items
 from chatterlake.bronze.x import read_x_rows
+from chatterlake.functions.times import yesterday
 from chatterlake.gold import export, tables
 from chatterlake.plans.backfill import backfill
 from chatterlake.plans.daily import Sources, run_day
+from chatterlake.plans.journal import Run
 from chatterlake.plans.restatement import restate
 from chatterlake.session import build_session
+from chatterlake.silver.compaction import TARGET_BYTES, compact_lake
 from chatterlake.silver.legacy import import_lake
 from chatterlake.sources.chunk_files import read_deliveries, read_manifests
 from chatterlake.sources.csv_files import DropFolder
 from chatterlake.sources.database import Database
 from chatterlake.sources.hn_api import PUBLIC_URL, HnApi
 from chatterlake.sources.lake import Lake
+from chatterlake.streaming.live_lake import follow_landing_folder
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -62,19 +67,25 @@ def _parser() -> argparse.ArgumentParser:
     serve, query = command("export", _export), command("query", _query)
     chunks, stale = command("chunks", _chunks), command("stale", _stale)
     correct, take_over = command("restate", _restate), command("import", _import)
-    command("list", _list)
-    for subparser in (daily, catch_up, serve, chunks, stale, correct, take_over):
+    stream, prune = command("stream", _stream), command("prune", _prune)
+    compact, recover = command("compact", _compact), command("recover", _recover)
+    listing = command("list", _list)
+    for subparser in set(commands.choices.values()) - {query, listing}:
         subparser.add_argument("--lake", required=True, help="the lake's root folder")
-    for subparser in (daily, serve, stale):
+    for subparser in (daily, serve, stale, prune):
         subparser.add_argument("--jdbc-url", required=True, help="the database for dashboards")
-    for subparser in (daily, catch_up, chunks):
+    for subparser in (daily, catch_up, chunks, stream):
         subparser.add_argument("--hn-api", default=PUBLIC_URL, help="the HN API's base URL")
     daily.add_argument("--drop-folder", required=True, help="the folder with the X CSV files")
     daily.add_argument("--x-file", action="append", help="load only this file; may be repeated")
     daily.add_argument("--day", type=dt.date.fromisoformat, help="default: yesterday in UTC")
     catch_up.add_argument("first_day", type=dt.date.fromisoformat)
     catch_up.add_argument("last_day", type=dt.date.fromisoformat)
-    chunks.add_argument("folder", help="the folder to which chunk files are delivered")
+    for subparser in (chunks, stream):
+        subparser.add_argument("folder", help="the folder to which chunk files are delivered")
+    stream.add_argument("--day", type=dt.date.fromisoformat, help="date of the tables about users")
+    stream.add_argument("--every", help="such as '1 minute'; default: catch up once and end")
+    compact.add_argument("--target-bytes", type=int, default=TARGET_BYTES, help="size of a file")
     correct.add_argument("items", help="a Parquet table of fetched HN items")
     take_over.add_argument("old_lake", help="the root folder of the lake to read")
     query.add_argument("name", choices=all_queries(), metavar="name")
@@ -92,9 +103,11 @@ def _database(spark: SparkSession, url: str) -> Database:
 def _daily(args: argparse.Namespace) -> None:
     """Run one day, or resume the unfinished run."""
     spark = build_session()
-    api = HnApi(spark, args.hn_api)
-    sources = Sources(api, api.lookup_profiles, DropFolder(spark, args.drop_folder, args.x_file))
-    counts = run_day(sources, Lake(spark, args.lake), _database(spark, args.jdbc_url), args.day)
+    api, lake = HnApi(spark, args.hn_api), Lake(spark, args.lake)
+    run = Run.open(lake, args.day)
+    look_up = partial(api.lookup_profiles, journal=lake.lookups(f"run={run.number}"))
+    sources = Sources(api, look_up, DropFolder(spark, args.drop_folder, args.x_file))
+    counts = run_day(sources, lake, _database(spark, args.jdbc_url), run.day)
     counts.orderBy("stage", "measure").show(100, truncate=False)
 
 
@@ -117,6 +130,27 @@ def _chunks(args: argparse.Namespace) -> None:
     _print_counts(backfill(lake, *batches.compacted_rows(lake, report), look_up))
 
 
+def _stream(args: argparse.Namespace) -> None:
+    """Keep the whole lake current from chunk files as they are delivered."""
+    spark = build_session()
+    lake, look_up = Lake(spark, args.lake), HnApi(spark, args.hn_api).lookup_profiles
+    manifests, day = partial(read_manifests, spark, args.folder), args.day or yesterday()
+    trigger = {"processingTime": args.every} if args.every else {}
+    follow_landing_folder(args.folder, manifests, look_up, lake, day, **trigger).awaitTermination()
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Rewrite the small files of the posts and users into few."""
+    report = compact_lake(Lake(build_session(), args.lake), args.target_bytes)
+    report.groupBy("table_name").sum("files_before", "files_after").show()
+
+
+def _recover(args: argparse.Namespace) -> None:
+    """Complete the file swaps that stopped jobs left, so that their tables can be read."""
+    for table in Lake(build_session(), args.lake).recover():
+        print(f"recovered {table}")
+
+
 def _print_counts(row_counts: Mapping[str, int]) -> None:
     for table, count in row_counts.items():
         print(f"{table}: {count} rows")
@@ -138,6 +172,15 @@ def _stale(args: argparse.Namespace) -> None:
     _deliver(tables.listing(stale), args.output)
 
 
+def _prune(args: argparse.Namespace) -> None:
+    """Delete the database's rows whose key the served tables no longer hold."""
+    spark = build_session()
+    database = _database(spark, args.jdbc_url)
+    outcomes = export.prune_stale_rows(Lake(spark, args.lake), database)
+    export.report(spark, database, outcomes).show(truncate=80)
+    export.require_success(outcomes)
+
+
 def _restate(args: argparse.Namespace) -> None:
     """Carry removals and new scores of HN items into the posts and served tables."""
     spark = build_session()

@@ -74,6 +74,13 @@ def test_chunks_loads_only_complete_batches(spark, tmp_path, capsys):
     assert all(status in printed for status in ("compacted", "pending", "no_manifest"))
     assert "top_hn_jobs_by_score: 2 rows" in printed
 
+    live = ["--lake", str(tmp_path / "live")]
+    cli.main(["stream", *live, str(tmp_path / "in")])
+    cli.main(["compact", *live])
+    cli.main(["recover", *live])
+    cli.main(["prune", *live, "--jdbc-url", "jdbc:derby:memory:live;create=true"])
+    assert spark.read.parquet(str(tmp_path / "live/gold/top_hn_jobs_by_score")).count() == 2
+
 
 def test_import_then_restate_and_list_stale_rows(spark, tmp_path, capsys):
     old, fetched, stale = (str(tmp_path / name) for name in ("old", "fetched", "stale"))
