@@ -1,37 +1,30 @@
 """Removing the lines that a site repeats on a large share of its pages."""
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatterlake.llm.frames import disclose, enclose, enclosed, group_key, store
 from chatterlake.operators.lookup import lookup
 
-MAX_RATIO = 0.01
-MIN_PAGES = 5
+MAX_RATIO = 0.05
 
 _PADDING = " \t\x0b\x0c\r"
 
 
 def remove_boilerplate(
-    pages: DataFrame,
-    host: Column,
-    *,
-    text: str = "text",
-    max_ratio: float = MAX_RATIO,
-    min_pages: int = MIN_PAGES,
+    pages: DataFrame, host: Column, *, text: str = "text", max_ratio: float = MAX_RATIO
 ) -> DataFrame:
     """Drop every line that stands on more than ``max_ratio`` of the pages of its ``host``.
 
-    A line must also stand on ``min_pages`` pages, since on a small site every line exceeds the
-    ratio. ``host`` is any expression over the pages, such as ``link_host(F.col("url"))``.
+    A line that no second page has is not repeated, and stays. Identical texts are one page, so
+    copies of an article do not make it boilerplate. ``host`` is any expression over the pages,
+    such as ``link_host(F.col("url"))``.
 
     Every row comes back, with ``text`` cleaned and with ``n_lines`` and ``n_lines_removed``, which
     replace columns of these names. Lines end at line feeds and are compared without the ASCII
     white space around them. Blank lines stay. A line counts once per page however often it stands
-    there, and a repeated row is another page. A null text stays null and has no lines, but is one
-    of its host's pages. The pages without a host form one site.
+    there. A null text stays null and has no lines, but is one of its host's pages. The pages
+    without a host form one site. Texts of any length are taken whole, and no pages give no rows.
 
     Only hashes of lines are counted, so the texts are not shuffled unless the boilerplate of all
     sites together is too large to broadcast.
@@ -39,7 +32,7 @@ def remove_boilerplate(
     rows = enclose(pages, site=group_key(host.cast("string")))
     rows = rows.withColumn("lines", F.split(enclosed(text), "\n"))
     sites, size = store(
-        _boilerplate_by_site(rows, max_ratio, min_pages),
+        _boilerplate_by_site(rows.withColumn("page", F.xxhash64(enclosed(text))), max_ratio),
         "boilerplate",
         bytes=F.sum(64 + F.coalesce(F.octet_length("site.value"), F.lit(0)) + 8 * F.size("common")),
     )
@@ -47,18 +40,19 @@ def remove_boilerplate(
     rows = lookup(rows, sites, ["site"], "left", spread_by=page, dimension_bytes=size.bytes or 0)
     rows = rows.withColumn("keys", F.transform("lines", _line_key))
 
-    # Otherwise a later filter on the text is pushed below, and needs a Python worker of its own.
-    is_common = F.arrow_udf(_is_among, "array<boolean>").asNondeterministic()
-    rows = rows.select("row", "lines", "keys", F.array_intersect("keys", "common").alias("found"))
-    rows = rows.withColumn("drop", is_common("keys", "found"))
-    rows = rows.withColumn("kept", F.filter("lines", lambda _, at: ~F.col("drop")[at]))
+    found = F.sort_array(F.coalesce(F.array_intersect("keys", "common"), F.array()))
+    rows = rows.select("row", "lines", "keys", found.alias("found"))
+    sifted = F.filter("lines", lambda _, at: ~_is_among(F.col("keys")[at], F.col("found")))
+    # The optimizer copies no later filter past a random step, and so never repeats the search.
+    has_any = F.size(F.shuffle("found")) > 0
+    rows = rows.withColumn("kept", F.when(has_any, sifted).otherwise(F.col("lines")))
     n_lines = F.coalesce(F.array_size("lines"), F.lit(0)).cast("bigint")
     n_removed = n_lines - F.coalesce(F.array_size("kept"), F.lit(0))
     cleaned = F.when(n_removed > 0, F.array_join("kept", "\n")).otherwise(enclosed(text))
     return disclose(rows, {text: cleaned, "n_lines": n_lines, "n_lines_removed": n_removed})
 
 
-def _boilerplate_by_site(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+def _boilerplate_by_site(pages: DataFrame, max_ratio: float) -> DataFrame:
     """Each site's ``common`` line keys.
 
     A site has fewer of them than its average page has lines, divided by ``max_ratio``, so the
@@ -66,16 +60,17 @@ def _boilerplate_by_site(pages: DataFrame, max_ratio: float, min_pages: int) ->
     """
     written = F.filter("lines", lambda line: F.btrim(line, F.lit(_PADDING)) != "")
     keys = F.array_distinct(F.transform(written, _line_key))
+    # Every page also has the null key, whose count is thus the site's number of pages.
     repeated, _ = store(
-        pages.select("site", F.explode_outer(keys).alias("key"))
-        .groupBy("site", "key")
-        .agg(F.count("key").alias("n_pages"))
-        .where(F.col("n_pages") >= max(min_pages, 1)),
+        pages.select("site", "page", F.explode(F.array_append(keys, F.lit(None).cast("bigint"))))
+        .groupBy("site", F.col("col").alias("key"))
+        .agg(F.count_distinct("page").alias("n_pages"))
+        .where("n_pages > 1"),
         "repeated-lines",
     )
-    totals = pages.groupBy("site").agg(F.count("*").alias("site_pages"))
+    totals = repeated.where(F.isnull("key")).selectExpr("site", "n_pages AS site_pages")
     return (
-        lookup(repeated, totals, ["site"], spread_by="key")
+        lookup(repeated.dropna(subset="key"), totals, ["site"], spread_by="key")
         .where(F.col("n_pages") / F.col("site_pages") > max_ratio)
         .groupBy("site")
         .agg(F.collect_list("key").alias("common"))
@@ -86,11 +81,12 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64("site", F.btrim(line, F.lit(_PADDING)))
 
 
-def _is_among(keys: pa.Array, found: pa.Array) -> pa.Array:
-    """Flag the keys that were found, in linear time, which ``array_contains`` per line is not.
+def _is_among(key: Column, ordered: Column) -> Column:
+    """A binary search, since ``array_contains`` for every line is quadratic on a long page."""
 
-    Keys include their site, so one lookup serves a whole batch of pages.
-    """
-    lengths = pc.list_value_length(keys).fill_null(0)
-    offsets = pa.concat_arrays([pa.array([0], lengths.type), pc.cumulative_sum(lengths)])
-    return pa.ListArray.from_arrays(offsets, pc.is_in(keys.flatten(), found.flatten()))
+    def advance(place: Column, bit: Column) -> Column:
+        further = place + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ordered, further) <= key, further).otherwise(place)
+
+    bits = F.sequence(F.ceil(F.log2(F.size(ordered))).cast("int"), F.lit(0))
+    return F.get(ordered, F.aggregate(bits, F.lit(0), advance)) == key

@@ -3,17 +3,17 @@
 DOCUMENTS_WITHOUT_BOILERPLATE_SQL = r"""
 WITH pages AS (
     SELECT row_number() OVER () AS page, doc_id, source, text,
-           count(*) OVER (PARTITION BY source) AS site_pages
+           count(DISTINCT [text]) OVER (PARTITION BY source) AS site_pages
     FROM documents
 ), lines AS (
-    SELECT page, source, site_pages, unnest(string_split(text, chr(10))) AS line,
+    SELECT page, source, text, site_pages, unnest(string_split(text, chr(10))) AS line,
            generate_subscripts(string_split(text, chr(10)), 1) AS place
     FROM pages
 ), trimmed AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS bare FROM lines
 ), common AS (
     SELECT source, bare FROM trimmed WHERE bare <> '' GROUP BY source, bare
-    HAVING count(DISTINCT page) >= 5 AND count(DISTINCT page) / max(site_pages) > 0.01
+    HAVING count(DISTINCT text) > 1 AND count(DISTINCT text) / max(site_pages) > 0.05
 ), cleaned AS (
     SELECT page, count(*) AS n_lines, count(common.bare) AS n_lines_removed,
            coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (common.bare IS NULL), '')

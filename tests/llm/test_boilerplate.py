@@ -1,5 +1,7 @@
 """Lines go if, and only if, their own site repeats them often enough."""
 
+import random
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -33,12 +35,29 @@ def test_frequency_is_relative_to_the_site(spark, monkeypatch, broadcast_bytes):
     at_ratio = [(n, f"menu\nown {n}" if n < 13 else "plain " * n, "large") for n in range(10, 16)]
     expected = [(n, f"own {n}", 1) for n in range(3)]
     expected += [(n, text, 0) for n, text, _ in above[3:] + at_ratio]
-    assert cleaned(sourced(spark, above + at_ratio), max_ratio=0.5, min_pages=2) == bag(expected)
+    assert cleaned(sourced(spark, above + at_ratio), max_ratio=0.5) == bag(expected)
+
+
+def test_one_rule_holds_for_sites_of_every_size(spark):
+    rng, rows = random.Random(1), []
+    for site, n_pages in {"tiny": 4, "small": 30, "large": 700}.items():
+        for n in range(n_pages):
+            usual = [f"on {share}" for share in (0.02, 0.04, 0.07, 0.3, 1) if rng.random() < share]
+            rows.append((n, "\n".join([f"own {n}", *usual]), site))
+    rows += [(1000 + n, "an article\nin five copies", "small") for n in range(5)]
+
+    pages, expected = {site: {row[1] for row in rows if row[2] == site} for *_, site in rows}, []
+    for doc_id, text, site in rows:
+        counts = {x: sum(x in page.split("\n") for page in pages[site]) for x in text.split("\n")}
+        kept = [line for line, n in counts.items() if n == 1 or n / len(pages[site]) <= 0.05]
+        expected.append((doc_id, "\n".join(kept), len(counts) - len(kept)))
+    assert cleaned(sourced(spark, rows)) == bag(expected)
+    assert expected[-1][2] == 0 and not any("on 1" in text for _, text, _ in expected)
 
 
 def test_a_line_counts_once_per_page(spark):
     rows = [(1, "echo\necho\necho", "a"), (2, "other", "a")]
-    assert cleaned(sourced(spark, rows), min_pages=2) == bag([(1, rows[0][1], 0), (2, "other", 0)])
+    assert cleaned(sourced(spark, rows)) == bag([(1, rows[0][1], 0), (2, "other", 0)])
 
 
 def test_nulls_blanks_padding_and_repeated_rows(spark):
@@ -49,15 +68,15 @@ def test_nulls_blanks_padding_and_repeated_rows(spark):
         (4, "", None),
         *[(5, "twin", "b")] * 2,
     ]
-    expected = [(1, "\nbody", 2), (None, "", 1), (3, None, 0), (4, "", 0), *[(5, "", 1)] * 2]
-    assert cleaned(sourced(spark, rows), min_pages=2) == bag(expected)
+    expected = [(1, "\nbody", 2), (None, "", 1), (3, None, 0), (4, "", 0), *[(5, "twin", 0)] * 2]
+    assert cleaned(sourced(spark, rows)) == bag(expected)
 
 
 def test_long_pages_that_are_nearly_all_boilerplate(spark):
     common = "\n".join(f"line {n}" for n in range(100_000))
     rows = [(n, f"{common}\nend {n}", "a") for n in range(2)]
     expected = [(n, f"end {n}", 100_000) for n in range(2)]
-    assert cleaned(sourced(spark, rows), min_pages=2) == bag(expected)
+    assert cleaned(sourced(spark, rows)) == bag(expected)
 
 
 def test_hosts_from_links_and_clashing_columns(spark):
