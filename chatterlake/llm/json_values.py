@@ -1,20 +1,20 @@
-"""Strict parsing, canonical writing and schema checks of tool arguments."""
+"""Checking parsed tool arguments against a JSON Schema."""
 
 import json
-import math
 import operator
 import re
 from collections.abc import Iterator, Mapping
-from itertools import chain
+from decimal import Decimal
 from typing import Any
 
+from chatterlake.llm.canonical_json import canonical, parse
+
 Schema = Mapping[str, Any] | bool
 
 _TYPES = {
     type(None): {"null"},
     bool: {"boolean"},
-    int: {"integer", "number"},
-    float: {"number"},
+    Decimal: {"number"},
     str: {"string"},
     list: {"array"},
     dict: {"object"},
@@ -37,25 +37,6 @@ _STRUCTURE = {"type", "enum", "const", "anyOf", "items", "properties", "addition
 _ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
 
 
-def parse(text: str) -> Any:
-    """Read JSON with whole numbers as integers. Repeated keys and non-finite numbers are errors."""
-    return json.loads(text, object_pairs_hook=_object, parse_float=_number, parse_constant=_number)
-
-
-def canonical(value: Any) -> str:
-    """The one spelling of a value: keys in code point order, no padding, and minimal escapes."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
-
-
-def depth(value: Any) -> int:
-    """How many arrays and objects enclose a value's innermost part."""
-    n_levels, level = 0, [value]
-    while level := [part for part in level if isinstance(part, list | dict)]:
-        members = (part.values() if isinstance(part, dict) else part for part in level)
-        n_levels, level = n_levels + 1, list(chain.from_iterable(members))
-    return n_levels
-
-
 def require_supported(schema: Schema) -> None:
     """Refuse a schema with a keyword that :func:`violations` would pass over."""
     if isinstance(schema, bool):
@@ -74,11 +55,13 @@ def violations(value: Any, schema: Schema, path: str = "$") -> Iterator[str]:
             yield f"{path} not allowed"
         return
     kinds = _TYPES[type(value)]
+    if "number" in kinds and value == value.to_integral_value():
+        kinds = {"number", "integer"}
     wanted = schema.get("type", kinds)
     if kinds.isdisjoint([wanted] if isinstance(wanted, str) else wanted):
         yield f"{path} type"
     for keyword, (kind, holds) in _LIMITS.items():
-        if keyword in schema and kind in kinds and not holds(value, schema[keyword]):
+        if keyword in schema and kind in kinds and not holds(value, _as_written(schema[keyword])):
             yield f"{path} {keyword}"
     if "const" in schema and not _is_same(value, schema["const"]):
         yield f"{path} const"
@@ -100,15 +83,6 @@ def _is_same(value: Any, option: Any) -> bool:
     return canonical(value) == canonical(parse(json.dumps(option)))
 
 
-def _object(pairs: list[tuple[str, Any]]) -> dict[str, Any]:
-    members = dict(pairs)
-    if len(members) < len(pairs):
-        raise ValueError("repeated key")
-    return members
-
-
-def _number(text: str) -> int | float:
-    number = float(text)
-    if not math.isfinite(number):
-        raise ValueError("not a finite number")
-    return int(number) if number.is_integer() else number
+def _as_written(limit: Any) -> Any:
+    """A limit of 0.1 means that number, and not the binary fraction next to it."""
+    return Decimal(repr(limit)) if isinstance(limit, float) else limit

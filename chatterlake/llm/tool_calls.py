@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from chatterlake.llm import json_values
+from chatterlake.llm.canonical_json import Verbatim, canonical, parse
 from chatterlake.llm.frames import group_key, store
 from chatterlake.operators.keyed import union_all
 from chatterlake.operators.lookup import lookup
-from chatterlake.operators.ranking import rank_all
+from chatterlake.operators.ranking import rank_all, running_total
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 
@@ -50,9 +51,6 @@ _WAVES = pa.list_(
 )
 _LINK = ["conversation", "tool_call_id"]
 
-# Arguments that are nested deeper count as malformed, and are kept as text.
-_MAX_DEPTH = 200
-
 Tools = Mapping[str, json_values.Schema]
 
 
@@ -63,9 +61,10 @@ def format_conversations(turns: DataFrame, tools: Tools, *, max_messages: int =
     as :data:`TOOL_CALLS` with JSON arguments, and ``tool_call_id``, which makes a row the result
     of that call. Other columns are ignored. ``tools`` maps names to the arguments' JSON Schemas.
 
-    The result has ``conv_id``, ``part``, ``n_messages``, ``n_tool_calls``, ``json``, ``issues``
-    and ``is_valid``. A conversation is one row with part 0, unless it has more than
-    ``max_messages`` events; then it goes on in further parts, so no row is unbounded.
+    The result has ``conv_id``, ``part``, ``n_parts``, ``n_messages``, ``n_tool_calls``, ``json``,
+    ``issues`` and ``is_valid``. A conversation is one row with part 0, unless it has more than
+    ``max_messages`` events. It then goes on in further parts of about that size, which are never
+    cut between a call and its results. Arguments keep their exact numbers, at any depth.
 
     No message is dropped. Issues name their call: ``unknown_tool``, ``malformed_arguments``,
     ``invalid_arguments``, ``dependency_cycle``, ``unknown_dependency`` (neither in the same turn
@@ -73,7 +72,8 @@ def format_conversations(turns: DataFrame, tools: Tools, *, max_messages: int =
     ``duplicate_result``, and ``orphan_result``, which stays at its own turn.
 
     A null role or text is JSON's null. Rows without a conversation form one, and a null turn
-    comes first. Messages that tie are ordered by role and text, and repeated rows all stay.
+    comes first. Messages that tie are ordered by role and text, and repeated rows all stay. Texts
+    stay whole however long they are, and an empty table gives no rows.
     """
     for schema in tools.values():
         json_values.require_supported(schema)
@@ -170,26 +170,43 @@ def _link(waves: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def _in_parts(events: DataFrame, max_messages: int) -> DataFrame:
-    """Add each event's ``part``. Only the conversations that need several are ranked."""
+    """Add each event's ``part`` and ``n_parts``. Only long conversations are ranked."""
     sizes = events.groupBy("conversation").count().where(F.col("count") > max_messages)
     long, size = store(sizes, "long-conversations")
+    uncut = {"part": F.lit(0), "n_parts": F.lit(1)}
     if not size.rows:
-        return events.withColumn("part", F.lit(0))
+        return events.withColumns(uncut)
     flagged = lookup(events, long, ["conversation"], "left", spread_by="event")
+    short = flagged.where(F.isnull("count")).select(*events.columns).withColumns(uncut)
     ranked = rank_all(flagged.where(F.isnotnull("count")), ["conversation"], ["event"])
-    part = F.floor((F.col("rank_position") - 1) / max_messages).cast("int")
-    short = flagged.where(F.isnull("count")).select(*events.columns, F.lit(0).alias("part"))
-    return short.union(ranked.select(*events.columns, part))
+    return short.union(_cut_between_exchanges(ranked, max_messages).select(*short.columns))
+
+
+def _cut_between_exchanges(ranked: DataFrame, max_messages: int) -> DataFrame:
+    """Number the parts. A wave of calls takes all its results into the part where it begins."""
+    exchange, rank = ["conversation", "exchange"], F.col("rank_position")
+    ranked = ranked.withColumn("exchange", F.struct("event.turn", "event.wave"))
+    calls = ranked.where("event.n_calls > 0")
+    openings = calls.groupBy(*exchange).agg(F.min(rank).alias("opening"))
+    stretch = F.floor((F.least(rank, "opening") - 1) / max_messages)
+    linked = lookup(ranked, openings, exchange, "left", spread_by=rank)
+    placed, _ = store(linked.select("conversation", "event", stretch.alias("stretch")), "stretches")
+    stretches = placed.select("conversation", "stretch").distinct()
+    numbers = running_total(stretches, ["conversation"], "stretch", F.lit(1)).selectExpr(
+        *stretches.columns, "int(running_total - 1) AS part", "int(group_total) AS n_parts"
+    )
+    return placed.join(numbers, stretches.columns)
 
 
 def _serialise(events: DataFrame) -> DataFrame:
     ordered = F.sort_array(F.collect_list("event")).alias("events")
-    parts = events.groupBy("conversation", "part").agg(ordered)
+    parts = events.groupBy("conversation", "part", "n_parts").agg(ordered)
     parts = parts.withColumn("messages", F.filter("events", lambda event: event["is_message"]))
     issues = F.sort_array(F.array_distinct(F.flatten("events.issues")))
     return parts.select(
         F.col("conversation.value").alias("conv_id"),
         "part",
+        "n_parts",
         F.size("messages").alias("n_messages"),
         F.aggregate("messages.n_calls", F.lit(0), lambda a, b: a + b).alias("n_tool_calls"),
         F.arrow_udf(_write_json, "string")("messages").alias("json"),
@@ -202,11 +219,11 @@ def _write_json(conversations: pa.Array) -> pa.Array:
     def message(event: dict[str, Any]) -> dict[str, Any]:
         extras = {key: event[key] for key in ("tool_call_id", "name") if event[key] is not None}
         if event["tool_calls"]:
-            extras["tool_calls"] = json_values.parse(event["tool_calls"])
+            extras["tool_calls"] = Verbatim(event["tool_calls"])
         return {"role": event["role"], "content": event["content"], **extras}
 
     documents = ({"messages": list(map(message, events.as_py()))} for events in conversations)
-    return pa.array(map(json_values.canonical, documents), pa.string())
+    return pa.array(map(canonical, documents), pa.string())
 
 
 def _plan_waves(listed: list[dict | None] | None, tools: Tools) -> Iterator[dict[str, Any]]:
@@ -236,19 +253,17 @@ def _plan_waves(listed: list[dict | None] | None, tools: Tools) -> Iterator[dict
             written.append(named | {"arguments": arguments})
             issues += [" ".join(filter(None, [kind, named["id"], how])) for kind, how in faults]
             links.append(named | {"needs": [need for need in needs[at] if need not in places]})
-        yield {"tool_calls": json_values.canonical(written), "issues": issues, "calls": links}
+        yield {"tool_calls": canonical(written), "issues": issues, "calls": links}
 
 
 def _check_arguments(call: dict[str, Any], tools: Tools) -> tuple[Any, list[tuple[str, Any]]]:
     """A call's parsed arguments, or else their text, and the kind and detail of each fault."""
     faults = [] if call["name"] in tools else [("unknown_tool", None)]
     try:
-        arguments = json_values.parse(call["arguments"] or "{}")
-        # Whatever is accepted has to be written out again, as UTF-8 and inside a message.
-        json_values.canonical(arguments).encode()
-        if json_values.depth(arguments) > _MAX_DEPTH:
-            raise RecursionError
-    except (ValueError, RecursionError):
+        arguments = parse(call["arguments"] or "{}")
+        # Whatever is accepted has to be written out again, as UTF-8.
+        canonical(arguments).encode()
+    except ValueError:
         return call["arguments"], [*faults, ("malformed_arguments", None)]
     broken = json_values.violations(arguments, tools.get(call["name"], True))
     return arguments, faults + [("invalid_arguments", how) for how in broken]

@@ -1,11 +1,16 @@
 """Tool calls are linked, ordered and checked. All turns and tools are made up for the tests."""
 
 import json
+from decimal import Decimal
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from chatterlake.llm import json_values
+from chatterlake.llm.canonical_json import canonical, parse
 from chatterlake.llm.tool_calls import TOOL_CALLS, format_conversations
 from tests.support import frame
 
@@ -72,7 +77,6 @@ def test_every_fault_is_named_and_no_message_is_lost(spark):
         ([call("a", arguments='{"n":')], "a", ["malformed_arguments a"]),
         ([call("a", arguments='{"n":"\\ud800"}')], "a", ["malformed_arguments a"]),
         ([call("a", arguments="[" * 100_000)], "a", ["malformed_arguments a"]),
-        ([call("a", arguments="[" * 300 + "]" * 300)], "a", ["malformed_arguments a"]),
         ([call("a", arguments='{"n":true}')], "a", ["invalid_arguments a $.n type"]),
         ([call("a", "b"), call("b", "a")], "ab", ["dependency_cycle a", "dependency_cycle b"]),
         ([call("a", "y", "z", "q")], "a", ["unknown_dependency q", "unknown_dependency z"]),
@@ -109,6 +113,56 @@ def test_a_long_conversation_goes_on_in_parts(spark):
     ]
 
 
+def test_no_part_separates_a_call_from_its_result(spark):
+    deep = "[" * 5000 + "6.022e23" + "]" * 5000
+    rows, expected = [], []
+    for turn, n_calls in enumerate([1, 2, 1, 12, 1, 3, 1]):
+        ids = [f"{turn}-{n}" for n in range(n_calls)]
+        calls = [call(call_id, arguments=deep) for call_id in ids]
+        rows += [says(1, 2 * turn, "hi"), asks(1, 2 * turn + 1, *calls)]
+        rows += [answers(1, 99, call_id) for call_id in ids]
+        expected += ["hi", ids, *ids]
+    found = formatted(spark, rows, max_messages=4)
+    parts = [found[1, part] for part in range(len(found))]
+    assert len(parts) > 4 and {(row.n_parts, row.is_valid) for row in parts} == {(len(parts), True)}
+    written = deep.replace("6.022e23", "6022" + "0" * 20)
+    outlines = [outline(Row(json=row.json.replace(written, "0"))) for row in parts]
+    assert sum(outlines, []) == expected
+    for steps in outlines:
+        assert all(made in steps for step in steps if isinstance(step, list) for made in step)
+
+
+@pytest.mark.parametrize(
+    ("text", "written"),
+    [
+        ("9007199254740993.0", "9007199254740993"),
+        ("1e-400", "1e-400"),
+        ("-12.50E998", "-1.25e+999"),
+        ("0.000001230", "0.00000123"),
+        ("-0.0", "0"),
+        ("1" * 5000 + ".5", "1" * 5000 + ".5"),
+    ],
+    ids=lambda text: text[:20],
+)
+def test_numbers_keep_their_exact_value(text, written):
+    assert canonical(parse(text)) == written and Decimal(written) == Decimal(text)
+
+
+@given(
+    st.recursive(
+        st.none() | st.booleans() | st.integers(-(10**20), 10**20) | st.text(),
+        lambda inner: st.lists(inner) | st.dictionaries(st.text(), inner),
+    ),
+    st.integers(0, 40),
+)
+def test_json_is_read_and_written_as_python_does(value, cut):
+    text, options = json.dumps(value, indent=1), {"separators": ",:", "ensure_ascii": False}
+    assert canonical(parse(text)) == json.dumps(value, sort_keys=True, **options)
+    if isinstance(value, list | dict | str) and cut < len(text):
+        with pytest.raises(ValueError):
+            parse(text[:cut])
+
+
 def test_empty_table_without_tool_columns(spark):
     turns = frame(spark, [], conv_id="bigint", turn="bigint", role="string", text="string")
     assert format_conversations(turns, {}).count() == 0
@@ -128,13 +182,13 @@ def test_empty_table_without_tool_columns(spark):
     ],
 )
 def test_schema_keywords(text, schema, expected):
-    assert list(json_values.violations(json_values.parse(text), schema)) == expected
+    assert list(json_values.violations(parse(text), schema)) == expected
 
 
-@pytest.mark.parametrize("text", ['{"a": 1, "a": 2}', "NaN", "1e999", "{} x"])
+@pytest.mark.parametrize("text", ['{"a": 1, "a": 2}', "NaN", "-Infinity", "{} x", "[1,]", "01"])
 def test_ambiguous_json_is_refused(text):
     with pytest.raises(ValueError):
-        json_values.parse(text)
+        parse(text)
 
 
 def test_a_schema_that_cannot_be_enforced_is_refused():
