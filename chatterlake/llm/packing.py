@@ -1,34 +1,29 @@
 """Packing pieces into few sequences by bulk-synchronous best fit.
 
 Pieces are range-sorted from long to short and placed in a few supersteps, one per band of
-lengths. In a superstep the open gaps are range-sorted too, and parallel sweeps match each piece
-to its successor: the smallest gap that holds it. Many pieces have the same successor, and rank
-settles who gets it: ranks are dealt to the sweeps in turn, so each gap has one owner, and every
-sweep sees the same spread of pieces and gaps. The narrowed gaps are sorted anew for the next
-superstep. The result is within a few sequences per sweep of sequential best fit decreasing.
+lengths. In a superstep the open gaps are range-sorted too, and each task sweeps its range of the
+pieces against the gaps of the whole table, matching each piece to its successor: the smallest gap
+that holds it. Many pieces have the same successor, and rank settles who gets it. The narrowed gaps
+are sorted anew for the next superstep. The result is that of sequential best fit decreasing,
+however many pieces there are and however they are partitioned.
 """
 
-import math
-from bisect import bisect_left, insort
-from collections import deque
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatterlake.llm.best_fit import Runs, match, sweep
 from chatterlake.llm.frames import disclose, enclose, enclosed, store
 from chatterlake.operators.keyed import union_all
 
-# How many pieces and gaps one sweep handles.
-ROWS_PER_SWEEP = 50_000
-
 # The bands end at the capacity divided by these. Pieces above the first never share a sequence.
 _BAND_DIVISORS = (2, 4, 16)
 
-_PLACEMENT = ("rank", "sequence_id", "offset", "gap")
-
 
 def pack_best_fit(
     pieces: DataFrame, capacity: int, *, length: str = "length", ties: Sequence[str] = ()
@@ -38,17 +33,15 @@ def pack_best_fit(
     A sequence's pieces lie end to end from offset 0 and hold at most ``capacity`` tokens. Every
     row is placed once, repeated rows each on their own. Pieces of equal length are ranked by the
     columns named in ``ties``; if these tell the rows apart, reruns agree. A piece that cannot be
-    placed, as its length is null, below 1 or above the capacity, comes back with nulls.
+    placed, as its length is null, below 1 or above the capacity, comes back with nulls. No pieces
+    give no rows.
     """
     rows = enclose(pieces, key=F.monotonically_increasing_id(), size=F.col(length).cast("bigint"))
-    limits = [capacity, *[capacity // divisor for divisor in _BAND_DIVISORS], 0]
-    bands = [F.col("size").between(low + 1, high) for high, low in pairwise(limits)]
-    rows, counted = store(rows, "pieces", bands=F.array(*map(F.count_if, bands)))
-
+    rows, _ = store(rows, "pieces")
     tie = F.xxhash64(F.lit(0), *map(enclosed, ties)).alias("tie")
     placeable = rows.where(F.col("size").between(1, capacity)).select("key", "size", tie)
-    ranked, _ = _ranked(placeable, F.desc("size"), "tie", "key")
-    placed = _supersteps(ranked, capacity, bands, counted.bands)
+    ranked = _ranked(placeable, F.desc("size"), "tie", "key")
+    placed = _supersteps(ranked, capacity)
     places = ranked.select("key", "rank").join(placed, "rank")
     return disclose(
         rows.join(places.hint("shuffle_hash"), "key", "left"),
@@ -57,41 +50,47 @@ def pack_best_fit(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its pieces' ``ids`` end to end, and where each one starts."""
+    """One row per ``sequence_id``: its pieces' ``ids`` end to end, and where each one starts.
+
+    Pieces that could not be placed are in no sequence.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
-    sequences = packed.groupBy("sequence_id").agg(parts.alias("parts"))
+    sequences = packed.dropna(subset="sequence_id").groupBy("sequence_id").agg(parts.alias("parts"))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     return sequences.select("sequence_id", ids.alias("ids"), F.col("parts.offset").alias("offsets"))
 
 
-def _supersteps(
-    ranked: DataFrame, capacity: int, bands: Sequence[Column], band_sizes: Sequence[int]
-) -> DataFrame:
-    """Place band after band. A sequence is named by the rank of the piece that opened it."""
-    long = ranked.where(bands[0])
-    placed = [long.selectExpr("rank", "rank AS sequence_id", "0L AS offset")]
-    gaps = long.selectExpr("rank AS sequence_id", f"{capacity} - size AS gap").where("gap > 0")
-    for band, n_pieces in zip(bands[1:], band_sizes[1:]):
-        if not n_pieces:
+def _supersteps(ranked: DataFrame, capacity: int) -> DataFrame:
+    """Place band after band. New sequences are numbered from their band's first rank."""
+    limits, runs = [*[capacity // divisor for divisor in _BAND_DIVISORS], 0], _runs(ranked, "size")
+    long = ranked.where(F.col("size") > limits[0])
+    placed = [long.selectExpr("rank", "rank AS sequence_id", "size", f"{capacity} - size AS gap")]
+    narrowed = placed[0].select("sequence_id", "gap")
+    for high, low in pairwise(limits):
+        if not (band := [run for run in runs if low < run[0] <= high]):
             continue
-        gaps, n_gaps = _ranked(gaps, F.desc("gap"), "sequence_id")
-        n_sweeps = math.ceil((n_pieces + n_gaps) / ROWS_PER_SWEEP)
-        dealt_pieces, dealt_gaps = (
-            side.withColumn("sweep", F.col("rank") % n_sweeps).groupBy("sweep")
-            for side in (ranked.where(band).select("rank", "size"), gaps)
-        )
-        swept = dealt_pieces.cogroup(dealt_gaps).applyInArrow(
-            lambda own_pieces, own_gaps: _sweep(own_pieces, own_gaps, capacity),
-            ", ".join(f"{name} bigint" for name in _PLACEMENT),
+        gaps = _ranked(narrowed.where("gap > 0"), F.desc("gap"), "sequence_id")
+        first, gap_runs = sum(count for size, count in runs if size > high), _runs(gaps, "gap")
+        swept = ranked.where(F.col("size").between(low + 1, high)).mapInArrow(
+            partial(_sweep_range, first=first, band=band, gaps=gap_runs, capacity=capacity),
+            "rank bigint, size bigint, gap_rank bigint, gap bigint",
         )
-        swept, _ = store(swept, "superstep")
-        placed.append(swept.where("rank IS NOT NULL").drop("gap"))
-        gaps = swept.where("gap IS NOT NULL").select("sequence_id", "gap")
-    return union_all(placed)
+        opened = F.col("gap_rank") + (first - sum(count for _, count in gap_runs))
+        named = swept.join(gaps.selectExpr("rank AS gap_rank", "sequence_id"), "gap_rank", "left")
+        named = named.withColumn("sequence_id", F.coalesce("sequence_id", opened))
+        placed.append(store(named.drop("gap_rank"), "superstep")[0])
+        widths = gaps.drop("rank").unionByName(placed[-1].select("sequence_id", "gap"))
+        narrowed = widths.groupBy("sequence_id").agg(F.min("gap").alias("gap"))
+    return union_all(placed).selectExpr("rank", "sequence_id", f"{capacity} - gap - size AS offset")
 
 
-def _ranked(rows: DataFrame, *order: Column | str) -> tuple[DataFrame, int]:
-    """Range-sort the rows and add their ``rank`` from 0. Also returns their number.
+def _runs(rows: DataFrame, size: str) -> Runs:
+    """How many rows have each ``size``. There are no more sizes than the capacity."""
+    return sorted(map(tuple, rows.groupBy(size).count().collect()), reverse=True)
+
+
+def _ranked(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Range-sort the rows and add their ``rank`` from 0.
 
     Only the size of each range is gathered, to tell the next range where its ranks begin.
     """
@@ -105,35 +104,15 @@ def _ranked(rows: DataFrame, *order: Column | str) -> tuple[DataFrame, int]:
     schema = pa.schema({"range": pa.int32(), "shift": pa.int64()})
     starts = rows.sparkSession.createDataFrame(pa.Table.from_pylist(shifts, schema))
     rank = (F.col("place") + F.col("shift")).alias("rank")
-    return ordered.join(F.broadcast(starts), "range").select(*rows.columns, rank), n_rows
-
-
-def _sweep(pieces: pa.Table, gaps: pa.Table, capacity: int) -> pa.Table:
-    """Put each piece in its successor gap, or else in a new sequence.
-
-    Returns a row per piece, and a row per gap that is open afterwards.
-    """
-    widths: list[int] = []
-    waiting: dict[int, deque[int]] = {}
-
-    def leave(gap: int, sequence: int) -> None:
-        if not waiting.setdefault(gap, deque()):
-            insort(widths, gap)
-        waiting[gap].append(sequence)
-
-    for row in gaps.sort_by("rank").to_pylist():
-        leave(row["gap"], row["sequence_id"])
-    rows = []
-    for piece in pieces.sort_by("rank").to_pylist():
-        gap, sequence = capacity, piece["rank"]
-        successor = bisect_left(widths, piece["size"])
-        if successor < len(widths):
-            gap = widths[successor]
-            sequence = waiting[gap].popleft()
-            if not waiting[gap]:
-                del widths[successor]
-        rows.append({"rank": piece["rank"], "sequence_id": sequence, "offset": capacity - gap})
-        if gap > piece["size"]:
-            leave(gap - piece["size"], sequence)
-    rows += [{"sequence_id": sequence, "gap": gap} for gap in widths for sequence in waiting[gap]]
-    return pa.Table.from_pylist(rows, pa.schema(dict.fromkeys(_PLACEMENT, pa.int64())))
+    return ordered.join(F.broadcast(starts), "range").select(*rows.columns, rank)
+
+
+def _sweep_range(
+    batches: Iterable[pa.RecordBatch], first: int, band: Runs, gaps: Runs, capacity: int
+) -> Iterator[pa.RecordBatch]:
+    """Match some pieces of a ``band`` that begins at rank ``first``, and narrow their gaps."""
+    claims = np.array(list(sweep(band, gaps, capacity)))
+    for batch in batches:
+        ranks, sizes = batch["rank"].to_numpy(), batch["size"].to_numpy()
+        columns = [ranks, sizes, *match(claims, ranks - first, sizes)]
+        yield pa.record_batch(columns, ["rank", "size", "gap_rank", "gap"])

@@ -5,7 +5,7 @@ import random
 import struct
 import zlib
 from bisect import bisect_left, insort
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from chatterlake.llm import packing, tokens
 from chatterlake.llm.queries import TOKENIZER_NAME, packed_pieces
+from chatterlake.session import settings
 from tests.llm.corpus import documents, prose
 from tests.support import bag, frame, records_of
 
@@ -36,12 +37,16 @@ def expected_pieces(rows, max_length, name=TOKENIZER_NAME):
             yield doc_id, piece, start, len(own), struct.pack(f"<{len(own)}I", *own)
 
 
-def sequential_best_fit(lengths, capacity):
+def sequential_gaps(lengths, capacity):
     gaps = []
     for length in sorted(lengths, reverse=True):
         place = bisect_left(gaps, length)
         insort(gaps, (gaps.pop(place) if place < len(gaps) else capacity) - length)
-    return len(gaps)
+    return gaps
+
+
+def sequential_best_fit(lengths, capacity):
+    return len(sequential_gaps(lengths, capacity))
 
 
 def count_sequences(rows, capacity):
@@ -88,17 +93,20 @@ def test_query_packs_every_piece_tightly(spark, typical):
 
 
 @pytest.mark.parametrize("choices", [range(1, 101), [1, 2, 3], [30], [51, 49, 26, 100, 7, 7, 7]])
-def test_many_sweeps_stay_close_to_sequential_best_fit(spark, monkeypatch, choices):
-    monkeypatch.setattr(packing, "ROWS_PER_SWEEP", 1000)
+def test_many_sweeps_equal_sequential_best_fit(spark, choices):
     lengths = random.Random(2).choices(choices, k=6000)
     pieces = frame(spark, enumerate(lengths), id="bigint", length="int")
-    rows = packing.pack_best_fit(pieces, 100).collect()
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = packing.pack_best_fit(pieces, 100).collect()
     assert bag(row[:2] for row in rows) == bag(enumerate(lengths))
-    assert count_sequences(rows, 100) <= sequential_best_fit(lengths, 100) + 6
+    assert count_sequences(rows, 100) == sequential_best_fit(lengths, 100)
+    fills = Counter()
+    for row in rows:
+        fills[row.sequence_id] += row.length
+    assert sorted(100 - fill for fill in fills.values()) == sequential_gaps(lengths, 100)
 
 
-def test_reruns_agree_however_rows_are_partitioned(spark, monkeypatch):
-    monkeypatch.setattr(packing, "ROWS_PER_SWEEP", 100)
+def test_reruns_agree_however_rows_are_partitioned(spark):
     pieces = spark.range(600).selectExpr("id", "30 + id % 40 AS length")
     first, second = (packing.pack_best_fit(pieces.repartition(n), 100, ties=["id"]) for n in (1, 5))
     assert bag(first) == bag(second)
