@@ -7,6 +7,7 @@ cell, and reports only a spanning forest of the links.
 
 Cheap passes, in which a document goes to one cell, join up the bulk of each group. A last pass
 then compares everything that shares a neighbourhood and is still apart, so no candidate is lost.
+Where many are still apart, as pages of one template are, an exact prefix filter goes before it.
 """
 
 from collections.abc import Iterable, Iterator
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from chatterlake.llm import arrays, superminhash
 from chatterlake.llm.frames import disclose, enclose, enclosed, store
+from chatterlake.llm.prefix_filter import possible_partners
 from chatterlake.llm.union_find import find_roots, union_find
 from chatterlake.operators.lookup import lookup
 from chatterlake.operators.ranking import top_k
@@ -34,6 +36,9 @@ BLOCK_DOCUMENTS = 512
 # A neighbourhood of up to this many blocks is cheap enough to leave to the last pass.
 _FEW_BLOCKS = 8
 
+# Pairing up to this many blocks of strays costs less than the prefix filter would.
+_FEW_STRAY_BLOCKS = 6
+
 # The entries of the incidence matrix that a task multiplies at once.
 _MATRIX_ENTRIES = 1 << 22
 
@@ -67,7 +72,7 @@ def near_duplicate_groups(
     Ids are integers. A null, empty or blank text has no shingles and is linked with nothing. Rows
     that share an id each come back, in the one component of all that any of them is linked with.
     A row without an id is linked with nothing, has no component and is kept. Other columns are
-    left out.
+    left out, and an empty table gives no rows.
     """
     texts = documents.select(F.col(doc_id).cast("bigint").alias("node"), F.col(text).alias("text"))
     signed, _ = store(
@@ -124,10 +129,11 @@ def _link(texts: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFr
     shingle = partial(_shingle, width=similarity.shingle_words)
     sets = candidates.mapInArrow(shingle, "node bigint, shingles binary").distinct()
     sets, _ = store(sets, "shingle-sets")
+    threshold = Fraction(similarity.threshold).limit_denominator()
 
     def join_up(known: DataFrame, cells: DataFrame) -> DataFrame:
         filled = sets.join(cells, "node").repartition("cell").sortWithinPartitions("cell")
-        confirm = partial(_confirm, threshold=Fraction(similarity.threshold).limit_denominator())
+        confirm = partial(_confirm, threshold=threshold)
         joined = union_find(known.union(filled.mapInArrow(confirm, "node bigint, root bigint")))
         discard(known)
         return joined
@@ -145,7 +151,7 @@ def _link(texts: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFr
         probes, _ = store(_components(_labelled(probes, roots)).drop("total"), "probes")
         most_before = most_blocks
 
-    roots = join_up(roots, _block_pairs(_labelled(members, roots)))
+    roots = join_up(roots, _block_pairs(_still_apart(members, roots, sets, threshold)))
     discard(distinct, members, sets)
     return roots
 
@@ -191,11 +197,24 @@ def _single_blocks(probes: DataFrame) -> tuple[DataFrame, int]:
     return dealt.select("node", cell.alias("cell")), size.most or 1
 
 
-def _block_pairs(labelled: DataFrame) -> DataFrame:
-    """Cells in which any two members of a neighbourhood meet, unless both are in its core.
+def _still_apart(
+    members: DataFrame, roots: DataFrame, sets: DataFrame, threshold: Fraction
+) -> DataFrame:
+    """The :func:`_unsettled` members, without those of a crowd who can have no partner in it."""
+    rows, most_stray_blocks = _unsettled(_labelled(members, roots))
+    if most_stray_blocks <= _FEW_STRAY_BLOCKS:
+        return rows
+    is_crowded = F.col("stray_blocks") > _FEW_STRAY_BLOCKS
+    crowd = rows.where(is_crowded)
+    hopeful = possible_partners(sets.join(crowd["node", "root"].distinct(), "node"), threshold)
+    thinned = rows.where(~is_crowded).unionByName(crowd.join(hopeful, "node", "left_semi"))
+    return _unsettled(thinned.select(*members.columns, "root"))[0]
+
+
+def _unsettled(labelled: DataFrame) -> tuple[DataFrame, int]:
+    """The members of neighbourhoods with several components, and the most stray blocks of any.
 
-    The core is the neighbourhood's largest component, and the other members are strays. The work
-    is the number of strays times the size of the neighbourhood, so it is nil for a settled one.
+    A neighbourhood's ``core`` is its largest component, and the other members are strays.
     """
     largest = F.max(F.struct("total", "component"))
     unsettled, size = store(
@@ -210,8 +229,17 @@ def _block_pairs(labelled: DataFrame) -> DataFrame:
             "ceil(total - core.total) AS stray_blocks",
         ),
         "unsettled",
+        most=F.max("stray_blocks"),
     )
     rows = lookup(labelled, unsettled, ["pivot"], spread_by="node", dimension_bytes=32 * size.rows)
+    return rows, size.most or 0
+
+
+def _block_pairs(rows: DataFrame) -> DataFrame:
+    """Cells in which any two unsettled members of a neighbourhood meet, unless both are its core.
+
+    The work is the number of strays times the size of the neighbourhood.
+    """
     is_core = F.col("root") == F.col("core")
     strays, cores = F.col("stray_blocks"), F.col("core_blocks")
     own = F.when(is_core, strays + _block(cores)).otherwise(_block(strays))

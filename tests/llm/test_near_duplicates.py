@@ -55,6 +55,26 @@ def test_large_groups_cut_into_small_blocks_lose_no_link(spark, monkeypatch):
     assert bag(near_duplicate_groups(documents(spark, rows))) == all_pairs_groups(rows, 5)
 
 
+def test_pages_of_one_template_are_not_paired_and_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 12)
+    n_shipped, block_pairs = [], near_duplicates._block_pairs
+
+    def counting(rows):
+        n_shipped.append(block_pairs(rows).count())
+        return block_pairs(rows)
+
+    monkeypatch.setattr(near_duplicates, "_block_pairs", counting)
+    rng = random.Random(6)
+    template = prose(rng, 164)
+    texts = [f"{template} {prose(rng, rng.randint(22, 45))}" for _ in range(500)]
+    # Twenty words of their own put two pages exactly at the threshold.
+    texts += [f"{template} {prose(rng, n_words)}" for n_words in (20, 20, 19, 21)]
+    texts += [reworded(rng, text, 2) for text in texts[:10]]
+    rows = list(enumerate(texts))
+    assert bag(near_duplicate_groups(documents(spark, rows))) == all_pairs_groups(rows, 5)
+    assert n_shipped[0] < 4 * len(rows)
+
+
 def test_threshold_ties_case_and_odd_rows(spark):
     rows = [
         (1, "a b c d e"),
