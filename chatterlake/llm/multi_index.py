@@ -6,7 +6,8 @@ centroids until it has met a budget of entries, and these are reranked on the or
 The distance to a centroid is the negated inner product.
 
 Entries are sharded by cell, and a query travels only to the shards of its cells. A cell that is
-larger than a shard, such as one full of copies, is spread over several.
+larger than a shard, such as one full of copies, is spread over several. A shard that very many
+queries visit is copied, so that each copy answers a block of them.
 """
 
 import heapq
@@ -19,11 +20,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatterlake.llm import arrays
 from chatterlake.llm.frames import store
+from chatterlake.operators.keyed import union_all
+from chatterlake.operators.lookup import lookup
 from chatterlake.operators.ranking import top_k
 from chatterlake.sources.scratch import discard
 
@@ -73,15 +76,35 @@ def usable_vectors(rows: DataFrame, vec_id: str = "vec_id", vector: str = "embed
     return usable.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
+def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
+    """Index, calibrate and :func:`search` for the rows of :func:`usable_vectors` that are queries.
+
+    Vectors of different lengths have no inner product, so each length is searched among its own.
+    A query without any candidate gets no rows, and neither does an empty table.
+    """
+    stored, found = store(
+        vectors, "vectors", lengths=F.collect_set(F.when(is_query, F.size("vector")))
+    )
+
+    def among(length: int) -> DataFrame:
+        index = build_index(stored.where(F.size("vector") == length))
+        queries = index.entries.where(is_query)
+        return search(index, queries, k, calibrate(index, queries, k))
+
+    nearest = union_all(map(among, found.lengths or [0]))
+    discard(stored)
+    return nearest
+
+
 def build_index(vectors: DataFrame, *, sample_size: int = 32_768) -> MultiIndex:
-    """Index every row of :func:`usable_vectors` that has the most common length.
+    """Index every row of :func:`usable_vectors`, which must all be of one length.
 
     The centroids are fitted on at most ``sample_size`` vectors, chosen by a hash of their id.
     """
-    stored, _ = store(vectors, "vectors")
-    lengths = stored.groupBy(F.size("vector").alias("length")).count()
-    dimension, n_vectors = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-    vectors = stored.where(F.size("vector") == dimension)
+    lengths = vectors.groupBy(F.size("vector")).count().take(2)
+    if len(lengths) > 1:
+        raise ValueError("an index holds vectors of one length")
+    dimension, n_vectors = lengths[0] if lengths else (0, 0)
     sample = _matrix(_sample(vectors, n_vectors, sample_size)["vector"], dimension)
     n_centroids = min(math.isqrt(n_vectors // _ENTRIES_PER_CELL) + 1, _MAX_CENTROIDS)
     first, second = (_k_means(half, n_centroids) for half in _halves(sample))
@@ -92,7 +115,6 @@ def build_index(vectors: DataFrame, *, sample_size: int = 32_768) -> MultiIndex:
         return pa.array(_quantise(left, first) * len(second) + _quantise(right, second))
 
     entries, _ = store(vectors.withColumn("cell", cell("vector")), "multi-index")
-    discard(stored)
     counts = entries.groupBy("cell").count().toArrow()
     cell_sizes = np.zeros(len(first) * len(second), np.int64)
     cell_sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
@@ -151,10 +173,17 @@ def search(index: MultiIndex, queries: DataFrame, k: int, budget: int) -> DataFr
         partial(_probe, layout=shared, budget=max(budget, k + 1)),
         "shard bigint, query_id bigint, query array<double>, cells array<int>",
     )
-    probes = probes.withColumn("block", F.pmod(F.hash("query_id"), F.lit(n_blocks)))
+    probes, _ = store(probes, "probes", wide_rows=True)
+    needed = F.ceil(F.count("*") / QUERIES_PER_BLOCK).alias("n_copies")
+    visited, size = store(probes.groupBy("shard").agg(needed), "visited-shards")
+    with_copies = partial(lookup, dimension=visited, keys=["shard"], dimension_bytes=16 * size.rows)
+    probes = with_copies(probes, spread_by="query_id")
+    probes = probes.withColumn("block", F.pmod(F.hash("query_id"), "n_copies"))
     entries = index.entries.withColumn("shard", shard("cell", F.xxhash64("id")))
-    entries = entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    tasks = entries.groupBy("shard", "block").cogroup(probes.groupBy("shard", "block"))
+    entries = with_copies(entries, spread_by="id")
+    entries = entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1)))
+    held, visits = (side.drop("n_copies").groupBy("shard", "block") for side in (entries, probes))
+    tasks = held.cogroup(visits)
     return _best(tasks.applyInArrow(lambda own, asked: _search_shard(own, asked, k), _SCORED), k)
 
 

@@ -113,10 +113,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Find the nearest vectors, by inner product, of every vector whose id is divisible by 20."""
     vectors = multi_index.usable_vectors(read_table(spark, folder, "embeddings"))
-    index = multi_index.build_index(vectors)
-    queries = index.entries.where("id % 20 = 0")
-    budget = multi_index.calibrate(index, queries, N_NEIGHBOURS)
-    return multi_index.search(index, queries, N_NEIGHBOURS, budget)
+    return multi_index.nearest_neighbours(vectors, F.col("id") % 20 == 0, N_NEIGHBOURS)
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from chatterlake.llm import multi_index
 from chatterlake.llm.multi_index import build_index, calibrate, search, usable_vectors
@@ -52,25 +53,26 @@ def test_uneven_norms_and_a_hot_vector_over_many_shards(spark, monkeypatch):
     points[::3] = 2 * points[0]
     index = build_index(vectors(spark, enumerate(points.tolist())), sample_size=1500)
     queries = index.entries.where("id % 20 = 0")
-    budget = calibrate(index, queries, 10, sample_size=100)
+    budget = calibrate(index, index.entries.where("id % 20 = 1"), 10, sample_size=100)
     assert index.cell_sizes.sum() == 6000 and budget < 3000
     assert recall_of(search(index, queries, 10, budget), points, 10) >= 0.9
     assert recall_of(search(index, queries, 10, 6000), points, 10) == 1
 
 
-def test_unusable_vectors_ties_and_repeated_rows(spark):
-    unusable = [None, [], [0, 0], [1, None], [1, math.nan], [-math.inf, 1], [1, 1, 1]]
+def test_unusable_vectors_ties_repeated_rows_and_mixed_lengths(spark):
+    unusable = [None, [], [0, 0], [1, None], [1, math.nan], [-math.inf, 1]]
     rows = [(0, [1, 0]), (2, [3, 1]), (1, [3, 5]), (1, [3, 5]), (3, [-1, 0]), (None, [9, 9])]
-    usable = vectors(spark, rows + [(20 * n, vector) for n, vector in enumerate(unusable, 1)])
-    found = search(build_index(usable), usable.where("id % 20 = 0"), 20, 1)
-    assert bag(found) == bag([(0, 1, 1, 3.0), (0, 2, 2, 3.0), (0, 3, 3, -1.0)])
+    rows += [(20 * n, vector) for n, vector in enumerate(unusable, 1)]
+    usable = vectors(spark, [*rows, (200, [1, 1, 1]), (7, [1, 2, 3]), (220, [5])])
+    found = multi_index.nearest_neighbours(usable, F.col("id") % 20 == 0, 20)
+    assert bag(found) == bag([(0, 1, 1, 3.0), (0, 2, 2, 3.0), (0, 3, 3, -1.0), (200, 1, 7, 6.0)])
+    with pytest.raises(ValueError, match="one length"):
+        build_index(usable)
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(1, [1.0]), (2, [2.0])]])
 def test_nothing_to_find(spark, rows):
-    index = build_index(vectors(spark, rows))
-    queries = index.entries.where("id % 20 = 0")
-    assert search(index, queries, 20, calibrate(index, queries, 20)).count() == 0
+    assert multi_index.nearest_neighbours(vectors(spark, rows), F.col("id") == 0, 20).count() == 0
 
 
 def test_the_heap_walks_all_cells_by_summed_distance():
