@@ -95,7 +95,8 @@ def plan_mix(
 def emit_copies(planned: DataFrame, *, list_untaken: bool = False) -> DataFrame:
     """The mix: each row of :func:`plan_mix` ``copies`` times, numbered from 1 in ``copy``.
 
-    With ``list_untaken``, a row without copies appears once, with a null ``copy``.
+    With ``list_untaken``, a row without copies appears once, with a null ``copy``. A column of
+    that name is replaced, and an empty plan gives no rows.
     """
     explode = F.explode_outer if list_untaken else F.explode
     numbers = F.when(F.col("copies") > 0, F.sequence(F.lit(1), "copies"))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import io
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -64,7 +65,8 @@ def write_archives(
 
     A null page is an empty payload, a null URL becomes ``about:blank``, and what a header cannot
     hold is percent-encoded. A null id is the smallest. Rows that tie for the largest id are all
-    responses, and a repeated row is written again. Other columns are left out.
+    responses, and a repeated row is written again. Other columns are left out, and no pages give
+    no files.
 
     Files appear whole, under names and with bytes that a retried task repeats exactly.
     """
@@ -91,7 +93,7 @@ def write_archives(
     ).sortWithinPartitions("page", "key")
 
     date = f"{(captured or dt.datetime.now()).astimezone(dt.UTC):%Y-%m-%dT%H:%M:%SZ}"
-    write = partial(_write, folder=target.qualified, date=date, file_bytes=file_bytes, level=level)
+    write = partial(_write, folder=target.arrow_uri, date=date, file_bytes=file_bytes, level=level)
     files, _ = store(rows.mapInArrow(write, "path string, n_records bigint"), "archives")
     return files
 
@@ -99,8 +101,12 @@ def write_archives(
 def find_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` of every ``*.warc.gz`` file in and below a folder."""
     files = spark.read.format("binaryFile").options(recursiveFileLookup=True)
-    found = files.load(Location(spark, folder).pattern, pathGlobFilter="*.warc.gz")
-    return found.select(F.col("_metadata.file_path").alias("path"))
+    place = Location(spark, folder)
+    found = files.load(place.pattern, pathGlobFilter="*.warc.gz")
+    scheme_and_host = "^[^/]*(?://[^/]*)?"
+    n_shared = len(re.sub(scheme_and_host, "", place.qualified))
+    below = F.regexp_replace("_metadata.file_path", f"{scheme_and_host}.{{{n_shared}}}", "")
+    return found.select(F.concat(F.lit(place.arrow_uri), below).alias("path"))
 
 
 def read_archives(files: DataFrame) -> DataFrame:

@@ -32,6 +32,22 @@ def test_query_reads_back_every_page(spark, typical):
     assert bag(row[:3] for row in archived_pages(spark, typical).collect()) == bag(expected)
 
 
+def test_query_marks_all_but_the_last_of_equal_pages_as_revisits(spark, tmp_path):
+    rows = [(1, "u", "a"), (4, "u", "a"), (2, "u", "b"), (3, None, None), (5, "u", "")]
+    pages(spark, rows).write.parquet(str(tmp_path / "pages.parquet"))
+    found = archived_pages(spark, str(tmp_path)).select("page_id", "record_type", "refers_to")
+    responses = [(page_id, "response", None) for page_id in (2, 4, 5)]
+    assert bag(found) == bag([(1, "revisit", 4), (3, "revisit", 5), *responses])
+
+
+def test_round_trip_in_a_mounted_folder(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.crawl.link./all", tmp_path.as_uri())
+    folder = "viewfs://crawl/all/new folder"
+    written = warc.write_archives(pages(spark, [(1, "u", "é")]), folder)
+    for files in (written, warc.find_archives(spark, folder)):
+        assert [row.payload for row in warc.read_archives(files).collect()] == ["é".encode()]
+
+
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1])
 def test_round_trip_of_odd_pages(spark, tmp_path, monkeypatch, broadcast_bytes):
     monkeypatch.setattr("chatterlake.operators.lookup.BROADCAST_BYTES", broadcast_bytes)
