@@ -16,7 +16,11 @@ from chatterlake.sources.scratch import discard
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects; a null text is judged as empty."""
+    """Drop the documents that the quality classifier rejects.
+
+    Each text is judged whole, and a null one as empty. A score that ties with the threshold is
+    kept, and repeated rows share their fate.
+    """
     scored = queries.with_quality(_working(docs), queries.read_table(spark, sf_dir, "labels"))
     return _restored(scored.where("predicted = 1"), docs)
 
@@ -24,7 +28,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that a source repeats, and the documents that had nothing else.
 
-    Null and blank texts pass unchanged. ``n_chars`` follows the new text.
+    Copies of a text count as one page, so they are left for the next stage to choose from. Null and
+    blank texts pass unchanged. ``n_chars`` follows the new text.
     """
     cleaned = remove_boilerplate(_working(docs), F.col("source"))
     is_emptied = (F.col("n_lines_removed") > 0) & ~F.col("text").rlike(r"\S")
@@ -43,12 +48,20 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as its source's weight asks for; copies keep their id."""
+    """Give each document as often as its source's weight asks for; copies keep their id.
+
+    Documents without a source form one, and a null text has no words. A text is taken whole however
+    long it is, and each of several repeated rows counts.
+    """
     return _restored(emit_copies(queries.with_copies(_working(docs))), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, copies included, and give each piece's ``ids`` and its place."""
+    """Tokenize every row, copies included, and give each piece's ``ids`` and its place.
+
+    A null text is empty, and a long one is cut into several pieces. Pieces of equal length are
+    placed in an order that their ids and content fix.
+    """
     packed = queries.with_places(queries.token_pieces(docs))
     return packed.select(*[name for name in packed.columns if name != "ids"], "ids")
 
