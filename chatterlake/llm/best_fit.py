@@ -6,7 +6,7 @@ size. That is all a task needs in order to know which gaps the pieces ranked bef
 
 from bisect import bisect_left, insort
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,16 +15,29 @@ import numpy as np
 Runs = Sequence[tuple[int, int]]
 
 
-class Claim(NamedTuple):
-    """Pieces from rank ``piece`` on go, ``per_gap`` at a time, to the gaps from rank ``gap`` on."""
+class Matching(NamedTuple):
+    """The outcome of a sweep, as two tables that are sorted by their first column.
 
-    piece: int
-    gap: int
-    per_gap: int
-    width: int
+    A row of ``claims`` says that pieces from one rank on go to the gaps from another rank on, so
+    many to each, and how wide these gaps were. A row of ``leftovers`` gives the width that the
+    gaps from one rank on end up with.
+    """
+
+    claims: np.ndarray
+    leftovers: np.ndarray
+
+    def places(self, ranks: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For some pieces, the rank of the gap that each gets, and its width just before."""
+        first, gap, per_gap, width = _rows_for(self.claims, ranks).T
+        further, n_before = np.divmod(ranks - first, per_gap)
+        return gap + further, width - n_before * sizes
+
+    def widths(self, gap_ranks: np.ndarray) -> np.ndarray:
+        """What is left of some gaps."""
+        return _rows_for(self.leftovers, gap_ranks)[:, 1]
 
 
-def sweep(pieces: Runs, gaps: Runs, capacity: int) -> Iterator[Claim]:
+def sweep(pieces: Runs, gaps: Runs, capacity: int) -> Matching:
     """Give each piece its successor: the narrowest gap that still holds it.
 
     Of the pieces that want one gap, the first in rank gets it, and the others go on to what is
@@ -43,7 +56,7 @@ def sweep(pieces: Runs, gaps: Runs, capacity: int) -> Iterator[Claim]:
         leave(width, range(n_gaps, n_gaps + count))
         n_gaps += count
 
-    piece = 0
+    piece, claims = 0, []
     for size, n_left in pieces:
         while n_left:
             successor = bisect_left(widths, size)
@@ -54,15 +67,12 @@ def sweep(pieces: Runs, gaps: Runs, capacity: int) -> Iterator[Claim]:
                 ranks[width].appendleft(rest)
             elif not ranks[width]:
                 del widths[successor]
-            yield Claim(piece, taken.start, per_gap, width)
+            claims.append((piece, taken.start, per_gap, width))
             leave(width - per_gap * size, taken)
             piece, n_left = piece + per_gap * len(taken), n_left - per_gap * len(taken)
+    leftovers = sorted((run.start, width) for width in widths for run in ranks[width])
+    return Matching(np.array(claims), np.array(leftovers))
 
 
-def match(
-    claims: np.ndarray, ranks: np.ndarray, sizes: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """For some pieces, the rank of the gap that each gets, and the width that it leaves of it."""
-    first, gap, per_gap, width = claims[np.searchsorted(claims[:, 0], ranks, "right") - 1].T
-    further, n_before = np.divmod(ranks - first, per_gap)
-    return gap + further, width - (n_before + 1) * sizes
+def _rows_for(table: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    return table[np.searchsorted(table[:, 0], ranks, "right") - 1]

@@ -34,7 +34,7 @@ def remove_boilerplate(
     sites, size = store(
         _boilerplate_by_site(rows.withColumn("page", F.xxhash64(enclosed(text))), max_ratio),
         "boilerplate",
-        bytes=F.sum(64 + F.coalesce(F.octet_length("site.value"), F.lit(0)) + 8 * F.size("common")),
+        bytes=F.sum(_site_bytes() + 8 * F.size("common")),
     )
     page = F.col("row").cast("string")
     rows = lookup(rows, sites, ["site"], "left", spread_by=page, dimension_bytes=size.bytes or 0)
@@ -61,22 +61,28 @@ def _boilerplate_by_site(pages: DataFrame, max_ratio: float) -> DataFrame:
     written = F.filter("lines", lambda line: F.btrim(line, F.lit(_PADDING)) != "")
     keys = F.array_distinct(F.transform(written, _line_key))
     # Every page also has the null key, whose count is thus the site's number of pages.
-    repeated, _ = store(
+    repeated, size = store(
         pages.select("site", "page", F.explode(F.array_append(keys, F.lit(None).cast("bigint"))))
         .groupBy("site", F.col("col").alias("key"))
         .agg(F.count_distinct("page").alias("n_pages"))
         .where("n_pages > 1"),
         "repeated-lines",
+        site_bytes=F.sum(F.when(F.isnull("key"), _site_bytes())),
     )
     totals = repeated.where(F.isnull("key")).selectExpr("site", "n_pages AS site_pages")
+    lines = repeated.dropna(subset="key")
     return (
-        lookup(repeated.dropna(subset="key"), totals, ["site"], spread_by="key")
+        lookup(lines, totals, ["site"], spread_by="key", dimension_bytes=size.site_bytes or 0)
         .where(F.col("n_pages") / F.col("site_pages") > max_ratio)
         .groupBy("site")
         .agg(F.collect_list("key").alias("common"))
     )
 
 
+def _site_bytes() -> Column:
+    return 64 + F.coalesce(F.octet_length("site.value"), F.lit(0))
+
+
 def _line_key(line: Column) -> Column:
     return F.xxhash64("site", F.btrim(line, F.lit(_PADDING)))
 

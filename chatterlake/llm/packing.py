@@ -8,22 +8,25 @@ are sorted anew for the next superstep. The result is that of sequential best fi
 however many pieces there are and however they are partitioned.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterlake.llm.best_fit import Runs, match, sweep
+from chatterlake.llm.best_fit import Matching, Runs, sweep
 from chatterlake.llm.frames import disclose, enclose, enclosed, store
 from chatterlake.operators.keyed import union_all
+from chatterlake.operators.lookup import lookup
 
 # The bands end at the capacity divided by these. Pieces above the first never share a sequence.
 _BAND_DIVISORS = (2, 4, 16)
 
+_GAP = "sequence_id bigint, gap bigint"
+
 
 def pack_best_fit(
     pieces: DataFrame, capacity: int, *, length: str = "length", ties: Sequence[str] = ()
@@ -40,9 +43,7 @@ def pack_best_fit(
     rows, _ = store(rows, "pieces")
     tie = F.xxhash64(F.lit(0), *map(enclosed, ties)).alias("tie")
     placeable = rows.where(F.col("size").between(1, capacity)).select("key", "size", tie)
-    ranked = _ranked(placeable, F.desc("size"), "tie", "key")
-    placed = _supersteps(ranked, capacity)
-    places = ranked.select("key", "rank").join(placed, "rank")
+    places = _supersteps(*_ranked(placeable, "size", "tie", "key"), capacity)
     return disclose(
         rows.join(places.hint("shuffle_hash"), "key", "left"),
         {"sequence_id": F.col("sequence_id"), "offset": F.col("offset")},
@@ -60,59 +61,77 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", ids.alias("ids"), F.col("parts.offset").alias("offsets"))
 
 
-def _supersteps(ranked: DataFrame, capacity: int) -> DataFrame:
+def _supersteps(pieces: DataFrame, runs: Runs, capacity: int) -> DataFrame:
     """Place band after band. New sequences are numbered from their band's first rank."""
-    limits, runs = [*[capacity // divisor for divisor in _BAND_DIVISORS], 0], _runs(ranked, "size")
-    long = ranked.where(F.col("size") > limits[0])
-    placed = [long.selectExpr("rank", "rank AS sequence_id", "size", f"{capacity} - size AS gap")]
-    narrowed = placed[0].select("sequence_id", "gap")
+    limits = [*[capacity // divisor for divisor in _BAND_DIVISORS], 0]
+    long = pieces.where(F.col("size") > limits[0])
+    placed = [long.selectExpr("key", "rank AS sequence_id", "0L AS offset")]
+    narrowed = long.selectExpr("rank AS sequence_id", f"{capacity} - size AS gap")
     for high, low in pairwise(limits):
         if not (band := [run for run in runs if low < run[0] <= high]):
             continue
-        gaps = _ranked(narrowed.where("gap > 0"), F.desc("gap"), "sequence_id")
-        first, gap_runs = sum(count for size, count in runs if size > high), _runs(gaps, "gap")
-        swept = ranked.where(F.col("size").between(low + 1, high)).mapInArrow(
-            partial(_sweep_range, first=first, band=band, gaps=gap_runs, capacity=capacity),
-            "rank bigint, size bigint, gap_rank bigint, gap bigint",
+        gaps, gap_runs = _ranked(narrowed.where("gap > 0"), "gap", "sequence_id")
+        gaps = gaps.selectExpr("rank AS gap_rank", "sequence_id")
+        first, n_gaps = sum(n for size, n in runs if size > high), sum(n for _, n in gap_runs)
+        swept = partial(sweep, band, gap_runs, capacity)
+
+        own = pieces.where(F.col("size").between(low + 1, high))
+        matched = own.withColumn("rank", F.col("rank") - first).mapInArrow(
+            partial(_match, swept=swept), "key bigint, gap_rank bigint, width bigint"
+        )
+        named = lookup(
+            matched, gaps, ["gap_rank"], "left", spread_by="key", **_bounds(n_gaps, capacity)
+        ).selectExpr(
+            "key",
+            f"coalesce(sequence_id, gap_rank - {n_gaps} + {first}) AS sequence_id",
+            f"{capacity} - width AS offset",
+            "gap_rank",
         )
-        opened = F.col("gap_rank") + (first - sum(count for _, count in gap_runs))
-        named = swept.join(gaps.selectExpr("rank AS gap_rank", "sequence_id"), "gap_rank", "left")
-        named = named.withColumn("sequence_id", F.coalesce("sequence_id", opened))
-        placed.append(store(named.drop("gap_rank"), "superstep")[0])
-        widths = gaps.drop("rank").unionByName(placed[-1].select("sequence_id", "gap"))
-        narrowed = widths.groupBy("sequence_id").agg(F.min("gap").alias("gap"))
-    return union_all(placed).selectExpr("rank", "sequence_id", f"{capacity} - gap - size AS offset")
+        named, _ = store(named, "superstep")
+        placed.append(named.drop("gap_rank"))
+        every_gap = gaps.union(named.where("offset = 0").select(*gaps.columns))
+        narrowed = every_gap.mapInArrow(partial(_narrow, swept=swept), _GAP)
+    return union_all(placed)
 
 
-def _runs(rows: DataFrame, size: str) -> Runs:
-    """How many rows have each ``size``. There are no more sizes than the capacity."""
-    return sorted(map(tuple, rows.groupBy(size).count().collect()), reverse=True)
+def _bounds(n_gaps: int, capacity: int) -> dict[str, int]:
+    """What is known of a join with the gaps: none of them gets more pieces than it has tokens."""
+    return {"dimension_bytes": 32 * n_gaps, "max_per_key": capacity}
 
 
-def _ranked(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Range-sort the rows and add their ``rank`` from 0.
+def _ranked(rows: DataFrame, size: str, *ties: str) -> tuple[DataFrame, Runs]:
+    """Range-sort the rows from the largest ``size`` on, and add their ``rank`` from 0.
 
-    Only the size of each range is gathered, to tell the next range where its ranks begin.
+    Only the runs of equal sizes are gathered, at most one per range and one per possible size.
+    They tell each range where its ranks begin.
     """
     place = {"range": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
-    ordered, _ = store(rows.orderBy(*order).withColumns(place), "ranked")
-    extents = ordered.groupBy("range").agg(F.min("place"), F.count("*")).collect()
-    shifts, n_rows = [], 0
-    for number, first_place, size in sorted(extents):
-        shifts.append({"range": number, "shift": n_rows - first_place})
-        n_rows += size
+    ordered, _ = store(rows.orderBy(F.desc(size), *ties).withColumns(place), "ranked")
+    extents = ordered.groupBy("range", size).agg(F.min("place"), F.count("*")).collect()
+    shifts, runs, n_rows = {}, Counter(), 0
+    for number, value, first_place, count in sorted(extents, key=lambda extent: extent[2]):
+        shifts[number] = {"range": number, "shift": n_rows - first_place}
+        runs[value] += count
+        n_rows += count
     schema = pa.schema({"range": pa.int32(), "shift": pa.int64()})
-    starts = rows.sparkSession.createDataFrame(pa.Table.from_pylist(shifts, schema))
+    starts = rows.sparkSession.createDataFrame(pa.Table.from_pylist([*shifts.values()], schema))
     rank = (F.col("place") + F.col("shift")).alias("rank")
-    return ordered.join(F.broadcast(starts), "range").select(*rows.columns, rank)
+    return ordered.join(F.broadcast(starts), "range").select(*rows.columns, rank), [*runs.items()]
+
+
+def _match(
+    batches: Iterable[pa.RecordBatch], swept: Callable[[], Matching]
+) -> Iterator[pa.RecordBatch]:
+    matching = swept()
+    for batch in batches:
+        found = matching.places(batch["rank"].to_numpy(), batch["size"].to_numpy())
+        yield pa.record_batch([batch["key"], *found], ["key", "gap_rank", "width"])
 
 
-def _sweep_range(
-    batches: Iterable[pa.RecordBatch], first: int, band: Runs, gaps: Runs, capacity: int
+def _narrow(
+    batches: Iterable[pa.RecordBatch], swept: Callable[[], Matching]
 ) -> Iterator[pa.RecordBatch]:
-    """Match some pieces of a ``band`` that begins at rank ``first``, and narrow their gaps."""
-    claims = np.array(list(sweep(band, gaps, capacity)))
+    matching = swept()
     for batch in batches:
-        ranks, sizes = batch["rank"].to_numpy(), batch["size"].to_numpy()
-        columns = [ranks, sizes, *match(claims, ranks - first, sizes)]
-        yield pa.record_batch(columns, ["rank", "size", "gap_rank", "gap"])
+        widths = matching.widths(batch["gap_rank"].to_numpy())
+        yield pa.record_batch([batch["sequence_id"], widths], ["sequence_id", "gap"])
