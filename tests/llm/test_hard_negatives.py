@@ -35,7 +35,7 @@ def brute_force(rows):
 
 def odd_embeddings():
     rng = random.Random(5)
-    rows = [(n, [rng.gauss(0, 0.3) for _ in range(6)], rng.choice([0, 0, 1, 2])) for n in range(200)]
+    rows = [(n, [rng.gauss() / 3 for _ in "uvwxyz"], rng.choice([0, 0, 1, 2])) for n in range(200)]
     tied = [(n, [rng.choice([-0.5, 0.0, 0.5, 1.0]) for _ in "xy"], n % 3) for n in range(200, 280)]
     huge = [(n, [rng.uniform(1e5, 4e6) for _ in "xyz"], n % 2) for n in range(280, 310)]
     empty = [(n, [], n % 2) for n in range(310, 316)]

@@ -120,7 +120,7 @@ def test_only_ordered_and_nested_classes_are_placed():
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d</table>", ["a", "b", "c", "d"]),
         ("<p>a<span hidden>no<span>no</span>no</span>b<svg><text>no</text></svg>", ["ab"]),
         ("<article><header><h1>T</h1>by me</header><div><p>body</div></article>", ["T", "body"]),
-        ("<h2 id=related-work>Related work</h2><p>a</p><script>never closed", ["Related work", "a"]),
+        ("<h2 id=related-work>Related work</h2><p>a</p><script>unclosed", ["Related work", "a"]),
         (f"<p>&#{'0' * 5000}65;&#{'9' * 5000};", ["A�"]),
     ],
 )

@@ -55,7 +55,8 @@ def branching_rows():
     rows += [(200 + n, turn, "user", "again") for n in range(30) for turn in range(6 + n % 3 * 3)]
     tied = [(300, 1, "b", "x"), (300, 1, "a", "z"), (300, 1, "a", "y"), (300, None, "c", "first")]
     long = [(conv_id, 0, "user", "long " * 100_000) for conv_id in (301, 302)]
-    return [*rows, *tied, tied[0], *long, (303, 0, "ab", "c"), (304, 0, "a", "bc"), (None, 0, "", "")]
+    alike_when_joined = [(303, 0, "ab", "c"), (304, 0, "a", "bc")]
+    return [*rows, *tied, tied[0], *long, *alike_when_joined, (None, 0, "", "")]
 
 
 @given(st.lists(st.binary(max_size=5) | st.text("ab", max_size=9).map(str.encode)))
