@@ -24,7 +24,7 @@ from chatterlake.sources.hn_responses import (
     with_record,
 )
 from chatterlake.sources.lake import Lake
-from chatterlake.sources.table import day_folder, literal_rows, run_days
+from chatterlake.sources.table import literal_rows, run_days
 
 
 def is_wanted(time: Column, item_type: Column, run_day: Column) -> Column:

@@ -71,7 +71,7 @@ def _schemas(table: Location, folders: Sequence[str], names: Collection[str]) ->
 
 
 def _footers(table: Location, folders: Sequence[str], names: Collection[str]) -> DataFrame:
-    """Each ``file`` of each ``folder``, with the ``schema`` of its typed columns among ``names``."""
+    """Each ``file`` of each ``folder``, with the ``schema`` of those ``names`` that it types."""
     uri, unsigned, wanted = table.arrow_uri, _UNSIGNED, sorted(names)
 
     # Nested, so that they are shipped by value and executors need not have this package.

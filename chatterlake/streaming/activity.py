@@ -1,5 +1,7 @@
 """Streams of HN items into bursts of activity and quick exchanges."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ def _within_reach(batch: Batch, table: Table, first: str, last: str, seconds: in
     """The older rows that can be near the batch in time. They are filed by the day of ``last``."""
     earliest, latest = batch.rows.agg(F.min("time"), F.max("time")).first()
     low, high = earliest - seconds, latest + seconds
-    last_day = high // SECONDS_PER_DAY if first == last else None
+    last_day = high // SECONDS_PER_DAY if first == last else math.inf
     near = batch.earlier(table, low // SECONDS_PER_DAY, last_day)
     return near.where(f"{last} >= {low} AND {first} <= {high}").drop("period")
 

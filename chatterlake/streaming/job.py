@@ -65,7 +65,7 @@ class Batch:
         """The rows of this batch."""
         return self.log.read([self.partition])
 
-    def earlier(self, table: Table, low: int, high: int | None = None) -> DataFrame:
+    def earlier(self, table: Table, low: int, high: float) -> DataFrame:
         """What earlier batches put in the periods from ``low`` to ``high`` of a table.
 
         The table is partitioned by an integer ``period`` and then by epoch. No other period's
@@ -73,7 +73,7 @@ class Batch:
         """
         table.finish_pending_swap()
         periods = {int(name.partition("=")[2]): name for name in table.location.glob("period=*")}
-        wanted = [name for at, name in periods.items() if low <= at and (high is None or at <= high)]
+        wanted = [name for at, name in periods.items() if low <= at <= high]
         return table.read(wanted).where(F.col("epoch") < self.epoch)
 
     def write(self, table: Table, rows: DataFrame) -> Written:
