@@ -173,17 +173,11 @@ def search(index: MultiIndex, queries: DataFrame, k: int, budget: int) -> DataFr
         partial(_probe, layout=shared, budget=max(budget, k + 1)),
         "shard bigint, query_id bigint, query array<double>, cells array<int>",
     )
-    probes, _ = store(probes, "probes", wide_rows=True)
-    needed = F.ceil(F.count("*") / QUERIES_PER_BLOCK).alias("n_copies")
-    visited, size = store(probes.groupBy("shard").agg(needed), "visited-shards")
-    with_copies = partial(lookup, dimension=visited, keys=["shard"], dimension_bytes=16 * size.rows)
-    probes = with_copies(probes, spread_by="query_id")
-    probes = probes.withColumn("block", F.pmod(F.hash("query_id"), "n_copies"))
     entries = index.entries.withColumn("shard", shard("cell", F.xxhash64("id")))
-    entries = with_copies(entries, spread_by="id")
-    entries = entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1)))
-    held, visits = (side.drop("n_copies").groupBy("shard", "block") for side in (entries, probes))
-    tasks = held.cogroup(visits)
+    task = ["shard"]
+    if n_blocks > 1:
+        (entries, probes), task = _in_blocks(entries, probes), ["shard", "block"]
+    tasks = entries.groupBy(*task).cogroup(probes.groupBy(*task))
     return _best(tasks.applyInArrow(lambda own, asked: _search_shard(own, asked, k), _SCORED), k)
 
 
@@ -204,6 +198,22 @@ def walk_cells(first: np.ndarray, second: np.ndarray) -> Iterator[int]:
             heapq.heappush(heap, (down[row + 1] + across[0], row + 1, 0))
 
 
+def _in_blocks(entries: DataFrame, probes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cut each shard's probes into blocks, and copy its entries once for each of them."""
+    probes, _ = store(probes, "probes", wide_rows=True)
+    needed = F.ceil(F.count("*") / QUERIES_PER_BLOCK).alias("n_blocks")
+    visited, size = store(probes.groupBy("shard").agg(needed), "visited-shards")
+
+    def with_block(rows: DataFrame, key: str, block: Column) -> DataFrame:
+        counted = lookup(rows, visited, ["shard"], spread_by=key, dimension_bytes=16 * size.rows)
+        return counted.withColumn("block", block).drop("n_blocks")
+
+    return (
+        with_block(entries, "id", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))),
+        with_block(probes, "query_id", F.pmod(F.hash("query_id"), "n_blocks")),
+    )
+
+
 def _sample(vectors: DataFrame, n_vectors: int, size: int) -> pa.Table:
     draw = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), "id"), 11) / 2.0**53
     thinned = vectors.where(draw < 2 * size / max(n_vectors, 1))
