@@ -1,11 +1,16 @@
 """Carrying a caller's columns through an operator, and writing down intermediate tables."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from types import SimpleNamespace
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatterlake.session import prefer, settings
+from chatterlake.sources.location import Location
 from chatterlake.sources.scratch import materialize_measured
 
 # A stored table replaces the shuffles that made it, so their files can go at once.
@@ -33,6 +38,37 @@ def store(
     return table, SimpleNamespace(**measured)
 
 
+def write_bucketed(rows: DataFrame, folder: Location, key: str, n_buckets: int) -> None:
+    """Add wide rows to a folder, in Spark's hash buckets of ``key``."""
+    (folder / "_BUCKETED").touch()
+    with (
+        settings(rows.sparkSession, _LEAN_DISK | _FEW_ROWS_AT_ONCE),
+        _bucketed_table(folder, rows.schema.toDDL(), key, n_buckets) as name,
+    ):
+        rows.write.insertInto(name)
+
+
+def read_bucketed(folder: Location, schema: str, key: str, n_buckets: int) -> DataFrame:
+    """Scan what :func:`write_bucketed` wrote. Grouping it by ``key`` needs no shuffle."""
+    with _bucketed_table(folder, schema, key, n_buckets) as name:
+        return folder.spark.table(name)
+
+
+@contextmanager
+def _bucketed_table(folder: Location, schema: str, key: str, n_buckets: int) -> Iterator[str]:
+    """A passing name for a folder, since only named tables have buckets. The files outlast it."""
+    spark, name = folder.spark, f"bucketed_{uuid.uuid4().hex}"
+    spark.sql(
+        f"CREATE TABLE {name} ({schema}) USING parquet"
+        f" CLUSTERED BY ({key}) INTO {n_buckets} BUCKETS LOCATION {{path}}",
+        path=Location(spark, unquote(folder.qualified)).pattern,
+    )
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def enclose(rows: DataFrame, **working: Column) -> DataFrame:
     """Fold all columns into the struct ``row``, so that none clashes with a ``working`` column."""
     named = [column.alias(name) for name, column in working.items()]

@@ -7,13 +7,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatterlake.functions.text import decode_utf8
 from chatterlake.llm import arrays
 from chatterlake.llm.frames import disclose, enclose, enclosed, store
-from chatterlake.llm.suffix_index import SuffixIndex
+from chatterlake.llm.suffix_index import SuffixIndex, shards_for
 from chatterlake.operators.keyed import union_all
 from chatterlake.operators.lookup import lookup
 from chatterlake.sources.scratch import discard
@@ -39,26 +40,33 @@ def remove_repeats(
     Earlier means in a document with a lower integer id, or further left in the same one. Strings
     may overlap, never cross documents, and are judged on the input. The documents pass through a
     :class:`SuffixIndex` in ``n_batches`` ranges of ids, whose number does not affect the result.
-    Strings with the same head are compared by a 64-bit hash of all their bytes.
+    Whole spans with the same head are compared by a 64-bit hash. Where they differ, neighbouring
+    suffixes are extended byte by byte in both directions.
 
     Every row comes back with the maximal ``removed`` byte ranges, the ``kept_bytes``, and ``text``
     reduced to these, less any character that a cut split. They replace columns of these names. A
     null text counts as empty and stays null. Rows without an id come last. Rows that share an id
     are ordered by a hash of their text, and rows equal in both are one document, returned for each.
+    A long text is indexed whole, in steps, and an empty table gives no rows.
     """
     doc = F.coalesce(F.col(doc_id).cast("bigint"), F.lit(_LAST_ID))
-    ids = documents.groupBy(doc.alias("doc")).count()
+    ids = documents.groupBy(doc.alias("doc")).agg(
+        F.count("*").alias("rows"), F.sum(F.octet_length(text)).alias("bytes")
+    )
     shares = [batch / n_batches for batch in range(1, n_batches + 1)]
-    most_rows, bounds = ids.agg(F.max("count"), F.percentile_approx("doc", shares)).first()
+    measures = [F.max("rows"), F.sum("bytes"), F.percentile_approx("doc", shares)]
+    most_rows, n_bytes, bounds = ids.agg(*measures).first()
     is_unique = (most_rows or 1) == 1
 
     # Where ids tell the documents apart, a constant keeps the index small.
     rows = enclose(documents, doc=doc, variant=F.lit(0) if is_unique else F.hash(text))
     texts = rows.select(*_KEY, enclosed(text).alias("text"))
     texts = texts if is_unique else texts.distinct()
-    index = SuffixIndex(min_length)
+    spark = documents.sparkSession
+    index = SuffixIndex(spark, shards_for(spark, n_bytes or 0), min_length)
     matches = [index.add(texts.where(batch)) for batch in _id_ranges((bounds or [])[:-1])]
-    discard(*[level.blocks for level in index.levels])
+    for level in index.levels:
+        level.discard()
     repeats = repeated_spans(texts, union_all(matches), min_length)
     discard(*matches)
 
@@ -82,15 +90,15 @@ def repeated_spans(texts: DataFrame, matches: DataFrame, min_length: int = 100)
 
     Returns each ``doc`` and ``variant`` that repeats something, with the ``spans`` that do so.
     """
-    seed = F.struct(F.xxhash64("head").alias("head"), "start", "length")
+    seed = F.struct(F.xxhash64("head").alias("head"), "start", "length", "anchor")
     unsure = matches.where("head IS NOT NULL")
     wanted = unsure.groupBy(*_KEY).agg(F.collect_set(seed).alias("seeds"))
-    schema = "head bigint, doc bigint, variant int, start int, content binary"
+    schema = "head bigint, doc bigint, variant int, start int, anchor int, content binary"
     spans, _ = store(texts.join(wanted, _KEY).mapInArrow(_read_spans, schema), "spans")
     heads = spans.groupBy("head").count().where(F.col("count") > SPANS_PER_HEAD)
     crowded, size = store(heads, "crowded-heads")
 
-    found = [matches.where("head IS NULL").drop("head")]
+    found = [matches.where("head IS NULL").drop("head", "anchor")]
     ordinary = spans
     if size.rows:
         flagged = lookup(
@@ -99,7 +107,7 @@ def repeated_spans(texts: DataFrame, matches: DataFrame, min_length: int = 100)
         ordinary = flagged.where(F.isnull("count")).drop("count")
         found.append(_later_windows(flagged.where(F.isnotnull("count")), min_length))
     grouped = ordinary.repartition("head").sortWithinPartitions("head", *_KEY, "start")
-    found.append(grouped.mapInArrow(partial(_compare_spans, min_length=min_length), _REPEAT))
+    found.append(grouped.mapInArrow(partial(_extend_neighbours, min_length=min_length), _REPEAT))
 
     listed = F.collect_list(F.struct("start", "length")).alias("spans")
     repeats, _ = store(union_all(found).groupBy(*_KEY).agg(listed), "repeats")
@@ -126,37 +134,60 @@ def _read_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "head": seeds["head"],
                 **{name: chunk[name].take(rows) for name in _KEY},
                 "start": seeds["start"],
+                "anchor": seeds["anchor"],
                 "content": pa.array([content[start:end] for start, end in bounds], pa.binary()),
             }
         )
 
 
-def _compare_spans(batches: Iterable[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
-    """The runs of windows that an earlier span of the same head has too."""
+class _Neighbours:
+    """Byte strings in sorted order, with how far each agrees with the one before it."""
+
+    def __init__(self, strings: np.ndarray) -> None:
+        n_strings, width = strings.shape
+        order = np.argsort(np.ascontiguousarray(strings).view(f"S{width}").ravel())
+        differs = np.ones((n_strings, width + 1), bool)
+        differs[1:, :-1] = strings[order[1:]] != strings[order[:-1]]
+        self._places, self._n_shared = np.argsort(order), differs.argmax(axis=1)
+
+    def classes(self, depth: int) -> np.ndarray:
+        """A number for each string, equal where their first ``depth`` bytes are."""
+        return np.cumsum(self._n_shared < depth)[self._places]
+
+
+def _extend_neighbours(
+    batches: Iterable[pa.RecordBatch], min_length: int
+) -> Iterator[pa.RecordBatch]:
+    """The runs of windows that an earlier span of the same head has too.
+
+    Equal windows have their head at the same place, some ``lead`` bytes in. So the suffixes at the
+    heads are sorted, and so are the bytes before them, read backwards. Two windows are equal if
+    no neighbours between them part within ``lead`` bytes backwards or the rest forwards.
+    """
     for batch in arrays.whole_groups(batches, "head"):
         data, offsets = arrays.utf8_bytes(batch["content"])
-        content, n_windows = data.tobytes(), np.diff(offsets) - min_length + 1
-        windows = arrays.hash_each(
-            content[at : at + min_length]
-            for start, end in pairwise(offsets.tolist())
-            for at in range(start, end - min_length + 1)
-        )
-        is_later = np.ones(len(windows), bool)
-        is_later[np.unique(windows, return_index=True)[1]] = False
-
-        first_windows = np.cumsum(n_windows) - n_windows
-        opens_run = arrays.changes(is_later)
-        opens_run[first_windows] = True
-        firsts = np.flatnonzero(opens_run)
-        lengths = np.diff(firsts, append=len(windows))[is_later[firsts]] + min_length - 1
-        firsts = firsts[is_later[firsts]]
-        rows = np.searchsorted(first_windows, firsts, "right") - 1
-        starts = batch["start"].to_numpy()[rows] + firsts - first_windows[rows]
+        anchors = batch["anchor"].to_numpy()
+        heads, n_after = offsets[:-1] + anchors, np.diff(offsets) - anchors
+        before = sliding_window_view(np.pad(data, min_length), min_length)
+        backwards = _Neighbours(before[heads, ::-1])
+        forwards = _Neighbours(before[heads + min_length])
+
+        longest_lead = int(anchors.max())
+        is_later = np.zeros((len(batch), longest_lead + 1), bool)
+        for lead in range(longest_lead + 1):
+            rows = np.flatnonzero((lead <= anchors) & (min_length - lead <= n_after))
+            windows = backwards.classes(lead) << 32 | forwards.classes(min_length - lead)
+            firsts = np.unique(windows[rows], return_index=True)[1]
+            is_later[np.delete(rows, firsts), longest_lead - lead] = True
+
+        rows, edges = np.nonzero(np.diff(is_later, prepend=False, append=False))
+        rows, opens, closes = rows[::2], edges[::2], edges[1::2]
+        starts = (batch["start"].to_numpy() + anchors)[rows] - longest_lead + opens
         yield pa.record_batch(
             {
                 **{name: batch[name].take(rows) for name in _KEY},
                 "start": starts.astype(np.int32),
-                "length": lengths.astype(np.int32),
+                "length": (closes - opens + min_length - 1).astype(np.int32),
             }
         )
 

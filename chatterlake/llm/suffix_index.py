@@ -5,14 +5,19 @@ lowest is indexed. That choice depends on the window's content alone, so equal w
 suffixes with the same first bytes, their *head*, and no long match can be missed, while only
 about one suffix in forty is kept. The windows that pick a suffix make up its *span*.
 
-An array is sorted by head, then by a hash of the span, then by position, and is stored as a table
-of blocks of consecutive suffixes. To merge arrays, their blocks are cut at common splitters, and
-each task merges one range of bounded size; a head that a third of the corpus shares just takes
-many ranges. A new batch is sorted into an array of its own, which is scanned in merged order with
-the existing levels. Levels that hold equally many batches merge, so ``n`` batches make about
-``log2(n)`` levels, and a suffix is rewritten about that often.
+All arrays are dealt into the same shards by a hash of the head, and are stored as tables that are
+bucketed by shard. A shard is sorted by head, then by a hash of the span, then by position. A new
+batch is shuffled once, into an array of its own. Scanning that in merged order with the existing
+levels, and merging levels, reads the buckets where they lie. Levels that hold equally many batches
+merge, so ``n`` batches make about ``log2(n)`` levels, and a suffix is rewritten about that often.
+
+A suffix leaves the arrays once it is known to be a match and others stand in for it. That starts
+before the shuffle, so a head that a third of the corpus shares sends its shard only two suffixes
+from each sorted run.
 """
 
+import json
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -20,20 +25,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlake.llm import arrays
-from chatterlake.llm.frames import store
+from chatterlake.llm.frames import read_bucketed, store, write_bucketed
 from chatterlake.operators.keyed import union_all
-from chatterlake.sources.scratch import discard
+from chatterlake.sources.location import Location, TemporaryFolder
+from chatterlake.sources.scratch import discard, scratch_folder
 
 # Suffixes are sorted this deep. Longer heads agree less often by chance, but more are needed.
 HEAD_BYTES = 24
 
-# A task merges about this many blocks of at most this many suffixes.
-BLOCKS_PER_RANGE = 256
+# A task holds one shard at a time, which has the suffixes of about this much text.
+SHARD_BYTES = 4 << 20
 SUFFIXES_PER_BLOCK = 2048
 
 # A task looks at this many windows at a time, however long a text is.
@@ -42,27 +47,50 @@ WINDOWS_PER_STEP = 1 << 17
 # The suffixes of about this much text are sorted into one run before they are shuffled.
 _RUN_BYTES = 16 << 20
 
-_BLOCK = "sample binary, suffixes binary"
-_PIECE = "range bigint, is_new boolean, suffixes binary"
-_MATCH = "head binary, doc bigint, variant int, start int, length int"
+# Several shards to a bucket even out the tasks. The other number is Spark's limit for a table.
+_SHARDS_PER_BUCKET, _MAX_BUCKETS = 8, 100_000
+
+# In place of a shard: what is known of the suffixes that the arrays no longer need.
+_COPY, _UNSURE = -1, -2
+
+_BLOCK = "shard bigint, suffixes binary"
+_MATCH = "head binary, doc bigint, variant int, start int, length int, anchor int"
+_MANIFEST = "index.json"
 
 # With their sign bit flipped, big-endian integers sort as their bytes do.
 _DOC_SIGN, _VARIANT_SIGN = np.int64(-(2**63)), np.int32(-(2**31))
 
 
 class Level(NamedTuple):
-    """The blocks of one suffix array, and the number of batches that it covers."""
+    """One suffix array, how many batches it covers, and its folder if this application made it."""
 
     blocks: DataFrame
     n_batches: int
+    folder: TemporaryFolder | None = None
+
+    def discard(self) -> None:
+        """Free the level's disk. One that was loaded is left alone."""
+        if self.folder:
+            self.folder.remove()
+
+
+def shards_for(spark: SparkSession, n_bytes: int) -> int:
+    """Enough shards to keep all cores busy, and each one small, for ``n_bytes`` of text."""
+    fewest = _SHARDS_PER_BUCKET * spark.sparkContext.defaultParallelism
+    return max(fewest, math.ceil(n_bytes / SHARD_BYTES))
 
 
 class SuffixIndex:
-    """The suffix arrays of all batches added so far, kept as tables in the shared folder."""
+    """The suffix arrays of all batches added so far, kept as tables in the shared folder.
+
+    ``n_shards`` is fixed for the life of the index; take it from :func:`shards_for` and the size
+    that the corpus will reach. It does not affect which bytes are found to repeat.
+    """
 
-    def __init__(self, min_length: int = 100, levels: Iterable[Level] = ()) -> None:
-        self.min_length = min_length
-        self.levels = list(levels)
+    def __init__(self, spark: SparkSession, n_shards: int, min_length: int = 100) -> None:
+        self.spark, self.n_shards, self.min_length = spark, n_shards, min_length
+        self.levels: list[Level] = []
+        self._n_buckets = min(math.ceil(n_shards / _SHARDS_PER_BUCKET), _MAX_BUCKETS)
         self._layout = np.dtype(
             [
                 ("head", "u1", (min(HEAD_BYTES, (min_length + 1) // 2),)),
@@ -71,6 +99,7 @@ class SuffixIndex:
                 ("variant", ">i4"),
                 ("start", ">i4"),
                 ("length", ">i4"),
+                ("anchor", ">i4"),
                 ("is_echo", "?"),
             ]
         )
@@ -81,135 +110,158 @@ class SuffixIndex:
         Batches may come in any order, but a text belongs to only one. A match is a span, given
         by ``doc``, ``variant``, ``start`` and ``length``, in this batch or an earlier one. If it
         has no ``head``, the whole span also occurs at a lower position. Otherwise it shares its
-        head with different spans, and only the texts can tell which of their windows agree.
+        head, which lies ``anchor`` bytes into it, with different spans, and only the texts can
+        tell how far they agree. An empty batch brings no matches.
         """
         self.compact()
-        sort = partial(_sorted_runs, layout=self._layout, min_length=self.min_length)
-        runs, _ = store(texts.mapInArrow(sort, _BLOCK), "suffix-runs")
-        array = self._merge(runs)
-        ranges = self._ranges([array], [level.blocks for level in self.levels])
         layout = self._layout
-        matches = ranges.applyInArrow(lambda pieces: _scan(*_merge_pieces(pieces, layout)), _MATCH)
-        matches, _ = store(matches, "matches", wide_rows=True)
-        self.levels.append(Level(array, 1))
+        sort = partial(
+            _sorted_runs, layout=layout, min_length=self.min_length, n_shards=self.n_shards
+        )
+        runs, _ = store(texts.mapInArrow(sort, _BLOCK), "suffix-runs")
+        level = self._merge(1, new=[runs.where("shard >= 0").repartition(self._n_buckets, "shard")])
+        shards = _shards([level.blocks], [old.blocks for old in self.levels])
+        found = shards.applyInArrow(lambda blocks: _scan(*_merge_blocks(blocks, layout)), _MATCH)
+        known = runs.where("shard < 0").mapInArrow(partial(_known_matches, layout=layout), _MATCH)
+        matches, _ = store(found.union(known), "matches", wide_rows=True)
+        discard(runs)
+        self.levels.append(level)
         return matches
 
     def compact(self) -> None:
         """Merge levels of equal size. This waits for the next batch, as only that gains from it."""
         while len(self.levels) > 1 and self.levels[-1].n_batches == self.levels[-2].n_batches:
             older, newer = self.levels[-2:]
-            self.levels[-2:] = [Level(self._merge(older.blocks, newer.blocks), 2 * older.n_batches)]
+            self.levels[-2:] = [self._merge(2 * older.n_batches, old=[older.blocks, newer.blocks])]
+            older.discard()
+            newer.discard()
 
     def save(self, folder: str) -> None:
-        """Write the levels to a new folder, for a later application to add to."""
+        """Write the levels, if any, to a new folder, for a later application to add to."""
+        home = Location(self.spark, folder)
+        if home.exists():
+            raise FileExistsError(folder)
         self.compact()
-        labelled = [
-            blocks.withColumns({"min_length": F.lit(self.min_length), "n_batches": F.lit(size)})
-            for blocks, size in self.levels
-        ]
-        union_all(labelled).write.parquet(folder)
+        for level in self.levels:
+            write_bucketed(level.blocks, home / str(level.n_batches), "shard", self._n_buckets)
+        sizes = [level.n_batches for level in self.levels]
+        manifest = {"n_shards": self.n_shards, "min_length": self.min_length, "levels": sizes}
+        (home / _MANIFEST).create(json.dumps(manifest))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, min_length: int = 100) -> "SuffixIndex":
         """Continue an index saved with the same ``min_length``. The folder is only read."""
-        saved = spark.read.parquet(folder)
-        found = sorted(saved.select("n_batches", "min_length").distinct().collect(), reverse=True)
-        if any(row.min_length != min_length for row in found):
+        home = Location(spark, folder)
+        manifest = json.loads((home / _MANIFEST).read_text())
+        if manifest["min_length"] != min_length:
             raise ValueError(f"the index in {folder} is not for matches of {min_length} bytes")
-        levels = [
-            Level(saved.where(F.col("n_batches") == size).drop("n_batches", "min_length"), size)
-            for size, _ in found
-        ]
-        return cls(min_length, levels)
-
-    def _merge(self, *tables: DataFrame) -> DataFrame:
-        """One array in place of some tables of sorted blocks."""
-        layout = self._layout
-        ranges = self._ranges(tables)
-        blocks = ranges.applyInArrow(lambda own: _as_blocks(_merge_pieces(own, layout)[0]), _BLOCK)
-        array, _ = store(blocks, "suffix-array", wide_rows=True)
-        discard(*tables)
-        return array
-
-    def _ranges(self, new: Sequence[DataFrame], old: Sequence[DataFrame] = ()) -> GroupedData:
-        """Cut all blocks at splitters drawn from their samples, one splitter per task."""
-        blocks = union_all(
-            table.withColumn("is_new", F.lit(is_new))
-            for is_new, tables in ((True, new), (False, old))
-            for table in tables
-        )
-        ordered = blocks.select("sample").orderBy("sample")
-        drawn = ordered.where(F.monotonically_increasing_id() % BLOCKS_PER_RANGE == 0).collect()
-        splitters = np.array([sample for (sample,) in drawn[1:]], f"S{self._layout.itemsize}")
-        cut = partial(_cut_blocks, splitters=blocks.sparkSession.sparkContext.broadcast(splitters))
-        return blocks.mapInArrow(cut, _PIECE).groupBy("range")
+        index = cls(spark, manifest["n_shards"], min_length)
+        index.levels = [Level(index._read(home / str(size)), size) for size in manifest["levels"]]
+        return index
+
+    def _merge(
+        self, n_batches: int, new: Sequence[DataFrame] = (), old: Sequence[DataFrame] = ()
+    ) -> Level:
+        """One level out of tables of sorted blocks, of which the ``old`` ones have been scanned."""
+        layout, folder = self._layout, scratch_folder(self.spark, "suffix-array")
+        blocks = _shards(new, old).applyInArrow(lambda own: _merged_shard(own, layout), _BLOCK)
+        write_bucketed(blocks, folder, "shard", self._n_buckets)
+        return Level(self._read(folder), n_batches, folder)
+
+    def _read(self, folder: Location) -> DataFrame:
+        return read_bucketed(folder, _BLOCK, "shard", self._n_buckets)
+
+
+def _shards(new: Sequence[DataFrame], old: Sequence[DataFrame]) -> GroupedData:
+    """Each shard's blocks from all tables. A union of tables with equal buckets keeps them."""
+    # The alias sheds each table's name, with which Spark would not see that the buckets agree.
+    return union_all(
+        table.select(F.col("shard").alias("shard"), "suffixes", F.lit(is_new).alias("is_new"))
+        for is_new, tables in ((True, new), (False, old))
+        for table in tables
+    ).groupBy("shard")
 
 
 def _keys(suffixes: np.ndarray) -> np.ndarray:
     return suffixes.view(f"S{suffixes.itemsize}")
 
 
-def _as_blocks(suffixes: np.ndarray) -> pa.Table:
-    """Sorted suffixes in blocks, each with one of them as its ``sample``, drawn by a hash."""
-    offsets = np.append(np.arange(0, len(suffixes), SUFFIXES_PER_BLOCK), len(suffixes))
-    draws = suffixes["span"][offsets[:-1]].astype(np.int64) % np.diff(offsets)
-    samples = arrays.cut_bytes(_keys(suffixes)[offsets[:-1] + draws], np.arange(len(offsets)))
-    return pa.table({"sample": samples, "suffixes": arrays.cut_bytes(_keys(suffixes), offsets)})
+def _as_blocks(suffixes: np.ndarray, shards: np.ndarray) -> pa.Table:
+    """Sorted suffixes in sorted blocks, each of one shard."""
+    order = np.argsort(shards, kind="stable")
+    opens_block = arrays.changes(shards[order])
+    opens_block[::SUFFIXES_PER_BLOCK] = True
+    firsts = np.flatnonzero(opens_block)
+    blocks = arrays.cut_bytes(_keys(suffixes)[order], np.append(firsts, len(order)))
+    return pa.table({"shard": shards[order[firsts]], "suffixes": blocks})
 
 
-def _cut_blocks(
-    batches: Iterable[pa.RecordBatch], splitters: Broadcast
-) -> Iterator[pa.RecordBatch]:
-    for chunk in arrays.chunks(batches, "suffixes"):
-        data, offsets = arrays.utf8_bytes(chunk["suffixes"])
-        keys, offsets = data.view(splitters.value.dtype), offsets // splitters.value.itemsize
-        ranges = np.searchsorted(splitters.value, keys)
-        cuts = np.union1d(np.flatnonzero(arrays.changes(ranges)), offsets)
-        rows = np.searchsorted(offsets, cuts[:-1], "right") - 1
-        columns = [ranges[cuts[:-1]], chunk["is_new"].take(rows), arrays.cut_bytes(keys, cuts)]
-        yield pa.record_batch(columns, ["range", "is_new", "suffixes"])
-
-
-def _merge_pieces(pieces: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """A range's suffixes in order, and which are new. The stable sort just merges the pieces."""
-    data, offsets = arrays.utf8_bytes(pieces["suffixes"].combine_chunks())
+def _merge_blocks(blocks: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """A shard's suffixes in order, and which are new. The stable sort just merges the blocks."""
+    data, offsets = arrays.utf8_bytes(blocks["suffixes"].combine_chunks())
     keys = _keys(data.view(layout))
-    is_new = np.repeat(pieces["is_new"].to_numpy(), np.diff(offsets) // layout.itemsize)
+    is_new = np.repeat(blocks["is_new"].to_numpy(), np.diff(offsets) // layout.itemsize)
     order = np.argsort(keys, kind="stable")
     return keys[order].view(layout), is_new[order]
 
 
-def _scan(suffixes: np.ndarray, is_new: np.ndarray) -> pa.Table:
-    """Find the matches among neighbours in suffix order.
+def _merged_shard(blocks: pa.Table, layout: np.dtype) -> pa.Table:
+    """A shard in one order, without the spare suffixes that a scan has already reported."""
+    suffixes, is_new = _merge_blocks(blocks, layout)
+    kept = suffixes[is_new | (_fates(suffixes) == 0)]
+    return _as_blocks(kept, np.full(len(kept), blocks["shard"][0].as_py()))
+
+
+def _openings(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which sorted suffixes are the first with their head, and which the first with their span."""
+    heads = np.ascontiguousarray(suffixes["head"])
+    opens_head = arrays.changes(heads.view(f"S{heads.shape[1]}").ravel())
+    return opens_head, opens_head | arrays.changes(suffixes["span"])
 
-    The first and the last head of a range may go on in another, so their spans are always passed
-    on to be checked. That spares the tasks any exchange.
+
+def _fates(suffixes: np.ndarray) -> np.ndarray:
+    """For each sorted suffix, 0 if the arrays need it, and otherwise which kind of match it is.
+
+    The first of equal spans stands in for the others. Two different spans are enough to show to
+    every later one that their head is contested.
     """
-    plain = np.flatnonzero(~suffixes["is_echo"])
-    head_bytes = suffixes.dtype["head"].itemsize
-    opens_head = arrays.changes(suffixes["head"][plain].view(f"S{head_bytes}").ravel())
-    opens_span = opens_head | arrays.changes(suffixes["span"][plain])
-    heads, news = np.cumsum(opens_head) - 1, is_new[plain]
-    is_contested = (np.bincount(heads, opens_span) > 1) & (np.bincount(heads, news) > 0)
-    is_contested[:1] = is_contested[-1:] = True
-
-    unsure = plain[opens_span & is_contested[heads]]
-    copies = plain[~opens_span & (news | np.roll(news, 1))]
-    found = suffixes[np.concatenate([unsure, copies, np.flatnonzero(suffixes["is_echo"] & is_new)])]
-    named = arrays.cut_bytes(found["head"].ravel(), np.arange(len(unsure) + 1) * head_bytes)
-    return pa.table(
+    opens_head, opens_span = _openings(suffixes)
+    spans = np.cumsum(opens_span)
+    spans -= np.maximum.accumulate(spans * opens_head)
+    return np.select([~opens_span, spans >= 2], [_COPY, _UNSURE])
+
+
+def _scan(suffixes: np.ndarray, is_new: np.ndarray) -> pa.Table:
+    """Find the matches that the new suffixes have among their neighbours in suffix order."""
+    opens_head, opens_span = _openings(suffixes)
+    heads = np.cumsum(opens_head) - 1
+    is_contested = (np.bincount(heads, opens_span) > 1) & (np.bincount(heads, is_new) > 0)
+    is_match = np.where(opens_span, is_contested[heads], is_new | np.roll(is_new, 1))
+    return pa.table(_as_matches(suffixes[is_match], ~opens_span[is_match]))
+
+
+def _known_matches(batches: Iterable[pa.RecordBatch], layout: np.dtype) -> Iterator[pa.RecordBatch]:
+    for blocks in arrays.chunks(batches, "suffixes"):
+        data, offsets = arrays.utf8_bytes(blocks["suffixes"])
+        fates = np.repeat(blocks["shard"].to_numpy(), np.diff(offsets) // layout.itemsize)
+        yield _as_matches(data.view(layout), fates == _COPY)
+
+
+def _as_matches(suffixes: np.ndarray, is_copy: np.ndarray) -> pa.RecordBatch:
+    places = np.arange(len(suffixes) + 1)
+    heads = arrays.cut_bytes(suffixes["head"].ravel(), places * suffixes.dtype["head"].itemsize)
+    return pa.record_batch(
         {
-            "head": pa.concat_arrays([named, pa.nulls(len(found) - len(unsure), pa.binary())]),
-            "doc": found["doc"] ^ _DOC_SIGN,
-            "variant": found["variant"] ^ _VARIANT_SIGN,
-            "start": found["start"].astype(np.int32),
-            "length": found["length"].astype(np.int32),
+            "head": heads.take(pa.array(places[:-1], mask=is_copy)),
+            "doc": suffixes["doc"] ^ _DOC_SIGN,
+            "variant": suffixes["variant"] ^ _VARIANT_SIGN,
+            **{name: suffixes[name].astype(np.int32) for name in ("start", "length", "anchor")},
         }
     )
 
 
 def _sorted_runs(
-    batches: Iterable[pa.RecordBatch], layout: np.dtype, min_length: int
+    batches: Iterable[pa.RecordBatch], layout: np.dtype, min_length: int, n_shards: int
 ) -> Iterator[pa.RecordBatch]:
     for texts in arrays.chunks(batches, "text", _RUN_BYTES):
         data, offsets = arrays.utf8_bytes(texts["text"])
@@ -217,7 +269,18 @@ def _sorted_runs(
         for first in range(0, len(data) - min_length + 1, WINDOWS_PER_STEP):
             part = data[first : first + WINDOWS_PER_STEP + min_length - 1]
             found.append(_keys(_pick_suffixes(texts, part, offsets - first, layout, min_length)))
-        yield from _as_blocks(np.sort(np.concatenate(found)).view(layout)).to_batches()
+        suffixes = np.sort(np.concatenate(found)).view(layout)
+        fates, is_plain = np.full(len(suffixes), _COPY), ~suffixes["is_echo"]
+        fates[is_plain] = _fates(suffixes[is_plain])
+        shards = np.where(fates, fates, _shard_of(suffixes["head"], n_shards))
+        yield from _as_blocks(suffixes, shards).to_batches()
+
+
+def _shard_of(heads: np.ndarray, n_shards: int) -> np.ndarray:
+    hashes = np.zeros(len(heads), np.uint64)
+    for column in np.ascontiguousarray(heads.T):
+        hashes = hashes * np.uint64(257) + column
+    return (arrays.scramble(hashes) % n_shards).astype(np.int64)
 
 
 def _pick_suffixes(
@@ -246,6 +309,7 @@ def _pick_suffixes(
     suffixes["doc"] = texts["doc"].to_numpy()[rows] ^ _DOC_SIGN
     suffixes["variant"] = texts["variant"].to_numpy()[rows] ^ _VARIANT_SIGN
     suffixes["start"], suffixes["length"] = starts - offsets[rows], ends - starts
+    suffixes["anchor"] = picks[starts] - starts
     return suffixes
 
 

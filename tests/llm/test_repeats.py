@@ -12,7 +12,7 @@ from chatterlake.llm.queries import documents_without_repeats
 from chatterlake.llm.suffix_index import SuffixIndex
 from chatterlake.operators.keyed import union_all
 from chatterlake.session import settings
-from tests.llm.corpus import documents, prose, reworded
+from tests.llm.corpus import documents, plan_of, prose, reworded
 from tests.support import bag, records_of
 
 SMALL_TASKS = {
@@ -41,6 +41,10 @@ def removed(rows, **options):
     return {row.doc_id: (row.kept_bytes, list(map(tuple, row.removed))) for row in result}
 
 
+def indexable(spark, rows):
+    return documents(spark, rows).selectExpr("doc_id AS doc", "0 AS variant", "text")
+
+
 def tangled_corpus():
     rng = random.Random(9)
     passage, base = prose(rng, 60), prose(rng, 300)
@@ -69,7 +73,7 @@ def test_task_edges_and_crowded_heads_lose_nothing(spark, monkeypatch, min_lengt
     monkeypatch.setattr(repeats, "SPANS_PER_HEAD", spans_per_head)
     monkeypatch.setattr(suffix_index, "WINDOWS_PER_STEP", 333)
     monkeypatch.setattr(suffix_index, "SUFFIXES_PER_BLOCK", 9)
-    monkeypatch.setattr(suffix_index, "BLOCKS_PER_RANGE", 4)
+    monkeypatch.setattr(suffix_index, "SHARD_BYTES", 500)
     rows = tangled_corpus()
     with settings(spark, SMALL_TASKS):
         found = removed(documents(spark, rows), min_length=min_length, n_batches=3)
@@ -78,8 +82,8 @@ def test_task_edges_and_crowded_heads_lose_nothing(spark, monkeypatch, min_lengt
 
 def test_levels_merge_geometrically_and_survive_saving(spark, tmp_path):
     rows = tangled_corpus()
-    texts = documents(spark, rows).selectExpr("doc_id AS doc", "0 AS variant", "text")
-    index, matches, sizes = SuffixIndex(), [], []
+    texts = indexable(spark, rows)
+    index, matches, sizes = SuffixIndex(spark, 20), [], []
     for batch in range(5):
         matches.append(index.add(texts.where(F.pmod("doc", F.lit(5)) == batch)))
         if batch == 2:
@@ -97,6 +101,49 @@ def test_levels_merge_geometrically_and_survive_saving(spark, tmp_path):
     assert covered == {(n, at) for n, span in expected for at in range(*span)}
 
 
+def test_only_the_new_batch_is_shuffled(spark, monkeypatch, capsys, tmp_path):
+    texts, folder = indexable(spark, tangled_corpus()), str(tmp_path / "it's [saved]")
+    index = SuffixIndex(spark, 20)
+    index.add(texts.where("doc < 0"))
+    index.save(folder)
+    index, plans = SuffixIndex.load(spark, folder), []
+    assert index.levels[0].blocks.count() > 0
+
+    def noting_plan(write):
+        def noted(rows, *arguments, **options):
+            plans.append(plan_of(rows, capsys))
+            return write(rows, *arguments, **options)
+
+        return noted
+
+    for name in ("store", "write_bucketed"):
+        monkeypatch.setattr(suffix_index, name, noting_plan(getattr(suffix_index, name)))
+    index.add(texts.where("doc >= 0"))
+    index.compact()
+    assert [plan.count("Exchange") for plan in plans] == [0, 1, 0, 0]
+    assert SuffixIndex.load(spark, folder).levels[0].blocks.count() > 0
+    assert not spark.catalog.listTables(pattern="bucketed*")
+
+
+def test_a_passage_of_every_document_does_not_fill_its_shards(spark):
+    rng = random.Random(11)
+    passage = prose(rng, 60)[:99]
+    rows = [(n, f"{n % 1000:03}{passage}") for n in range(3000)]
+    index = SuffixIndex(spark, 20)
+    index.add(indexable(spark, rows).coalesce(1))
+    assert index.levels[0].blocks.agg(F.max(F.length("suffixes"))).first()[0] < 3000
+    assert removed(documents(spark, rows), n_batches=2) == every_window(rows, 100)
+
+
+def test_an_empty_index_is_saved_but_never_over_a_folder(spark, tmp_path):
+    folder = str(tmp_path / "index")
+    SuffixIndex(spark, 20, 50).save(folder)
+    index = SuffixIndex.load(spark, folder, 50)
+    assert (index.n_shards, index.levels) == (20, [])
+    with pytest.raises(FileExistsError):
+        index.save(folder)
+
+
 def test_odd_rows_split_characters_and_clashing_columns(spark):
     rows = [(1, "abcé"), (2, "xabcèy"), (3, None), (None, "abcé!")]
     rows += [(5, "twin"), (5, "twin"), (5, "else")]
