@@ -107,13 +107,21 @@ class Location:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not create {target.uri}")
 
-    def merge_into(self, target: "Location") -> None:
-        """Move whatever is still here to ``target``, adding to the folders that exist there."""
+    def merge_into(self, target: "Location", spares: "Location | None" = None) -> None:
+        """Move whatever is still here to ``target``, adding to the folders that exist there.
+
+        Where renaming is copying, a move that stopped can leave a file under both names. To take
+        such a move up again, name a folder of ``spares``, in which the doubtful copies are kept.
+        """
         if not self.exists():
             return
-        if not target.exists() or self._file_system.getFileStatus(self._path).isFile():
+        if not target.exists():
+            return self.move_to(target)
+        if self._file_system.getFileStatus(self._path).isFile():
+            if spares:
+                target.move_to(spares / f"{uuid.uuid4().hex}-{target.name}")
             return self.move_to(target)
-        moves = [partial((self / name).merge_into, target / name) for name in self.glob("*")]
+        moves = [partial((self / n).merge_into, target / n, spares) for n in self.glob("*")]
         side_by_side(self.spark, moves)
 
     def new_folder(self, label: str) -> "TemporaryFolder":

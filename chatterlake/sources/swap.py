@@ -5,6 +5,9 @@ to move, and goes only when everything has moved. While it is there, the library
 and the next writer finishes the exchange. Other Parquet readers know nothing of the marker, so
 each partition concerned holds, meanwhile, a file that they cannot read.
 
+A writer that finds, before it sets the marker, that another got in between gives up and changes
+nothing. That catches an overlap of jobs, but it is no lock.
+
 Nothing is deleted. Replaced files are kept under ``_swaps/<table>/<swap>/retired``.
 """
 
@@ -12,6 +15,7 @@ import json
 import posixpath
 from collections.abc import Collection, Iterable, Sequence
 from functools import partial
+from typing import NoReturn
 
 from chatterlake.session import side_by_side
 from chatterlake.sources.location import Location
@@ -26,6 +30,10 @@ class PendingSwapError(RuntimeError):
     """A table's files are being exchanged, or were when their writer stopped."""
 
 
+class ConflictError(RuntimeError):
+    """Another writer changed the table while new files were being written for it."""
+
+
 class Swap:
     """One exchange. Its new files are written to ``staging``, which no reader looks at."""
 
@@ -43,8 +51,16 @@ class Swap:
     def commit(
         self, arrivals: Sequence[Arrival], outgoing: Collection[str], partitions: Iterable[str]
     ) -> None:
-        """Exchange the ``outgoing`` files for the ``arrivals``, all within ``partitions``."""
+        """Exchange the ``outgoing`` files for the ``arrivals``, all within ``partitions``.
+
+        If one of the ``outgoing`` files is gone, its rows are in another writer's files by now,
+        and the arrivals would double them. That is a :class:`ConflictError`.
+        """
         table = self._table
+        if (_home(table) / _PENDING).exists():
+            self.give_up("began an exchange")
+        if gone := next((path for path in outgoing if not (table / path).exists()), None):
+            self.give_up(f"replaced {gone}")
         plan = {
             "swap": self._folder.name,
             "guarded": [partition for partition in partitions if (table / partition).exists()],
@@ -56,6 +72,11 @@ class Swap:
         if not outgoing:
             self._folder.remove()
 
+    def give_up(self, deed: str) -> NoReturn:
+        """Drop the staged files, and raise a :class:`ConflictError` for another writer's deed."""
+        self._folder.remove()
+        raise ConflictError(f"another writer {deed} in {self._table.uri}; run this job again")
+
 
 def require_settled(table: Location) -> None:
     """Raise :class:`PendingSwapError` unless the table's files can be read as they are."""
@@ -70,7 +91,7 @@ def finish_pending(table: Location) -> None:
     """Complete the exchange that a stopped writer left, if any. Only a writer may call this."""
     marker = _home(table) / _PENDING
     if marker.exists():
-        _carry_out(table, **json.loads(marker.read_text()))
+        _carry_out(table, **json.loads(marker.read_text()), is_resumed=True)
 
 
 def pending_tables(root: Location, max_depth: int = 4) -> list[Location]:
@@ -90,21 +111,22 @@ def _carry_out(
     guarded: Sequence[str],
     outgoing: Sequence[str],
     incoming: Sequence[Sequence[str]],
+    is_resumed: bool = False,
 ) -> None:
     """Make the moves of a plan. Those that were made before find nothing left to move."""
     folder, guards = _home(table) / swap, [posixpath.join(name, _GUARD) for name in guarded]
-    retired = folder / "retired"
+    retired, spares = folder / "retired", folder / "spares" if is_resumed else None
 
     def guard(path: str) -> None:
         if not (table / path).exists() and not (retired / path).exists():
             (table / path).create("The files of this partition are being exchanged.\n")
 
     def retire(path: str) -> None:
-        (table / path).merge_into(retired / path)
+        (table / path).merge_into(retired / path, spares)
 
     side_by_side(table.spark, [partial(guard, path) for path in guards])
     side_by_side(table.spark, [partial(retire, path) for path in outgoing])
     for source, path in incoming:
-        (table / source).merge_into(table / path)
+        (table / source).merge_into(table / path, spares)
     side_by_side(table.spark, [partial(retire, path) for path in guards])
-    (_home(table) / _PENDING).move_to(folder / "plan.json")
+    (_home(table) / _PENDING).merge_into(folder / "plan.json", spares)

@@ -105,14 +105,20 @@ class Table:
         """Replace the partitions that ``rows`` fall in, or all of a table without partitions.
 
         The named ``partitions`` are replaced even if they get no rows. All others stay untouched.
+        If another writer changes a named partition meanwhile, its rows stand and this call fails.
         """
-        swap = Swap(self.location)
+        swap, partitions = Swap(self.location), set(partitions)
+        before = self._contents(partitions)
         written = self._write(rows, swap.staging, regroup)
         replaced = set()
         if self.location.exists():
             staged = swap.staging.glob(self._pattern) if self.partition_by else [""]
             replaced = {*partitions, *staged}
-        swap.commit([(swap.staging, "")], self._contents(replaced), replaced)
+        outgoing = self._contents(replaced)
+        for partition, name in map(posixpath.split, set(before) ^ set(outgoing)):
+            if partition in partitions and name[0] not in "_.":
+                swap.give_up(f"changed {partition}")
+        swap.commit([(swap.staging, "")], outgoing, replaced)
         return written
 
     def rewrite(self, rows: DataFrame, paths: Collection[str]) -> Written:

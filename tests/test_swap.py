@@ -3,6 +3,7 @@
 import shutil
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pytest
@@ -12,8 +13,9 @@ from chatterlake.model import X_PLATFORM
 from chatterlake.silver import posts, users
 from chatterlake.silver.compaction import compact_lake
 from chatterlake.sources.lake import Lake
-from chatterlake.sources.swap import PendingSwapError
-from chatterlake.sources.table import day_folder
+from chatterlake.sources.location import Location
+from chatterlake.sources.swap import ConflictError, PendingSwapError
+from chatterlake.sources.table import Table, day_folder
 from tests.support import (
     DAY,
     bag,
@@ -53,11 +55,11 @@ def stocked(spark, lake):
     return lake
 
 
-def stopped_copies(lake, write):
+def stopped_copies(lake, write, stops=stops_at_move):
     """For each file move of a write, a copy of the lake in which the write stopped just there."""
     for move in count():
         copy = Lake(lake.spark, shutil.copytree(lake.root.uri, f"{lake.root.uri}-{move}"))
-        if not stops_at_move(move, lambda: write(copy)):
+        if not stops(move, lambda: write(copy)):
             assert move >= 6
             return
         yield copy
@@ -122,3 +124,68 @@ def test_a_compaction_that_stops_at_any_move_is_finished_by_the_next(stocked):
         compact_lake(lake)
         assert plain_read(lake.posts.location, "day::INT, post_id") == keys(OLD_IDS)
         assert len(list(Path(lake.posts.location.uri).rglob("*.parquet"))) == 2
+
+
+def stops_inside_move(number, write):
+    """Run ``write`` as on an object store, stopping one move between its copy and its deletion."""
+    moves, move_to = count(), Location.move_to
+
+    def move_or_only_copy(source, target):
+        assert not target.exists()
+        if (move := next(moves)) < number:
+            return move_to(source, target)
+        if move == number:
+            Path(target.parent.uri).mkdir(parents=True, exist_ok=True)
+            (shutil.copytree if Path(source.uri).is_dir() else shutil.copy)(source.uri, target.uri)
+        raise InterruptedError("power cut")
+
+    with patch.object(Location, "move_to", move_or_only_copy):
+        try:
+            write()
+        except InterruptedError:
+            return True
+    return False
+
+
+def test_a_file_left_under_both_names_is_recovered_even_if_that_stops_too(stocked):
+    for lake in stopped_copies(stocked, replace_days, stops_inside_move):
+        with pytest.raises(PendingSwapError):
+            lake.posts.read()
+        assert stops_inside_move(0, lake.recover) and stops_inside_move(1, lake.recover)
+        assert not stops_inside_move(1000, lake.recover)
+        assert plain_read(lake.posts.location, "day::INT, post_id") == keys(NEW_IDS)
+
+
+def overtaken_by(other_job):
+    """A context in which ``other_job`` runs as soon as the first write has made its files."""
+    write, waiting = Table._write, [other_job]
+
+    def write_and_wait(*arguments):
+        written = write(*arguments)
+        while waiting:
+            waiting.pop()()
+        return written
+
+    return patch.object(Table, "_write", write_and_wait)
+
+
+def test_a_compaction_that_is_overtaken_brings_no_replaced_row_back(stocked):
+    with overtaken_by(lambda: replace_days(stocked)), pytest.raises(ConflictError):
+        compact_lake(stocked)
+    assert plain_read(stocked.posts.location, "day::INT, post_id") == keys(NEW_IDS)
+
+
+def test_a_replacement_that_is_overtaken_loses_no_loaded_row(spark, stocked):
+    with overtaken_by(lambda: stocked.posts.append(posts_of(spark, {EMPTIED: "7"}))):
+        with pytest.raises(ConflictError, match=day_folder(EMPTIED)):
+            replace_days(stocked)
+    expected = keys(OLD_IDS | {EMPTIED: "37"})
+    assert plain_read(stocked.posts.location, "day::INT, post_id") == expected
+
+
+def test_the_marker_of_a_writer_that_stopped_meanwhile_is_not_overwritten(stocked):
+    with overtaken_by(lambda: stops_at_move(1, lambda: replace_days(stocked))):
+        with pytest.raises(ConflictError, match="began an exchange"):
+            compact_lake(stocked)
+    stocked.recover()
+    assert plain_read(stocked.posts.location, "day::INT, post_id") == keys(NEW_IDS)
