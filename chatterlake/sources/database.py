@@ -4,6 +4,7 @@ Spark's JDBC writer cannot upsert. So the executors load a staging table in para
 transaction then merges it into the target, which makes the change all or nothing.
 """
 
+import math
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
@@ -21,6 +22,9 @@ from chatterlake.sources.dialects import dialect_for, quote
 # The session setting that names the database for queries that are given none.
 URL_SETTING = "spark.chatterlake.jdbc.url"
 
+# A scan is cut at no more keys than this. Its ranges grow instead, and still cover every row.
+MAX_RANGE_BOUNDS = 1024
+
 
 class InvalidKeysError(ValueError):
     """A batch of ``n_rows`` rows repeats a key or has a null in one."""
@@ -92,6 +96,7 @@ class Database:
         ranges = None
         if split_on is not None:
             key = quote(split_on)
+            rows_per_task = max(rows_per_task, math.ceil(self.count(table) / MAX_RANGE_BOUNDS))
             bounds = self._select(
                 f"SELECT {key} FROM (SELECT {key}, ROW_NUMBER() OVER () AS n"
                 f" FROM (SELECT {key} FROM {quote(table)} ORDER BY {key}) AS sorted) AS numbered"

@@ -57,6 +57,14 @@ def test_a_table_is_read_in_ranges_of_its_key(database, upsert):
     assert scan.rdd.getNumPartitions() == 8 and bag(scan) == bag(rows)
 
 
+def test_the_ranges_of_a_large_table_grow_instead_of_their_number(database, upsert, monkeypatch):
+    monkeypatch.setattr("chatterlake.sources.database.MAX_RANGE_BOUNDS", 3)
+    rows = [(f"name {n}", n, "") for n in range(50)]
+    upsert(*rows)
+    scan = things(database, split_on="name", rows_per_task=2)
+    assert scan.rdd.getNumPartitions() == 3 and bag(scan) == bag(rows)
+
+
 def test_the_session_may_name_the_database(spark, database):
     with settings(spark, {URL_SETTING: "jdbc:derby:memory:named;create=true"}):
         Database.of_session(spark).upsert(spark.range(3), "numbers", ["id"])
