@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from string import ascii_lowercase, ascii_uppercase, digits, punctuation
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,13 +38,28 @@ _SCORE_SLOPE = 8.0
 _MAX_EPOCHS, _TOLERANCE = 30, 0.05
 
 
+class Fit(NamedTuple):
+    """A fitted machine, and whether the steps of its last epoch were all within the tolerance."""
+
+    weights: np.ndarray
+    bias: float
+    n_epochs: int
+    converged: bool
+
+
 @dataclass(frozen=True)
 class QualityModel:
-    """Each feature's log-count ratio and weight, and the bias."""
+    """Each feature's log-count ratio and weight, and the bias.
+
+    The fit took ``n_epochs``. If it has not ``converged``, it stopped at its limit of epochs; the
+    model is usable, and a lower ``cost`` converges sooner.
+    """
 
     ratios: np.ndarray
     weights: np.ndarray
     bias: float
+    n_epochs: int
+    converged: bool
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """A score from 0 to 1 for each text."""
@@ -95,11 +111,11 @@ def train_quality_model(
         .mapInArrow(_examples, "order bigint, label int, features binary")
         .repartition(1)
         .sortWithinPartitions("order", "features")
-        .mapInArrow(fit, "weights binary, bias double")
+        .mapInArrow(fit, "weights binary, bias double, n_epochs bigint, converged boolean")
         .collect()
-    ) or [(bytes(4 * N_FEATURES), 0.0)]
+    ) or [(bytes(4 * N_FEATURES), 0.0, 0, True)]
     shared.unpersist()
-    return QualityModel(ratios, np.frombuffer(fitted[0], np.float32), fitted[1])
+    return QualityModel(ratios, np.frombuffer(fitted[0], np.float32), *fitted[1:])
 
 
 def score_quality(
@@ -146,7 +162,7 @@ def ngram_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def dual_coordinate_descent(
     examples: list[np.ndarray], signs: list[int], ratios: np.ndarray, cost: float
-) -> tuple[np.ndarray, float]:
+) -> Fit:
     """The weights and bias that minimise the regularised hinge loss.
 
     An example is given by its features. Its vector holds their normalised ``ratios``
@@ -155,7 +171,7 @@ def dual_coordinate_descent(
     weights, bias = np.zeros(len(ratios)), 0.0
     duals = [0.0] * len(examples)
     shuffle = np.random.default_rng(0)
-    for _ in range(_MAX_EPOCHS):
+    for epoch in range(1, _MAX_EPOCHS + 1):
         largest_step = 0.0
         for at in shuffle.permutation(len(examples)).tolist():
             features, sign = examples[at].astype(np.intp), signs[at]
@@ -169,8 +185,8 @@ def dual_coordinate_descent(
                 bias += step * sign
                 largest_step = max(largest_step, abs(step) * curvature)
         if largest_step < _TOLERANCE:
-            break
-    return weights, float(bias)
+            return Fit(weights, float(bias), epoch, True)
+    return Fit(weights, float(bias), _MAX_EPOCHS, False)
 
 
 def _values(rows: np.ndarray | int, features: np.ndarray, ratios: np.ndarray) -> np.ndarray:
@@ -244,5 +260,6 @@ def _fit_sample(
                 examples.append(np.frombuffer(features.as_py(), np.int32))
                 signs.append(2 * label - 1)
                 n_entries += len(examples[-1])
-    weights, bias = dual_coordinate_descent(examples, signs, ratios.value, cost)
-    yield pa.record_batch({"weights": [weights.astype(np.float32).tobytes()], "bias": [bias]})
+    fit = dual_coordinate_descent(examples, signs, ratios.value, cost)
+    packed = {"weights": fit.weights.astype(np.float32).tobytes()}
+    yield pa.RecordBatch.from_pylist([fit._asdict() | packed])
