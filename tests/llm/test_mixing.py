@@ -1,15 +1,19 @@
 """Sources reach their targets by whole copies of their documents."""
 
 import math
+import struct
 from collections import Counter
+from fractions import Fraction
+from itertools import cycle
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from chatterlake.llm import mixing
 from chatterlake.llm.queries import source_mix, with_copies
 from tests.llm.corpus import plan_of, sourced
-from tests.support import bag
+from tests.support import bag, records_of
 
 
 def targets(planned):
@@ -73,3 +77,37 @@ def test_query_spends_the_budget_without_python(spark, typical, capsys):
         own = [row for row in rows if row.source == source]
         spread = math.sqrt(sum(row.size**2 for row in own)) / 2
         assert abs(sum(row.taken for row in own) - target) <= 4 * spread
+
+
+def exact_targets(sizes):
+    weights, full = dict(zip(sorted(sizes), cycle([3, 1, 2]))), {}
+    while True:
+        rest = Fraction(3, 2) * sum(sizes.values()) - sum(full.values())
+        open_weight = sum(weights[source] for source in weights.keys() - full)
+        shares = {source: rest * weights[source] / open_weight for source in weights.keys() - full}
+        over = {source: 2 * sizes[source] for source, n in shares.items() if n > 2 * sizes[source]}
+        if not over:
+            return full | shares
+        full |= over
+
+
+def draw(doc_id, text):
+    """Spark's hash of seed, id and text as a number below 1; its own first seed is 42."""
+    state = 42
+    for part in (struct.pack("<i", 0), struct.pack("<q", doc_id), text.encode()):
+        state = xxh64_intdigest(part, state)
+    return Fraction(state >> 11, 2**53)
+
+
+def test_query_takes_exactly_the_copies_worked_out_by_hand(spark, typical):
+    rows, sizes = records_of(typical, "documents"), Counter()
+    for row in rows:
+        row["size"] = len(row["text"].encode().split())
+        sizes[row["source"]] += row["size"]
+    wanted, expected = exact_targets(sizes), []
+    for row in rows:
+        total, target = sizes[row["source"]], wanted[row["source"]]
+        whole, fraction = divmod(Fraction(target, total), 1)
+        copies = whole + (draw(row["doc_id"], row["text"]) < fraction)
+        expected.append((row["doc_id"], row["size"], total, float(target), row["size"] * copies))
+    assert bag(source_mix(spark, typical).drop("source", "copies")) == bag(expected)

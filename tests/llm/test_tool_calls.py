@@ -1,6 +1,7 @@
 """Tool calls are linked, ordered and checked. All turns and tools are made up for the tests."""
 
 import json
+import random
 from decimal import Decimal
 
 import pytest
@@ -52,6 +53,27 @@ def outline(row):
     ]
 
 
+def test_shuffled_logs_equal_running_whatever_calls_are_ready(spark):
+    rng, rows, expected = random.Random(6), [], {}
+    for conv_id in range(60):
+        told = expected[conv_id, 0] = []
+        for turn in range(0, rng.choice([2, 4, 6]), 2):
+            ids = [f"{turn}-{n}" for n in range(rng.randint(1, 7))]
+            needs = {name: rng.sample(ids[:n], rng.randint(0, n)) for n, name in enumerate(ids)}
+            rng.shuffle(ids)
+            calls = [call(name, *needs[name]) for name in ids]
+            rows += [says(conv_id, turn, "go"), asks(conv_id, turn + 1, *calls)]
+            rows += [answers(conv_id, rng.randrange(9), name) for name in ids]
+            told.append("go")
+            while ready := [name for name in ids if not set(needs[name]) & set(ids)]:
+                told += [ready, *ready]
+                ids = [name for name in ids if name not in ready]
+    rng.shuffle(rows)
+    found = formatted(spark, rows)
+    assert {key: outline(row) for key, row in found.items()} == expected
+    assert all(row.is_valid for row in found.values())
+
+
 def test_calls_follow_their_dependencies_and_results_their_calls(spark):
     rows = [
         says(1, 0, "hi"),
