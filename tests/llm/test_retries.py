@@ -3,11 +3,20 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from chatterlake.llm import warc
+from chatterlake.llm import multi_index, warc
+from chatterlake.llm.boilerplate import remove_boilerplate
+from chatterlake.llm.fingerprints import combine, fingerprint_documents
+from chatterlake.llm.hard_negatives import mine_hard_negatives, quantize
 from chatterlake.llm.near_duplicates import near_duplicate_groups
-from chatterlake.llm.queries import token_pieces, with_copies, with_places
+from chatterlake.llm.page_templates import extract_main_text
+from chatterlake.llm.prefix_trie import number_turns, prefix_trie, with_end_digests
+from chatterlake.llm.queries import token_pieces, with_copies, with_places, with_quality
+from chatterlake.llm.repeats import remove_repeats
+from chatterlake.llm.tool_calls import format_conversations
 from tests.llm.corpus import prose, reworded, sourced
+from tests.llm.test_tool_calls import SCHEMA, TOOLS, answers, asks, call
 from tests.support import bag
 from tests.test_retries import dying_once
 
@@ -16,6 +25,51 @@ def packed(documents):
     return with_places(token_pieces(documents))
 
 
+def without_footers(documents):
+    pages = documents.withColumn("text", F.concat_ws("\n", "text", "source"))
+    return remove_boilerplate(pages, F.col("source"))
+
+
+def scored(documents):
+    return with_quality(documents, documents.selectExpr("doc_id", "doc_id % 2 AS quality"))
+
+
+def fingerprinted(documents):
+    return combine(fingerprint_documents(documents), ["source"]).selectExpr("string(struct(*))")
+
+
+def without_repeats(documents):
+    return remove_repeats(documents, n_batches=2).drop("removed")
+
+
+def articles(documents):
+    pages = documents.withColumn("html", F.concat(F.lit("<nav>Home</nav><main><p>"), "text"))
+    return extract_main_text(pages, F.col("source"))
+
+
+def trie(documents):
+    turns = documents.selectExpr("doc_id DIV 4 conv_id", "doc_id % 4 turn", "source role", "text")
+    return with_end_digests(prefix_trie(number_turns(turns)))
+
+
+def embeddings(documents):
+    vector = "transform(sequence(1, 6), n -> sin(doc_id * n + n)) AS embedding"
+    return documents.selectExpr("doc_id AS vec_id", vector, "int(doc_id % 3) AS label")
+
+
+def neighbours(documents):
+    vectors = multi_index.usable_vectors(embeddings(documents))
+    return multi_index.nearest_neighbours(vectors, F.col("id") % 10 == 0, 5)
+
+
+def negatives(documents):
+    return mine_hard_negatives(quantize(embeddings(documents)), F.col("id") % 10 == 0)
+
+
+JOBS = [near_duplicate_groups, with_copies, packed, without_footers, scored, fingerprinted]
+JOBS += [without_repeats, articles, trie, neighbours, negatives]
+
+
 @pytest.fixture
 def documents(spark):
     rng = random.Random(12)
@@ -24,9 +78,19 @@ def documents(spark):
     return sourced(spark, rows)
 
 
-@pytest.mark.parametrize("job", [near_duplicate_groups, with_copies, packed])
+@pytest.mark.parametrize("job", JOBS)
 def test_results(documents, job):
-    assert bag(job(dying_once(documents))) == bag(job(documents))
+    expected = bag(job(documents))
+    assert expected and bag(job(dying_once(documents))) == expected
+
+
+def test_tool_calls_stay_linked(spark):
+    # The calls and results are made up for the test.
+    rows = [asks(n, 0, call("b", "a"), call("a")) for n in range(20)]
+    rows += [answers(n, 1, name) for n in range(20) for name in "ab"]
+    turns = spark.createDataFrame(rows, SCHEMA)
+    retried, unbroken = (format_conversations(each, TOOLS) for each in (dying_once(turns), turns))
+    assert sorted(retried.collect()) == sorted(unbroken.collect())
 
 
 def test_archives_hold_every_page_once(spark, documents, tmp_path):
