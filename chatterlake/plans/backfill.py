@@ -39,6 +39,7 @@ def backfill(
     items, rows = hn_items.where(in_range), x_rows.where(in_range)
     days = run_days(items, rows)
 
+    basis = lake.users.basis([f"platform={HN_PLATFORM}"])
     _, versions = side_by_side(
         lake.spark,
         [partial(posts.load, lake, items, rows), partial(_versions, lake, items, rows, look_up)],
@@ -57,7 +58,7 @@ def backfill(
     debut = F.min("valid_from").alias("first_day")
     final = last_per_key(versions.where("is_new"), USER_KEY, "valid_from", debut)
     final = final.withColumnRenamed("valid_from", "last_day")
-    lake.users.append(final.where(F.col("platform") == HN_PLATFORM), regroup=False)
+    lake.users.append(final.where(F.col("platform") == HN_PLATFORM), regroup=False, basis=basis)
     lake.users.change_x_users(final.where(F.col("platform") == X_PLATFORM))
     return post_counts | user_counts
 

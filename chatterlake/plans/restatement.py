@@ -87,13 +87,15 @@ class _Restatement:
         # A reload files a post under the day it was written, wherever it was stored before.
         barred_days = F.explode(F.array_distinct(F.array_compact(F.array("run_day", "date"))))
         lake.posts.removed.append(found.where("is_removed").withColumn("run_day", barred_days))
+        basis = lake.posts.basis([day_folder(day) for day in days])
         restated = (
             lake.posts.read_days(days)
             .join(found, POST_KEY, "left")
             .where("is_removed IS NOT TRUE")
             .withColumn("score", F.coalesce("new_score", "score"))
         )
-        lake.posts.replace(restated, map(day_folder, days), regroup=len(days) > FILES_PER_TASK)
+        regroup = len(days) > FILES_PER_TASK
+        lake.posts.replace(restated, basis.partitions, regroup=regroup, basis=basis)
         tables.write(lake, tables.about_posts(hn_posts_written_on(lake, dates)), dates)
         (self.folder / _FINISHED).touch()
 

@@ -1,5 +1,6 @@
 """Taking over a lake that single-machine jobs wrote, with times as text and drifting types."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -32,18 +33,18 @@ def import_lake(old_root: str, lake: Lake) -> dict[str, int]:
     posts = read_mixed(old / "posts", {**POST, **_DAY_FOLDERS}, list(_DAY_FOLDERS))
     posts = posts.withColumn("run_day", F.make_date(*_DAY_FOLDERS))
     users = read_mixed(old / "users", USER, ["platform"])
-    lake.posts.finish_pending_swap()
-    lake.users.finish_pending_swap()
     imports = {
-        "posts": partial(_add_missing, lake.posts, posts, lake.posts.taken_keys()),
-        "users": partial(_add_missing, lake.users, users, lake.users.read().select(*USER_KEY)),
+        "posts": partial(_add_missing, lake.posts, posts, lake.posts.taken_keys),
+        "users": partial(_add_missing, lake.users, users, lambda: lake.users.read()[USER_KEY]),
     }
     return dict(zip(imports, side_by_side(lake.spark, imports.values())))
 
 
-def _add_missing(table: Table, rows: DataFrame, taken: DataFrame) -> int:
+def _add_missing(table: Table, rows: DataFrame, taken_keys: Callable[[], DataFrame]) -> int:
     """Null counts as a key here. Into a new table, the rows pass without any shuffle."""
+    basis = table.basis()
+    taken = taken_keys()
     stored = taken.toDF(*[f"stored_{key}" for key in taken.columns])
     same_key = [F.col(key).eqNullSafe(F.col(f"stored_{key}")) for key in taken.columns]
     missing = rows.join(stored, same_key, "left_anti")
-    return table.append(missing, regroup=table.location.exists()).rows
+    return table.append(missing, regroup=table.location.exists(), basis=basis).rows

@@ -50,15 +50,15 @@ def add_missing(lake: Lake, candidates: DataFrame) -> int:
     and doing it again adds nothing. It reads just the stored ids of the candidates' run days, and
     for few candidates just those parts of the files that may hold theirs.
     """
-    lake.posts.finish_pending_swap()
     some = candidates.select(*POST_KEY).take(MAX_PROBED_IDS + 1)
     if len(some) > MAX_PROBED_IDS:
         days, ids = run_days(candidates), None
     else:
         days, ids = {key.run_day for key in some}, {key.post_id for key in some}
-    taken = lake.posts.taken_keys([day_folder(day) for day in days], ids)
+    basis = lake.posts.basis([day_folder(day) for day in days])
+    taken = lake.posts.taken_keys(basis.partitions, ids)
     missing = unseen(first_per_key(candidates, POST_KEY, "seq"), taken, POST_KEY)
-    return lake.posts.append(missing, regroup=len(days) > FILES_PER_TASK).rows
+    return lake.posts.append(missing, regroup=len(days) > FILES_PER_TASK, basis=basis).rows
 
 
 def merge_staged(lake: Lake) -> int:
@@ -77,6 +77,7 @@ def merge_staged(lake: Lake) -> int:
         table.read(waiting[table]).withColumn("precedence", F.lit(precedence))
         for precedence, table in enumerate(staging)
     )
+    basis, regroup = lake.posts.basis(partitions), len(partitions) > FILES_PER_TASK
     # Who holds a key is settled on the keys alone, so the texts pass through just one join.
     stored = lake.posts.taken_keys(partitions).withColumn("precedence", F.lit(-1))
     rivals = staged.where(F.col("precedence") < len(staging) - 1).select(*stored.columns)
@@ -84,7 +85,7 @@ def merge_staged(lake: Lake) -> int:
     is_beaten = [F.col(name) == F.col(f"rival_{name}") for name in POST_KEY]
     is_beaten.append(F.col("precedence") > F.col("rival_precedence"))
     winners = staged.join(claims, is_beaten, "left_anti")
-    added = lake.posts.append(winners, regroup=len(partitions) > FILES_PER_TASK).rows
+    added = lake.posts.append(winners, regroup=regroup, basis=basis).rows
     for table, consumed in waiting.items():
         table.mark(consumed, _MERGED)
     return added

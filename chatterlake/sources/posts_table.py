@@ -10,8 +10,7 @@ from chatterlake.functions.times import utc_day
 from chatterlake.model import HN_POST_TYPES, POST, POST_KEY
 from chatterlake.session import side_by_side
 from chatterlake.sources.location import Location
-from chatterlake.sources.swap import Swap
-from chatterlake.sources.table import DayTable, Written
+from chatterlake.sources.table import Basis, DayTable, Written
 
 # Up to this many ids are looked for one by one. More would hit most row groups anyway.
 MAX_PROBED_IDS = 4096
@@ -44,12 +43,11 @@ class PostsTable(DayTable):
         self._index = index
         self.removed = DayTable(removed, {"post_id": "string"})
 
-    def append(self, rows: DataFrame, *, regroup: bool = True) -> Written:
-        """Add ``rows`` in new files."""
-        swap = Swap(self.location)
-        written = self._write(rows, swap.staging, regroup)
-        swap.add()
-        return written
+    def append(
+        self, rows: DataFrame, *, regroup: bool = True, basis: Basis | None = None
+    ) -> Written:
+        """Add ``rows`` in new files, which move in once the index knows of them."""
+        return self._append_staged(rows, regroup, basis)
 
     def run_days_with_hn_posts(self, written_on: Collection[dt.date]) -> set[dt.date]:
         """The run days that may hold HN posts of the given days."""

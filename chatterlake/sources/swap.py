@@ -45,6 +45,7 @@ class Swap:
 
     def add(self) -> None:
         """Move the staged files in. Any part of them adds whole rows, so this needs no marker."""
+        self._require_no_other()
         self.staging.merge_into(self._table)
         self._folder.remove()
 
@@ -57,8 +58,7 @@ class Swap:
         and the arrivals would double them. That is a :class:`ConflictError`.
         """
         table = self._table
-        if (_home(table) / _PENDING).exists():
-            self.give_up("began an exchange")
+        self._require_no_other()
         if gone := next((path for path in outgoing if not (table / path).exists()), None):
             self.give_up(f"replaced {gone}")
         plan = {
@@ -77,6 +77,10 @@ class Swap:
         self._folder.remove()
         raise ConflictError(f"another writer {deed} in {self._table.uri}; run this job again")
 
+    def _require_no_other(self) -> None:
+        if (_home(self._table) / _PENDING).exists():
+            self.give_up("began an exchange")
+
 
 def require_settled(table: Location) -> None:
     """Raise :class:`PendingSwapError` unless the table's files can be read as they are."""

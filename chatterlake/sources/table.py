@@ -41,6 +41,19 @@ class Written(NamedTuple):
     partitions: list[str]
 
 
+class Basis(NamedTuple):
+    """The files that some partitions, or with None all, held before a job read them."""
+
+    partitions: Collection[str] | None
+    files: Collection[str]
+
+    def changed_partitions(self, files: Iterable[str]) -> set[str]:
+        """Those of the partitions that have other data files if the table now has ``files``."""
+        differing = map(posixpath.split, set(self.files) ^ set(files))
+        changed = {partition for partition, name in differing if name[0] not in "_."}
+        return changed if self.partitions is None else changed.intersection(self.partitions)
+
+
 class Table:
     """A folder of Parquet or JSON files.
 
@@ -51,6 +64,10 @@ class Table:
     A write first regroups its rows by partition, so that not every task opens a file in every
     partition; a large partition is still split over many tasks. Pass ``regroup=False`` to save
     that shuffle when the rows all go to one partition or are grouped already.
+
+    A job whose rows depend on what is stored takes a :meth:`basis` before it reads, and passes it
+    to its write. If another writer got in between, the write then changes nothing and raises
+    :class:`~chatterlake.sources.swap.ConflictError`.
     """
 
     def __init__(
@@ -94,13 +111,27 @@ class Table:
         patterns = [(self.location / path).pattern for path in paths]
         return set(self._reader().load(patterns, mergeSchema=True).columns)
 
-    def append(self, rows: DataFrame, *, regroup: bool = True) -> Written:
+    def basis(self, partitions: Collection[str] | None = None) -> Basis:
+        """Settle the table, and note which files it, or only ``partitions``, holds now."""
+        self.finish_pending_swap()
+        return Basis(partitions, self._contents(partitions))
+
+    def append(
+        self, rows: DataFrame, *, regroup: bool = True, basis: Basis | None = None
+    ) -> Written:
         """Add ``rows`` in new files."""
+        if basis:
+            return self._append_staged(rows, regroup, basis)
         self.finish_pending_swap()
         return self._write(rows, self.location, regroup)
 
     def replace(
-        self, rows: DataFrame, partitions: Iterable[str] = (), *, regroup: bool = True
+        self,
+        rows: DataFrame,
+        partitions: Iterable[str] = (),
+        *,
+        regroup: bool = True,
+        basis: Basis | None = None,
     ) -> Written:
         """Replace the partitions that ``rows`` fall in, or all of a table without partitions.
 
@@ -108,20 +139,22 @@ class Table:
         If another writer changes a named partition meanwhile, its rows stand and this call fails.
         """
         swap, partitions = Swap(self.location), set(partitions)
-        before = self._contents(partitions)
+        before = Basis(partitions, self._contents(partitions))
         written = self._write(rows, swap.staging, regroup)
         replaced = set()
         if self.location.exists():
             staged = swap.staging.glob(self._pattern) if self.partition_by else [""]
             replaced = {*partitions, *staged}
         outgoing = self._contents(replaced)
-        for partition, name in map(posixpath.split, set(before) ^ set(outgoing)):
-            if partition in partitions and name[0] not in "_.":
-                swap.give_up(f"changed {partition}")
+        if changed := before.changed_partitions(outgoing):
+            swap.give_up(f"changed {min(changed)}")
+        self._require_unchanged(basis, swap)
         swap.commit([(swap.staging, "")], outgoing, replaced)
         return written
 
-    def rewrite(self, rows: DataFrame, paths: Collection[str]) -> Written:
+    def rewrite(
+        self, rows: DataFrame, paths: Collection[str], *, basis: Basis | None = None
+    ) -> Written:
         """Replace some :meth:`files` by ``rows``, which name their ``bucket``.
 
         Each task writes one file for each bucket that it has rows of.
@@ -131,6 +164,7 @@ class Table:
         staged = swap.staging.glob(f"{self._pattern}/{BUCKET}=*/part-*")
         arrivals = [(swap.staging / path, named_after_bucket(path)) for path in staged]
         touched = {posixpath.dirname(path) for path in [*paths, *(path for _, path in arrivals)]}
+        self._require_unchanged(basis, swap)
         swap.commit(arrivals, paths, touched)
         return written
 
@@ -181,10 +215,23 @@ class Table:
     def _folder_name(self, column: str) -> Column:
         return F.expr(f"coalesce(string(`{column}`), '__HIVE_DEFAULT_PARTITION__')")
 
-    def _contents(self, partitions: Iterable[str]) -> list[str]:
-        """The paths of all files in some partitions, markers included."""
+    def _contents(self, partitions: Iterable[str] | None) -> list[str]:
+        """The paths of all files in some partitions, or with None in all, markers included."""
+        if partitions is None:
+            partitions = self.partitions() if self.partition_by else [""]
         return [posixpath.join(p, name) for p in partitions for name in (self.location / p).files()]
 
+    def _append_staged(self, rows: DataFrame, regroup: bool, basis: Basis | None) -> Written:
+        swap = Swap(self.location)
+        written = self._write(rows, swap.staging, regroup)
+        self._require_unchanged(basis, swap)
+        swap.add()
+        return written
+
+    def _require_unchanged(self, basis: Basis | None, swap: Swap) -> None:
+        if basis and (changed := basis.changed_partitions(self._contents(basis.partitions))):
+            swap.give_up(f"changed {min(changed)}")
+
     def _existing(self, partitions: Iterable[str] | None) -> list[str]:
         require_settled(self.location)
         wanted = [self.location] if partitions is None else [self.location / p for p in partitions]

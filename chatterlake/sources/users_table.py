@@ -12,7 +12,7 @@ from chatterlake.operators.keyed import last_per_key
 from chatterlake.sources.buckets import BUCKET, bucket_of_file, bucket_of_key
 from chatterlake.sources.location import Location
 from chatterlake.sources.scratch import discard, materialize_measured
-from chatterlake.sources.table import Table
+from chatterlake.sources.table import Basis, Table
 
 # The run days that first added and last set a user. Null is before all run days.
 DATED_USER = {**USER, "first_day": "date", "last_day": "date"}
@@ -71,7 +71,7 @@ class UsersTable(Table):
         earliest = F.min(F.struct("first_day"))["first_day"].alias("earliest")
         standing = last_per_key(rivals, USER_KEY, F.struct("last_day", *tie_break), earliest)
         filed = standing.withColumns({"first_day": F.col("earliest"), BUCKET: bucket})
-        self.rewrite(filed.hint("rebalance", BUCKET), outgoing)
+        self.rewrite(filed.hint("rebalance", BUCKET), outgoing, basis=Basis([_X], files))
         discard(arrivals)
 
     def _with_stored(self, users: DataFrame, paths: Collection[str]) -> DataFrame:

@@ -9,9 +9,11 @@ import duckdb
 import pytest
 
 from chatterlake.gold.tables import build_day
-from chatterlake.model import X_PLATFORM
+from chatterlake.model import HN_SOURCE, X_PLATFORM
+from chatterlake.plans.restatement import restate
 from chatterlake.silver import posts, users
 from chatterlake.silver.compaction import compact_lake
+from chatterlake.sources.hn_api import recorded_profiles
 from chatterlake.sources.lake import Lake
 from chatterlake.sources.location import Location
 from chatterlake.sources.swap import ConflictError, PendingSwapError
@@ -21,6 +23,7 @@ from tests.support import (
     bag,
     days_ago,
     files_under,
+    item,
     plain_read,
     post,
     stops_at_move,
@@ -189,3 +192,69 @@ def test_the_marker_of_a_writer_that_stopped_meanwhile_is_not_overwritten(stocke
             compact_lake(stocked)
     stocked.recover()
     assert plain_read(stocked.posts.location, "day::INT, post_id") == keys(NEW_IDS)
+
+
+@pytest.mark.parametrize("day", [DAY, NEW])
+@pytest.mark.parametrize("is_staged", [False, True])
+def test_two_loads_of_one_post_add_it_once(spark, stocked, day, is_staged):
+    rows = posts_of(spark, {day: "78"})
+    if is_staged:
+        posts.stage(stocked, HN_SOURCE, rows, [day])
+
+    def load():
+        return posts.merge_staged(stocked) if is_staged else posts.add_missing(stocked, rows)
+
+    with overtaken_by(lambda: posts.add_missing(stocked, posts_of(spark, {day: "7"}))):
+        with pytest.raises(ConflictError, match=day_folder(day)):
+            load()
+    assert load() == 1
+    expected = keys(OLD_IDS | {day: OLD_IDS[day] + "78"})
+    assert plain_read(stocked.posts.location, "day::INT, post_id") == expected
+
+
+def test_loads_of_different_days_do_not_conflict(spark, stocked):
+    with overtaken_by(lambda: posts.add_missing(stocked, posts_of(spark, {NEW: "7"}))):
+        assert posts.add_missing(stocked, posts_of(spark, {DAY: "17"})) == 1
+
+
+def test_a_basis_of_the_whole_table_notices_a_new_partition(spark, stocked):
+    basis, rows = stocked.posts.basis(), posts_of(spark, {NEW: "7"})
+    stocked.posts.append(rows, basis=basis)
+    with pytest.raises(ConflictError, match=day_folder(NEW)):
+        stocked.posts.append(rows, basis=basis)
+
+
+def test_a_load_does_not_double_what_a_stopped_swap_is_about_to_bring(spark, stocked):
+    with overtaken_by(lambda: stops_at_move(1, lambda: replace_days(stocked))):
+        with pytest.raises(ConflictError, match="began an exchange"):
+            posts.add_missing(stocked, posts_of(spark, {NEW: "5"}))
+    assert posts.add_missing(stocked, posts_of(spark, {NEW: "5"})) == 0
+    assert plain_read(stocked.posts.location, "day::INT, post_id") == keys(NEW_IDS)
+
+
+def test_a_post_loaded_between_a_restatements_read_and_write_is_not_lost(spark, stocked):
+    removal, replace = table(spark, "hn_items", [item(1, 1, dead=True)]), stocked.posts.replace
+
+    def load_and_replace(*arguments, **options):
+        posts.add_missing(stocked, posts_of(spark, {DAY: "7"}))
+        return replace(*arguments, **options)
+
+    with patch.object(stocked.posts, "replace", load_and_replace), pytest.raises(ConflictError):
+        restate(stocked, removal)
+    restate(stocked, removal)
+    assert plain_read(stocked.posts.location, "day::INT, post_id") == keys(OLD_IDS | {DAY: "27"})
+
+
+@pytest.mark.parametrize("is_x", [False, True])
+def test_two_loads_of_one_new_user_add_them_once(spark, lake, is_x):
+    def load():
+        if is_x:
+            return users.update_x_users(lake, table(spark, "x_rows", [x_row(1, "eve")]))
+        look_up = recorded_profiles(table(spark, "hn_profiles", [{"username": "eve"}]))
+        items = table(spark, "hn_items", [item(1, 1, by_user="eve")])
+        return users.add_hn_users(lake, items, look_up)
+
+    with overtaken_by(load), pytest.raises(ConflictError, match="changed platform="):
+        load()
+    load()
+    assert plain_read(lake.users.location, "username") == bag([("eve",)])
