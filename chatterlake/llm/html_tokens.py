@@ -12,7 +12,7 @@ from typing import NamedTuple
 from xxhash import xxh3_64_intdigest
 
 # The flags of a token. One that is neither a start nor an end is a block of text.
-START, END, CONTAINER, ARTICLE, MAIN, FURNITURE, TITLE = (1 << bit for bit in range(7))
+START, END, CONTAINER, ARTICLE, MAIN, FURNITURE, TITLE, SECTION = (1 << bit for bit in range(8))
 
 # HTML elements by their part in the layout. All others are inline.
 _CONTAINERS = frozenset("article body center div form main section td".split())
@@ -200,6 +200,7 @@ def _describe(name: str, attributes: str) -> tuple[str, int, bool]:
     flags = (
         CONTAINER * (name in _CONTAINERS)
         | ARTICLE * (name == "article")
+        | SECTION * (name == "section")
         | MAIN * (name == "main" or given.get("role") == "main")
         | FURNITURE * (is_furniture or name in _SURROUNDINGS)
     )

@@ -1,8 +1,8 @@
 """One page held against its site's classes of tokens: how they nest, and what fills their slots."""
 
 from collections import Counter, defaultdict
-from collections.abc import Collection, Mapping
-from itertools import accumulate
+from collections.abc import Collection, Iterator, Mapping
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from chatterlake.llm.html_tokens import (
@@ -11,6 +11,7 @@ from chatterlake.llm.html_tokens import (
     END,
     FURNITURE,
     MAIN,
+    SECTION,
     START,
     TITLE,
     Outline,
@@ -75,6 +76,7 @@ class Page:
             self.parents.append(boxes[-1])
             if flags & START:
                 boxes.append(at)
+        self._titles_before = list(accumulate((flags & TITLE for flags in self.flags), initial=0))
         self.furniture = self._declared_furniture()
 
     def roles(self, frequent: Collection[int], fixed: Collection[int]) -> dict[int, int]:
@@ -139,30 +141,79 @@ class Page:
         around = [core]
         while around[-1]:
             around.append(self.parents[around[-1]])
-        article = next((box for box in around if self.flags[box] & ARTICLE), core)
-        blocks, kept_boxes, at = [], set(around), article
-        while at < self.ends[article]:
+        declared = (box for box in around if self.flags[box] & ARTICLE)
+        article = next(declared, None) or self._whole_section(around)
+        blocks = self._blocks(article, left_out, set(around))
+        title = self._missing_title(blocks, article, left_out)
+        if title is None:
+            return blocks
+        parts = self._parts_beside(article, title)
+        further = (at for part in parts for at in self._blocks(part, left_out))
+        return sorted([title, *blocks, *further])
+
+    def _whole_section(self, around: list[int]) -> int:
+        """The innermost of the boxes ``around`` a text that is no untitled section of a section."""
+        for box, outer in pairwise(around):
+            if self._has_title(box) or not self.flags[box] & self.flags[outer] & SECTION:
+                return box
+        return around[-1]
+
+    def _blocks(
+        self, part: int, left_out: Collection[int], kept_boxes: Collection[int] = ()
+    ) -> list[int]:
+        """The places of the text in a box or block, but for furniture and what is left out."""
+        blocks, at = [], part
+        while at <= self.ends.get(part, part):
             if at not in kept_boxes and (at in self.furniture or self.tokens[at] in left_out):
                 at = self.ends.get(at, at)
             elif self.sizes[at]:
                 blocks.append(at)
             at += 1
-        return self._with_title(blocks, article, left_out)
+        return blocks
 
-    def _with_title(self, blocks: list[int], article: int, left_out: Collection[int]) -> list[int]:
-        """Put the title first if it stands in the article's own header, or just before it."""
+    def _missing_title(
+        self, blocks: list[int], article: int, left_out: Collection[int]
+    ) -> int | None:
+        """The title that the blocks lack, if it is in the article's header or just before it."""
         if not blocks or any(self.flags[at] & TITLE for at in blocks):
-            return blocks
+            return None
         for at in range(blocks[0] - 1, self.parents[article], -1):
             is_site_name = at < article and self.parents[at] in self.furniture
             if self.flags[at] & TITLE and self.tokens[at] not in left_out and not is_site_name:
-                return [at, *blocks]
-        return blocks
+                return at
+        return None
+
+    def _parts_beside(self, article: int, title: int) -> Iterator[int]:
+        """What else a title outside the article's box heads: a lead, and a section's siblings.
+
+        A byline is too short for a lead. Teasers and comments are mostly links or boxes.
+        """
+        if title > article or self.flags[article] & ARTICLE:
+            return
+        parent = self.parents[article]
+        for at in range(title + 1, self.ends[parent]):
+            if self.parents[at] == parent and at != article:
+                n_prose, size = self._prose_in(at), sum(self.sizes[at : self.ends.get(at, at) + 1])
+                is_lead = at < article and n_prose >= _LEAD_SIZE
+                is_sibling = self.flags[at] & self.flags[article] & SECTION
+                if 2 * n_prose > size and (is_lead or is_sibling):
+                    yield at
+
+    def _prose_in(self, part: int) -> int:
+        """The code points of a box or block that are in no link, and no container but sections."""
+        total, at = self.plain[part], part + 1
+        while at < self.ends.get(part, part):
+            total += self.plain[at]
+            is_inset = self.flags[at] & CONTAINER and not self.flags[at] & SECTION
+            at = (self.ends[at] if is_inset else at) + 1
+        return total
+
+    def _has_title(self, box: int) -> bool:
+        return self._titles_before[self.ends[box]] > self._titles_before[box]
 
     def _declared_furniture(self) -> set[int]:
         """The boxes whose markup says so, unless they evidently wrap the article."""
         plain = list(accumulate(self.plain, initial=0))
-        titles = list(accumulate((flags & TITLE for flags in self.flags), initial=0))
         mains = list(accumulate((flags & MAIN for flags in self.flags), initial=0))
         return {
             box
@@ -172,7 +223,7 @@ class Page:
                 self.flags[box] & CONTAINER
                 and (
                     mains[end] > mains[box]
-                    or (titles[end] > titles[box] and 2 * (plain[end] - plain[box]) > plain[-1])
+                    or (self._has_title(box) and 2 * (plain[end] - plain[box]) > plain[-1])
                 )
             )
         }

@@ -34,7 +34,7 @@ _OUTLINE = pa.schema(
     {
         "site": pa.int64(),
         "tokens": pa.list_(pa.int64()),
-        "flags": pa.list_(pa.int8()),
+        "flags": pa.list_(pa.int16()),
         "sizes": pa.list_(pa.int32()),
         "linked": pa.list_(pa.int32()),
     }
@@ -84,10 +84,11 @@ def extract_main_text(
 ) -> DataFrame:
     """Every row with its page's article as ``text``, which replaces a column of that name.
 
-    The article is what fills the slots below its box in the site's template, with its title. Fixed
-    text, boxes of links, and whatever the markup declares to be a menu, header, footer, sidebar,
-    notice, advert, form or comment are left out. Character references are decoded, white space in
-    a block becomes one space, and blocks are joined by an empty line. No page is cut short.
+    The article is what fills the slots below its box in the site's template, with its title and
+    any lead or further sections that stand beside the box under that title. Fixed text, boxes of
+    links, and whatever the markup declares to be a menu, header, footer, sidebar, notice, advert,
+    form or comment are left out. Character references are decoded, white space in a block becomes
+    one space, and blocks are joined by an empty line. No page is cut short.
 
     ``templates`` of an earlier crawl may be given; else they are deduced from ``pages``. A page
     that fits no template is judged alone, by the same rules. Null or empty html, or a page without

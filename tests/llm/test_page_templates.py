@@ -57,6 +57,34 @@ def silent_layout(rng, title, body):
     )
 
 
+def lead_layout(rng, title, body):
+    """The first paragraph stands in a box of its own, between a byline and the rest."""
+    return (
+        f"<div class=k1><h1>{title}</h1><div class=k2>By {prose(rng, 2)}</div>"
+        f"<div class=k3>{paragraphs(body[:1])}</div><div class=k4>{'Buy a kettle. ' * 9}</div>"
+        f"<div class=k5 role=main>{paragraphs(body[1:])}</div>"
+        f"<div class=k6>{paragraphs([prose(rng, 20)])}</div></div>"
+    )
+
+
+def sectioned_layout(rng, title, body):
+    """No box holds the article alone: its sections stand beside those of remarks and links."""
+    parts = "".join(
+        f"<section id={name}>{paragraphs([block])}</section>" for name, block in zip("abcdef", body)
+    )
+    remarks = f"<div class=k2>{prose(rng, 20)}</div>" * rng.randint(0, 3)
+    return (
+        f"<div class=k1><h1>{title}</h1>{parts}<section class=k3>{remarks}</section>"
+        f"<section class=k4>See <a href=/x>{prose(rng, 6)}</a></section></div>"
+    )
+
+
+def nested_layout(rng, title, body):
+    """Each paragraph opens a section within that of the one before."""
+    parts = "".join(f"<section id={name}>{paragraphs([b])}" for name, b in zip("abcdef", body))
+    return f"<section><h1>{title}</h1>{parts}{'</section>' * (len(body) + 1)}<p>{prose(rng, 9)}"
+
+
 def site(host, layout, n_pages):
     rng = random.Random(str(host))
     for number in range(n_pages):
@@ -88,6 +116,18 @@ def test_articles_come_out_of_their_sites_exactly(spark):
     assert all("\n\n".join(alone(page)) != text for _, page, text in site("s", silent_layout, 9))
 
 
+def test_an_article_that_is_spread_over_several_boxes_comes_out_whole(spark):
+    rng, rows = random.Random(2), []
+    for layout in (lead_layout, sectioned_layout, nested_layout):
+        for _ in range(20):
+            title = prose(rng, 5)
+            body = [prose(rng, 20), *(prose(rng, 60) for _ in range(rng.randint(1, 5)))]
+            rows.append((layout.__name__, layout(rng, title, body), "\n\n".join([title, *body])))
+    extracted = extract_main_text(pages(spark, rows), F.col("host")).collect()
+    assert len(extracted) == len(rows)
+    assert {row.host for row in extracted if row.text != row.expected} == set()
+
+
 def test_tokens_with_one_occurrence_vector_form_a_class_in_their_parents_slot(spark):
     rows = [
         ("h", f"<main><p>Fixed</p>{f'<div class=item>item {n}</div>' * n}</main>", "")
