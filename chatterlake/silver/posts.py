@@ -21,7 +21,7 @@ from chatterlake.operators.keyed import first_per_key, union_all, unseen
 from chatterlake.session import side_by_side
 from chatterlake.silver import hn, x
 from chatterlake.sources.lake import Lake
-from chatterlake.sources.posts_table import MAX_PROBED_IDS
+from chatterlake.sources.sought_posts import sought_posts
 from chatterlake.sources.table import Table, day_folder, run_days
 
 # Where staged posts share a key, the earlier source wins.
@@ -48,15 +48,12 @@ def add_missing(lake: Lake, candidates: DataFrame) -> int:
 
     A stored post always wins, so a merge only ever appends. A failure cannot harm a stored row,
     and doing it again adds nothing. It reads just the stored ids of the candidates' run days, and
-    for few candidates just those parts of the files that may hold theirs.
+    of these just the parts that may hold theirs.
     """
-    some = candidates.select(*POST_KEY).take(MAX_PROBED_IDS + 1)
-    if len(some) > MAX_PROBED_IDS:
-        days, ids = run_days(candidates), None
-    else:
-        days, ids = {key.run_day for key in some}, {key.post_id for key in some}
-    basis = lake.posts.basis([day_folder(day) for day in days])
-    taken = lake.posts.taken_keys(basis.partitions, ids)
+    sought = sought_posts(candidates)
+    days = [day_folder(day) for day in sought.days]
+    basis = lake.posts.basis(days)
+    taken = lake.posts.taken_keys(days, sought)
     missing = unseen(first_per_key(candidates, POST_KEY, "seq"), taken, POST_KEY)
     return lake.posts.append(missing, regroup=len(days) > FILES_PER_TASK, basis=basis).rows
 

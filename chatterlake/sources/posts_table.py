@@ -1,4 +1,4 @@
-"""The posts table, which finds a day's HN posts and a few given ids without reading the rest."""
+"""The posts table, which finds a day's HN posts and a batch's ids without reading the rest."""
 
 import datetime as dt
 from collections.abc import Collection, Iterable
@@ -10,14 +10,14 @@ from chatterlake.functions.times import utc_day
 from chatterlake.model import HN_POST_TYPES, POST, POST_KEY
 from chatterlake.session import side_by_side
 from chatterlake.sources.location import Location
+from chatterlake.sources.sought_posts import SoughtPosts
 from chatterlake.sources.table import Basis, DayTable, Written
 
-# Up to this many ids are looked for one by one. More would hit most row groups anyway.
-MAX_PROBED_IDS = 4096
-
-# With 32 bits per id, the most ids that are probed hit about 4% of the row groups by chance.
+# With 32 bits per id, the most ids that are listed hit about 4% of the row groups by chance.
 _ID_FILTERS = {
     "parquet.block.row.count.limit": 1 << 17,
+    # A range of HN numbers falls in one page of every file of X posts, so pages are kept small.
+    "parquet.page.row.count.limit": 1 << 11,
     "parquet.bloom.filter.max.bytes": 1 << 19,
     "parquet.bloom.filter.enabled#post_id": True,
     "parquet.bloom.filter.fpp#post_id": 1e-5,
@@ -56,21 +56,17 @@ class PostsTable(DayTable):
         return set(map(dt.date.fromisoformat, names))
 
     def taken_keys(
-        self, partitions: Collection[str] | None = None, ids: Collection[str] | None = None
+        self, partitions: Collection[str] | None = None, sought: SoughtPosts | None = None
     ) -> DataFrame:
         """The keys in ``partitions`` that no load may add: those stored, and those removed.
 
-        Given ``ids``, only these are looked for, and Parquet skips the row groups and pages whose
-        Bloom filter or range of ids shows that they hold none.
+        Given ``sought`` posts, only these are looked for, and Parquet skips the row groups and
+        pages whose Bloom filter or range of ids shows that they hold none.
         """
         keys = self.read(partitions).select(*POST_KEY)
         if self.removed.location.exists():
             keys = keys.union(self.removed.read(partitions).select(*POST_KEY))
-        if ids is None:
-            return keys
-        # The numbers of HN posts lie close together, which a list mixed with hashes would hide.
-        numbers = set(filter(str.isdigit, ids))
-        return keys.where(_has_id_among(numbers) | _has_id_among(set(ids) - numbers))
+        return keys if sought is None else sought.among(keys)
 
     def _measures(self) -> dict[str, Column]:
         return {"entries": F.collect_set(_index_entry())}
@@ -97,9 +93,3 @@ class PostsTable(DayTable):
 def _index_entry() -> Column:
     entry = F.concat(utc_day("created_at"), F.lit("/"), F.make_date("year", "month", "day"))
     return F.when(F.col("post_type").isin(*HN_POST_TYPES), entry)
-
-
-def _has_id_among(ids: Collection[str]) -> Column:
-    """One SQL text, since ``isin`` calls the JVM once per value. Hex needs no escaping."""
-    listed = ", ".join(f"CAST(X'{post_id.encode().hex()}' AS string)" for post_id in sorted(ids))
-    return F.expr(f"post_id IN ({listed})") if ids else F.lit(False)
