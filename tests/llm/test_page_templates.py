@@ -128,6 +128,11 @@ def test_an_article_that_is_spread_over_several_boxes_comes_out_whole(spark):
     assert {row.host for row in extracted if row.text != row.expected} == set()
 
 
+def test_a_long_subsection_does_not_crowd_out_a_short_opening():
+    body = ["Short.", prose(random.Random(1), 80)]
+    assert alone(nested_layout(random.Random(1), "Title", body)) == ["Title", *body]
+
+
 def test_tokens_with_one_occurrence_vector_form_a_class_in_their_parents_slot(spark):
     rows = [
         ("h", f"<main><p>Fixed</p>{f'<div class=item>item {n}</div>' * n}</main>", "")
