@@ -1,12 +1,12 @@
 """What posts are about, by latent Dirichlet allocation."""
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chatterlake.learning.lda import as_model, topic_counts
+from chatterlake.learning.mixtures import topic_weights
 from chatterlake.operators.ranking import top_k
 from chatterlake.silver.posts import distinct_posts
 from chatterlake.sources.lake import Lake
@@ -16,6 +16,7 @@ UNASSIGNED = "unassigned"
 
 _WORDS_PER_LABEL = 8
 _POSTS_PER_TASK = 500_000
+_PRIORS = {"doc_concentration": 1.1, "topic_concentration": 1.001}
 
 
 def post_words(posts: DataFrame) -> DataFrame:
@@ -56,14 +57,15 @@ def topic_shares(
             tasks = max(n_documents // _POSTS_PER_TASK, lake.spark.sparkContext.defaultParallelism)
             spread = documents.repartition(tasks, "post_id").sortWithinPartitions("post_id")
             vectors = weigher.transform(spread)
-            model = LDA(k=n_topics, seed=seed, optimizer="em", maxIter=n_passes)
-            topics = model.setDocConcentration([1.1]).setTopicConcentration(1.001).fit(vectors)
-            topics = topics.toLocal().setSeed(seed)
-            topics.set(topics.k, n_topics)
+            counts = topic_counts(
+                vectors, n_features, n_topics, n_passes=n_passes, seed=seed, **_PRIORS
+            )
+            topics = as_model(lake.spark, counts, **_PRIORS).setSeed(seed)
             saved = PipelineModel([*weigher.stages, topics])
             saved.write().overwrite().save((lake.root / "models/topics").uri)
-            weights = vector_to_array(F.col("topicDistribution")).alias("weights")
-            mixtures = topics.transform(vectors).select(*documents.columns, weights)
+            prior = _PRIORS["doc_concentration"]
+            weights = topic_weights(lake.spark, F.col("features"), counts, prior)
+            mixtures = vectors.select(*documents.columns, weights.alias("weights"))
             mixtures = materialize(mixtures, "topic-mixtures")
 
     label = F.when(F.isnull("topic"), UNASSIGNED).otherwise(F.coalesce("top_words", F.lit("")))
@@ -95,7 +97,8 @@ def _shares(mixtures: DataFrame) -> DataFrame:
 def _labels(mixtures: DataFrame) -> DataFrame:
     """Each topic's ``top_words``: those that add most to how its posts differ from all posts."""
     word = F.explode(F.array_distinct("words")).alias("word")
-    counts = mixtures.select(_main_topic().alias("topic"), word).groupBy("topic", "word").count()
+    assigned = mixtures.select(_main_topic().alias("topic"), "words")
+    counts = assigned.select("topic", word).groupBy("topic", "word").count()
     counts = materialize(counts.dropna(), "topic-words")
     totals = dict(counts.groupBy("topic").sum("count").collect())
     sizes = [float(totals.get(topic, 0)) for topic in range(max(totals, default=0) + 1)]

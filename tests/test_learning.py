@@ -7,9 +7,11 @@ from itertools import batched, product
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import LDA
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from chatterlake.learning import queries, segments
+from chatterlake.learning import lda, mixtures, queries, segments
 from chatterlake.learning.popularity import PopularityModel, stories, train
 from chatterlake.learning.topics import post_words, topic_shares
 from chatterlake.learning.volume import hourly_baseline
@@ -167,3 +169,29 @@ def test_topics_recover_separate_vocabularies(spark, lake):
     fresh = post_words(table(spark, "stored_posts", [post("new", content_text="seaab seacd what")]))
     weights = saved.transform(fresh).first().topicDistribution
     assert saved.stages[-1].getK() == 2 and weights[leading["HackerNews"].topic] > 0.7
+
+
+def test_topics_in_blocks_are_those_of_mllib(spark, monkeypatch):
+    monkeypatch.setattr(lda, "_ENTRIES_PER_BLOCK", 20)
+    monkeypatch.setattr(mixtures, "_ENTRIES_AT_A_TIME", 30)
+    rng = random.Random(5)
+
+    def vector(size):
+        amounts = {term: rng.choice([0, 0.5, 1.5, 7]) for term in rng.sample(range(60), size)}
+        return Vectors.sparse(64, amounts)
+
+    rows = [(n, vector(n % 41)) for n in range(200)]
+    vectors = spark.createDataFrame(rows, ["n", "features"])
+    vectors = vectors.repartition(5, F.col("n") % 3).sortWithinPartitions("n")
+    priors = {"doc_concentration": 1.1, "topic_concentration": 1.001}
+    counts = lda.topic_counts(vectors, 64, 3, n_passes=4, seed=7, **priors)
+    plain = LDA(k=3, seed=7, optimizer="em", maxIter=4, topicConcentration=1.001)
+    plain = plain.setDocConcentration([1.1]).fit(vectors).toLocal().setSeed(7)
+    assert counts.T == pytest.approx(plain.topicsMatrix().toArray(), rel=1e-9)
+
+    weights = mixtures.topic_weights(spark, F.col("features"), counts, 1.1)
+    for model in (plain, lda.as_model(spark, counts, **priors).setSeed(7)):
+        both = model.transform(vectors).select(weights, "topicDistribution").collect()
+        assert len(both) == len(rows)
+        for got, wanted in both:
+            assert got == pytest.approx(wanted.toArray(), abs=1e-9)
