@@ -9,6 +9,7 @@ from chatterlake.learning.lda import GAMMA_SHAPE, MODEL_CLASS
 
 _ENTRIES_AT_A_TIME = 65_536
 _TOLERANCE = 1e-3
+_SERIES = (3617 / 8160, -1 / 12, 691 / 32760, -1 / 132, 1 / 240, -1 / 252, 1 / 120, -1 / 12)
 
 
 def topic_weights(
@@ -23,11 +24,13 @@ def topic_weights(
 
     # Nested, so that they are shipped by value and executors need not have this package.
     def digamma(x: np.ndarray) -> np.ndarray:
-        """Six steps of the recurrence, taken in pairs, and then the asymptotic series."""
-        pair, far = x * (x + 5), x + 6
-        steps = (2 * x + 5) * (1 / pair + 1 / (pair + 4) + 1 / (pair + 6))
+        """The recurrence until beyond 5, as in MLlib, and then the asymptotic series."""
+        far, steps = x.copy(), np.zeros_like(x)
+        while (near := far <= 5).any():
+            steps += near / far
+            far += near
         square, series = 1 / (far * far), np.zeros_like(x)
-        for factor in (-1 / 12, 691 / 32760, -1 / 132, 1 / 240, -1 / 252, 1 / 120, -1 / 12):
+        for factor in _SERIES:
             series += factor
             series *= square
         return np.log(far) - 0.5 / far + series - steps
