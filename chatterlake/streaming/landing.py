@@ -80,16 +80,18 @@ class ChunkLanding(StreamJob):
     def apply(self, batch: Batch) -> None:
         batch.write(self.unreadable, batch.rows.where("NOT is_readable"))
         promoted = batch.rows.where(F.isnull("is_readable"))
+        # A broadcast would gather the key of every chunk of the micro-batch in one process.
+        standing = promoted.hint("merge")
         chunks = (
             batch.rows.where("is_readable")
-            .join(promoted, [*CHUNK_KEY, "delivery_id"], "left_semi")
+            .join(standing, [*CHUNK_KEY, "delivery_id"], "left_semi")
             .dropDuplicates([*CHUNK_KEY, "delivery_id"])
         )
         records = chunks.select("*", F.posexplode("records").alias("array_index", "record"))
         columns = [*_LANDED, "run_day", "record"]
         (outdated,) = promoted.agg(F.collect_set("outdated")).first()
         self.landed.finish_pending_swap()
-        others = unseen(self.landed.read_verbatim(outdated), promoted, CHUNK_KEY).select(*columns)
+        others = unseen(self.landed.read_verbatim(outdated), standing, CHUNK_KEY).select(*columns)
         self.landed.replace(wanted_records(records).select(*columns).union(others), outdated)
 
     def result(self) -> DataFrame:
