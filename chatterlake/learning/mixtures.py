@@ -30,7 +30,16 @@ def topic_weights(
         for factor in (-1 / 12, 691 / 32760, -1 / 132, 1 / 240, -1 / 252, 1 / 120, -1 / 12):
             series += factor
             series *= square
-        return np.log(far) - 0.5 / far + series - steps
+        return np.log(far) - 0.5 / far + series - steps + mllib_offset(x)
+
+    def mllib_offset(x: np.ndarray) -> np.ndarray:
+        """How far MLlib's digamma is from the true one: up to 3e-9, which shows in its weights.
+
+        It is that of Commons Math, which steps up to 49 and has two signs of the series turned.
+        """
+        far = x + np.ceil(np.maximum(49 - x, 0))
+        square = 1 / (far * far)
+        return square * square * (square / 126 - 1 / 60)
 
     def geometric_means(dirichlets: np.ndarray) -> np.ndarray:
         return np.exp(digamma(dirichlets) - digamma(dirichlets.sum(axis=1, keepdims=True)))
